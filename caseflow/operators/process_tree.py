@@ -1,0 +1,162 @@
+"""A structured model of the journey: a tree of sequences, choices, parallel branches and loops.
+
+The method is the directly-follows variant of the Inductive Miner (Leemans, Fahland and van der Aalst,
+"Scalable Process Discovery with Guarantees", 2015). Spark reduces the log to a matrix of moves between a
+bounded number of activities, the matrix is divided recursively, and Spark then measures every block of the
+tree against the whole log.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from caseflow.operators.activities import common_activities
+from caseflow.operators.conformance import MOVE
+from caseflow.operators.event_log import moves, with_next_event
+from caseflow.plans.joins import lookup
+from caseflow.plans.lineage import materialize
+from caseflow.plans.ordered_groups import count_with_groups
+
+# Moves below these shares of their origin's commonest move are ignored in turn, until a division shows.
+NOISE_LEVELS = (0.0, 0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.75, 1.0)
+
+# A block that at least this share of journeys skips is optional; an activity repeated as often is a loop.
+NOTABLE_SHARE = 0.1
+
+
+@dataclass(frozen=True)
+class Block:
+    """A node of the tree. A loop does its first child and may return to it through any other, or directly."""
+
+    kind: str
+    children: tuple[Block, ...] = ()
+    activity: str | None = None
+    is_optional: bool = False
+
+
+def _closure(relation: np.ndarray) -> np.ndarray:
+    reach = relation | np.eye(len(relation), dtype=bool)
+    for via in range(len(reach)):
+        reach |= reach[:, [via]] & reach[via]
+    return reach
+
+
+def _components(relation: np.ndarray) -> list[np.ndarray]:
+    lowest = _closure(relation | relation.T).argmax(axis=1)
+    return [np.flatnonzero(lowest == member) for member in np.unique(lowest)]
+
+
+def _divisions(follows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[str, list[np.ndarray]]]:
+    """The finest division of the activities for each kind of block, in order of preference."""
+    yield "choice", _components(follows)
+
+    reach = _closure(follows)
+    yield "sequence", sorted(_components(reach == reach.T), key=lambda part: -reach[part].any(axis=0).sum())
+
+    branches = _components(~(follows & follows.T))
+    if all(starts[branch].any() and ends[branch].any() for branch in branches):
+        yield "parallel", branches
+
+    inner = ~(starts | ends)
+    returns = [
+        part
+        for part in _components(follows & np.outer(inner, inner))
+        if inner[part].all() and not follows[starts & ~ends][:, part].any() and not follows[part][:, ends & ~starts].any()
+    ]
+    if returns and not inner.all():
+        yield "loop", [np.setdiff1d(np.arange(len(follows)), np.concatenate(returns)), *returns]
+
+
+def _narrow(counts: np.ndarray, part: np.ndarray, kind: str) -> np.ndarray:
+    """The moves within ``part``. Moves across its border become starts and ends, except between branches."""
+    inside = np.concatenate([[0], part + 1])
+    narrowed = counts[np.ix_(inside, inside)]
+    if kind != "parallel":
+        narrowed[0, 1:] = np.delete(counts, part + 1, axis=0).sum(axis=0)[part + 1]
+        narrowed[1:, 0] = np.delete(counts, part + 1, axis=1).sum(axis=1)[part + 1]
+    return narrowed
+
+
+def build_tree(names: list[str], counts: np.ndarray) -> Block:
+    """The tree for a matrix of moves, in which row and column 0 stand for outside and i for the i-th name."""
+    if len(names) == 1:
+        leaf = Block("activity", activity=names[0])
+        return Block("loop", (leaf,)) if counts[1, 1] > NOTABLE_SHARE * counts[1].sum() else leaf
+    for noise in NOISE_LEVELS:
+        # Each activity keeps its commonest way in, or a rare branch would come loose from where it begins.
+        kept = (counts > 0) & ((counts >= noise * counts.max(axis=1, keepdims=True)) | (counts == counts.max(axis=0)))
+        for kind, parts in _divisions(kept[1:, 1:], kept[0, 1:], kept[1:, 0]):
+            if len(parts) > 1:
+                return Block(kind, tuple(_build_part(names, counts, part, kind) for part in parts))
+    return Block("loop", (Block("choice", tuple(Block("activity", activity=name) for name in names)),))
+
+
+def _build_part(names: list[str], counts: np.ndarray, part: np.ndarray, kind: str) -> Block:
+    narrowed = _narrow(counts, part, kind)
+    is_skipped = narrowed[0].sum() < (1 - NOTABLE_SHARE) * counts[0].sum()
+    return replace(build_tree([names[i] for i in part], narrowed), is_optional=bool(kind == "sequence" and is_skipped))
+
+
+def _tree_rows(block: Block, lineage: tuple[str, ...] = ("1",)) -> Iterator[dict]:
+    """Blocks in reading order, numbered like sections: 1, 1.1, 1.2, 1.2.1."""
+    yield {"lineage": list(lineage), "kind": block.kind, "activity": block.activity, "is_optional": block.is_optional}
+    for number, child in enumerate(block.children, start=1):
+        yield from _tree_rows(child, (*lineage, f"{lineage[-1]}.{number}"))
+
+
+def _move_matrix(events: DataFrame, names: list[str]) -> np.ndarray:
+    """Cases, not events, per move between ``names``, so that one endless case cannot drown out the others."""
+    made = moves(with_next_event(events.where(F.col("activity").isin(names))))
+    index = {name: number for number, name in enumerate([None, *names])}
+    counts = np.zeros((len(index), len(index)), np.int64)
+    for move in count_with_groups(made, "case_id", MOVE).collect():
+        counts[index[move.from_name], index[move.to_name]] = move.n_groups
+    return counts
+
+
+def discover_tree(events: DataFrame, min_case_share: float = 0.005, max_activities: int = 200) -> DataFrame:
+    """One row per block of the model, with the events and cases that pass through it.
+
+    The structure is found among the ``max_activities`` widest-spread names in ``min_case_share`` of the cases.
+    All other events belong to one block of kind ``other``, which runs in parallel to that structure.
+    """
+    widest = common_activities(events, min_case_share).orderBy(F.desc("n_cases"), "activity").limit(max_activities)
+    names = [row.activity for row in widest.collect()]
+    structure = (build_tree(names, _move_matrix(events, names)),) if names else ()
+    rows = list(_tree_rows(Block("parallel", (*structure, Block("other", is_optional=True)))))
+    blocks = events.sparkSession.createDataFrame(
+        pa.Table.from_pylist([{"node_no": number, **row} for number, row in enumerate(rows, start=1)]),
+        "node_no int, lineage array<string>, kind string, activity string, is_optional boolean",
+    )
+
+    leaves = blocks.where(F.col("kind") == "activity").select("activity", "lineage")
+    usage = events.groupBy("case_id", "activity").agg(F.count("*").alias("n"))
+    passes = lookup(usage, leaves, ["activity"], "left").select(
+        "case_id", "n", F.explode(F.coalesce("lineage", F.lit(rows[-1]["lineage"]))).alias("node_id")
+    )
+    traffic = materialize(
+        passes.groupBy("node_id").agg(F.sum("n").alias("n_events"), F.count_distinct("case_id").alias("n_cases"))
+    )
+    return (
+        blocks.withColumn("node_id", F.element_at("lineage", -1))
+        .join(traffic, "node_id")
+        .select(
+            "node_no",
+            "node_id",
+            F.try_element_at("lineage", F.lit(-2)).alias("parent_id"),
+            (F.size("lineage") - 1).alias("depth"),
+            "kind",
+            "activity",
+            "is_optional",
+            "n_events",
+            "n_cases",
+            (F.col("n_cases") / traffic.agg(F.max("n_cases")).scalar()).alias("case_share"),
+        )
+        .orderBy("node_no")
+    )
