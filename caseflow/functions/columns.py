@@ -20,12 +20,6 @@ def or_zero(column: ColumnOrName) -> Column:
     return F.coalesce(column, F.lit(0))
 
 
-def at_least_zero(column: ColumnOrName) -> Column:
-    """The value, with 0 in place of a negative one. Unlike ``greatest`` it keeps nulls."""
-    value = as_column(column)
-    return F.when(value < 0, 0).otherwise(value)
-
-
 def quotient(dividend: ColumnOrName, divisor: int) -> Column:
     """Integer division, which unlike ``/`` stays exact for large numbers."""
     return F.call_function("div", as_column(dividend), F.lit(divisor))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import ColumnOrName, as_column, at_least_zero
+from caseflow.functions.columns import ColumnOrName, as_column
 
 MICROS_PER_MINUTE = 60_000_000
 
@@ -85,9 +85,14 @@ def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return to_minutes(micros_between(start, end))
 
 
+def _unless_reversed(start: ColumnOrName, end: ColumnOrName, span: Column) -> Column:
+    """``span``, or 0 if ``end`` is before ``start``. Unlike ``greatest`` this keeps nulls."""
+    return F.when(as_column(end) < as_column(start), 0).otherwise(span)
+
+
 def event_micros(start: ColumnOrName = "start_ts", end: ColumnOrName = "end_ts") -> Column:
     """An event's own length in microseconds, 0 if it ends before it starts."""
-    return at_least_zero(micros_between(start, end))
+    return _unless_reversed(start, end, micros_between(start, end))
 
 
 def event_minutes(start: ColumnOrName = "start_ts", end: ColumnOrName = "end_ts") -> Column:
@@ -107,7 +112,7 @@ def gap_ticks(end: ColumnOrName, next_start: ColumnOrName) -> Column:
 
 def wait_ticks(end: ColumnOrName, next_start: ColumnOrName) -> Column:
     """The wait between two events in hundredths of a minute, 0 on overlap."""
-    return at_least_zero(gap_ticks(end, next_start))
+    return _unless_reversed(end, next_start, gap_ticks(end, next_start))
 
 
 def ticks_to_minutes(ticks: ColumnOrName) -> Column:

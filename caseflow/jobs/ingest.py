@@ -10,7 +10,7 @@ from caseflow.operators.event_log import EVENT_COLUMNS
 from caseflow.operators.export_lines import file_headers, parse_lines
 from caseflow.plans.lineage import materialize
 from caseflow.sources.batch_store import BatchStore
-from caseflow.sources.csv_files import read_raw_events, write_event_log
+from caseflow.sources.csv_files import list_export_files, read_export_lines, read_raw_events, write_event_log
 from caseflow.sources.tables import write_output
 
 
@@ -39,11 +39,16 @@ class ExportLoader:
     def __init__(self, spark: SparkSession, root: str):
         self.store = BatchStore(spark, root)
 
+    def load_folder(self, folder: str) -> None:
+        """Load the files in ``folder`` that no earlier load has seen; the others are not opened."""
+        spark = self.store.spark
+        paths = [file.path for file in self._unseen(list_export_files(spark, folder)).collect()]
+        if paths:
+            self.load(materialize(read_export_lines(spark, paths)))
+
     def load(self, lines: DataFrame) -> None:
         """Load the files among ``lines`` that no earlier load has seen."""
-        headers = file_headers(lines)
-        if not self.store.is_empty():
-            headers = headers.join(self.store.appended("files"), "file_name", "left_anti")
+        headers = self._unseen(file_headers(lines))
         with self.store.batch(self.store.next_batch_id()) as write:
             parsed = materialize(parse_lines(lines, write("files", headers)))
             is_accepted = F.size("reasons") == 0
@@ -62,3 +67,6 @@ class ExportLoader:
         """The files whose header is unusable, with the ``reason``."""
         reason = F.concat(F.lit("header lacks "), F.array_join("absent", ", "))
         return self.store.appended("files").where(F.size("absent") > 0).select("file_name", reason.alias("reason"))
+
+    def _unseen(self, files: DataFrame) -> DataFrame:
+        return files if self.store.is_empty() else files.join(self.store.appended("files"), "file_name", "left_anti")

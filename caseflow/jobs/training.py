@@ -32,25 +32,33 @@ Split = Callable[[DataFrame], DataFrame]
 DEFAULT_GRID = tuple(ForestSettings(n_trees, max_depth) for n_trees in (20, 100) for max_depth in (5, 10, 15))
 
 
+def _predict(model: DurationModel, cases: DataFrame) -> DataFrame:
+    actual = F.col(DURATION_COLUMN).alias("duration_min")
+    return model.predict(cases).select("case_id", "event_count", actual, "split", "prediction_min")
+
+
 @dataclass(frozen=True)
 class Assessment:
-    """A model, its ``predictions`` for all cases of a split feature table, and its validation ``metrics``."""
+    """A model on the ``cases`` of a split feature table: its ``held_out`` predictions and their ``metrics``."""
 
     model: DurationModel
-    predictions: DataFrame
+    cases: DataFrame
+    held_out: DataFrame
     metrics: dict[str, float | None]
 
     @classmethod
     def of(cls, model: DurationModel, cases: DataFrame) -> Assessment:
-        """Predict ``cases`` once and measure the held-out ones."""
-        actual = F.col(DURATION_COLUMN).alias("duration_min")
-        predictions = materialize(model.predict(cases).select("case_id", "event_count", actual, "split", "prediction_min"))
-        metrics = regression_metrics(predictions.where(in_validation()), "duration_min").first()
-        return cls(model, predictions, metrics.asDict())
+        """Predict the validation cases once and measure the errors."""
+        held_out = materialize(_predict(model, cases.where(in_validation())))
+        return cls(model, cases, held_out, regression_metrics(held_out, "duration_min").first().asDict())
+
+    def predictions(self) -> DataFrame:
+        """The true and the predicted duration of every case, on either side of the split."""
+        return _predict(self.model, self.cases)
 
-    def predictions_with_metrics(self) -> DataFrame:
-        """The predictions with ``mae`` and ``r2`` repeated on every row."""
-        return self.predictions.withColumns({name: F.lit(value).cast("double") for name, value in self.metrics.items()})
+    def with_metrics(self, rows: DataFrame) -> DataFrame:
+        """Repeat ``mae`` and ``r2`` on every row."""
+        return rows.withColumns({name: F.lit(value).cast("double") for name, value in self.metrics.items()})
 
 
 def build_features(log: DataFrame, features_path: str, top_k: int = DEFAULT_TOP_K) -> DataFrame:
@@ -86,8 +94,8 @@ def evaluate(
     """Measure the newest saved model and store its metrics. ``split`` must be the one it was trained with."""
     path = latest_model_path(spark, models)
     assessment = Assessment.of(load_model(spark, path), split(read_features(spark, features_path)))
-    report = regression_metrics(assessment.predictions.where(in_validation()), "duration_min")
-    write_output(report.select(F.lit(path).alias("model_path"), "*"), report_path)
+    report = assessment.held_out.agg(F.lit(path).alias("model_path"), F.count("*").alias("n_cases"))
+    write_output(assessment.with_metrics(report), report_path)
     logger.info("Evaluated the model at %s: %s", path, assessment.metrics)
     return assessment
 
@@ -109,7 +117,7 @@ def tune(
     training = TrainingSet(cases.where(in_training()))
 
     def assess(settings: ForestSettings) -> Assessment:
-        return Assessment.of(training.fit(settings), cases.where(in_validation()))
+        return Assessment.of(training.fit(settings), cases)
 
     # Trials overlap because a fit leaves the executors idle between the levels of its trees.
     with ThreadPoolExecutor(parallelism) as pool:
@@ -122,7 +130,7 @@ def tune(
     records = [{**asdict(settings), **trial.metrics, "is_best": settings == best} for settings, trial in trials.items()]
     write_output(spark.createDataFrame(pa.Table.from_pylist(records)), trials_path)
     labelled = (
-        trial.predictions.withColumns({name: F.lit(value) for name, value in record.items()})
+        trial.held_out.withColumns({name: F.lit(value) for name, value in record.items()})
         for trial, record in zip(trials.values(), records)
     )
     return reduce(DataFrame.unionByName, labelled)

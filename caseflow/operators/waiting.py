@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from caseflow.functions.calendar import day_type, event_date, is_weekend, month_start, time_of_day, week_part
 from caseflow.functions.columns import or_zero
@@ -48,7 +49,8 @@ def waiting_transitions(steps: DataFrame, calendar: DataFrame | None = None) ->
 
 def positive_values(rows: DataFrame, column: str = "wait_ticks") -> DataFrame:
     """The rows whose value is above zero. Spark ranks NaN above every number, so it is excluded by name."""
-    return rows.where((F.col(column) > 0) & ~F.isnan(column))
+    positive = rows.where(F.col(column) > 0)
+    return positive if isinstance(rows.schema[column].dataType, IntegralType) else positive.where(~F.isnan(column))
 
 
 def segment_waits(steps: DataFrame, calendar: DataFrame | None = None) -> DataFrame:

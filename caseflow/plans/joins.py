@@ -7,23 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from caseflow.plans.lineage import materialize
+from caseflow.plans.lineage import materialize, reads_at_most
 
 BROADCAST_BYTES_SETTING = "spark.caseflow.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
+# Unless its files are this many times smaller than the limit, a table's rows are measured uncompressed.
+_MAX_COMPRESSION = 64
+
+
+def _fits_broadcast(stored: DataFrame) -> bool:
+    limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if reads_at_most(stored, limit // _MAX_COMPRESSION):
+        return True
+    return (stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
+
 
 def measured(table: DataFrame) -> DataFrame:
     """Compute ``table`` now, and mark it for broadcast if it is within ``spark.caseflow.broadcastBytes``.
 
-    The rows are measured as JSON text, since their compressed size on disk says little about memory. A
-    larger table is shuffled; as it is a plain scan by then, adaptive execution can split the partitions of
+    A larger table is shuffled. As it is a plain scan by then, adaptive execution can split the partitions of
     hot keys on the join's other side, which it cannot do next to an aggregate.
     """
     table = materialize(table)
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(table) if size <= limit else table
+    return F.broadcast(table) if _fits_broadcast(table) else table
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

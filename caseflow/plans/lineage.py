@@ -12,8 +12,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.sources.folders import file_size
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FEW_FILES = 64
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -44,6 +48,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def reads_at_most(rows: DataFrame, n_bytes: int) -> bool:
+    """Whether ``rows`` come from a few files of at most this total size. It runs no job; in doubt it is false."""
+    files = rows.inputFiles()
+    return 0 < len(files) <= _FEW_FILES and sum(file_size(rows.sparkSession, file) for file in files) <= n_bytes
+
+
 def spread(stored: DataFrame) -> DataFrame:
     """Deal a materialized table out to all cores if it has too few files, ahead of heavy work per row."""
     cores = stored.sparkSession.sparkContext.defaultParallelism

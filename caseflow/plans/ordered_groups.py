@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.columns import ColumnOrName, as_column
 from caseflow.plans.joins import lookup
-from caseflow.plans.lineage import materialize, with_computed_once
+from caseflow.plans.lineage import materialize, reads_at_most, with_computed_once
 
 SLICE_ROWS_SETTING = "spark.caseflow.sliceRows"
 DEFAULT_SLICE_ROWS = 2**16
@@ -38,6 +38,9 @@ _SAMPLES_PER_SLICE = 16
 # Slices grow beyond the configured size before the cuts, which every task reads, exceed this number.
 _MAX_CUTS = 2**18
 
+# Input files that together are no larger than one slice of rows of this size are not worth sampling.
+_BYTES_PER_ROW = 128
+
 _OPENS_SLICE = "_opens_slice"
 _IS_COPY = "_is_copy"
 
@@ -108,12 +111,8 @@ class OrderedGroups:
         ``order`` must tell the rows of a group apart. ``rows`` is read more than once, so materialize it
         first if it is costly to compute.
         """
-        sort_key = F.struct(F.struct(F.lit(0).alias("_all"), *keys).alias("group"), F.struct(*order).alias("order"))
-        cuts = _find_cuts(rows.select(sort_key.alias("key")))
-        if cuts is None:
-            rows = rows.withColumn(SLICE, F.lit(None).cast("int"))
-        else:
-            rows = _assign_slices(rows, sort_key, cuts)
+        cuts = _find_cuts(rows, keys, order)
+        rows = rows.withColumn(SLICE, F.lit(None).cast("int")) if cuts is None else _assign_slices(rows, keys, cuts)
         return cls(rows, tuple(keys), tuple(order), is_sliced=cuts is not None)
 
     @property
@@ -211,37 +210,49 @@ def count_with_groups(rows: DataFrame, key: str, by: Sequence[str], **summands:
     return pooled.groupBy(*by).agg(F.sum(n_groups).alias("n_groups"), *totals)
 
 
-def _count_cuts(sample: DataFrame) -> int:
-    per_group = sample.groupBy("key.group").agg(F.floor(F.count("*") / _SAMPLES_PER_SLICE).alias("cuts"))
-    return per_group.agg(F.sum("cuts")).first()[0] or 0
+def _count_cuts(sample: DataFrame, keys: Sequence[str]) -> int:
+    per_group = sample.groupBy(*keys).agg(F.floor(F.count("*") / _SAMPLES_PER_SLICE).alias("_cuts"))
+    return per_group.agg(F.sum("_cuts")).first()[0] or 0
+
+
+def _group_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys) if keys else F.lit(0)
 
 
-def _find_cuts(sort_keys: DataFrame) -> DataFrame | None:
-    """One stored row that holds the sorted array of keys at which a slice opens; None if none is needed."""
-    slice_rows = int(sort_keys.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    drawn = sort_keys.sample(min(1.0, _SAMPLES_PER_SLICE / slice_rows), seed=0).persist()
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """One stored row with the sorted keys at which slices open and the hashes of their groups, if any."""
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    if reads_at_most(rows, slice_rows * _BYTES_PER_ROW):
+        return None
+    drawn = rows.select(*keys, *order).sample(min(1.0, _SAMPLES_PER_SLICE / slice_rows), seed=0).persist()
     try:
         sample = drawn
-        while (n_cuts := _count_cuts(sample)) > _MAX_CUTS:
+        while (n_cuts := _count_cuts(sample, keys)) > _MAX_CUTS:
             sample = sample.sample(0.9 * _MAX_CUTS / n_cuts, seed=n_cuts)
         if n_cuts == 0:
             return None
-        rank = F.row_number().over(Window.partitionBy("key.group").orderBy("key.order"))
-        cuts = sample.withColumn("rank", rank).where(F.col("rank") % _SAMPLES_PER_SLICE == 0)
-        return materialize(cuts.agg(F.sort_array(F.collect_list("key")).alias("cuts")))
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        cuts = sample.withColumn("_rank", rank).where(F.col("_rank") % _SAMPLES_PER_SLICE == 0)
+        in_order = F.sort_array(F.collect_list(F.struct(*keys, *order)))
+        return materialize(cuts.agg(in_order.alias("cuts"), F.collect_set(_group_hash(keys)).alias("groups")))
     finally:
         drawn.unpersist()
 
 
-def _assign_slices(rows: DataFrame, sort_key: Column, cuts: DataFrame) -> DataFrame:
-    """Count the cuts at or before each row, one projection per bit so that the search is compiled."""
-    n_cuts = cuts.select(F.size("cuts")).first()[0]
-    cut_keys, key, passed = cuts.scalar(), F.col("_key"), F.col("_passed")
-    rows = rows.withColumns({"_key": sort_key, "_passed": F.lit(0)})
+def _assign_slices(rows: DataFrame, keys: Sequence[str], cuts: DataFrame) -> DataFrame:
+    """Count the cuts at or before each row of a large group.
+
+    The search is one projection per bit, which Spark compiles; a lambda would be interpreted, at ten times
+    the cost. A small group that shares a large one's hash merely becomes a divided group of one slice.
+    """
+    n_cuts, hashes = cuts.select(F.size("cuts"), "groups").first()
+    key_type = cuts.schema["cuts"].dataType.elementType
+    cut_keys, key, passed = cuts.select("cuts").scalar(), F.col("_key"), F.col("_passed")
+    rows = rows.withColumns(
+        {"_key": F.struct(*key_type.names).cast(key_type), "_passed": F.when(_group_hash(keys).isin(hashes), 0)}
+    )
     for bit in reversed(range(n_cuts.bit_length())):
-        further = passed + 2**bit
-        rows = rows.withColumn("_passed", F.when(F.get(cut_keys, further - 1) <= key, further).otherwise(passed))
-    before, after = F.get(cut_keys, passed - 1), F.get(cut_keys, passed)
-    is_divided = (before["group"] == key["group"]) | (after["group"] == key["group"])
-    found = {SLICE: F.when(is_divided, passed), _OPENS_SLICE: before.eqNullSafe(key)}
+        is_passed = F.get(cut_keys, passed + (2**bit - 1)) <= key
+        rows = rows.withColumn("_passed", F.when(is_passed, passed + 2**bit).otherwise(passed))
+    found = {SLICE: passed, _OPENS_SLICE: F.get(cut_keys, passed - 1).eqNullSafe(key)}
     return with_computed_once(rows, **found).drop("_key", "_passed")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,24 @@ from caseflow.queries import inputs
 from caseflow.queries import shared_sql as sql
 from caseflow.sources.tables import read_table
 
+Report = Callable[[SparkSession, str], DataFrame]
+
+
+def _empty_if_untrainable(schema: str) -> Callable[[Report], Report]:
+    """Let a report have no rows, rather than fail, if the log has no case to train on."""
+
+    def decorate(report: Report) -> Report:
+        @wraps(report)
+        def guarded(spark: SparkSession, sf_dir: str) -> DataFrame:
+            try:
+                return report(spark, sf_dir)
+            except NoTrainingData:
+                return spark.createDataFrame([], schema)
+
+        return guarded
+
+    return decorate
+
 
 def _project_with_features(spark: SparkSession, folder: str) -> ProjectLayout:
     layout = ProjectLayout(work_folder(spark, "project"))
@@ -35,42 +56,38 @@ def save_serving_model(spark: SparkSession, folder: str) -> str:
     return models
 
 
+@_empty_if_untrainable(
+    "case_id string, split string, duration_min double, prediction_min double, mae double, r2 double"
+)
 def train_duration_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train, validate and save the duration model; return its prediction for every encounter."""
     layout = _project_with_features(spark, sf_dir)
-    try:
-        _, assessment = training.train(spark, layout.features, layout.models)
-    except NoTrainingData:
-        schema = "case_id string, split string, duration_min double, prediction_min double, mae double, r2 double"
-        return spark.createDataFrame([], schema)
-    return assessment.predictions_with_metrics().select("case_id", "split", "duration_min", "prediction_min", "mae", "r2")
+    _, assessment = training.train(spark, layout.features, layout.models)
+    return assessment.with_metrics(assessment.predictions()).select(
+        "case_id", "split", "duration_min", "prediction_min", "mae", "r2"
+    )
 
 
+@_empty_if_untrainable(
+    "case_id string, duration_min double, prediction_min double, error_min double, mae double, r2 double"
+)
 def evaluate_duration_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save a model of the older encounters, reload it, test it on the newest and store a metric report."""
     layout = _project_with_features(spark, sf_dir)
-    try:
-        training.train(spark, layout.features, layout.models, split_by_time)
-    except NoTrainingData:
-        schema = "case_id string, duration_min double, prediction_min double, error_min double, mae double, r2 double"
-        return spark.createDataFrame([], schema)
+    training.train(spark, layout.features, layout.models, split_by_time)
     assessment = training.evaluate(spark, layout.features, layout.models, layout.report(MODEL_METRICS), split_by_time)
     error_min = (F.col("prediction_min") - F.col("duration_min")).alias("error_min")
-    held_out = assessment.predictions_with_metrics().where(in_validation())
-    return held_out.select("case_id", "duration_min", "prediction_min", error_min, "mae", "r2")
+    return assessment.with_metrics(assessment.held_out.select("case_id", "duration_min", "prediction_min", error_min))
 
 
+@_empty_if_untrainable(
+    "n_trees int, max_depth int, case_id string, duration_min double, prediction_min double, "
+    "mae double, is_best boolean"
+)
 def tune_duration_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Try six forest sizes on the newest encounters, record each trial and save the best model."""
     layout = _project_with_features(spark, sf_dir)
-    try:
-        trials = training.tune(spark, layout.features, layout.models, layout.report("trials"))
-    except NoTrainingData:
-        return spark.createDataFrame(
-            [],
-            "n_trees int, max_depth int, case_id string, duration_min double, prediction_min double, "
-            "mae double, is_best boolean",
-        )
+    trials = training.tune(spark, layout.features, layout.models, layout.report("trials"))
     return trials.select("n_trees", "max_depth", "case_id", "duration_min", "prediction_min", "mae", "is_best")
 
 
@@ -81,6 +98,10 @@ def score_procedure_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predictions.select("request_id", "event_count", "known_count", "prediction_minutes")
 
 
+@_empty_if_untrainable(
+    "activity string, importance_rank int, importance double, n_cases bigint, mean_effect_min double, "
+    "split_importance double"
+)
 def duration_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which procedures move the duration model's predictions most, measured on held-out encounters."""
     cases = split_random(materialize(case_features(inputs.procedures(spark, sf_dir))))

@@ -95,6 +95,19 @@ def read_arrivals(spark: SparkSession, path: str, sep: str = ";", multiline: boo
     return _by_header(_scan(spark, path, "raw export", sep, multiline), times, "raw export", path)
 
 
+def list_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and ``file_name`` of each file in a folder of exports; no content is read."""
+    with reading(spark, "folder of exports", folder):
+        return spark.read.format("binaryFile").load(folder).select("path", "_metadata.file_name")
+
+
+def read_export_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Export files as ``line_id``, which rises within a file, ``file_name`` and ``line_text``."""
+    line_id = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+    lines = spark.read.text(list(paths))
+    return lines.select(line_id.alias("line_id"), "_metadata.file_name", F.col("value").alias("line_text"))
+
+
 def read_event_log(spark: SparkSession, path: str, strict: bool = False, with_time: bool = False) -> DataFrame:
     """The complete events of a CSV log, with their position in it as ``seq``.
 

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,7 +18,7 @@ _UNFINISHED_MARKER = "_temporary"
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -35,6 +36,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of a file named as in ``DataFrame.inputFiles``."""
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears all at once on every file system."""
     file_system, location = _locate(spark, path)
