@@ -23,6 +23,9 @@ _HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _WALL_TIME = rf"(?!0000)\d{{4}}-\d\d-\d\d[T ]{_HOUR_AND_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?"
 _ISO_TIME = rf"\A({_WALL_TIME})(?:Z|[+-]{_HOUR_AND_MINUTE})?\z"
 
+# Nearly all times have this form, which is read in under half the time. The cast rejects impossible ones.
+_WHOLE_UTC_SECOND = r"\A[1-9]\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:Z|\+00:00)?\z"
+
 
 def _microsecond() -> Column:
     return F.expr("INTERVAL '0.000001' SECOND")
@@ -42,7 +45,9 @@ def _parse_iso(text: Column) -> Column:
     wall_time = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
     has_offset = F.substring(text, -6, 1).isin("+", "-")
     offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
-    return wall_time - F.when(has_offset, offset).otherwise(minutes_interval(0))
+    in_general = wall_time - F.when(has_offset, offset).otherwise(minutes_interval(0))
+    whole_second = F.substring(text, 1, 19).try_cast("timestamp_ntz")
+    return F.when(text.rlike(_WHOLE_UTC_SECOND), whole_second).otherwise(in_general)
 
 
 def _parse_pattern(text: Column, fmt: str) -> Column:

@@ -17,12 +17,11 @@ from caseflow.operators.updates import (
     UPDATE_ORDER,
     new_rows,
     revise_edge_totals,
-    steps_around_arrivals,
     steps_before_and_after,
     surrounding_events,
     winning_updates,
 )
-from caseflow.plans.joins import measured
+from caseflow.plans.joins import Lookup, measured
 from caseflow.plans.lineage import materialize
 from caseflow.sources.batch_store import DELETED, BatchStore
 
@@ -116,14 +115,10 @@ class CaseSummaryTable:
     def _changes(self, log: DataFrame, updates: DataFrame) -> DataFrame:
         winners, updated = _resolve(updates)
         left, entered = log.join(updated, "seq", "left_semi"), new_rows(winners)
-        touched = measured(left.select("case_id").union(entered.select("case_id")).distinct())
-
-        def of_touched(rows: DataFrame) -> DataFrame:
-            return rows.join(touched, "case_id", "left_semi")
-
-        unchanged = of_touched(log).join(updated, "seq", "left_anti").select(*LOG_COLUMNS)
+        touched = Lookup(left.select("case_id").union(entered.select("case_id")).dropna().distinct(), ["case_id"])
+        unchanged = touched.matching(log).join(updated, "seq", "left_anti").select(*LOG_COLUMNS)
         after = lasting_cases(drop_incomplete(unchanged.unionByName(entered)))
-        before = self.store.upserted("summaries", ["case_id"], of_touched)
+        before = self.store.upserted("summaries", ["case_id"], touched.matching)
         summary = F.struct(*self._SUMMARY)
         return (
             before.select("case_id", summary.alias("old"))
@@ -147,8 +142,9 @@ class ProcessMapTable:
     def create(self, log: DataFrame) -> None:
         """Store the edge counts of the original log, unless the table exists."""
         if self.store.is_empty():
+            events = named_events(log)
             with self.store.batch(FIRST_BATCH) as write:
-                write("edges", revise_edge_totals(None, steps_around_arrivals(None, named_events(log))))
+                write("edges", revise_edge_totals(None, steps_before_and_after(events.limit(0), events)))
 
     def refresh(self, log: DataFrame, updates: DataFrame, batch_id: int) -> DataFrame:
         """Recount only the stretches of cases that ``updates`` to ``log`` touch; return both counts per edge.

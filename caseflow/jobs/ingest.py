@@ -44,7 +44,7 @@ class ExportLoader:
         spark = self.store.spark
         paths = [file.path for file in self._unseen(list_export_files(spark, folder)).collect()]
         if paths:
-            self.load(materialize(read_export_lines(spark, paths)))
+            self.load(read_export_lines(spark, paths))
 
     def load(self, lines: DataFrame) -> None:
         """Load the files among ``lines`` that no earlier load has seen."""

@@ -18,8 +18,8 @@ from caseflow.models.metrics import regression_metrics
 from caseflow.models.registry import latest_model_path, load_latest_model, load_model, save_model
 from caseflow.operators.activities import DEFAULT_TOP_K
 from caseflow.operators.cases import DURATION_COLUMN
-from caseflow.operators.event_log import named_events
-from caseflow.operators.features import case_features
+from caseflow.operators.event_log import EVENT_COLUMNS, named_events
+from caseflow.operators.features import Vocabulary, case_features
 from caseflow.operators.splits import in_training, in_validation, split_by_time, split_random
 from caseflow.plans.lineage import materialize
 from caseflow.sources.csv_files import read_event_log
@@ -70,7 +70,7 @@ def build_features_from_csv(
     spark: SparkSession, log_path: str, features_path: str, top_k: int = DEFAULT_TOP_K
 ) -> DataFrame:
     """``build_features`` for a CSV log, which is parsed once; rows with unreadable times are dropped."""
-    return build_features(materialize(read_event_log(spark, log_path).drop("seq")), features_path, top_k)
+    return build_features(materialize(read_event_log(spark, log_path, columns=EVENT_COLUMNS)), features_path, top_k)
 
 
 def train(
@@ -93,7 +93,10 @@ def evaluate(
 ) -> Assessment:
     """Measure the newest saved model and store its metrics. ``split`` must be the one it was trained with."""
     path = latest_model_path(spark, models)
-    assessment = Assessment.of(load_model(spark, path), split(read_features(spark, features_path)))
+    model, features = load_model(spark, path), read_features(spark, features_path)
+    if Vocabulary.of_features(features) != model.vocabulary:
+        raise ValueError(f"The feature table at {features_path} counts other procedures than the model at {path}")
+    assessment = Assessment.of(model, split(features))
     report = assessment.held_out.agg(F.lit(path).alias("model_path"), F.count("*").alias("n_cases"))
     write_output(assessment.with_metrics(report), report_path)
     logger.info("Evaluated the model at %s: %s", path, assessment.metrics)

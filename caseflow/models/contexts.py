@@ -2,7 +2,7 @@
 
 A context is a list of columns, most telling first. Training is one aggregation over every prefix of that
 list, and prediction is one lookup per prefix, so both cost a single pass however many events there are. A
-context that training saw rarely or never falls back on a shorter one.
+context that training saw rarely or never falls back on a shorter one; without any training, estimates are null.
 """
 
 from __future__ import annotations
@@ -22,15 +22,14 @@ def _depth(context: Sequence[str]) -> Column:
 
 
 def _with_learned(rows: DataFrame, table: DataFrame, context: Sequence[str]) -> tuple[DataFrame, list[Column]]:
-    """Attach the struct ``learned`` of each prefix, shortest first. If nothing was learned, no row is left."""
+    """Attach the struct ``learned`` of each prefix, shortest first; null where training never saw it."""
     table = measured(table)
     rows = rows.withColumn("_learned_0", table.where(F.col("depth") == 0).select("learned").scalar())
     for depth in range(1, len(context) + 1):
         level = table.where(F.col("depth") == depth)
         level = level.select(*context[:depth], F.col("learned").alias(f"_learned_{depth}"))
         rows = join_null_safe(rows, level, context[:depth], "left")
-    learned = [F.col(f"_learned_{depth}") for depth in range(len(context) + 1)]
-    return rows.where(learned[0].isNotNull()), learned
+    return rows, [F.col(f"_learned_{depth}") for depth in range(len(context) + 1)]
 
 
 def predict_mean(
@@ -62,9 +61,9 @@ def predict_label(
     finest = training.groupBy(*context, label.alias("label")).agg(F.count("*").alias("n"))
     prefixes = [[*context[:depth], "label"] for depth in range(len(context) + 1)]
     counts = finest.groupingSets(prefixes, *context, "label").agg(_depth(context), F.sum("n").alias("n"))
-    learned = F.struct(
-        F.min_by("label", F.struct(-F.col("n"), "label")).alias("estimate"), (F.max("n") / F.sum("n")).alias("confidence")
-    )
-    table = counts.groupBy(*context, "depth").agg(learned.alias("learned"), F.sum("n").alias("support"))
-    joined, levels = _with_learned(rows, table.where((F.col("support") >= min_support) | (F.col("depth") <= 1)), context)
+    commonest, support = F.min_by("label", F.struct(-F.col("n"), "label")), F.sum("n")
+    learned = F.struct(commonest.alias("estimate"), (F.max("n") / support).alias("confidence"))
+    table = counts.groupBy(*context, "depth").agg(learned.alias("learned"), support.alias("support"))
+    trusted = table.where((F.col("support") >= min_support) | (F.col("depth") <= 1))
+    joined, levels = _with_learned(rows, trusted, context)
     return joined.withColumn("_best", F.coalesce(*reversed(levels))).select(*rows.columns, "_best.*")

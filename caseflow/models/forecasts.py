@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.calendar import DAY_HOURS, SATURDAY, time_of_day
-from caseflow.functions.columns import ColumnOrName, as_column
+from caseflow.functions.columns import ColumnOrName, as_column, or_zero
 from caseflow.functions.times import log_minutes, minutes_between
 from caseflow.models.contexts import predict_label, predict_mean
 from caseflow.operators.cases import lasting_cases
@@ -47,20 +47,20 @@ def forecast_next_activity(events: DataFrame) -> DataFrame:
     rows, goes_on = _split_histories(events, context, "next_activity"), F.col("next_activity").isNotNull()
     training, label = rows.where(in_training() & goes_on), F.col("next_activity")
     if training.isEmpty():
+        # No training case goes on after its first event, so fall back on the names that training saw at all.
         training, label = rows.where(in_training()), F.col("activity")
-    return predict_label(training, rows.where(in_validation() & goes_on), context, label).select(
+    predicted = predict_label(training, rows.where(in_validation() & goes_on), context, label)
+    return predicted.where(F.col("estimate").isNotNull()).select(
         "seq", "case_id", "activity", "next_activity", F.col("estimate").alias("predicted_activity"), "confidence"
     )
 
 
 def _forecast_minutes(events: DataFrame, context: list[str], target: str) -> DataFrame:
     """Minutes are averaged on the log scale, or a few stays of months would decide every estimate."""
-    rows, is_known = _split_histories(events, context, target), F.col(target).isNotNull()
-    training, value = rows.where(in_training() & is_known), log_minutes(target)
-    if training.isEmpty():
-        training, value = rows.where(in_training()), F.lit(0.0)
-    predicted = predict_mean(training, rows.where(in_validation() & is_known), context, value)
-    return predicted.select("seq", "case_id", target, F.expm1("estimate").alias("predicted_min"))
+    rows = _split_histories(events, context, target)
+    known = rows.where(F.col(target).isNotNull())
+    predicted = predict_mean(known.where(in_training()), known.where(in_validation()), context, log_minutes(target))
+    return predicted.select("seq", "case_id", target, or_zero(F.expm1("estimate")).alias("predicted_min"))
 
 
 def forecast_waits(events: DataFrame) -> DataFrame:
@@ -92,4 +92,4 @@ def forecast_long_stays(events: DataFrame, percentile: float = 0.9) -> DataFrame
     cases = cases.withColumn("is_long", F.col("duration_min") > F.lit(limit).cast("double"))
     context = ["first_activity", "second_activity", "pace", "time_of_day"]
     predicted = predict_mean(cases.where(in_training()), cases.where(in_validation()), context, F.col("is_long"))
-    return predicted.select("case_id", "duration_min", "is_long", F.col("estimate").alias("risk"))
+    return predicted.select("case_id", "duration_min", "is_long", F.col("estimate").alias("risk")).dropna()

@@ -19,8 +19,8 @@ def mae(actual: ColumnOrName, predicted: ColumnOrName) -> Column:
 def r2(actual: ColumnOrName, predicted: ColumnOrName) -> Column:
     """Aggregate: 1 − SSE/SST. If all actual values are equal, it is 1 for a perfect fit and otherwise 0."""
     squared_error = F.avg(F.pow(as_column(predicted) - as_column(actual), 2))
-    varies = F.min(actual) < F.max(actual)
-    return F.when(varies, 1 - F.try_divide(squared_error, F.var_pop(actual))).otherwise((squared_error == 0).cast("double"))
+    explained = 1 - F.try_divide(squared_error, F.var_pop(actual))
+    return F.when(F.min(actual) < F.max(actual), explained).otherwise((squared_error == 0).cast("double"))
 
 
 def regression_metrics(scored: DataFrame, actual: str, predicted: str = "prediction_min") -> DataFrame:

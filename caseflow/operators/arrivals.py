@@ -135,8 +135,8 @@ def all_figures(hours: DataFrame, target_min: float = TARGET_MINUTES) -> DataFra
     def figure(name: str, bucket: Column, sort_order: Column) -> Column:
         return F.struct(F.lit(name).alias("figure"), bucket.alias("bucket"), sort_order.alias("sort_order"))
 
-    hour = calendar.event_hour("start_ts")
-    day = F.when(F.col("year_week") == ALL_WEEKS, calendar.day_name("start_ts")).otherwise(calendar.day_label("start_ts"))
+    hour, spans_weeks = calendar.event_hour("start_ts"), F.col("year_week") == ALL_WEEKS
+    day = F.when(spans_weeks, calendar.day_name("start_ts")).otherwise(calendar.day_label("start_ts"))
     figures = F.array(
         figure("total", F.lit("all"), F.lit(0)),
         figure("day", day, calendar.weekday_number("start_ts")),

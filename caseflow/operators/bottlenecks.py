@@ -43,7 +43,7 @@ def rank_hand_offs(steps: DataFrame) -> DataFrame:
     )
     edges = materialize(edges)
     worst_first = OrderedGroups.of(edges.withColumn("negated", -F.col("total_wait_min")), [], ["negated", *EDGE])
-    placed = worst_first.with_folds(place=position(), place_in_tie=position("negated")).result
+    placed = worst_first.with_columns(place=position(), place_in_tie=position("negated")).result
     return placed.select(*edges.columns, (F.col("place") - F.col("place_in_tie") + 1).alias("wait_rank"))
 
 

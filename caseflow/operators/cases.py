@@ -26,7 +26,7 @@ def case_sizes(events: DataFrame) -> DataFrame:
 
 def filter_case_size(events: DataFrame, min_events: int = MIN_DISCOVERY_EVENTS) -> DataFrame:
     """The events of cases that have at least ``min_events``."""
-    sized = in_case_order(events).with_folds(_case_size=overall(F.sum, F.lit(1))).result
+    sized = in_case_order(events).with_columns(_case_size=overall(F.sum, F.lit(1))).result
     return sized.where(F.col("_case_size") >= min_events).drop("_case_size")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, TimestampType
 
 from caseflow.functions.text import normalize_activity
 from caseflow.functions.times import instant_to_utc, parse_utc, wait_ticks
-from caseflow.plans.ordered_groups import Fold, OrderedGroups
+from caseflow.plans.ordered_groups import FirstRow, Fold, OrderedGroups, lead
 
 EVENT_COLUMNS = ("case_id", "activity", "start_ts", "end_ts")
 LOG_COLUMNS = ("seq", *EVENT_COLUMNS)
@@ -71,9 +71,10 @@ def with_next_event(events: DataFrame, **folds: Fold) -> DataFrame:
     A case's last event has nulls for its successor. Steps keep the slice number of ``OrderedGroups``, with
     which ``count_with_groups`` counts distinct cases. Materialize them to share them between reports.
     """
-    linked = in_case_order(events).with_neighbours(next_activity=("activity", 1), next_start=("start_ts", 1))
-    steps = linked.with_first_flag("is_first").with_folds(**folds).rows
-    return steps.withColumn("wait_ticks", wait_ticks("end_ts", "next_start"))
+    steps = in_case_order(events).with_columns(
+        is_first=FirstRow(), next_activity=lead("activity"), next_start=lead("start_ts"), **folds
+    )
+    return steps.rows.withColumn("wait_ticks", wait_ticks("end_ts", "next_start"))
 
 
 def drop_terminal_events(steps: DataFrame) -> DataFrame:

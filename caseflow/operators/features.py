@@ -11,6 +11,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -118,12 +120,17 @@ def featurize_procedures(requests: DataFrame, vocabulary: Vocabulary, column: st
 
     A null list is empty and null entries are ignored. There is no shuffle, so it works on streams too.
     """
-    entries = F.coalesce(F.array_compact(column), F.array())
-    places = F.transform(entries, lambda entry: vocabulary.place_of(normalize_activity(entry, lower=False)))
-    counts = (F.expr(f"bigint(size(_places) - size(array_remove(_places, {place})))") for place in vocabulary.places)
-    return with_computed_once(requests, _places=places).select(
+    listed = F.coalesce(F.array_compact(column), F.array())
+    rows = requests.withColumn("_entries", F.transform(listed, lambda entry: normalize_activity(entry, lower=False)))
+    if vocabulary.activities:
+        counter = CountVectorizerModel.from_vocabulary(list(vocabulary.activities), "_entries", "_vector")
+        counts = vector_to_array(F.col("_vector")).cast("array<long>")
+        rows = with_computed_once(counter.transform(rows), _counts=counts)
+    else:
+        rows = rows.withColumn("_counts", F.array().cast("array<long>"))
+    return rows.select(
         *(name for name in requests.columns if name != column),
-        F.size("_places").cast("long").alias("event_count"),
-        F.size(F.array_remove("_places", 0)).cast("long").alias("known_count"),
-        *vocabulary.as_count_columns(counts),
+        F.size("_entries").cast("long").alias("event_count"),
+        F.aggregate("_counts", F.lit(0).cast("long"), lambda total, count: total + count).alias("known_count"),
+        *vocabulary.as_count_columns(F.expr(f"element_at(_counts, {place})") for place in vocabulary.places),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caseflow.functions.calendar import event_hour, weekday_number
 from caseflow.functions.times import minutes_between, waiting_gap
 from caseflow.operators.event_log import in_case_order
-from caseflow.plans.ordered_groups import overall, position, running
+from caseflow.plans.ordered_groups import lag, lead, overall, position, running
 
 
 def event_histories(events: DataFrame) -> DataFrame:
@@ -16,16 +16,17 @@ def event_histories(events: DataFrame) -> DataFrame:
 
     Only those three columns depend on later events.
     """
-    around = in_case_order(events).with_neighbours(
-        prev_activity=("activity", -1), prev_end=("end_ts", -1), next_activity=("activity", 1), next_start=("start_ts", 1)
-    )
-    rows = around.with_folds(
+    histories = in_case_order(events).with_columns(
+        prev_activity=lag("activity"),
+        prev_end=lag("end_ts"),
+        next_activity=lead("activity"),
+        next_start=lead("start_ts"),
         step_no=position(),
         occurrence=position("activity"),
         encounter_start=running(F.min, "start_ts"),
         encounter_end=overall(F.max, "end_ts"),
-    ).rows
-    return rows.select(
+    )
+    return histories.result.select(
         "seq",
         "case_id",
         "encounter_start",

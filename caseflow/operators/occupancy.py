@@ -17,13 +17,14 @@ from caseflow.functions.times import TARGET_MINUTES, micros_between, ticks_to_mi
 from caseflow.operators.cases import lasting_cases
 from caseflow.operators.event_log import drop_terminal_events, with_next_event
 from caseflow.plans.lineage import materialize
-from caseflow.plans.ordered_groups import OrderedGroups, running
+from caseflow.plans.ordered_groups import OrderedGroups, lead, running
 
 
 def _borders(start: str, end: str) -> Column:
     """Generator: an interval's two borders as ``instant`` and ``change``, which is 1 and −1."""
-    borders = (F.struct(F.col(time).alias("instant"), F.lit(by).alias("change")) for time, by in ((start, 1), (end, -1)))
-    return F.inline(F.array(*borders))
+    opening = F.struct(F.col(start).alias("instant"), F.lit(1).alias("change"))
+    closing = F.struct(F.col(end).alias("instant"), F.lit(-1).alias("change"))
+    return F.inline(F.array(opening, closing))
 
 
 def _levels(borders: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
@@ -32,7 +33,7 @@ def _levels(borders: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
         F.count_if(F.col("change") > 0).alias("opened"), F.count_if(F.col("change") < 0).alias("closed"), *more
     )
     timeline = OrderedGroups.of(materialize(instants), by, ["instant"])
-    return timeline.with_folds(level=running(F.sum, F.col("opened") - F.col("closed"))).result
+    return timeline.with_columns(level=running(F.sum, F.col("opened") - F.col("closed"))).result
 
 
 def _case_borders(events: DataFrame) -> DataFrame:
@@ -95,10 +96,8 @@ def time_under_care(events: DataFrame) -> DataFrame:
     """Each case's duration split into time with a procedure running, with several running, and with none."""
     runs = F.col("end_ts") > F.col("start_ts")
     borders = events.select("case_id", "seq", runs.alias("runs"), _borders("start_ts", "end_ts"))
-    timeline = (
-        OrderedGroups.of(borders, ["case_id"], ["instant", "seq", "change"])
-        .with_neighbours(next_instant=("instant", 1))
-        .with_folds(level=running(F.sum, F.when(F.col("runs"), F.col("change")).otherwise(0)))
+    timeline = OrderedGroups.of(borders, ["case_id"], ["instant", "seq", "change"]).with_columns(
+        next_instant=lead("instant"), level=running(F.sum, F.when(F.col("runs"), F.col("change")))
     )
 
     def micros_at(level: int) -> Column:

@@ -14,7 +14,7 @@ from caseflow.operators.event_log import in_case_order
 from caseflow.operators.traces import is_whole_trace, trace_pieces
 from caseflow.plans.joins import lookup, measured
 from caseflow.plans.lineage import materialize, spread
-from caseflow.plans.ordered_groups import SLICE, count_with_groups
+from caseflow.plans.ordered_groups import SLICE, FirstRow, count_with_groups, lead
 
 # What only one case does is no pattern, however small the log.
 MIN_CASES = 2
@@ -25,8 +25,8 @@ MAX_SEQUENCE_LENGTH = 4
 
 def common_subpaths(events: DataFrame, lengths: range = range(3, 6), min_share: float = 0.01) -> DataFrame:
     """Stretches of consecutive names found in ``min_share`` of the cases, with their mean start-to-start time."""
-    ahead = {f"{column}_{i}": (column, i) for i in range(1, max(lengths)) for column in ("activity", "start_ts")}
-    rows = in_case_order(events).with_neighbours(**ahead).with_first_flag("is_first").rows
+    ahead = {f"{column}_{i}": lead(column, i) for i in range(1, max(lengths)) for column in ("activity", "start_ts")}
+    rows = in_case_order(events).with_columns(is_first=FirstRow(), **ahead).rows
     subpaths = [
         F.struct(
             F.array("activity", *(f"activity_{i}" for i in range(1, length))).alias("subpath"),
@@ -72,7 +72,7 @@ def _grow_patterns(lists: DataFrame, names: DataFrame, min_share: float, max_len
         after_match = F.array_position("rest", F.col("code")).cast("int") + 1
         matches = matches.withColumn("rest", F.slice("rest", after_match, F.size("rest")))
 
-    members = reduce(DataFrame.union, found).select("pattern", "n_cases", F.posexplode("pattern").alias("place", "code"))
+    members = reduce(DataFrame.union, found).select("*", F.posexplode("pattern").alias("place", "code"))
     support = F.col("n_cases") / F.lit(all_cases)
     return (
         members.join(names.select("code", "activity", (F.col("n_cases") / F.col("all_cases")).alias("share")), "code")

@@ -1,0 +1,19 @@
+"""Reachability in a graph that is small enough to be a boolean matrix."""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def closure(relation: np.ndarray) -> np.ndarray:
+    """Whether each node leads to each other in any number of steps, zero included."""
+    reach = relation | np.eye(len(relation), dtype=bool)
+    for via in range(len(reach)):
+        reach[reach[:, via]] |= reach[via]
+    return reach
+
+
+def components(relation: np.ndarray) -> list[np.ndarray]:
+    """The sets of nodes that are connected if direction is ignored."""
+    lowest = closure(relation | relation.T).argmax(axis=1)
+    return [np.flatnonzero(lowest == member) for member in np.unique(lowest)]

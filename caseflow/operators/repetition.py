@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.times import event_micros, sum_micros, to_minutes
 from caseflow.operators.event_log import in_case_order, with_next_event
-from caseflow.plans.ordered_groups import position, running
+from caseflow.plans.ordered_groups import lead, position, running
 
 
 def rework(events: DataFrame) -> DataFrame:
@@ -29,8 +29,8 @@ def rework(events: DataFrame) -> DataFrame:
 def collapse_runs(events: DataFrame) -> DataFrame:
     """Merge each run of consecutive events of one name into a single numbered step."""
     ends_run = (~F.col("activity").eqNullSafe(F.col("next_activity"))).cast("long")
-    steps = with_next_event(events, runs_ended=running(F.sum, ends_run))
-    step_no = F.col("runs_ended") - ends_run + 1
-    return steps.groupBy("case_id", step_no.alias("step_no"), "activity").agg(
+    linked = in_case_order(events).with_columns(next_activity=lead("activity"))
+    steps = linked.with_columns(runs_ended=running(F.sum, ends_run)).rows
+    return steps.groupBy("case_id", (F.col("runs_ended") - ends_run + 1).alias("step_no"), "activity").agg(
         F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.count("*").alias("n_events")
     )

@@ -5,22 +5,23 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.columns import or_zero, share_of
 from caseflow.functions.times import event_micros, sum_micros, to_minutes
 from caseflow.operators.discovery import step_micros
+from caseflow.operators.relations import closure
 from caseflow.plans.lineage import materialize
 from caseflow.plans.propagation import STEPS_PER_CHECK, propagate_minima
 
 # Rarer edges are taken for noise.
 MIN_EDGE_COUNT = 5
 
-# Up to this many activities the expectations are solved as one dense system, of at most 128 MB.
+# A map of up to this many activities is solved as a dense matrix of at most 128 MB, a larger one by joins.
 MAX_DENSE_ACTIVITIES = 4000
 
-# Beyond that, journeys are followed until the chance that one is still going is below this.
+# The joins follow journeys until the chance that one is still going is below this.
 NEGLIGIBLE_CHANCE = 1e-10
 
 
@@ -38,6 +39,17 @@ def _counted_edges(steps: DataFrame) -> DataFrame:
     return materialize(edges.withColumn("n_source", F.sum("n").over(Window.partitionBy("source"))))
 
 
+def _is_small(edges: DataFrame, max_dense: int) -> bool:
+    return edges.select(F.explode(F.array("source", "target"))).distinct().count() <= max_dense
+
+
+def _numbered(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The sources of a small graph in order, and each edge's ends as their positions, or −1 if not a source."""
+    names = edges["source"].unique().sort()
+    source, target = (pc.index_in(edges[end], names).fill_null(-1).to_numpy() for end in ("source", "target"))
+    return names, source, target
+
+
 def routes_from_usual_start(steps: DataFrame, min_count: int = MIN_EDGE_COUNT) -> DataFrame:
     """The least minutes and the fewest edges from the commonest first activity to each that it leads to."""
     edges = _counted_edges(steps)
@@ -62,7 +74,7 @@ def _lowest_relatives(edges: DataFrame) -> DataFrame:
     Both searches run together, on the graph and on its mirror image.
     """
 
-    def link(is_mirror: bool, source: str, target: str):
+    def link(is_mirror: bool, source: str, target: str) -> Column:
         ends = (F.struct(F.lit(is_mirror).alias("is_mirror"), F.col(end).alias("name")) for end in (source, target))
         return F.struct(*(end.alias(role) for end, role in zip(ends, ("source", "target"))))
 
@@ -73,21 +85,35 @@ def _lowest_relatives(edges: DataFrame) -> DataFrame:
     return lowest.groupBy("node.name").agg(F.array(ancestor, descendant).alias("relatives"))
 
 
-def strong_components(edges: DataFrame) -> DataFrame:
-    """The ``group_id``, the lowest name of its component, for at least every ``name`` that is on a cycle.
+def _components_by_propagation(edges: DataFrame) -> DataFrame:
+    """Peel finished components off the graph until no edge is left.
 
     Names of one component have the same lowest ancestor and descendant, so edges between names that differ
     in them are dropped. Where the two are one name, it is that of a finished component.
     """
-    components = edges.select(F.col("source").alias("name"), F.col("source").alias("group_id")).limit(0)
+    found = edges.select(F.col("source").alias("name"), F.col("source").alias("group_id")).limit(0)
     while not edges.isEmpty():
         names = _lowest_relatives(edges)
         is_finished = F.col("relatives")[0] == F.col("relatives")[1]
-        components = components.union(names.where(is_finished).select("name", F.col("relatives")[0]))
+        found = found.union(names.where(is_finished).select("name", F.col("relatives")[0]))
         sources, targets = (names.where(~is_finished).withColumnRenamed("name", end) for end in ("source", "target"))
         edges = edges.join(sources, "source").join(targets, ["target", "relatives"])
         edges = materialize(edges.select("source", "target"))
-    return components
+    return found
+
+
+def _components_by_closure(edges: DataFrame) -> DataFrame:
+    names, source, target = _numbered(edges.toArrow())
+    follows = np.zeros((len(names), len(names)), bool)
+    follows[source[target >= 0], target[target >= 0]] = True
+    reach = closure(follows)
+    lowest = pa.array([mutual.argmax() for mutual in reach & reach.T], pa.int64())
+    return edges.sparkSession.createDataFrame(pa.table({"name": names, "group_id": names.take(lowest)}))
+
+
+def strong_components(edges: DataFrame, max_dense: int = MAX_DENSE_ACTIVITIES) -> DataFrame:
+    """The ``group_id``, the lowest name of its component, for at least every ``name`` that is on a cycle."""
+    return _components_by_closure(edges) if _is_small(edges, max_dense) else _components_by_propagation(edges)
 
 
 def loop_groups(steps: DataFrame, min_count: int = MIN_EDGE_COUNT, min_share: float = 0.1) -> DataFrame:
@@ -110,8 +136,7 @@ def loop_groups(steps: DataFrame, min_count: int = MIN_EDGE_COUNT, min_share: fl
 
 def _solve_directly(chain: DataFrame) -> DataFrame:
     moves = chain.toArrow()
-    names = moves["source"].unique()
-    source, target = (pc.index_in(moves[end], names).fill_null(-1).to_numpy() for end in ("source", "target"))
+    names, source, target = _numbered(moves)
     onward = target >= 0
     system = np.eye(len(names))
     system[source[onward], target[onward]] -= moves["chance"].to_numpy()[onward]
@@ -150,5 +175,4 @@ def expected_to_end(steps: DataFrame, max_dense: int = MAX_DENSE_ACTIVITIES) ->
         F.when(F.col("target").isNotNull(), chance).otherwise(0.0).alias("step_gain"),
         (F.col("minutes") / F.col("n_source")).alias("minute_gain"),
     )
-    is_small = chain.select("source").distinct().count() <= max_dense
-    return _solve_directly(chain) if is_small else _solve_by_iteration(chain)
+    return _solve_directly(chain) if _is_small(chain, max_dense) else _solve_by_iteration(chain)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.chance import DEFAULT_SEED, is_drawn
 from caseflow.functions.columns import share_of
+from caseflow.plans.lineage import as_literals
 from caseflow.plans.quantiles import distribution
 
 TRAIN = "train"
@@ -42,9 +43,7 @@ def time_cutoff(
     """Find the time of the ⌈n·``val_fraction``⌉-th newest of n cases, as a literal; null if there are none."""
     times = distribution(cases, [], time_column)
     n_older = F.col("n_total") - share_of("n_total", val_fraction)
-    cutoff = times.where(F.col("n_through") > n_older).agg(F.min("value").cast("string")).first()[0]
-    # The literal is made from text because Spark would read a Python datetime in the machine's time zone.
-    return F.lit(cutoff).cast(cases.schema[time_column].dataType)
+    return as_literals(times.where(F.col("n_through") > n_older).agg(F.min("value")))[0]
 
 
 def split_by_time(

@@ -23,7 +23,7 @@ def trace_pieces(events: DataFrame, *more: Column) -> DataFrame:
     its ``names``, and ``more`` aggregates over its events. Nearly all cases are a single piece.
     """
     length = int(events.sparkSession.conf.get(PIECE_LENGTH_SETTING, str(DEFAULT_PIECE_LENGTH)))
-    numbered = in_case_order(events).with_folds(step_no=position(), n_events=overall(F.sum, F.lit(1))).rows
+    numbered = in_case_order(events).with_columns(step_no=position(), n_events=overall(F.sum, F.lit(1))).rows
     return numbered.groupBy("case_id", "n_events", quotient(F.col("step_no") - 1, length).alias("piece_no")).agg(
         F.min("step_no").alias("first_step"),
         F.sort_array(F.collect_list(F.struct("step_no", "activity")))["activity"].alias("names"),

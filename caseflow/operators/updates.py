@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.times import wait_ticks
 from caseflow.operators.event_log import EDGE, EVENT_ORDER, LOG_COLUMNS, drop_terminal_events
-from caseflow.plans.joins import lookup
-from caseflow.plans.lineage import materialize
-from caseflow.plans.ordered_groups import OrderedGroups
+from caseflow.plans.joins import Lookup, lookup
+from caseflow.plans.lineage import as_literals
+from caseflow.plans.ordered_groups import OrderedGroups, lead
 
 UPDATE_ORDER = ("changed_ts", "update_id")
 
@@ -36,36 +36,33 @@ def new_rows(winners: DataFrame) -> DataFrame:
     return winners.where(~F.col("is_void")).select(*LOG_COLUMNS)
 
 
-def surrounding_events(events: DataFrame, changes: DataFrame) -> DataFrame:
+def surrounding_events(events: DataFrame, changes: DataFrame, landmarks: DataFrame | None = None) -> DataFrame:
     """For each case in ``changes``, the unbroken stretch of ``events`` whose neighbours may have changed.
 
     It reaches from the last start before the case's earliest change to the first start after its latest, so
-    a case that has run for years contributes only the part that was touched.
+    a case that has run for years contributes only the part that was touched. Those two are looked up in
+    ``landmarks`` if given: any of the events' starts that include each case's first and last.
     """
     start, since, until = F.col("start_ts"), F.col("_since"), F.col("_until")
     touched = changes.groupBy("case_id").agg(F.min(start).alias("_since"), F.max(start).alias("_until"))
     widened = (
-        lookup(events, touched, ["case_id"])
+        lookup(events if landmarks is None else landmarks, touched, ["case_id"])
         .groupBy("case_id")
         .agg(
             F.coalesce(F.max(F.when(start < since, start)), F.min(since)).alias("_since"),
             F.coalesce(F.min(F.when(start > until, start)), F.max(until)).alias("_until"),
         )
     )
-    return lookup(events, widened, ["case_id"]).where(start.between(since, until)).select(events.columns)
+    stretches = Lookup(widened, ["case_id"])
+    in_period = start.between(*as_literals(stretches.table.agg(F.min(since), F.max(until))))
+    return stretches.join(events.where(in_period)).where(start.between(since, until)).select(events.columns)
 
 
 def steps_before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
     """The steps of two versions of the same events in one pass; ``version`` is ``BEFORE`` or ``AFTER``."""
     both = before.withColumn("version", F.lit(BEFORE)).unionByName(after.withColumn("version", F.lit(AFTER)))
     versions = OrderedGroups.of(both, ["case_id", "version"], EVENT_ORDER)
-    return versions.with_neighbours(next_activity=("activity", 1), next_start=("start_ts", 1)).result
-
-
-def steps_around_arrivals(history: DataFrame | None, arrived: DataFrame) -> DataFrame:
-    """``steps_before_and_after`` for events that join a history, if there is one yet."""
-    before = arrived.limit(0) if history is None else materialize(surrounding_events(history, arrived))
-    return steps_before_and_after(before, before.unionByName(arrived))
+    return versions.with_columns(next_activity=lead("activity"), next_start=lead("start_ts")).result
 
 
 def revise_edge_totals(totals: DataFrame | None, versioned_steps: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def tag_variants(events: DataFrame, mainstream_share: float = 0.8) -> DataFrame:
     variants = cases.groupBy("signature").agg(F.min("case_id").alias("variant_id"), F.count("*").alias("variant_size"))
     size = F.col("variant_size")
     largest_first = OrderedGroups.of(materialize(variants).withColumn("negated", -size), [], ["negated", "variant_id"])
-    ranked = largest_first.with_folds(
+    ranked = largest_first.with_columns(
         variant_rank=position(), covered=running(F.sum, size), all_cases=overall(F.sum, size)
     ).result
     is_mainstream = F.col("covered") - size < share_of("all_cases", mainstream_share)

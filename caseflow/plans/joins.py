@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from caseflow.functions.columns import or_zero
 from caseflow.plans.lineage import materialize, reads_at_most
+from caseflow.plans.skew import full_slices, slice_sample
 
 BROADCAST_BYTES_SETTING = "spark.caseflow.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -26,8 +28,7 @@ def _fits_broadcast(stored: DataFrame) -> bool:
 def measured(table: DataFrame) -> DataFrame:
     """Compute ``table`` now, and mark it for broadcast if it is within ``spark.caseflow.broadcastBytes``.
 
-    A larger table is shuffled. As it is a plain scan by then, adaptive execution can split the partitions of
-    hot keys on the join's other side, which it cannot do next to an aggregate.
+    A larger table is shuffled, so use a ``Lookup`` instead where the other side may have hot keys.
     """
     table = materialize(table)
     return F.broadcast(table) if _fits_broadcast(table) else table
@@ -40,9 +41,44 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+class Lookup:
+    """A derived table, computed and measured once, for rows with skewed or null keys to be joined to.
+
+    Within ``spark.caseflow.broadcastBytes`` it is broadcast and the rows stay where they are. Beyond that both
+    sides are shuffled, and hot keys are salted: their rows are dealt out to as many tasks as they need, and
+    only their entries in the table are repeated.
+    """
+
+    def __init__(self, table: DataFrame, on: Sequence[str]):
+        self.table = materialize(table)
+        self.on = list(on)
+        self._is_small = _fits_broadcast(self.table)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner, left, left semi or left anti join of ``rows`` with the table."""
+        if self._is_small:
+            return join_null_safe(rows, F.broadcast(self.table), self.on, how)
+        with slice_sample(rows.select(self.on), self.on) as sample:
+            if sample is None:
+                return join_null_safe(rows, self.table, self.on, how)
+            hot_keys = measured(full_slices(sample, self.on))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            return join_null_safe(side, hot_keys, self.on, "left").withColumn("_salt", salt).drop("_slices")
+
+        last_salt = or_zero("_slices")
+        dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), last_salt + 1))
+        repeated = salted(self.table, F.explode(F.sequence(F.lit(0), last_salt)))
+        return join_null_safe(dealt, repeated, [*self.on, "_salt"], how).drop("_salt")
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the table."""
+        return self.join(rows, "left_semi")
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, whose keys may be skewed or null, to a derived table once that is ``measured``."""
-    return join_null_safe(rows, measured(table), on, how)
+    """Join ``rows`` to a ``Lookup`` that is needed only once."""
+    return Lookup(table, on).join(rows, how)
 
 
 def collect_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:

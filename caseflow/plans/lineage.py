@@ -48,6 +48,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def as_literals(one_row: DataFrame) -> list[Column]:
+    """Compute a one-row aggregate now. Unlike a subquery, a literal lets a filter skip Parquet row groups."""
+    # Values travel as text because Spark would read a Python datetime in the machine's time zone.
+    values = one_row.select(*(one_row[i].cast("string") for i in range(len(one_row.columns)))).first()
+    return [F.lit(value).cast(field.dataType) for value, field in zip(values, one_row.schema)]
+
+
 def reads_at_most(rows: DataFrame, n_bytes: int) -> bool:
     """Whether ``rows`` come from a few files of at most this total size. It runs no job; in doubt it is false."""
     files = rows.inputFiles()

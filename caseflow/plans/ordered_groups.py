@@ -6,7 +6,7 @@ sort a large share of the data. ``OrderedGroups`` gives the same answers as a pl
 
 1. A thin sample shows which groups are larger than ``spark.caseflow.sliceRows`` and yields cut points
    that divide them into slices of about that size. Cuts are whole sort keys, so even a burst of events at
-   one instant is divided. The sample decides only where work is done, never what the result is.
+   one instant is divided.
 2. Every row finds its slice by binary search, and windows run per slice after a single shuffle.
 3. Slices learn what they need from each other through small side tables: copies of the few rows at
    their borders for ``lead`` and ``lag``, and one subtotal per slice for running aggregates.
@@ -24,25 +24,31 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.columns import ColumnOrName, as_column
 from caseflow.plans.joins import lookup
-from caseflow.plans.lineage import materialize, reads_at_most, with_computed_once
-
-SLICE_ROWS_SETTING = "spark.caseflow.sliceRows"
-DEFAULT_SLICE_ROWS = 2**16
+from caseflow.plans.lineage import materialize, with_computed_once
+from caseflow.plans.skew import SAMPLES_PER_SLICE, slice_sample
 
 # Numbers the slices of a divided group in their order; null in groups that are whole.
 SLICE = "_slice"
 
-# Every slice but a group's last holds about this many sampled rows, which also bounds a neighbour's offset.
-_SAMPLES_PER_SLICE = 16
+_OPENS_SLICE = "_opens_slice"
+_SHIFT = "_slices_moved"
 
-# Slices grow beyond the configured size before the cuts, which every task reads, exceed this number.
-_MAX_CUTS = 2**18
 
-# Input files that together are no larger than one slice of rows of this size are not worth sampling.
-_BYTES_PER_ROW = 128
+@dataclass(frozen=True)
+class Neighbour:
+    """A column of the row that is ``offset`` rows later, or earlier if negative."""
 
-_OPENS_SLICE = "_opens_slice"
-_IS_COPY = "_is_copy"
+    column: str
+    offset: int
+
+    def __post_init__(self) -> None:
+        # Every slice but a group's last has at least its sampled rows, so a neighbour is at most one slice away.
+        if abs(self.offset) >= SAMPLES_PER_SLICE:
+            raise ValueError(f"A neighbour must be fewer than {SAMPLES_PER_SLICE} rows away")
+
+
+class FirstRow:
+    """True in each group's first row. Unlike ``position`` it needs nothing from other slices."""
 
 
 @dataclass(frozen=True)
@@ -71,6 +77,16 @@ class Fold:
         return {F.min: F.least, F.max: F.greatest}[self.aggregate](in_slice, carried)
 
 
+def lead(column: str, offset: int = 1) -> Neighbour:
+    """The value ``offset`` rows later in the group; null beyond its end."""
+    return Neighbour(column, offset)
+
+
+def lag(column: str, offset: int = 1) -> Neighbour:
+    """The value ``offset`` rows earlier in the group; null before its start."""
+    return Neighbour(column, -offset)
+
+
 def running(aggregate: Callable[[Column], Column], value: ColumnOrName) -> Fold:
     """The aggregate over the current row and all before it."""
     return Fold(aggregate, as_column(value), Window.currentRow)
@@ -95,11 +111,10 @@ def position(*per: str) -> Fold:
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted, ascending, by ``order``. Build one with ``OrderedGroups.of``.
 
-    ``rows`` carries bookkeeping columns whose names start with an underscore; ``result`` is without them.
-    Chained calls share one shuffle provided that ``with_neighbours`` comes first.
+    Chained calls of ``with_columns`` share one shuffle, provided that only the first has a ``lead`` or ``lag``.
     """
 
-    rows: DataFrame
+    _rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     is_sliced: bool
@@ -115,69 +130,61 @@ class OrderedGroups:
         rows = rows.withColumn(SLICE, F.lit(None).cast("int")) if cuts is None else _assign_slices(rows, keys, cuts)
         return cls(rows, tuple(keys), tuple(order), is_sliced=cuts is not None)
 
+    @property
+    def rows(self) -> DataFrame:
+        """The rows with all added columns and their ``SLICE``, which ``count_with_groups`` needs."""
+        return self._rows.drop(_OPENS_SLICE)
+
     @property
     def result(self) -> DataFrame:
-        """The rows with all added columns and no bookkeeping."""
-        return self.rows.drop(SLICE, _OPENS_SLICE)
-
-    def with_neighbours(self, **neighbours: tuple[str, int]) -> OrderedGroups:
-        """Add ``name=(column, offset)`` values of nearby rows: offset 1 is the next row, -1 the previous."""
-        offsets = [offset for _, offset in neighbours.values()]
-        if max(map(abs, offsets)) >= _SAMPLES_PER_SLICE:
-            raise ValueError(f"A neighbour must be fewer than {_SAMPLES_PER_SLICE} rows away")
-        window = self._per_slice().orderBy(*self.order)
-        columns = {name: F.lead(column, offset).over(window) for name, (column, offset) in neighbours.items()}
-        if not self.is_sliced:
-            return replace(self, rows=self.rows.withColumns(columns))
-        padded = self._with_border_copies(ahead=max(0, *offsets), behind=-min(0, *offsets))
-        return replace(self, rows=padded.withColumns(columns).where(~F.col(_IS_COPY)).drop(_IS_COPY))
-
-    def with_first_flag(self, name: str) -> OrderedGroups:
-        """Add a column that is true in each group's first row. Unlike ``position`` it needs no second pass."""
-        is_first = F.row_number().over(self._per_slice().orderBy(*self.order)) == 1
-        if self.is_sliced:
-            is_first &= ~F.col(_OPENS_SLICE)
-        return replace(self, rows=self.rows.withColumn(name, is_first))
-
-    def with_folds(self, **folds: Fold) -> OrderedGroups:
-        """Add ``running``, ``preceding``, ``overall`` and ``position`` columns."""
-        in_slice = {
-            name: fold.aggregate(fold.value).over(
-                self._per_slice(*fold.per).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, fold.last_row)
-            )
-            for name, fold in folds.items()
-        }
-        rows = self.rows.withColumns(in_slice)
+        """The rows with all added columns."""
+        return self._rows.drop(_OPENS_SLICE, SLICE)
+
+    def with_columns(self, **functions: Neighbour | FirstRow | Fold) -> OrderedGroups:
+        """Add columns made by the window functions of this module, all in one pass over the sorted rows."""
+        rows = self._rows
+        offsets = [function.offset for function in functions.values() if isinstance(function, Neighbour)]
+        is_copy = F.lit(False)
+        if self.is_sliced and offsets:
+            rows, is_copy = self._with_border_copies(max(0, *offsets), -min(0, *offsets)), F.col(_SHIFT) != 0
+        columns = {name: self._within_slice(function, is_copy) for name, function in functions.items()}
+        rows = rows.withColumns(columns).where(~is_copy).drop(_SHIFT)
         if self.is_sliced:
+            folds = {name: function for name, function in functions.items() if isinstance(function, Fold)}
             for per in sorted({fold.per for fold in folds.values()}):
                 rows = self._add_carries(rows, per, {name: fold for name, fold in folds.items() if fold.per == per})
-        return replace(self, rows=rows)
+        return replace(self, _rows=rows)
+
+    def _window(self, *per: str, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
+        return Window.partitionBy(*self.keys, SLICE, *per).orderBy(*map(direction, self.order))
 
-    def _per_slice(self, *per: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, SLICE, *per)
+    def _within_slice(self, function: Neighbour | FirstRow | Fold, is_copy: Column) -> Column:
+        if isinstance(function, Neighbour):
+            return F.lead(function.column, function.offset).over(self._window())
+        if isinstance(function, FirstRow):
+            is_first = F.row_number().over(self._window()) == 1
+            return is_first & ~F.col(_OPENS_SLICE) if self.is_sliced else is_first
+        frame = self._window(*function.per).rowsBetween(Window.unboundedPreceding, function.last_row)
+        return function.aggregate(F.when(~is_copy, function.value)).over(frame)
 
-    def _sliced_rows(self) -> DataFrame:
-        return self.rows.where(F.col(SLICE).isNotNull())
+    def _divided_rows(self) -> DataFrame:
+        return self._rows.where(F.col(SLICE).isNotNull())
 
     def _with_border_copies(self, ahead: int, behind: int) -> DataFrame:
         """Lend each slice the first ``ahead`` rows of the next one and the last ``behind`` of the previous."""
-        if ahead == 1:
-            # A cut is itself the first row of its slice, so the commonest case needs no second pass.
-            shift = F.explode(F.when(F.col(_OPENS_SLICE), F.lit([0, -1])).otherwise(F.lit([0])))
-            rows = self.rows.withColumn("_shift", shift)
-        else:
-            rows = self.rows.withColumn("_shift", F.lit(0))
+        # A cut is itself the first row of its slice, so the commonest case needs no second pass.
+        own_and_cut = F.explode(F.when(F.col(_OPENS_SLICE), F.lit([0, -1])).otherwise(F.lit([0])))
+        rows = self._rows.withColumn(_SHIFT, own_and_cut if ahead == 1 else F.lit(0))
         if ahead > 1:
-            rows = rows.unionByName(self._outermost_rows(ahead, F.asc).withColumn("_shift", F.lit(-1)))
+            rows = rows.unionByName(self._outermost_rows(ahead, F.asc).withColumn(_SHIFT, F.lit(-1)))
         if behind:
-            rows = rows.unionByName(self._outermost_rows(behind, F.desc).withColumn("_shift", F.lit(1)))
-        shift = F.col("_shift")
-        return rows.withColumns({SLICE: F.col(SLICE) + shift, _IS_COPY: shift != 0}).drop("_shift")
+            rows = rows.unionByName(self._outermost_rows(behind, F.desc).withColumn(_SHIFT, F.lit(1)))
+        return rows.withColumn(SLICE, F.col(SLICE) + F.col(_SHIFT))
 
     def _outermost_rows(self, count: int, direction: Callable[[str], Column]) -> DataFrame:
         """Spark applies a limit on ``row_number`` before the shuffle, so only these rows travel."""
-        rank = F.row_number().over(self._per_slice().orderBy(*map(direction, self.order)))
-        return self._sliced_rows().withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
+        rank = F.row_number().over(self._window(direction=direction))
+        return self._divided_rows().withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 
     def _add_carries(self, rows: DataFrame, per: tuple[str, ...], folds: dict[str, Fold]) -> DataFrame:
         """Correct the within-slice values in ``rows`` by the subtotals of the group's other slices."""
@@ -189,7 +196,7 @@ class OrderedGroups:
             .alias(f"_carried_{name}")
             for name, fold in folds.items()
         ]
-        rows = lookup(rows, self._sliced_rows().groupBy(*on).agg(*carried), on, "left")
+        rows = lookup(rows, self._divided_rows().groupBy(*on).agg(*carried), on, "left")
         completed = {name: fold.complete(F.col(name), F.col(f"_carried_{name}")) for name, fold in folds.items()}
         return rows.withColumns(completed).drop(*(f"_carried_{name}" for name in folds))
 
@@ -210,33 +217,19 @@ def count_with_groups(rows: DataFrame, key: str, by: Sequence[str], **summands:
     return pooled.groupBy(*by).agg(F.sum(n_groups).alias("n_groups"), *totals)
 
 
-def _count_cuts(sample: DataFrame, keys: Sequence[str]) -> int:
-    per_group = sample.groupBy(*keys).agg(F.floor(F.count("*") / _SAMPLES_PER_SLICE).alias("_cuts"))
-    return per_group.agg(F.sum("_cuts")).first()[0] or 0
-
-
 def _group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)
 
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """One stored row with the sorted keys at which slices open and the hashes of their groups, if any."""
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    if reads_at_most(rows, slice_rows * _BYTES_PER_ROW):
-        return None
-    drawn = rows.select(*keys, *order).sample(min(1.0, _SAMPLES_PER_SLICE / slice_rows), seed=0).persist()
-    try:
-        sample = drawn
-        while (n_cuts := _count_cuts(sample, keys)) > _MAX_CUTS:
-            sample = sample.sample(0.9 * _MAX_CUTS / n_cuts, seed=n_cuts)
-        if n_cuts == 0:
+    with slice_sample(rows.select(*keys, *order), keys) as sample:
+        if sample is None:
             return None
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        cuts = sample.withColumn("_rank", rank).where(F.col("_rank") % _SAMPLES_PER_SLICE == 0)
+        cuts = sample.withColumn("_rank", rank).where(F.col("_rank") % SAMPLES_PER_SLICE == 0)
         in_order = F.sort_array(F.collect_list(F.struct(*keys, *order)))
         return materialize(cuts.agg(in_order.alias("cuts"), F.collect_set(_group_hash(keys)).alias("groups")))
-    finally:
-        drawn.unpersist()
 
 
 def _assign_slices(rows: DataFrame, keys: Sequence[str], cuts: DataFrame) -> DataFrame:

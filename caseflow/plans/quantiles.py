@@ -33,7 +33,7 @@ def histogram(rows: DataFrame, by: Sequence[str], value: ColumnOrName, weight: s
 def accumulate(counts: DataFrame, by: Sequence[str], **more: Fold) -> DataFrame:
     """Add to a ``histogram`` ``n_through``, the count at or below the value, and the group's ``n_total``."""
     groups = OrderedGroups.of(materialize(counts), by, ["value"])
-    return groups.with_folds(n_through=running(F.sum, "n"), n_total=overall(F.sum, "n"), **more).result
+    return groups.with_columns(n_through=running(F.sum, "n"), n_total=overall(F.sum, "n"), **more).result
 
 
 def distribution(rows: DataFrame, by: Sequence[str], value: ColumnOrName, weight: str | None = None) -> DataFrame:

@@ -49,6 +49,14 @@ GROUP BY 1, 2, 3, 4
 """
 
 
+def dashboard_total(spark: SparkSession, sf_dir: str, day_part: str = ALL_DAY, week: str = ALL_WEEKS) -> DataFrame:
+    """The number of procedures in a selection."""
+    return _dashboard(spark, sf_dir).total(day_part, week)
+
+
+EVENT_TOTAL_SQL = f"WITH {sql.RAW} SELECT count(*) AS n_events FROM arrivals"
+
+
 def dashboard_weeks(spark: SparkSession, sf_dir: str, day_part: str = ALL_DAY) -> DataFrame:
     """The weeks that the dashboard offers for a time of day, in order, with their event counts."""
     return _dashboard(spark, sf_dir).weeks(day_part)

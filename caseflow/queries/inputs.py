@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseflow.operators.activities import group_events
 from caseflow.operators.event_log import drop_incomplete, named_events, with_next_event
 from caseflow.sources.tables import read_table
 
@@ -26,3 +27,8 @@ def procedures(spark: SparkSession, folder: str) -> DataFrame:
 def steps(spark: SparkSession, folder: str) -> DataFrame:
     """``events`` that know their successor."""
     return with_next_event(events(spark, folder))
+
+
+def grouped_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """Steps whose activities are named by clinical category where a rule fits."""
+    return with_next_event(group_events(stored_events(spark, folder)))

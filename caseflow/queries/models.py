@@ -93,8 +93,8 @@ def tune_duration_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def score_procedure_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The duration that the newest saved model predicts for every submitted procedure list."""
-    requests = read_table(spark, sf_dir, "procedure_requests")
-    predictions = training.score_requests(requests, save_serving_model(spark, sf_dir), work_folder(spark, "predictions"))
+    requests, models = read_table(spark, sf_dir, "procedure_requests"), save_serving_model(spark, sf_dir)
+    predictions = training.score_requests(requests, models, work_folder(spark, "predictions"))
     return predictions.select("request_id", "event_count", "known_count", "prediction_minutes")
 
 

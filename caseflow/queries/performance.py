@@ -92,6 +92,14 @@ GROUP BY event_count
 """
 
 
+def multi_event_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The events of the encounters that are long enough to show a hand-off."""
+    return cases.filter_case_size(inputs.stored_events(spark, sf_dir))
+
+
+MULTI_EVENT_LOG_SQL = "FROM journey_log WHERE COLUMNS(*) IS NOT NULL QUALIFY count(*) OVER (PARTITION BY case_id) >= 2"
+
+
 def throughput_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encounter durations by month and by the procedure with which the encounter began."""
     return cases.monthly_throughput(inputs.events(spark, sf_dir))
@@ -159,7 +167,8 @@ WITH {sql.LOG},
 instants AS (SELECT DISTINCT case_id, unnest([start_ts, end_ts]) AS t FROM events),
 spans AS (
     SELECT *, {sql.minutes('t', 'lead(t) OVER (PARTITION BY case_id ORDER BY t)')} AS m,
-           (SELECT count(*) FROM events e WHERE e.case_id = instants.case_id AND start_ts <= t AND t < end_ts) AS running
+           (SELECT count(*) FROM events e
+            WHERE e.case_id = instants.case_id AND start_ts <= t AND t < end_ts) AS running
     FROM instants
 )
 SELECT case_id, duration_min, sum(if(running >= 1, m, 0)) AS busy_min, sum(if(running >= 2, m, 0)) AS parallel_min,

@@ -28,8 +28,8 @@ def unless_missing(text: str) -> str:
 def valid_time(text: str) -> str:
     """The UTC time that ``text`` gives, or null if it is not valid."""
     clock = r"([01]\d|2[0-3]):[0-5]\d"
-    return rf"""CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d[T ]{clock}:[0-5]\d(\.\d{{1,6}})?(Z|[+-]{clock})?')
-                      AND {text} NOT LIKE '0000%'
+    layout = rf"\d{{4}}-\d\d-\d\d[T ]{clock}:[0-5]\d(\.\d{{1,6}})?(Z|[+-]{clock})?"
+    return rf"""CASE WHEN regexp_full_match({text}, '{layout}') AND {text} NOT LIKE '0000%'
         THEN try_cast(regexp_replace({text}, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP) - to_minutes(coalesce(
             (CASE {text}[-6] WHEN '+' THEN 1 WHEN '-' THEN -1 END)
             * (60 * try_cast({text}[-5:-4] AS INT) + try_cast({text}[-2:] AS INT)), 0)) END"""
@@ -94,6 +94,7 @@ def log_views(log: str = "journey_log", name: str = NAME, prefix: str = "") -> s
 
 
 LOG = log_views()
+GROUPED_LOG = log_views(name=clinical_group())
 
 RAW = f"""
 parsed AS (

@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseflow.functions.calendar import is_weekend, time_of_day
 from caseflow.jobs.discovery import write_transitions_report
 from caseflow.operators import waiting
-from caseflow.operators.activities import group_events
 from caseflow.operators.calendars import holiday_activity
-from caseflow.operators.event_log import with_next_event
 from caseflow.plans.lineage import work_folder
 from caseflow.queries import inputs
 from caseflow.queries import shared_sql as sql
@@ -47,12 +45,11 @@ GROUP BY holiday_date
 
 def waiting_transitions_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the CSV report of waits between grouped procedures, with holiday and weekend flags."""
-    steps = with_next_event(group_events(inputs.stored_events(spark, sf_dir)))
-    return write_transitions_report(steps, work_folder(spark, "reports"))
+    return write_transitions_report(inputs.grouped_steps(spark, sf_dir), work_folder(spark, "reports"))
 
 
 WAITING_TRANSITIONS_SQL = f"""
-WITH {sql.log_views(name=sql.clinical_group())}, {_FLAGGED}
+WITH {sql.GROUPED_LOG}, {_FLAGGED}
 SELECT seq, case_id, activity, next_activity, start_ts, end_ts, next_start, raw_gap_min, waiting_min,
        start_date, is_holiday, is_weekend, if(is_holiday, 'holiday', week_part) AS day_type
 FROM flagged

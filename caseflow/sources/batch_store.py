@@ -65,20 +65,20 @@ class BatchStore:
         return self.spark.read.parquet(*self._folders(table))
 
     def upserted(
-        self, table: str, key: Sequence[str], select_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self, table: str, key: Sequence[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
         """The newest row of each key, unless that row is flagged ``is_deleted``.
 
-        ``select_keys`` narrows the read before anything is shuffled, and must decide by key columns alone.
-        The oldest folder holds the bulk of the table, so it is only checked against the keys of later ones.
+        ``narrow`` filters rows before anything is shuffled; if it keeps a row, it must keep the later rows of
+        that key. The oldest folder holds the bulk of the table, so it is only checked against later keys.
         """
         oldest, *later = self._folders(table)
         stored = self.spark.read.parquet(oldest)
-        rows = select_keys(stored)
+        rows = narrow(stored)
         if later:
             batch_folder = F.substring_index("_metadata.file_path", "/", -3)
             changes = self.spark.read.schema(stored.schema).parquet(*later).withColumn("_batch", batch_folder)
-            changes = select_keys(changes)
+            changes = narrow(changes)
             age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_batch")))
             newest = changes.withColumn("_age", age).where(F.col("_age") == 1).select(rows.columns)
             rows = newest.unionByName(rows.join(changes.select(*key), list(key), "left_anti"))

@@ -6,16 +6,18 @@ as a sortable struct, and writers sort, so the order survives any number of part
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.text import BYTE_ORDER_MARK
 from caseflow.functions.times import format_utc, parse_utc
-from caseflow.operators.event_log import EVENT_COLUMNS, drop_incomplete, order_events
-from caseflow.plans.lineage import with_computed_once
+from caseflow.operators.event_log import LOG_COLUMNS, drop_incomplete, order_events
+from caseflow.plans.joins import lookup
+from caseflow.plans.lineage import materialize, with_computed_once
 from caseflow.sources.folders import reading, replacing
 
 # Our column names and the headers that stand for them in a raw export.
@@ -36,19 +38,27 @@ CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 # With Spark's default, the empty string, a quoted empty value would be read as null.
 _NULL_MARK = "\0null\0"
 
+# A file whose values may hold line breaks is read by one task, so the files that we write are kept small.
+_MAX_ROWS_PER_FILE = 2_000_000
+
 
 def trim_column_names(rows: DataFrame) -> DataFrame:
     """Strip white space and a byte-order mark from the column names."""
     return rows.toDF(*(name.lstrip(BYTE_ORDER_MARK).strip() for name in rows.columns))
 
 
+def _in_counting_order(path: str) -> list[str | int]:
+    """A sort key under which part 99999 comes before part 100000."""
+    return [int(piece) if i % 2 else piece for i, piece in enumerate(re.split(r"([0-9]+)", path))]
+
+
 def _with_position(scan: DataFrame, name: str) -> DataFrame:
     """Add a struct that sorts the rows of a file scan by path and then as they stand in their file.
 
     The file's number stands in for its path, which would double the size of a row in every shuffle. The
     planner knows the exact size of the numbered list and broadcasts it only if it is small enough.
     """
-    paths = sorted(path.replace(":///", ":/", 1) for path in scan.inputFiles())
+    paths = sorted((path.replace(":///", ":/", 1) for path in scan.inputFiles()), key=_in_counting_order)
     numbers = pa.table({"_path": pa.array(paths, pa.string()), "_file_no": pa.array(range(len(paths)), pa.int32())})
     placed = scan.select(
         "*",
@@ -84,9 +94,8 @@ def read_raw_events(spark: SparkSession, path: str, sep: str = ";", multiline: b
     A file whose values may hold line breaks must be read by one task. Pass ``multiline=False`` for an export
     that has none, and large files are split as well.
     """
-    rows = _with_position(_scan(spark, path, "raw export", sep, multiline), "_position")
-    rows = _by_header(rows, EXPORT_HEADERS, "raw export", path)
-    return rows.select(F.col("_position").alias("row_id"), *EXPORT_HEADERS)
+    rows = _with_position(_scan(spark, path, "raw export", sep, multiline), "row_id")
+    return _by_header(rows, EXPORT_HEADERS, "raw export", path).select("row_id", *EXPORT_HEADERS)
 
 
 def read_arrivals(spark: SparkSession, path: str, sep: str = ";", multiline: bool = True) -> DataFrame:
@@ -102,32 +111,37 @@ def list_export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_export_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Export files as ``line_id``, which rises within a file, ``file_name`` and ``line_text``."""
-    line_id = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
-    lines = spark.read.text(list(paths))
-    return lines.select(line_id.alias("line_id"), "_metadata.file_name", F.col("value").alias("line_text"))
-
-
-def read_event_log(spark: SparkSession, path: str, strict: bool = False, with_time: bool = False) -> DataFrame:
-    """The complete events of a CSV log, with their position in it as ``seq``.
-
-    An event with an unreadable time is dropped, or fails the job if ``strict``. ``with_time`` also requires
-    the ``time:timestamp`` column and returns it as ``time_ts``. Materialize the result before an analysis
-    that reads it twice: that parses the text once and pins the positions.
+    """Export files as ``line_id``, the line's number in its file, ``file_name`` and ``line_text``."""
+    block = F.col("_metadata.file_block_start").alias("block")
+    scan = spark.read.text(list(paths)).select("_metadata.file_name", block, F.col("value").alias("line_text"))
+    lines = materialize(scan.withColumn("row", F.monotonically_increasing_id()))
+    # Ids are consecutive within a block of a file, so one shift per block turns them into line numbers.
+    lines_through = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = lines.groupBy("file_name", "block").agg((lines_through - F.max("row")).alias("shift"))
+    numbered = lookup(lines, shifts, ["file_name", "block"])
+    return numbered.select((F.col("row") + F.col("shift")).alias("line_id"), "file_name", "line_text")
+
+
+def read_event_log(
+    spark: SparkSession, path: str, strict: bool = False, columns: Sequence[str] = LOG_COLUMNS
+) -> DataFrame:
+    """The complete events of a CSV log. One with an unreadable time is dropped, or fails the job if ``strict``.
+
+    ``columns`` may name ``seq``, the event's position in the log, and ``time_ts``, its ``time:timestamp``.
+    Materialize the result before reading it twice: that parses the text once and pins the positions.
     """
-    headers = {**LOG_HEADERS, "time_ts": LOG_TIME_HEADER} if with_time else LOG_HEADERS
-    times = [name for name in headers if name.endswith("_ts")]
-    rows = _with_position(_scan(spark, path, "event log", ",", multiline=True), "_position")
-    rows = _by_header(rows, headers, "event log", path).select(
-        F.col("_position").alias("seq"), "case_id", "activity", *(F.col(name).alias(f"_{name}") for name in times)
-    )
-    typed = with_computed_once(rows, **{name: parse_utc(f"_{name}", strict) for name in times})
-    return drop_incomplete(typed, EVENT_COLUMNS).select("seq", *headers)
+    headers = {**LOG_HEADERS, "time_ts": LOG_TIME_HEADER} if "time_ts" in columns else LOG_HEADERS
+    rows = _scan(spark, path, "event log", ",", multiline=True)
+    rows = _by_header(_with_position(rows, "seq") if "seq" in columns else rows, headers, "event log", path)
+    texts = {name: f"_{name}_text" for name in headers if name.endswith("_ts")}
+    times = {name: parse_utc(text, strict) for name, text in texts.items()}
+    return drop_incomplete(with_computed_once(rows.withColumnsRenamed(texts), **times)).select(*columns)
 
 
 def _write_in_event_order(rows: DataFrame, columns: Sequence[Column], path: str) -> None:
     """The sort partitions by range over the whole sort key, so a very long case spans several files."""
-    replacing(order_events(rows).select(*columns), path).csv(path, **CSV_OPTIONS)
+    writer = replacing(order_events(rows).select(*columns), path)
+    writer.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE).csv(path, **CSV_OPTIONS)
 
 
 def write_event_log(log: DataFrame, path: str) -> None:

@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.times import TARGET_MINUTES, minutes_interval
 from caseflow.operators.conformance import closing_activities
-from caseflow.operators.event_log import LOG_COLUMNS, named_events
-from caseflow.operators.updates import AFTER, BEFORE, steps_around_arrivals
+from caseflow.operators.updates import AFTER, BEFORE
 from caseflow.plans.joins import lookup
 from caseflow.plans.lineage import materialize
 from caseflow.sources.batch_store import DELETED, TableWriter
-from caseflow.streaming.live_table import LiveTable
+from caseflow.streaming.history import OrderedLiveTable
 
 _EVENT = ("seq", "case_id", "activity", "due_ts")
 
 
-class StallAlerts(LiveTable):
+class StallAlerts(OrderedLiveTable):
     """From log rows: the events after which nothing began within ``limit_min``.
 
     An alert is ``resumed`` if the case went on too late. It is ``open`` if the case has not gone on, the care
@@ -31,15 +30,9 @@ class StallAlerts(LiveTable):
         self.standard = standard
         self.limit_min = limit_min
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return named_events(stream).select(*LOG_COLUMNS)
-
-    def update(self, batch: DataFrame, write: TableWriter) -> None:
-        is_first = self.store.is_empty()
-        arrived = write("events", batch)
-        steps = steps_around_arrivals(None if is_first else self.store.appended("events"), arrived)
-        stalls, starts = materialize(self._changed_stalls(steps)), arrived.select("start_ts")
-        if not is_first:
+    def revise(self, versioned_steps: DataFrame, arrived: DataFrame, write: TableWriter) -> None:
+        stalls, starts = materialize(self._changed_stalls(versioned_steps)), arrived.select("start_ts")
+        if not self.store.is_empty():
             stalls = stalls.unionByName(self.store.snapshot("not_due").join(stalls, "seq", "left_anti"))
             starts = starts.union(self.store.snapshot("clock"))
         clock = write("clock", starts.agg(F.max("start_ts").alias("start_ts"))).scalar()

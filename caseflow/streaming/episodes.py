@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.times import TARGET_MINUTES, minutes_interval
 from caseflow.operators.event_log import drop_incomplete
-from caseflow.plans.joins import measured
-from caseflow.plans.lineage import materialize
+from caseflow.plans.joins import Lookup
+from caseflow.plans.lineage import as_literals, materialize
 from caseflow.plans.ordered_groups import OrderedGroups, preceding, running
 from caseflow.sources.batch_store import DELETED, TableWriter
 from caseflow.streaming.live_table import LiveTable
@@ -43,8 +43,8 @@ def merge_episodes(episodes: DataFrame, max_pause_min: int = TARGET_MINUTES) ->
     continues = start <= F.col("end_so_far") + minutes_interval(max_pause_min)
     merged = (
         OrderedGroups.of(materialize(_pool(episodes)), ["case_id"], ["episode_start"])
-        .with_folds(end_so_far=preceding(F.max, "episode_end"))
-        .with_folds(opened=running(F.max, F.when(continues, None).otherwise(start)))
+        .with_columns(end_so_far=preceding(F.max, "episode_end"))
+        .with_columns(opened=running(F.max, F.when(continues, None).otherwise(start)))
     )
     return _pool(merged.result.withColumn("episode_start", F.col("opened")))
 
@@ -62,18 +62,25 @@ class EpisodeTable(LiveTable):
     def update(self, batch: DataFrame, write: TableWriter) -> None:
         nearby = batch.limit(0) if self.store.is_empty() else materialize(self._stored_near(batch))
         merged = merge_episodes(batch.unionByName(nearby), self.max_pause_min)
-        absorbed = nearby.select(*EPISODE_KEY)
-        changes = _pool(merged.unionByName(absorbed, allowMissingColumns=True))
-        write("episodes", changes.withColumn(DELETED, F.col("n_events").isNull()))
+        # A stored episode whose start is not among the merged ones was absorbed, and is left without events.
+        changes = _pool(merged.unionByName(nearby.withColumn("n_events", F.lit(0))))
+        write("episodes", changes.withColumn(DELETED, F.col("n_events") == 0))
 
     def read(self) -> DataFrame:
         return self.store.upserted("episodes", EPISODE_KEY)
 
     def _stored_near(self, batch: DataFrame) -> DataFrame:
-        """The stored episodes within one pause of the time that the batch covers in their case."""
+        """The stored episodes within one pause of the time that the batch covers in their case.
+
+        An episode's end never moves back, so this filter may run on all its versions, down in the scan.
+        """
         pause = minutes_interval(self.max_pause_min)
         since, until = (F.min("episode_start") - pause).alias("since"), (F.max("episode_end") + pause).alias("until")
-        reach = measured(batch.groupBy("case_id").agg(since, until))
-        stored = self.store.upserted("episodes", EPISODE_KEY, lambda rows: rows.join(reach, "case_id"))
+        reach = Lookup(batch.groupBy("case_id").agg(since, until), ["case_id"])
+        (earliest,) = as_literals(reach.table.agg(F.min("since")))
         is_near = (F.col("episode_end") >= F.col("since")) & (F.col("episode_start") <= F.col("until"))
-        return stored.where(is_near).drop("since", "until")
+
+        def near(episodes: DataFrame) -> DataFrame:
+            return reach.join(episodes.where(F.col("episode_end") >= earliest)).where(is_near).drop("since", "until")
+
+        return self.store.upserted("episodes", EPISODE_KEY, near)

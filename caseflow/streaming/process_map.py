@@ -6,27 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.times import ticks_to_minutes
-from caseflow.operators.event_log import EDGE, LOG_COLUMNS, named_events
-from caseflow.operators.updates import revise_edge_totals, steps_around_arrivals
+from caseflow.operators.event_log import EDGE
+from caseflow.operators.updates import revise_edge_totals
 from caseflow.sources.batch_store import TableWriter
-from caseflow.streaming.live_table import LiveTable
+from caseflow.streaming.history import OrderedLiveTable
 
 
-class LiveProcessMap(LiveTable):
-    """From log rows: each edge's count, how often there was a wait on it, and the mean wait.
+class LiveProcessMap(OrderedLiveTable):
+    """From log rows: each edge's count, how often there was a wait on it, and the mean wait."""
 
-    A late event can fall between any two earlier ones, so the events are kept. A micro-batch orders only the
-    stretches of cases that it touches, and adds the difference to the stored totals.
-    """
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return named_events(stream).select(*LOG_COLUMNS)
-
-    def update(self, batch: DataFrame, write: TableWriter) -> None:
-        history = totals = None
-        if not self.store.is_empty():
-            history, totals = self.store.appended("events"), self.store.snapshot("edges")
-        write("edges", revise_edge_totals(totals, steps_around_arrivals(history, write("events", batch))))
+    def revise(self, versioned_steps: DataFrame, arrived: DataFrame, write: TableWriter) -> None:
+        totals = None if self.store.is_empty() else self.store.snapshot("edges")
+        write("edges", revise_edge_totals(totals, versioned_steps))
 
     def read(self) -> DataFrame:
         mean_wait_min = ticks_to_minutes(F.col("wait_ticks") / F.col("n"))

@@ -119,5 +119,5 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "stay_estimates": estimates + estimates[:10],
         "pathway_edges": [(edge_id, *move) for edge_id, move in enumerate(moves)],
         "site_rules": [(rule_id, term, f"team {rule_id % 4}") for rule_id, term in enumerate(terms)][::-1],
-        "site_calendar": [(DAYS[1], "Drill"), (DAYS[1], "Drill"), (DAYS[1], "drill"), (DAYS[2], None), (DAYS[3], "ordinary")],
+        "site_calendar": [(DAYS[1], "Drill")] * 2 + [(DAYS[1], "drill"), (DAYS[2], None), (DAYS[3], "ordinary")],
     }

@@ -5,13 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from caseflow.operators.traces import PIECE_LENGTH_SETTING
-from caseflow.plans.joins import BROADCAST_BYTES_SETTING
-from caseflow.plans.ordered_groups import SLICE_ROWS_SETTING
 from caseflow.session import build_session
 from caseflow.sources.tables import SCHEMAS
 from tests.awkward_tables import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import NO_BROADCAST, TINY_SLICES, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -57,13 +54,11 @@ def empty_folder(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def tiny_slices(spark):
-    """Treat a few dozen rows as a large group, so that small inputs take the paths meant for skew."""
-    with settings(spark, {SLICE_ROWS_SETTING: "1", PIECE_LENGTH_SETTING: "3"}):
+    with settings(spark, TINY_SLICES):
         yield
 
 
 @pytest.fixture
 def no_broadcast(spark):
-    """Treat every table as too large to broadcast."""
-    with settings(spark, {BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCAST):
         yield

@@ -15,10 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from caseflow.operators.traces import PIECE_LENGTH_SETTING
+from caseflow.plans.joins import BROADCAST_BYTES_SETTING
+from caseflow.plans.skew import SLICE_ROWS_SETTING
 from caseflow.sources.tables import SCHEMAS
 
 ORIGIN = datetime(2021, 3, 1)
 
+# Treat a few dozen rows as a large group, so that small inputs take the paths meant for skew.
+TINY_SLICES = {SLICE_ROWS_SETTING: "1", PIECE_LENGTH_SETTING: "3"}
+
+# Treat every table as too large to broadcast.
+NO_BROADCAST = {BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def at(minutes: float) -> datetime:
     return ORIGIN + timedelta(minutes=minutes)
@@ -37,8 +46,8 @@ def frame(spark, records, schema: str) -> DataFrame:
 
 def log_rows(traces: dict) -> list[tuple]:
     """Log rows for lists of names by case: five-minute events that start every ten minutes."""
-    events = [(case, name, at(10 * i), at(10 * i + 5)) for case, names in traces.items() for i, name in enumerate(names)]
-    return [(seq, *event) for seq, event in enumerate(events)]
+    events = [(case_id, name, 10 * i) for case_id, names in traces.items() for i, name in enumerate(names)]
+    return [(seq, case_id, name, at(start), at(start + 5)) for seq, (case_id, name, start) in enumerate(events)]
 
 
 def log_of(spark, traces: dict) -> DataFrame:

@@ -51,7 +51,7 @@ def test_a_late_older_update_does_not_undo_a_cancellation(spark, tmp_path):
 
 
 @pytest.mark.parametrize("kind", REBUILDS)
-def test_a_refresh_equals_a_rebuild_and_can_be_repeated_after_a_stop(spark, awkward_folder, tmp_path, monkeypatch, kind):
+def test_a_refresh_equals_a_rebuild_even_if_stopped_or_repeated(spark, awkward_folder, tmp_path, monkeypatch, kind):
     log, updates = (read_table(spark, awkward_folder, name) for name in ("journey_log", "journey_updates"))
     table = kind(spark, str(tmp_path))
     table.create(log)

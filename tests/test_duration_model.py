@@ -36,8 +36,8 @@ def learnable_log() -> list[tuple]:
 @pytest.fixture(scope="module")
 def learnable(spark, learnable_log, tmp_path_factory) -> str:
     lists = [None, [], ["swab", None, "surgery"], [" surgery\t", "swab"], ["Surgery", "swab"], ["swab"] * 5000]
-    requests = [(request_id, at(0), names) for request_id, names in enumerate(lists)]
-    return write_tables(tmp_path_factory.mktemp("learnable"), journey_log=learnable_log, procedure_requests=requests * 2)
+    requests = [(request_id, at(0), names) for request_id, names in enumerate(lists)] * 2
+    return write_tables(tmp_path_factory.mktemp("learnable"), journey_log=learnable_log, procedure_requests=requests)
 
 
 def assert_metrics_describe(table) -> None:
@@ -48,10 +48,16 @@ def assert_metrics_describe(table) -> None:
 
 @pytest.mark.parametrize(
     "scored, expected",
-    [([(10, 10), (20, 10)], (5.0, -1.0)), ([(0.1, 0.1)] * 3, (0.0, 1.0)), ([(7, 7), (7, 9)], (1.0, 0.0)), ([], (None, None))],
+    [
+        ([(10, 10), (20, 10)], (5.0, -1.0)),
+        ([(0.1, 0.1)] * 3, (0.0, 1.0)),
+        ([(7, 7), (7, 9)], (1.0, 0.0)),
+        ([], (None, None)),
+    ],
 )
 def test_metrics(spark, scored, expected):
-    assert rows(regression_metrics(frame(spark, scored, "actual double, prediction_min double"), "actual")) == [expected]
+    table = frame(spark, scored, "actual double, prediction_min double")
+    assert rows(regression_metrics(table, "actual")) == [expected]
 
 
 def test_the_duration_in_hours_is_no_predictor_unless_asked_for(spark):
@@ -95,6 +101,15 @@ def test_evaluation_uses_the_newest_fifth(spark, learnable):
     assert held_out["r2"][0] > 0.95
 
 
+def test_a_model_is_not_evaluated_on_features_of_another_vocabulary(spark, learnable, tmp_path):
+    layout, log = ProjectLayout(str(tmp_path)), read_table(spark, learnable, "journey_log")
+    training.build_features(log, layout.features)
+    training.train(spark, layout.features, layout.models, settings=SMALL_FOREST)
+    training.build_features(log, layout.features, top_k=2)
+    with pytest.raises(ValueError, match="counts other procedures"):
+        training.evaluate(spark, layout.features, layout.models, layout.report("metrics"))
+
+
 def test_tuning_records_every_trial_and_saves_the_best(spark, learnable, tmp_path):
     layout = ProjectLayout(str(tmp_path))
     training.build_features(read_table(spark, learnable, "journey_log"), layout.features)
@@ -142,9 +157,10 @@ def test_stages_run_alone_or_together_and_name_a_missing_input(spark, learnable_
     lines = [f"{case_id};{name};{start};{end}" for _, case_id, name, start, end in learnable_log]
     Path(layout.raw_export).mkdir(parents=True)
     Path(layout.raw_export, "export.csv").write_text("\n".join(["ENCOUNTER;DESCRIPTION;START;STOP", *lines]))
-    *_, one_by_one = (stages.run_model_stages(spark, layout.root, stage) for stage in stages.MODEL_STAGES)
+    *_, evaluation = (stages.run_model_stages(spark, layout.root, stage) for stage in stages.MODEL_STAGES)
+    one_by_one = rows(evaluation.predictions())
     together = stages.run_model_stages(spark, layout.root)
-    assert_same_rows(together.predictions(), one_by_one.predictions())
+    assert_same_rows(together.predictions(), one_by_one)
     stored = spark.read.parquet(layout.report(stages.MODEL_METRICS)).first()
     assert (stored.mae, stored.r2) == pytest.approx((together.metrics["mae"], together.metrics["r2"]))
 

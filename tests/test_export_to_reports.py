@@ -75,7 +75,8 @@ def test_dropped_rows_are_quarantined_unchanged(spark, raw, tmp_path):
     report = audit_export(raw.withColumn("row_id", F.col("row_id.row")), str(tmp_path))
     assert dict(rows(report.select("issue", "n_rows")))["dropped"] == 2
     quarantined = spark.read.parquet(str(tmp_path)).select("encounter", "start_text", "reasons")
-    assert_same_rows(quarantined, [("c4", "junk", ["bad_start"]), (None, "2024-01-09T11:00:00Z", ["missing_encounter"])])
+    expected = [("c4", "junk", ["bad_start"]), (None, "2024-01-09T11:00:00Z", ["missing_encounter"])]
+    assert_same_rows(quarantined, expected)
 
 
 def test_graph_with_start_and_end_activities(steps):
@@ -117,7 +118,8 @@ def test_dashboard_selections(spark, project):
     assert rows(dashboard.weeks("night")) == [("2024 - Week 00", 2), ("2024 - Week 02", 1)]
     weekdays = rows(dashboard.by_weekday().select("day_name", "mean_min"))
     assert weekdays == [("Monday", pytest.approx(monday)), ("Tuesday", 15.0), ("Saturday", 10.0)]
-    assert rows(dashboard.by_day("day", "2024 - Week 01").select("day_label", "total_events")) == [("Tuesday, 09-01", 2)]
+    days = dashboard.by_day("day", "2024 - Week 01")
+    assert rows(days.select("day_label", "total_events")) == [("Tuesday, 09-01", 2)]
     assert rows(dashboard.by_hour("night")) == [(5, 1, 11.0, False), (18, 2, 10.0, False)]
     with pytest.raises(ValueError, match="time of day"):
         dashboard.total("evening")
@@ -175,9 +177,7 @@ def test_each_export_file_is_loaded_once_even_after_a_stop(spark, project, tmp_p
     long_remark = '"{}"'.format('x"";' * 20_000)
     header = "ENCOUNTER;DESCRIPTION;STOP;START;REMARK"
     lines = [(name, text) for name in ("b.csv", "d.csv") for text in (header, f"c7;NA;{times};{long_remark}")]
-    loader.load(frame(spark, [(i, *line) for i, line in enumerate(lines)], "export_lines").withColumn(
-        "line_id", F.struct(F.lit(0).cast("long").alias("block"), F.col("line_id").alias("row"))
-    ))
+    loader.load(frame(spark, [(line_id, *line) for line_id, line in enumerate(lines)], "export_lines"))
     later = loader.events().where(F.col("file_name") != "export.csv").select("file_name", "case_id", "activity")
     assert_same_rows(later, [("b.csv", "c5", 'a;"b"'), ("d.csv", "c7", "UNKNOWN_ACTIVITY")])
     assert rows(loader.rejected_files()) == [("c.csv", "header lacks STOP")]

@@ -57,7 +57,8 @@ def test_names_that_look_alike_get_separate_columns_and_are_remembered(spark, tm
 
 
 @pytest.mark.parametrize(
-    "starts, fraction, validating", [([1, 2, 3, 4], 0.25, [4]), ([1, 2, 3, 3, 4, 5], 0.5, [3, 3, 4, 5]), ([1], 0.2, [1])]
+    "starts, fraction, validating",
+    [([1, 2, 3, 4], 0.25, [4]), ([1, 2, 3, 3, 4, 5], 0.5, [3, 3, 4, 5]), ([1], 0.2, [1])],
 )
 def test_the_newest_cases_validate_and_ties_stay_together(spark, starts, fraction, validating):
     cases = frame(spark, [(start, at(start)) for start in starts], "minute int, encounter_start timestamp_ntz")

@@ -6,20 +6,22 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from caseflow.plans import ordered_groups
-from caseflow.plans.joins import BROADCAST_BYTES_SETTING, collect_at_most, lookup
+from caseflow.plans import skew
+from caseflow.plans.joins import BROADCAST_BYTES_SETTING, collect_at_most, join_null_safe, lookup
 from caseflow.plans.lineage import CHECKPOINT_SETTING, materialize, work_folder
 from caseflow.plans.ordered_groups import (
     SLICE,
-    SLICE_ROWS_SETTING,
+    FirstRow,
     OrderedGroups,
     count_with_groups,
+    lead,
     overall,
     position,
     preceding,
     running,
 )
 from caseflow.plans.quantiles import distribution, quantile, weighted_mean
+from caseflow.plans.skew import SLICE_ROWS_SETTING
 from caseflow.queries import features, performance, waiting
 from tests.support import assert_same_rows, frame, rows, settings
 
@@ -55,9 +57,9 @@ def test_divided_groups_give_the_results_of_a_plain_window(skewed, tiny_slices,
         F.max("value").over(window.rowsBetween(Window.unboundedPreceding, -1)),
         F.min("value").over(Window.partitionBy(*keys)),
     )
-    groups = OrderedGroups.of(skewed, keys, ["time", "seq"])
-    groups = groups.with_neighbours(**{f"neighbour_{i}": ("seq", offset) for i, offset in enumerate(offsets)})
-    groups = groups.with_first_flag("is_first").with_folds(
+    groups = OrderedGroups.of(skewed, keys, ["time", "seq"]).with_columns(
+        **{f"neighbour_{i}": lead("seq", offset) for i, offset in enumerate(offsets)},
+        is_first=FirstRow(),
         number=position(),
         number_in_kind=position(*{"kind"}.difference(keys)),
         total=running(F.sum, "value"),
@@ -78,8 +80,8 @@ def test_only_the_large_group_is_divided_even_if_all_its_times_are_equal(spark):
 
 
 def test_slices_grow_rather_than_exceed_the_limit_on_cuts(spark, tiny_slices, monkeypatch):
-    monkeypatch.setattr(ordered_groups, "_MAX_CUTS", 10)
-    numbered = OrderedGroups.of(spark.range(5000), [], ["id"]).with_folds(number=position()).rows
+    monkeypatch.setattr(skew, "MAX_SLICES", 10)
+    numbered = OrderedGroups.of(spark.range(5000), [], ["id"]).with_columns(number=position()).rows
     n_slices, is_right = numbered.agg(F.count_distinct(SLICE), F.every(F.col("number") == F.col("id") + 1)).first()
     assert 2 <= n_slices <= 11 and is_right
 
@@ -90,9 +92,9 @@ def test_a_divided_group_counts_as_one_group(skewed, tiny_slices):
     assert_same_rows(count_with_groups(groups.rows, "key", ["kind"], total=F.col("value")), expected)
 
 
-def test_a_neighbour_beyond_the_next_slice_is_refused(skewed):
+def test_a_neighbour_beyond_the_next_slice_is_refused():
     with pytest.raises(ValueError, match="rows away"):
-        OrderedGroups.of(skewed, ["key"], ["seq"]).with_neighbours(far=("seq", 16))
+        lead("seq", 16)
 
 
 def test_quantiles_interpolate_like_numpy(spark, tiny_slices):
@@ -105,7 +107,7 @@ def test_quantiles_interpolate_like_numpy(spark, tiny_slices):
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("limit, strategy", [(10**6, "BroadcastHashJoin"), (10**4, "BroadcastHashJoin"), (10, "SortMerge")])
+@pytest.mark.parametrize("limit, strategy", [(10**6, "BroadcastHash"), (10**4, "BroadcastHash"), (10, "SortMerge")])
 def test_lookups_broadcast_only_within_the_limit(spark, skewed, capsys, limit, strategy):
     with settings(spark, {BROADCAST_BYTES_SETTING: str(limit), "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = lookup(skewed, skewed.groupBy("key").count(), ["key"])
@@ -113,6 +115,19 @@ def test_lookups_broadcast_only_within_the_limit(spark, skewed, capsys, limit, s
         assert joined.count() == skewed.count()
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_hot_keys_changes_no_join(spark, skewed, tiny_slices, no_broadcast, how):
+    table = frame(spark, [("hot", 1), ("hot", 2), (None, 3), ("small 4", 4), ("absent", 5)], "key string, tag int")
+    assert_same_rows(lookup(skewed, table, ["key"], how), join_null_safe(skewed, table, ["key"], how))
+
+
+def test_a_hot_key_is_joined_by_several_tasks(spark, skewed, tiny_slices, no_broadcast):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(skewed, skewed.groupBy("key").count(), ["key"])
+        tasks = set(rows(joined.select("key", F.spark_partition_id())))
+    assert sum(key == "hot" for key, _ in tasks) >= 4
+
+
 def test_collecting_fails_rather_than_cuts(spark):
     assert len(collect_at_most(spark.range(5), 5, "things")) == 5
     with pytest.raises(ValueError, match="more than 5 things"):

@@ -38,13 +38,14 @@ def test_routes_may_be_longer_than_one_pass_of_steps(spark):
     assert_same_rows(found, [(name, "a", 10.0 * hops, hops) for hops, name in enumerate("abcdefghijk")])
 
 
-def test_strong_components_agree_with_mutual_reachability(spark):
+@pytest.mark.parametrize("max_dense", [0, 100])
+def test_strong_components_are_the_cycles_with_either_solver(spark, max_dense):
     rng = random.Random(5)
     names = [f"n{number:02d}" for number in range(24)]
     rng.shuffle(names)
     cycles = [names[:9], names[9:11], names[11:15], names[18:21]]
     edges = {*pairwise(names), *((cycle[-1], cycle[0]) for cycle in cycles)}
-    found = dict(rows(routes.strong_components(frame(spark, edges, "source string, target string"))))
+    found = dict(rows(routes.strong_components(frame(spark, edges, "source string, target string"), max_dense)))
     expected = {name: min(cycle) for cycle in cycles for name in cycle}
     assert [found.get(name, name) for name in names] == [expected.get(name, name) for name in names]
 

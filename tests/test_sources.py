@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from caseflow.operators.event_log import to_event_log
 from caseflow.sources.batch_store import DELETED, BatchStore
-from caseflow.sources.csv_files import read_arrivals, read_event_log, read_raw_events, write_event_log
+from caseflow.sources.csv_files import (
+    list_export_files,
+    read_arrivals,
+    read_event_log,
+    read_export_lines,
+    read_raw_events,
+    write_event_log,
+)
 from caseflow.sources.tables import read_features, read_table, write_output
 from tests import support
 from tests.support import assert_same_rows, at, frame, rows
@@ -63,6 +70,17 @@ def test_positions_follow_file_order_across_files_and_splits(spark, tmp_path, mu
     assert ordered == [(str(number),) for number in range(1000)]
 
 
+def test_lines_are_numbered_within_their_file_across_splits(spark, tmp_path):
+    sizes = {"a b.csv": 700, "c.csv": 20}
+    for name, size in sizes.items():
+        (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, size + 1)))
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}):
+        files = dict(rows(list_export_files(spark, str(tmp_path))))
+        lines = rows(read_export_lines(spark, list(files)))
+    assert len(lines) == 720 and all(str(line_id) == text for line_id, _, text in lines)
+    assert {file_name for _, file_name, _ in lines} == set(files.values())
+
+
 tricky_text = st.text(st.sampled_from(list('ab ,;"\\\n\r\t#é🧸') + ["\N{NO-BREAK SPACE}"]), max_size=6)
 
 
@@ -115,7 +133,7 @@ def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
 @pytest.fixture
 def store(spark, tmp_path):
     store = BatchStore(spark, str(tmp_path))
-    batches = [[(1, "a", False), (2, "a", False), (3, "a", False)], [(1, "b", False), (2, None, True)], [(1, "c", False)]]
+    batches = [[(key, "a", False) for key in (1, 2, 3)], [(1, "b", False), (2, None, True)], [(1, "c", False)]]
     for batch_id, records in zip((0, 9, 10), batches):
         with store.batch(batch_id) as write:
             write("items", frame(spark, records, f"key int, value string, {DELETED} boolean"))
