@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 import logging
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseflow import queries
 from caseflow.jobs import stages, training
 from caseflow.jobs.dashboard import Dashboard
 from caseflow.jobs.layout import ProjectLayout
@@ -39,7 +42,9 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    rows = args.name(spark, args.tables)
+    if args.state and "root" not in inspect.signature(args.name).parameters:
+        raise ValueError(f"The report {args.name.__name__} keeps no state")
+    rows = args.name(spark, args.tables, root=args.state) if args.state else args.name(spark, args.tables)
     if args.output:
         write_output(rows, args.output)
     else:
@@ -48,10 +53,11 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _find_report(name: str) -> Callable[[SparkSession, str], DataFrame]:
     module, _, function = name.partition(".")
-    try:
-        return getattr(importlib.import_module(f"caseflow.queries.{module}"), function)
-    except (ImportError, AttributeError):
-        raise argparse.ArgumentTypeError(f"caseflow.queries has no report {name!r}") from None
+    if module in {found.name for found in pkgutil.iter_modules(queries.__path__)}:
+        report = getattr(importlib.import_module(f"{queries.__name__}.{module}"), function, None)
+        if inspect.isfunction(report) and "sf_dir" in inspect.signature(report).parameters:
+            return report
+    raise argparse.ArgumentTypeError(f"{queries.__name__} has no report {name!r}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -82,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", type=_find_report, help="a function of caseflow.queries, like waiting.waiting_summary")
     report.add_argument("tables", help="the folder that holds journey_log.parquet and the other tables")
     report.add_argument("--output", help="store the result here instead of showing its first rows")
+    report.add_argument("--state", help="where an incremental report keeps its tables, to carry on next time")
     report.set_defaults(run=_report)
     return parser
 

@@ -15,14 +15,13 @@ from caseflow.operators.cases import lasting_cases
 from caseflow.operators.event_log import EDGE, LOG_COLUMNS, drop_incomplete, named_events
 from caseflow.operators.updates import (
     UPDATE_ORDER,
-    new_rows,
+    UpdateBatch,
     revise_edge_totals,
     steps_before_and_after,
     surrounding_events,
-    winning_updates,
 )
-from caseflow.plans.joins import Lookup, measured
-from caseflow.plans.lineage import materialize
+from caseflow.plans.joins import Lookup
+from caseflow.plans.lineage import materialize, scratch_tables
 from caseflow.sources.batch_store import DELETED, BatchStore
 
 FIRST_BATCH = 0
@@ -37,12 +36,6 @@ def in_delivery_batches(updates: DataFrame, n_batches: int) -> Iterator[DataFram
             yield updates.where(F.col("update_id").between(start, min(start + width - 1, last)))
 
 
-def _resolve(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The winning updates, and their ``seq`` values alone for filtering the much larger log."""
-    winners = materialize(winning_updates(updates))
-    return winners, measured(winners.select("seq"))
-
-
 class LogTable:
     """The event log as a table that updates are merged into.
 
@@ -65,14 +58,15 @@ class LogTable:
             with self.store.batch(FIRST_BATCH) as write:
                 write("log", log.select(*LOG_COLUMNS).withColumns(unchanged))
 
+    @scratch_tables()
     def merge(self, updates: DataFrame) -> None:
         """Apply those updates that are newer than what the table holds for their event."""
-        winners, updated = _resolve(updates)
-        stored = self.store.upserted("log", ["seq"], lambda rows: rows.join(updated, "seq", "left_semi"))
+        batch = UpdateBatch(updates)
+        stored = self.store.upserted("log", ["seq"], batch.replaced_in)
         held = stored.select("seq", "origin", F.struct(*UPDATE_ORDER).alias("held"))
         is_newer = F.col("held.update_id").isNull() | (F.struct(*UPDATE_ORDER) > F.col("held"))
         origin = F.when(F.col("origin").isin("original", "corrected"), "corrected").otherwise("added")
-        accepted = winners.join(held, "seq", "left").where(is_newer)
+        accepted = batch.winners.join(held, "seq", "left").where(is_newer)
         with self.store.batch(self.store.next_batch_id()) as write:
             write("log", accepted.select(*LOG_COLUMNS, origin.alias("origin"), "is_void", *UPDATE_ORDER))
 
@@ -96,6 +90,7 @@ class CaseSummaryTable:
             with self.store.batch(FIRST_BATCH) as write:
                 write("summaries", lasting_cases(drop_incomplete(log)).withColumns(new))
 
+    @scratch_tables()
     def refresh(self, log: DataFrame, updates: DataFrame, batch_id: int) -> DataFrame:
         """Summarise anew the cases that ``updates`` to ``log`` touch, and return what changed.
 
@@ -113,11 +108,9 @@ class CaseSummaryTable:
         return self.store.upserted("summaries", ["case_id"]).select("case_id", *self._SUMMARY)
 
     def _changes(self, log: DataFrame, updates: DataFrame) -> DataFrame:
-        winners, updated = _resolve(updates)
-        left, entered = log.join(updated, "seq", "left_semi"), new_rows(winners)
-        touched = Lookup(left.select("case_id").union(entered.select("case_id")).dropna().distinct(), ["case_id"])
-        unchanged = touched.matching(log).join(updated, "seq", "left_anti").select(*LOG_COLUMNS)
-        after = lasting_cases(drop_incomplete(unchanged.unionByName(entered)))
+        batch = UpdateBatch(updates)
+        touched = Lookup(batch.changed_events(log).select("case_id").distinct(), ["case_id"])
+        after = lasting_cases(drop_incomplete(batch.applied_to(touched.matching(log))))
         before = self.store.upserted("summaries", ["case_id"], touched.matching)
         summary = F.struct(*self._SUMMARY)
         return (
@@ -146,17 +139,17 @@ class ProcessMapTable:
             with self.store.batch(FIRST_BATCH) as write:
                 write("edges", revise_edge_totals(None, steps_before_and_after(events.limit(0), events)))
 
+    @scratch_tables()
     def refresh(self, log: DataFrame, updates: DataFrame, batch_id: int) -> DataFrame:
         """Recount only the stretches of cases that ``updates`` to ``log`` touch; return both counts per edge.
 
         Repeating a ``batch_id`` changes nothing and returns the same report.
         """
         if not self.store.has(batch_id):
-            winners, updated = _resolve(updates)
-            events, entered = drop_incomplete(log.select(*LOG_COLUMNS)), named_events(new_rows(winners))
-            left = events.join(updated, "seq", "left_semi")
-            before = materialize(named_events(surrounding_events(events, left.unionByName(entered))))
-            steps = steps_before_and_after(before, before.join(updated, "seq", "left_anti").unionByName(entered))
+            batch = UpdateBatch(updates)
+            events = drop_incomplete(log.select(*LOG_COLUMNS))
+            before = materialize(surrounding_events(events, batch.changed_events(log)))
+            steps = steps_before_and_after(named_events(before), named_events(batch.applied_to(before)))
             with self.store.batch(batch_id) as write:
                 write("edges", revise_edge_totals(self.store.snapshot("edges"), steps))
         before, after = (

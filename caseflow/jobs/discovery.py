@@ -10,7 +10,7 @@ from caseflow.functions.grouping import CLINICAL_RULES, ActivityRule, group_acti
 from caseflow.operators import discovery, waiting
 from caseflow.operators.activities import group_events
 from caseflow.operators.event_log import with_next_event
-from caseflow.plans.lineage import materialize
+from caseflow.plans.lineage import materialize, scratch_tables
 from caseflow.sources.csv_files import read_event_log, write_transitions
 from caseflow.sources.tables import write_output
 
@@ -29,6 +29,7 @@ def _read_events(spark: SparkSession, log_path: str) -> DataFrame:
     return materialize(read_event_log(spark, log_path, strict=True))
 
 
+@scratch_tables()
 def write_process_map(
     spark: SparkSession, log_path: str, reports: str, rules: Sequence[ActivityRule] = CLINICAL_RULES
 ) -> DataFrame:
@@ -45,6 +46,7 @@ def write_transitions_report(steps: DataFrame, reports: str, calendar: DataFrame
     return report
 
 
+@scratch_tables()
 def write_all_reports(
     spark: SparkSession,
     log_path: str,

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from caseflow.operators.cleaning import clean_events, dropped_rows, first_n_cases, quality_report
 from caseflow.operators.event_log import EVENT_COLUMNS
 from caseflow.operators.export_lines import file_headers, parse_lines
-from caseflow.plans.lineage import materialize
+from caseflow.plans.lineage import materialize, scratch_tables
 from caseflow.sources.batch_store import BatchStore
 from caseflow.sources.csv_files import list_export_files, read_export_lines, read_raw_events, write_event_log
 from caseflow.sources.tables import write_output
 
 
+@scratch_tables()
 def ingest_export(
     spark: SparkSession, export_path: str, log_path: str, first_cases: int | None = None, multiline: bool = True
 ) -> None:
@@ -39,6 +40,7 @@ class ExportLoader:
     def __init__(self, spark: SparkSession, root: str):
         self.store = BatchStore(spark, root)
 
+    @scratch_tables()
     def load_folder(self, folder: str) -> None:
         """Load the files in ``folder`` that no earlier load has seen; the others are not opened."""
         spark = self.store.spark
@@ -46,6 +48,7 @@ class ExportLoader:
         if paths:
             self.load(read_export_lines(spark, paths))
 
+    @scratch_tables()
     def load(self, lines: DataFrame) -> None:
         """Load the files among ``lines`` that no earlier load has seen."""
         headers = self._unseen(file_headers(lines))

@@ -21,7 +21,7 @@ from caseflow.operators.cases import DURATION_COLUMN
 from caseflow.operators.event_log import EVENT_COLUMNS, named_events
 from caseflow.operators.features import Vocabulary, case_features
 from caseflow.operators.splits import in_training, in_validation, split_by_time, split_random
-from caseflow.plans.lineage import materialize
+from caseflow.plans.lineage import materialize, scratch_tables
 from caseflow.sources.csv_files import read_event_log
 from caseflow.sources.tables import read_features, write_features, write_output
 
@@ -66,6 +66,7 @@ def build_features(log: DataFrame, features_path: str, top_k: int = DEFAULT_TOP_
     return write_features(case_features(named_events(log, lower=False), top_k), features_path)
 
 
+@scratch_tables()
 def build_features_from_csv(
     spark: SparkSession, log_path: str, features_path: str, top_k: int = DEFAULT_TOP_K
 ) -> DataFrame:

@@ -62,6 +62,8 @@ def dropped_rows(raw: DataFrame, fmt: str | None = None, missing: Sequence[str]
 
 def first_n_cases(events: DataFrame, n: int = DEFAULT_COHORT_SIZE) -> DataFrame:
     """All events of the ``n`` cases that appear first by ``seq``, with their ``case_rank`` from 1."""
+    if n < 1:
+        raise ValueError(f"A cohort needs at least one case, not {n}")
     earliest = events.groupBy("case_id").agg(F.min("seq").alias("first_seq")).orderBy("first_seq").limit(n)
     cohort = earliest.select("case_id", F.row_number().over(Window.orderBy("first_seq")).alias("case_rank"))
     return lookup(events, cohort, ["case_id"])

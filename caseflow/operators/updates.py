@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.times import wait_ticks
-from caseflow.operators.event_log import EDGE, EVENT_ORDER, LOG_COLUMNS, drop_terminal_events
-from caseflow.plans.joins import Lookup, lookup
-from caseflow.plans.lineage import as_literals
+from caseflow.operators.event_log import EDGE, EVENT_ORDER, LOG_COLUMNS, drop_incomplete, drop_terminal_events
+from caseflow.plans.joins import Lookup, lookup, measured
+from caseflow.plans.lineage import as_literals, materialize
 from caseflow.plans.ordered_groups import OrderedGroups, lead
 
 UPDATE_ORDER = ("changed_ts", "update_id")
@@ -31,9 +31,27 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     return updates.withColumn("_recency", recency).where(F.col("_recency") == 1).drop("_recency")
 
 
-def new_rows(winners: DataFrame) -> DataFrame:
-    """The log rows that ``winning_updates`` put in place."""
-    return winners.where(~F.col("is_void")).select(*LOG_COLUMNS)
+class UpdateBatch:
+    """The ``winning_updates`` of one delivery, worked out once."""
+
+    def __init__(self, updates: DataFrame):
+        self.winners = materialize(winning_updates(updates))
+        self._new_rows = self.winners.where(~F.col("is_void")).select(*LOG_COLUMNS)
+        self._updated = measured(self.winners.select("seq"))
+        # Corrections mostly concern recent events, so this range lets a scan skip the older files of a log.
+        self._in_range = F.col("seq").between(*as_literals(self.winners.agg(F.min("seq"), F.max("seq"))))
+
+    def replaced_in(self, log: DataFrame) -> DataFrame:
+        """The rows of ``log`` that an update replaces or cancels."""
+        return log.where(self._in_range).join(self._updated, "seq", "left_semi")
+
+    def changed_events(self, log: DataFrame) -> DataFrame:
+        """The events that leave ``log`` and those that enter it."""
+        return drop_incomplete(self.replaced_in(log).select(*LOG_COLUMNS).unionByName(self._new_rows))
+
+    def applied_to(self, log: DataFrame) -> DataFrame:
+        """``log`` without the replaced rows and with all new ones."""
+        return log.join(self._updated, "seq", "left_anti").select(*LOG_COLUMNS).unionByName(self._new_rows)
 
 
 def surrounding_events(events: DataFrame, changes: DataFrame, landmarks: DataFrame | None = None) -> DataFrame:

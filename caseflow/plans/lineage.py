@@ -8,16 +8,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.sources.folders import file_size
+from caseflow.sources.folders import file_size, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _FEW_FILES = 64
 
+_scratch: ContextVar[list[tuple]] = ContextVar("scratch")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -36,18 +41,35 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, and continue from that copy.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, into the shared folder, and continue from that copy, in ``spark`` if given.
 
     The copy is Parquet rather than an RDD checkpoint, so later passes read only the columns they need
     and the planner knows its true size.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = work_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    _scratch.get([]).append(locate(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables() -> Iterator[None]:
+    """Remove, at the end of the block, the tables that ``materialize`` wrote within it, and nothing else.
+
+    For work whose results are stored elsewhere by then. It also serves as a decorator.
+    """
+    written: list[tuple] = []
+    token = _scratch.set(written)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        for file_system, own_table in written:
+            file_system.delete(own_table, True)
+
+
 def as_literals(one_row: DataFrame) -> list[Column]:
     """Compute a one-row aggregate now. Unlike a subquery, a literal lets a filter skip Parquet row groups."""
     # Values travel as text because Spark would read a Python datetime in the machine's time zone.

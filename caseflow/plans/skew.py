@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.plans.lineage import reads_at_most
@@ -19,11 +19,21 @@ DEFAULT_SLICE_ROWS = 2**16
 # This many sampled rows stand for one slice of a large group.
 SAMPLES_PER_SLICE = 16
 
-# Slices grow beyond the configured size before their number exceeds this, which bounds what tasks must know.
+# Slices grow beyond the configured size rather than exceed either number. More would not balance the
+# partitions any better, and every task must know where they are.
+MAX_SLICES_PER_PARTITION = 16
 MAX_SLICES = 2**18
 
-# Input files that together are no larger than one slice of rows of this size are not worth sampling.
-_BYTES_PER_ROW = 128
+# Sampling costs more than it can save if, at this many stored bytes per row, the input files hold one slice
+# or, with keys to share the rows out, only a few.
+_BYTES_PER_ROW = 16
+_FEW_SLICES = 8
+
+
+def _most_slices(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(MAX_SLICES, MAX_SLICES_PER_PARTITION * partitions)
 
 
 def full_slices(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -36,13 +46,14 @@ def full_slices(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
 def slice_sample(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame | None]:
     """Yield a sample that has ``SAMPLES_PER_SLICE`` rows per slice, or None if no group fills a slice."""
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    if reads_at_most(rows, slice_rows * _BYTES_PER_ROW):
+    if reads_at_most(rows, slice_rows * _BYTES_PER_ROW * (_FEW_SLICES if keys else 1)):
         yield None
         return
     sample = drawn = rows.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0).persist()
+    most_slices = _most_slices(rows.sparkSession)
     try:
-        while (n_slices := full_slices(sample, keys).agg(F.sum("_slices")).first()[0] or 0) > MAX_SLICES:
-            sample = sample.sample(0.9 * MAX_SLICES / n_slices, seed=n_slices)
+        while (n_slices := full_slices(sample, keys).agg(F.sum("_slices")).first()[0] or 0) > most_slices:
+            sample = sample.sample(0.9 * most_slices / n_slices, seed=n_slices)
         yield sample if n_slices else None
     finally:
         drawn.unpersist()

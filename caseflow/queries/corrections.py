@@ -1,4 +1,7 @@
-"""Applying late events, corrections and cancellations to stored tables."""
+"""Applying late events, corrections and cancellations to stored tables.
+
+``root`` is where a table is kept. Running again with the same one, also after a stop, leaves the same table.
+"""
 
 from __future__ import annotations
 
@@ -22,9 +25,9 @@ merged AS (
 _OLD_AND_NEW = f"{_MERGED}, {sql.log_views(prefix='old_')}, {sql.log_views('merged', prefix='new_')}"
 
 
-def merge_log_updates(spark: SparkSession, sf_dir: str, n_batches: int = 3) -> DataFrame:
+def merge_log_updates(spark: SparkSession, sf_dir: str, root: str | None = None, n_batches: int = 3) -> DataFrame:
     """Store the log, merge the updates into it in order of delivery, and return the stored table."""
-    table = LogTable(spark, work_folder(spark, "log"))
+    table = LogTable(spark, root or work_folder(spark, "log"))
     table.create(read_table(spark, sf_dir, "journey_log"))
     for batch in in_delivery_batches(read_table(spark, sf_dir, "journey_updates"), n_batches):
         table.merge(batch)
@@ -34,10 +37,10 @@ def merge_log_updates(spark: SparkSession, sf_dir: str, n_batches: int = 3) -> D
 MERGED_LOG_SQL = f"WITH {_MERGED} FROM merged"
 
 
-def refresh_case_summaries(spark: SparkSession, sf_dir: str) -> DataFrame:
+def refresh_case_summaries(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Bring stored encounter summaries up to date after the updates, and report what changed."""
     log = read_table(spark, sf_dir, "journey_log")
-    table = CaseSummaryTable(spark, work_folder(spark, "case-summaries"))
+    table = CaseSummaryTable(spark, root or work_folder(spark, "case-summaries"))
     table.create(log)
     return table.refresh(log, read_table(spark, sf_dir, "journey_updates"), batch_id=1)
 
@@ -54,10 +57,10 @@ WHERE (o.encounter_start, o.encounter_end, o.event_count)
 """
 
 
-def refresh_process_map(spark: SparkSession, sf_dir: str) -> DataFrame:
+def refresh_process_map(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Bring the stored process map up to date after the updates, leaving untouched encounters alone."""
     log = read_table(spark, sf_dir, "journey_log")
-    table = ProcessMapTable(spark, work_folder(spark, "process-map"))
+    table = ProcessMapTable(spark, root or work_folder(spark, "process-map"))
     table.create(log)
     return table.refresh(log, read_table(spark, sf_dir, "journey_updates"), batch_id=1)
 

@@ -13,9 +13,9 @@ from caseflow.queries import shared_sql as sql
 from caseflow.sources.tables import read_table
 
 
-def ingest_export_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load export files with differing headers into one log, setting bad files and lines aside."""
-    loader = ExportLoader(spark, work_folder(spark, "loaded-exports"))
+def ingest_export_files(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Load export files with differing headers into one log under ``root``, setting bad files and lines aside."""
+    loader = ExportLoader(spark, root or work_folder(spark, "loaded-exports"))
     loader.load(read_table(spark, sf_dir, "export_lines"))
     return loader.events()
 

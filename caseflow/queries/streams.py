@@ -1,4 +1,8 @@
-"""The streaming jobs, each run over a table's files until it has caught up with them."""
+"""The streaming jobs, each run over a table's files until it has caught up with them.
+
+``root`` is where a job keeps its tables. Given the same one again, it carries on where it stopped; without
+one it starts afresh in the shared work folder.
+"""
 
 from __future__ import annotations
 
@@ -16,18 +20,19 @@ from caseflow.streaming.process_map import LiveProcessMap
 from caseflow.streaming.scoring import RequestScorer
 
 
-def stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_ingest(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Clean raw export files as they arrive and append them to the event log exactly once."""
-    return LiveLog(spark, work_folder(spark, "live-log")).catch_up(stream_table(spark, sf_dir, "raw_procedures"))
+    job = LiveLog(spark, root or work_folder(spark, "live-log"))
+    return job.catch_up(stream_table(spark, sf_dir, "raw_procedures"))
 
 
 CLEAN_EVENTS_SQL = f"WITH {sql.RAW} FROM cleaned"
 
 
-def stream_hourly_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_hourly_dashboard(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Keep a live table of hourly procedure counts and mean times against the 60-minute target."""
-    board = HourlyBoard(spark, work_folder(spark, "hourly-board"))
-    return board.catch_up(stream_table(spark, sf_dir, "raw_procedures"))
+    job = HourlyBoard(spark, root or work_folder(spark, "hourly-board"))
+    return job.catch_up(stream_table(spark, sf_dir, "raw_procedures"))
 
 
 HOURLY_FIGURES_SQL = f"""
@@ -39,9 +44,10 @@ GROUP BY 1
 """
 
 
-def stream_case_summaries(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_case_summaries(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Keep a live board with each encounter's extent, size and latest procedure."""
-    return CaseBoard(spark, work_folder(spark, "case-board")).catch_up(stream_table(spark, sf_dir, "journey_log"))
+    job = CaseBoard(spark, root or work_folder(spark, "case-board"))
+    return job.catch_up(stream_table(spark, sf_dir, "journey_log"))
 
 
 CASE_BOARD_SQL = f"""
@@ -50,9 +56,10 @@ SELECT extents.*, activity AS last_activity FROM extents JOIN steps USING (case_
 """
 
 
-def stream_process_map(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_process_map(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Keep the process map and its waits current as events arrive, also out of order."""
-    return LiveProcessMap(spark, work_folder(spark, "live-map")).catch_up(stream_table(spark, sf_dir, "journey_log"))
+    job = LiveProcessMap(spark, root or work_folder(spark, "live-map"))
+    return job.catch_up(stream_table(spark, sf_dir, "journey_log"))
 
 
 EDGE_WAITS_SQL = f"""
@@ -64,9 +71,10 @@ GROUP BY activity, next_activity
 """
 
 
-def stream_case_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_case_episodes(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Cut encounters into episodes of continuous care as events arrive, breaking at pauses of over an hour."""
-    return EpisodeTable(spark, work_folder(spark, "episodes")).catch_up(stream_table(spark, sf_dir, "journey_log"))
+    job = EpisodeTable(spark, root or work_folder(spark, "episodes"))
+    return job.catch_up(stream_table(spark, sf_dir, "journey_log"))
 
 
 EPISODES_SQL = f"""
@@ -82,10 +90,10 @@ GROUP BY case_id, episode_no
 """
 
 
-def stream_stalled_case_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_stalled_case_alerts(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Raise live alerts for patients left waiting more than 60 minutes after a procedure."""
-    alerts = StallAlerts(spark, work_folder(spark, "alerts"), read_table(spark, sf_dir, "pathway_edges"))
-    return alerts.catch_up(stream_table(spark, sf_dir, "journey_log"))
+    job = StallAlerts(spark, root or work_folder(spark, "alerts"), read_table(spark, sf_dir, "pathway_edges"))
+    return job.catch_up(stream_table(spark, sf_dir, "journey_log"))
 
 
 STALL_ALERTS_SQL = f"""
@@ -99,8 +107,8 @@ WHERE next_start > due_ts
 """
 
 
-def stream_score_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_score_requests(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Answer a stream of procedure lists with predictions from the saved model, once per request."""
-    scorer = RequestScorer(spark, work_folder(spark, "live-predictions"), save_serving_model(spark, sf_dir))
-    answers = scorer.catch_up(stream_table(spark, sf_dir, "procedure_requests"))
+    job = RequestScorer(spark, root or work_folder(spark, "live-predictions"), save_serving_model(spark, sf_dir))
+    answers = job.catch_up(stream_table(spark, sf_dir, "procedure_requests"))
     return answers.select("request_id", "requested_ts", "event_count", "prediction_minutes")

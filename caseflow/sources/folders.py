@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -17,20 +18,21 @@ _FINISHED_MARKER = "_SUCCESS"
 _UNFINISHED_MARKER = "_temporary"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
@@ -38,13 +40,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def file_size(spark: SparkSession, uri: str) -> int:
     """The length in bytes of a file named as in ``DataFrame.inputFiles``."""
-    file_system, location = _locate(spark, unquote(uri))
+    file_system, location = locate(spark, unquote(uri))
     return file_system.getFileStatus(location).getLen()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears all at once on every file system."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.createNewFile(location)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.sources.folders import reading, replacing
+from caseflow.sources.folders import exists, reading, replacing
 
 _EVENT_CONTENT = "case_id string, activity string, start_ts timestamp_ntz, end_ts timestamp_ntz"
 
@@ -39,6 +39,8 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, bytes_per_batch: int = DEFAULT_BYTES_PER_BATCH
 ) -> DataFrame:
     """The same table as a stream of its files, oldest first, including those that are added later."""
+    if not exists(spark, f"{folder}/{name}.parquet"):
+        raise FileNotFoundError(f"There is no {name} table in {folder}")
     # A stream's path must be a folder unless it is a pattern; the braces make it one, so a file works too.
     pattern = f"{folder}/{{{name}.parquet}}"
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)

@@ -25,6 +25,8 @@ class StallAlerts(OrderedLiveTable):
     table of their own, so the clock raises them without a look at the history.
     """
 
+    growing_tables = {**OrderedLiveTable.growing_tables, "alerts": ["seq"]}
+
     def __init__(self, spark: SparkSession, root: str, standard: DataFrame, limit_min: int = TARGET_MINUTES):
         super().__init__(spark, root)
         self.standard = standard

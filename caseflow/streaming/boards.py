@@ -18,19 +18,18 @@ from caseflow.streaming.live_table import LiveTable
 
 class _Board(LiveTable):
     output_mode = "update"
-    key: str
 
     def update(self, batch: DataFrame, write: TableWriter) -> None:
         write("board", batch)
 
     def read(self) -> DataFrame:
-        return self.store.upserted("board", [self.key])
+        return self.store.upserted("board", self.growing_tables["board"])
 
 
 class HourlyBoard(_Board):
     """From raw export rows: each clock hour's procedure count and times against the target."""
 
-    key = "hour_ts"
+    growing_tables = {"board": ["hour_ts"]}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return hourly_figures(hourly_totals(timed_rows(stream)))
@@ -39,7 +38,7 @@ class HourlyBoard(_Board):
 class CaseBoard(_Board):
     """From log rows: each case's extent, size and latest procedure."""
 
-    key = "case_id"
+    growing_tables = {"board": ["case_id"]}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return case_extents(named_events(stream), F.max_by("activity", F.struct(*EVENT_ORDER)).alias("last_activity"))

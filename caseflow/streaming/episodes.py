@@ -52,6 +52,8 @@ def merge_episodes(episodes: DataFrame, max_pause_min: int = TARGET_MINUTES) ->
 class EpisodeTable(LiveTable):
     """From log rows: one row per episode. A late event may join several, which are then removed."""
 
+    growing_tables = {"episodes": EPISODE_KEY}
+
     def __init__(self, spark: SparkSession, root: str, max_pause_min: int = TARGET_MINUTES):
         super().__init__(spark, root)
         self.max_pause_min = max_pause_min
@@ -60,6 +62,7 @@ class EpisodeTable(LiveTable):
         return single_event_episodes(stream)
 
     def update(self, batch: DataFrame, write: TableWriter) -> None:
+        batch = self._as_table(batch)
         nearby = batch.limit(0) if self.store.is_empty() else materialize(self._stored_near(batch))
         merged = merge_episodes(batch.unionByName(nearby), self.max_pause_min)
         # A stored episode whose start is not among the merged ones was absorbed, and is left without events.

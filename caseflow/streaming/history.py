@@ -22,6 +22,8 @@ class OrderedLiveTable(LiveTable):
     which spares a micro-batch the older files of events, and only the touched stretches are put in order.
     """
 
+    growing_tables = {"events": None, "landmarks": None}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return named_events(stream).select(*LOG_COLUMNS)
 

@@ -12,6 +12,8 @@ from caseflow.streaming.live_table import LiveTable
 class LiveLog(LiveTable):
     """The event log, and beside it a quarantine; every raw row ends up in exactly one of the two."""
 
+    growing_tables = {"log": None, "quarantine": None}
+
     def update(self, batch: DataFrame, write: TableWriter) -> None:
         write("log", clean_events(batch))
         write("quarantine", dropped_rows(batch))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from caseflow.plans.lineage import materialize, scratch_tables
 from caseflow.sources.batch_store import BatchStore, TableWriter
 
 
@@ -19,6 +22,9 @@ class LiveTable(ABC):
 
     output_mode = "append"
 
+    # The tables that every micro-batch adds to, each with the key of its upserts or None if it is appended to.
+    growing_tables: ClassVar[Mapping[str, Sequence[str] | None]]
+
     def __init__(self, spark: SparkSession, root: str):
         self.store = BatchStore(spark, root)
 
@@ -45,10 +51,19 @@ class LiveTable(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.read()
 
+    def compact(self) -> None:
+        """Fold the micro-batches so far into one folder per table. Call it while the job is not running."""
+        for table, key in self.growing_tables.items():
+            self.store.compact(table, key)
+
+    def _as_table(self, batch: DataFrame) -> DataFrame:
+        """A stored copy of a micro-batch in the caller's session; the stream's own has adaptive execution off."""
+        return materialize(batch, self.store.spark)
+
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.store.has(batch_id):
             # A streaming aggregation saves its state only when its output is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with self.store.batch(batch_id) as write:
+        with scratch_tables(), self.store.batch(batch_id) as write:
             self.update(batch, write)

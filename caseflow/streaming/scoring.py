@@ -18,11 +18,14 @@ class RequestScorer(LiveTable):
     end or forget a request.
     """
 
+    growing_tables = {"predictions": None}
+
     def __init__(self, spark: SparkSession, root: str, models: str):
         super().__init__(spark, root)
         self.model = load_latest_model(spark, models)
 
     def update(self, batch: DataFrame, write: TableWriter) -> None:
+        batch = self._as_table(batch)
         requests = batch.dropDuplicates(["request_id"])
         if not self.store.is_empty():
             # Ids rise over time, so this range lets the scan skip most of the stored answers.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from caseflow.plans import skew
 from caseflow.plans.joins import BROADCAST_BYTES_SETTING, collect_at_most, join_null_safe, lookup
-from caseflow.plans.lineage import CHECKPOINT_SETTING, materialize, work_folder
+from caseflow.plans.lineage import CHECKPOINT_SETTING, materialize, scratch_tables, work_folder
 from caseflow.plans.ordered_groups import (
     SLICE,
     FirstRow,
@@ -23,6 +23,7 @@ from caseflow.plans.ordered_groups import (
 from caseflow.plans.quantiles import distribution, quantile, weighted_mean
 from caseflow.plans.skew import SLICE_ROWS_SETTING
 from caseflow.queries import features, performance, waiting
+from caseflow.sources.folders import exists
 from tests.support import assert_same_rows, frame, rows, settings
 
 
@@ -154,6 +155,15 @@ def test_materialized_rows_are_not_computed_again(spark):
     assert sorted(rows(stored)) == sorted(rows(stored.select("token")))
 
 
+def test_only_the_tables_written_within_a_scratch_block_are_removed(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_tables():
+        (scratch_file,) = materialize(earlier.coalesce(1)).inputFiles()
+        assert exists(spark, scratch_file)
+    assert not exists(spark, scratch_file)
+    assert earlier.count() == 3
+
+
 def test_scans_are_pruned_and_filtered(spark, small_tables, capsys):
     plan = plan_of(features.encounter_summaries(spark, small_tables), capsys)
     assert "IsNotNull(case_id)" in plan

@@ -16,7 +16,7 @@ from caseflow.sources.csv_files import (
     read_raw_events,
     write_event_log,
 )
-from caseflow.sources.tables import read_features, read_table, write_output
+from caseflow.sources.tables import read_features, read_table, stream_table, write_output
 from tests import support
 from tests.support import assert_same_rows, at, frame, rows
 
@@ -35,9 +35,10 @@ def test_an_absent_empty_or_half_written_input_is_named(spark, tmp_path, read):
         read(spark, str(tmp_path))
 
 
-def test_an_absent_table_is_named(spark, tmp_path):
+@pytest.mark.parametrize("read", [read_table, stream_table])
+def test_an_absent_table_is_named(spark, tmp_path, read):
     with pytest.raises(FileNotFoundError, match="journey_log"):
-        read_table(spark, str(tmp_path), "journey_log")
+        read(spark, str(tmp_path), "journey_log")
 
 
 def test_export_columns_are_found_by_padded_header_in_any_order(spark, tmp_path):

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from caseflow.__main__ import main
 from caseflow.models.duration import ForestSettings, fit_duration_model, score_procedures
 from caseflow.models.registry import save_model
 from caseflow.operators.features import case_features
@@ -59,7 +60,7 @@ def run_and_stop(job, stream, monkeypatch, after_publishing: bool) -> None:
 
 
 @pytest.mark.parametrize("kind", JOBS)
-def test_late_rows_and_stops_change_nothing(spark, awkward, tmp_path, monkeypatch, kind):
+def test_late_rows_stops_and_compaction_change_nothing(spark, awkward, tmp_path, monkeypatch, kind):
     table, statement = JOBS[kind]
     inbox = Inbox(spark, tmp_path, table)
     standard = read_table(spark, write_tables(tmp_path, pathway_edges=awkward["pathway_edges"]), "pathway_edges")
@@ -72,9 +73,20 @@ def test_late_rows_and_stops_change_nothing(spark, awkward, tmp_path, monkeypatc
     run_and_stop(job, stream, monkeypatch, after_publishing=False)
     assert_same_rows(job.read(), complete)
     run_and_stop(job, stream, monkeypatch, after_publishing=True)
+    job.compact()
     assert_matches_sql(job.catch_up(inbox.deliver(records[:12])), statement, inbox.folder)
 
 
+def test_a_report_given_the_same_folder_carries_on_where_it_ended(spark, tmp_path):
+    inbox, root = Inbox(spark, tmp_path, "journey_log"), str(tmp_path / "job")
+    inbox.deliver([(1, "c", "a", at(0), at(5))])
+    assert rows(streams.stream_process_map(spark, inbox.folder, root)) == []
+    inbox.deliver([(2, "c", "b", at(8), at(9))])
+    assert main(["report", "streams.stream_process_map", inbox.folder, "--state", root], spark) == 0
+    job = LiveProcessMap(spark, root)
+    assert rows(job.read()) == [("a", "b", 1, 1, 3.0)] and job.store.next_batch_id() == 2
+
+
 def test_logged_and_quarantined_rows_are_the_whole_input(spark, awkward, awkward_folder, tmp_path):
     job = LiveLog(spark, str(tmp_path))
     logged = job.catch_up(stream_table(spark, awkward_folder, "raw_procedures")).select("seq")
