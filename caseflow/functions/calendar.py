@@ -79,7 +79,7 @@ def year_week(time: ColumnOrName) -> Column:
     """Like ``2021 - Week 07``. Weeks start on Sunday; days before a year's first Sunday are week 00."""
     day = event_date(time)
     week = F.floor((F.dayofyear(day) + 7 - F.dayofweek(day)) / 7)
-    return F.concat(F.year(day).cast("string"), F.lit(" - Week "), F.lpad(week.cast("string"), 2, "0"))
+    return F.concat(F.lpad(F.year(day).cast("string"), 4, "0"), F.lit(" - Week "), F.lpad(week.cast("string"), 2, "0"))
 
 
 def week_dates(label: str) -> tuple[date, date]:

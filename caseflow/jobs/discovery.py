@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.functions.grouping import CLINICAL_RULES, ActivityRule, group_activity
+from caseflow.functions.grouping import CLINICAL_RULES, ActivityRule
 from caseflow.operators import discovery, waiting
 from caseflow.operators.activities import group_events
 from caseflow.operators.event_log import with_next_event
@@ -25,8 +25,8 @@ WAIT_STATISTICS = {
 REPORTS = (PROCESS_MAP, EDGE_TIMES, TRANSITIONS, *WAIT_STATISTICS)
 
 
-def _read_events(spark: SparkSession, log_path: str) -> DataFrame:
-    return materialize(read_event_log(spark, log_path, strict=True))
+def _grouped_steps(spark: SparkSession, log_path: str, rules: Sequence[ActivityRule]) -> DataFrame:
+    return with_next_event(group_events(materialize(read_event_log(spark, log_path, strict=True)), rules))
 
 
 @scratch_tables()
@@ -34,9 +34,7 @@ def write_process_map(
     spark: SparkSession, log_path: str, reports: str, rules: Sequence[ActivityRule] = CLINICAL_RULES
 ) -> DataFrame:
     """Store the frequency and time graph of grouped activities, with its start and end activities."""
-    steps = with_next_event(_read_events(spark, log_path))
-    graph = discovery.process_map(steps, label=lambda name: group_activity(name, rules))
-    return write_output(graph, f"{reports}/{PROCESS_MAP}")
+    return write_output(discovery.process_map(_grouped_steps(spark, log_path, rules)), f"{reports}/{PROCESS_MAP}")
 
 
 def write_transitions_report(steps: DataFrame, reports: str, calendar: DataFrame | None = None) -> DataFrame:
@@ -55,7 +53,7 @@ def write_all_reports(
     calendar: DataFrame | None = None,
 ) -> None:
     """Write all ``REPORTS``. The log is parsed once and its events are put in order once."""
-    steps = materialize(with_next_event(group_events(_read_events(spark, log_path), rules)))
+    steps = materialize(_grouped_steps(spark, log_path, rules))
     write_output(discovery.process_map(steps), f"{reports}/{PROCESS_MAP}")
     write_output(discovery.dfg_performance(steps), f"{reports}/{EDGE_TIMES}")
     write_transitions(waiting.waiting_transitions(steps, calendar), f"{reports}/{TRANSITIONS}")

@@ -49,37 +49,48 @@ def _insertions(standard: DataFrame) -> tuple[list[str], np.ndarray]:
 
 
 def _summarize_pieces(pieces: DataFrame, names: list[str], insertions: np.ndarray) -> DataFrame:
-    """Give a whole trace its final ``balance``, and a piece of a longer one its ``matrix``."""
-    to_exit = insertions[:, 0]
+    """Give a whole trace its final ``balance``, and a piece of a longer one its ``matrix``.
+
+    The helpers are nested so that they travel with the task, and workers need not have this package.
+    """
     keeping = insertions.T.copy() - 1
     # A name that the standard lacks is given state 0, which no event can be kept for.
     keeping[0] = np.inf
-    n_states = len(to_exit)
+    unmoved = np.where(np.eye(len(keeping)), 0, np.inf).astype(np.float32)
+
+    def final_balances(states: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        best = np.tile(unmoved[0], (len(starts), 1))
+        for step in range(lengths.max(initial=0)):
+            traces = np.flatnonzero(lengths > step)
+            state = states[starts[traces] + step]
+            best[traces, state] = np.minimum(best[traces, state], (best[traces] + keeping[state]).min(axis=1))
+        return (best + insertions[:, 0]).min(axis=1)
+
+    def matrix_of(states: np.ndarray) -> bytes:
+        visited, visits = np.unique(states[states > 0], return_inverse=True)
+        between, ending_in = keeping[np.ix_(visited, visited)][..., None], unmoved[visited]
+        # Staying in a state is free, and a first visit may come straight from any state at all.
+        between[np.diag_indices(len(visited))] = np.minimum(between.diagonal().T, 0)
+        is_new = [True] * len(visited)
+        for visit in visits.tolist():
+            ending_in[visit] = (ending_in + between[visit]).min(axis=0)
+            if is_new[visit]:
+                ending_in[visit], is_new[visit] = np.minimum(ending_in[visit], keeping[visited[visit]]), False
+        matrix = unmoved.astype(np.float64)
+        matrix[:, visited] = ending_in.T
+        return matrix.tobytes()
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unmoved = np.where(np.eye(n_states), 0, np.inf).astype(np.float32)
         for batch in batches:
-            known = pc.index_in(batch["names"].flatten(), pa.array(names, pa.string()))
-            states = known.fill_null(-1).to_numpy() + 1
+            states = pc.index_in(batch["names"].flatten(), pa.array(names, pa.string())).fill_null(-1).to_numpy() + 1
             borders = batch["names"].offsets.to_numpy()
             starts, lengths = borders[:-1] - borders[0], np.diff(borders)
             is_whole = lengths == batch["n_events"].to_numpy()
-
-            best = np.tile(unmoved[0], (len(batch), 1))
-            for step in range(lengths[is_whole].max(initial=0)):
-                traces = np.flatnonzero(is_whole & (lengths > step))
-                state = states[starts[traces] + step]
-                best[traces, state] = np.minimum(best[traces, state], (best[traces] + keeping[state]).min(axis=1))
-
-            matrices = [None] * len(batch)
-            for piece in np.flatnonzero(~is_whole):
-                ending_in = unmoved.copy()
-                for state in states[starts[piece] : starts[piece] + lengths[piece]]:
-                    ending_in[state] = np.minimum(ending_in[state], (ending_in + keeping[state, :, None]).min(axis=0))
-                matrices[piece] = ending_in.T.astype(np.float64).tobytes()
-
+            spans = zip(starts, starts + lengths, is_whole)
+            matrices = [None if whole else matrix_of(states[start:stop]) for start, stop, whole in spans]
+            balances = final_balances(states, starts, np.where(is_whole, lengths, 0))
             summary = batch.drop_columns("names").append_column("matrix", pa.array(matrices, pa.binary()))
-            yield summary.append_column("balance", pa.array((best + to_exit).min(axis=1), pa.float64()))
+            yield summary.append_column("balance", pa.array(balances, pa.float64()))
 
     return pieces.select("case_id", "n_events", "piece_no", "names").mapInArrow(summarize, _SUMMARY_SCHEMA)
 

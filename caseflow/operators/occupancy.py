@@ -71,6 +71,14 @@ def daily_peak_load(events: DataFrame) -> DataFrame:
     )
 
 
+def daily_peak_queue(steps: DataFrame) -> DataFrame:
+    """Per activity and day: the waits for it that begin, the longest queue that one joins, and when."""
+    waits = drop_terminal_events(steps).select(
+        F.col("next_activity").alias("activity"), F.col("end_ts").alias("start_ts"), F.col("next_start").alias("end_ts")
+    )
+    return daily_peak_load(waits).withColumnsRenamed({"n_started": "n_joined", "peak_load": "peak_queue"})
+
+
 def waits_by_crowd(events: DataFrame) -> DataFrame:
     """Waits, zeros included, by the number of cases present at the instant the wait begins."""
     waits = drop_terminal_events(with_next_event(events)).select(F.col("end_ts").alias("instant"), "wait_ticks")

@@ -12,11 +12,13 @@ from caseflow.jobs import training
 from caseflow.jobs.layout import ProjectLayout
 from caseflow.jobs.stages import MODEL_METRICS
 from caseflow.models import forecasts, metrics
-from caseflow.models.clustering import journey_types
+from caseflow.models.clustering import journey_types, with_journey_type
 from caseflow.models.duration import NoTrainingData, fit_duration_model
 from caseflow.models.monitoring import procedure_effects
 from caseflow.models.registry import save_model
 from caseflow.operators.cases import lasting_cases
+from caseflow.operators.discovery import dfg_performance
+from caseflow.operators.event_log import with_next_event
 from caseflow.operators.features import Vocabulary, case_features
 from caseflow.operators.splits import in_training, in_validation, split_by_time, split_random
 from caseflow.plans.lineage import materialize, work_folder
@@ -178,3 +180,9 @@ def cluster_cases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encounters grouped into eight journey types, so that each can get its own process map."""
     events = inputs.procedures(spark, sf_dir)
     return journey_types(events, Vocabulary.of_events(events))
+
+
+def journey_type_process_maps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One process map for each journey type, which is far easier to read than the map of all encounters."""
+    typed_events = with_journey_type(inputs.events(spark, sf_dir), cluster_cases(spark, sf_dir))
+    return dfg_performance(with_next_event(typed_events), "cluster_id")

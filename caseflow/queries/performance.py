@@ -219,6 +219,28 @@ GROUP BY 1, 2
 """
 
 
+def activity_peak_queue(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The most patients waiting at once for each procedure, day by day, to show where queues build up."""
+    return occupancy.daily_peak_queue(inputs.steps(spark, sf_dir))
+
+
+PEAK_QUEUE_SQL = f"""
+WITH {sql.LOG},
+queues AS (
+    SELECT next_activity, end_ts,
+           (SELECT count(*) FROM transitions other
+            WHERE other.next_activity = t.next_activity AND other.end_ts <= t.end_ts AND t.end_ts < other.next_start
+           ) AS queued
+    FROM transitions t
+    WHERE next_start > end_ts
+)
+SELECT next_activity AS activity, end_ts::DATE AS start_date, count(*) AS n_joined, max(queued) AS peak_queue,
+       first(end_ts ORDER BY queued DESC, end_ts) AS peak_ts
+FROM queues
+GROUP BY 1, 2
+"""
+
+
 def wait_by_crowding(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How waits grow with the number of encounters present when the wait begins."""
     return occupancy.waits_by_crowd(inputs.stored_events(spark, sf_dir))
