@@ -132,6 +132,7 @@ class ProcessMapTable:
     def __init__(self, spark: SparkSession, root: str):
         self.store = BatchStore(spark, root)
 
+    @scratch_tables()
     def create(self, log: DataFrame) -> None:
         """Store the edge counts of the original log, unless the table exists."""
         if self.store.is_empty():

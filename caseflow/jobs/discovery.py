@@ -14,7 +14,8 @@ from caseflow.plans.lineage import materialize, scratch_tables
 from caseflow.sources.csv_files import read_event_log, write_transitions
 from caseflow.sources.tables import write_output
 
-PROCESS_MAP = "process_map"
+FREQUENCY_GRAPH = "frequency_graph"
+TIME_GRAPH = "time_graph"
 EDGE_TIMES = "edge_times"
 TRANSITIONS = "transitions"
 WAIT_STATISTICS = {
@@ -22,19 +23,26 @@ WAIT_STATISTICS = {
     "wait_box_stats": waiting.wait_box_stats,
     "wait_ecdf": waiting.wait_ecdf,
 }
-REPORTS = (PROCESS_MAP, EDGE_TIMES, TRANSITIONS, *WAIT_STATISTICS)
+REPORTS = (FREQUENCY_GRAPH, TIME_GRAPH, EDGE_TIMES, TRANSITIONS, *WAIT_STATISTICS)
 
 
 def _grouped_steps(spark: SparkSession, log_path: str, rules: Sequence[ActivityRule]) -> DataFrame:
     return with_next_event(group_events(materialize(read_event_log(spark, log_path, strict=True)), rules))
 
 
+def _write_graphs(steps: DataFrame, reports: str) -> DataFrame:
+    """Each graph is one table of its edges and its start and end activities."""
+    timed = write_output(discovery.process_map(steps), f"{reports}/{TIME_GRAPH}")
+    write_output(timed.drop("mean_min"), f"{reports}/{FREQUENCY_GRAPH}")
+    return timed
+
+
 @scratch_tables()
 def write_process_map(
     spark: SparkSession, log_path: str, reports: str, rules: Sequence[ActivityRule] = CLINICAL_RULES
 ) -> DataFrame:
-    """Store the frequency and time graph of grouped activities, with its start and end activities."""
-    return write_output(discovery.process_map(_grouped_steps(spark, log_path, rules)), f"{reports}/{PROCESS_MAP}")
+    """Store the frequency and time graphs of grouped activities; return the latter, which has counts too."""
+    return _write_graphs(_grouped_steps(spark, log_path, rules), reports)
 
 
 def write_transitions_report(steps: DataFrame, reports: str, calendar: DataFrame | None = None) -> DataFrame:
@@ -54,7 +62,7 @@ def write_all_reports(
 ) -> None:
     """Write all ``REPORTS``. The log is parsed once and its events are put in order once."""
     steps = materialize(_grouped_steps(spark, log_path, rules))
-    write_output(discovery.process_map(steps), f"{reports}/{PROCESS_MAP}")
+    _write_graphs(steps, reports)
     write_output(discovery.dfg_performance(steps), f"{reports}/{EDGE_TIMES}")
     write_transitions(waiting.waiting_transitions(steps, calendar), f"{reports}/{TRANSITIONS}")
     waits = waiting.segment_waits(steps, calendar)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from functools import reduce
@@ -15,20 +15,18 @@ from pyspark.sql import functions as F
 
 from caseflow.models.duration import DurationModel, ForestSettings, TrainingSet, score_procedures
 from caseflow.models.metrics import regression_metrics
-from caseflow.models.registry import latest_model_path, load_latest_model, load_model, save_model
+from caseflow.models.registry import latest_model_path, load_latest_model, load_model, read_card, save_model
 from caseflow.operators.activities import DEFAULT_TOP_K
 from caseflow.operators.cases import DURATION_COLUMN
 from caseflow.operators.event_log import EVENT_COLUMNS, named_events
 from caseflow.operators.features import Vocabulary, case_features
-from caseflow.operators.splits import in_training, in_validation, split_by_time, split_random
+from caseflow.operators.splits import HOLDOUTS, in_training, in_validation
 from caseflow.plans.lineage import materialize, scratch_tables
 from caseflow.sources.csv_files import read_event_log
 from caseflow.sources.tables import read_features, write_features, write_output
 
 logger = logging.getLogger(__name__)
 
-Split = Callable[[DataFrame], DataFrame]
-
 DEFAULT_GRID = tuple(ForestSettings(n_trees, max_depth) for n_trees in (20, 100) for max_depth in (5, 10, 15))
 
 
@@ -78,26 +76,27 @@ def train(
     spark: SparkSession,
     features_path: str,
     models: str,
-    split: Split = split_random,
+    holdout: str = "random",
     settings: ForestSettings = ForestSettings(),
 ) -> tuple[str, Assessment]:
-    """Fit a model to the stored features' training cases, validate it and save it; return its path too."""
-    cases = split(read_features(spark, features_path))
+    """Fit a model to the stored features less one of the ``HOLDOUTS``, validate and save it; also give its path."""
+    cases = HOLDOUTS[holdout](read_features(spark, features_path))
     assessment = Assessment.of(TrainingSet(cases.where(in_training())).fit(settings), cases)
-    path = save_model(spark, assessment.model, assessment.metrics, models)
+    path = save_model(spark, assessment.model, models, holdout=holdout, **assessment.metrics)
     logger.info("Saved the model at %s; validation metrics: %s", path, assessment.metrics)
     return path, assessment
 
 
-def evaluate(
-    spark: SparkSession, features_path: str, models: str, report_path: str, split: Split = split_random
-) -> Assessment:
-    """Measure the newest saved model and store its metrics. ``split`` must be the one it was trained with."""
+def evaluate(spark: SparkSession, features_path: str, models: str, report_path: str) -> Assessment:
+    """Measure the newest saved model on cases held out as in its training, and store the metrics."""
     path = latest_model_path(spark, models)
+    holdout = read_card(spark, path).holdout
+    if holdout is None:
+        raise ValueError(f"The model at {path} learned from all cases, so none is left to evaluate it on")
     model, features = load_model(spark, path), read_features(spark, features_path)
     if Vocabulary.of_features(features) != model.vocabulary:
         raise ValueError(f"The feature table at {features_path} counts other procedures than the model at {path}")
-    assessment = Assessment.of(model, split(features))
+    assessment = Assessment.of(model, HOLDOUTS[holdout](features))
     report = assessment.held_out.agg(F.lit(path).alias("model_path"), F.count("*").alias("n_cases"))
     write_output(assessment.with_metrics(report), report_path)
     logger.info("Evaluated the model at %s: %s", path, assessment.metrics)
@@ -110,14 +109,14 @@ def tune(
     models: str,
     trials_path: str,
     grid: Sequence[ForestSettings] = DEFAULT_GRID,
-    split: Split = split_by_time,
+    holdout: str = "newest",
     parallelism: int = 3,
 ) -> DataFrame:
     """Try every setting, record the trials and save the best model: lowest error, then smallest forest.
 
     Returns each trial's predictions for the validation cases with its ``mae``, ``r2`` and ``is_best``.
     """
-    cases = split(read_features(spark, features_path))
+    cases = HOLDOUTS[holdout](read_features(spark, features_path))
     training = TrainingSet(cases.where(in_training()))
 
     def assess(settings: ForestSettings) -> Assessment:
@@ -129,7 +128,7 @@ def tune(
         running = [pool.submit(inheritable_thread_target(spark)(assess), settings) for settings in largest_first]
         trials = {settings: trial.result() for settings, trial in zip(largest_first, running)}
     best = min(trials, key=lambda settings: (trials[settings].metrics["mae"], settings))
-    save_model(spark, trials[best].model, trials[best].metrics, models)
+    save_model(spark, trials[best].model, models, holdout=holdout, **trials[best].metrics)
 
     records = [{**asdict(settings), **trial.metrics, "is_best": settings == best} for settings, trial in trials.items()]
     write_output(spark.createDataFrame(pa.Table.from_pylist(records)), trials_path)

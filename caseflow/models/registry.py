@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 import pyarrow as pa
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from caseflow.models.duration import DurationModel
 from caseflow.operators.features import Vocabulary
@@ -18,20 +16,24 @@ _CARD_SCHEMA = pa.schema(
         "vocabulary": pa.list_(pa.string()),
         "shortest_min": pa.float64(),
         "longest_min": pa.float64(),
+        "holdout": pa.string(),
         "mae": pa.float64(),
         "r2": pa.float64(),
     }
 )
 
 
-def save_model(spark: SparkSession, model: DurationModel, metrics: Mapping[str, float | None], folder: str) -> str:
-    """Store a model as the newest in ``folder``, with its vocabulary and its ``mae`` and ``r2``; return its path."""
+def save_model(spark: SparkSession, model: DurationModel, folder: str, **validation: str | float | None) -> str:
+    """Store a model and its vocabulary as the newest in ``folder``, and return its path.
+
+    ``validation`` is the ``holdout`` that it was kept from, if any, and its ``mae`` and ``r2`` there.
+    """
     card = {
         "predictors": model.predictors,
         "vocabulary": model.vocabulary.activities,
         "shortest_min": model.shortest_min,
         "longest_min": model.longest_min,
-        **metrics,
+        **validation,
     }
     versions = Versions(spark, folder)
     with versions.writing(versions.next_number()) as path:
@@ -49,9 +51,14 @@ def latest_model_path(spark: SparkSession, folder: str) -> str:
     return versions.folder(published[-1])
 
 
+def read_card(spark: SparkSession, path: str) -> Row:
+    """What ``save_model`` recorded about the model at ``path``."""
+    return spark.read.parquet(f"{path}/card").first()
+
+
 def load_model(spark: SparkSession, path: str) -> DurationModel:
     """The model that ``save_model`` stored at ``path``."""
-    card = spark.read.parquet(f"{path}/card").first()
+    card = read_card(spark, path)
     forest = RandomForestRegressionModel.load(f"{path}/forest")
     vocabulary = Vocabulary(tuple(card.vocabulary))
     return DurationModel(forest, tuple(card.predictors), vocabulary, card.shortest_min, card.longest_min)

@@ -60,13 +60,22 @@ def dropped_rows(raw: DataFrame, fmt: str | None = None, missing: Sequence[str]
     return parsed.select(*raw.columns, drop_reasons().alias("reasons")).where(F.size("reasons") > 0)
 
 
-def first_n_cases(events: DataFrame, n: int = DEFAULT_COHORT_SIZE) -> DataFrame:
-    """All events of the ``n`` cases that appear first by ``seq``, with their ``case_rank`` from 1."""
+def _first_cases(events: DataFrame, n: int) -> DataFrame:
     if n < 1:
         raise ValueError(f"A cohort needs at least one case, not {n}")
     earliest = events.groupBy("case_id").agg(F.min("seq").alias("first_seq")).orderBy("first_seq").limit(n)
-    cohort = earliest.select("case_id", F.row_number().over(Window.orderBy("first_seq")).alias("case_rank"))
-    return lookup(events, cohort, ["case_id"])
+    return earliest.select("case_id", F.row_number().over(Window.orderBy("first_seq")).alias("case_rank"))
+
+
+def first_n_cases(events: DataFrame, n: int = DEFAULT_COHORT_SIZE) -> DataFrame:
+    """All events of the ``n`` cases that appear first by ``seq``, with their ``case_rank`` from 1."""
+    return lookup(events, _first_cases(events, n), ["case_id"])
+
+
+def clean_first_cases(raw: DataFrame, n: int = DEFAULT_COHORT_SIZE) -> DataFrame:
+    """``first_n_cases`` straight from raw rows; the second pass parses only those of the cohort."""
+    ranks = _first_cases(clean_events(raw), n).withColumnRenamed("case_id", "encounter")
+    return drop_incomplete(parse_raw(lookup(raw, ranks, ["encounter"]))).select("row_id", "case_rank", *EVENT_COLUMNS)
 
 
 def _issue(name: str, n_rows: Column, first_row_id: Column) -> Column:

@@ -56,6 +56,10 @@ def split_by_time(
     return with_split(cases, F.col(time_column) >= time_cutoff(cases, time_column, val_fraction))
 
 
+# The ways to hold cases out, under the names that a saved model records.
+HOLDOUTS = {"random": split_random, "newest": split_by_time}
+
+
 def sample_whole_cases(events: DataFrame, fraction: float = 0.1, seed: int = DEFAULT_SEED) -> DataFrame:
     """All events of a random ``fraction`` of the cases, drawn independently of ``split_random``."""
     return events.where(is_drawn("case_id", fraction, f"sample-{seed}"))

@@ -68,6 +68,11 @@ class Fold:
         """Whether the fold covers the whole group."""
         return self.last_row == Window.unboundedFollowing
 
+    def carried(self, subtotal: Column, slices: WindowSpec) -> Column:
+        """Aggregate per slice: what the slices before it add up to, or all of them if the fold is overall."""
+        others = slices.rowsBetween(Window.unboundedPreceding, self.last_row if self.is_overall else -1)
+        return self.aggregate(self.aggregate(subtotal)).over(others)
+
     def complete(self, in_slice: Column, carried: Column) -> Column:
         """The group's value, from the value within a slice and the one carried in from other slices."""
         if self.is_overall:
@@ -149,11 +154,8 @@ class OrderedGroups:
             rows, is_copy = self._with_border_copies(max(0, *offsets), -min(0, *offsets)), F.col(_SHIFT) != 0
         columns = {name: self._within_slice(function, is_copy) for name, function in functions.items()}
         rows = rows.withColumns(columns).where(~is_copy).drop(_SHIFT)
-        if self.is_sliced:
-            folds = {name: function for name, function in functions.items() if isinstance(function, Fold)}
-            for per in sorted({fold.per for fold in folds.values()}):
-                rows = self._add_carries(rows, per, {name: fold for name, fold in folds.items() if fold.per == per})
-        return replace(self, _rows=rows)
+        folds = {name: function for name, function in functions.items() if isinstance(function, Fold)}
+        return replace(self, _rows=self._add_carries(rows, folds) if self.is_sliced and folds else rows)
 
     def _window(self, *per: str, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
         return Window.partitionBy(*self.keys, SLICE, *per).orderBy(*map(direction, self.order))
@@ -186,17 +188,21 @@ class OrderedGroups:
         rank = F.row_number().over(self._window(direction=direction))
         return self._divided_rows().withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 
-    def _add_carries(self, rows: DataFrame, per: tuple[str, ...], folds: dict[str, Fold]) -> DataFrame:
+    def _add_carries(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         """Correct the within-slice values in ``rows`` by the subtotals of the group's other slices."""
-        on = [*self.keys, SLICE, *per]
-        slices = Window.partitionBy(*self.keys, *per).orderBy(SLICE)
-        carried = [
-            fold.aggregate(fold.aggregate(fold.value))
-            .over(slices.rowsBetween(Window.unboundedPreceding, fold.last_row if fold.is_overall else -1))
-            .alias(f"_carried_{name}")
-            for name, fold in folds.items()
-        ]
-        rows = lookup(rows, self._divided_rows().groupBy(*on).agg(*carried), on, "left")
+        grains = sorted({fold.per for fold in folds.values()})
+        finest = self._divided_rows().groupBy(*self.keys, SLICE, *sorted(set().union(*grains)))
+        subtotals = finest.agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
+        if len(grains) > 1:
+            subtotals = materialize(subtotals)
+        for per in grains:
+            on, slices = [*self.keys, SLICE, *per], Window.partitionBy(*self.keys, *per).orderBy(SLICE)
+            carries = (
+                fold.carried(F.col(name), slices).alias(f"_carried_{name}")
+                for name, fold in folds.items()
+                if fold.per == per
+            )
+            rows = lookup(rows, subtotals.groupBy(*on).agg(*carries), on, "left")
         completed = {name: fold.complete(F.col(name), F.col(f"_carried_{name}")) for name, fold in folds.items()}
         return rows.withColumns(completed).drop(*(f"_carried_{name}" for name in folds))
 

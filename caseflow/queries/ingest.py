@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caseflow.jobs.ingest import ExportLoader, audit_export
-from caseflow.operators.cleaning import DEFAULT_COHORT_SIZE, clean_events, first_n_cases
-from caseflow.operators.event_log import EVENT_COLUMNS
+from caseflow.operators.cleaning import DEFAULT_COHORT_SIZE, clean_first_cases
 from caseflow.plans.lineage import work_folder
 from caseflow.queries import shared_sql as sql
 from caseflow.sources.tables import read_table
@@ -53,8 +51,7 @@ WHERE case_id IS NOT NULL AND start_ts IS NOT NULL AND end_ts IS NOT NULL
 
 def cohort_first_cases(spark: SparkSession, sf_dir: str, n_cases: int = DEFAULT_COHORT_SIZE) -> DataFrame:
     """All cleaned events of the first ``n_cases`` encounters in export order."""
-    cohort = first_n_cases(clean_events(read_table(spark, sf_dir, "raw_procedures")), n_cases)
-    return cohort.select(F.col("seq").alias("row_id"), "case_rank", *EVENT_COLUMNS)
+    return clean_first_cases(read_table(spark, sf_dir, "raw_procedures"), n_cases)
 
 
 FIRST_CASES_SQL = f"""

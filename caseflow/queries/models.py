@@ -12,7 +12,7 @@ from caseflow.jobs import training
 from caseflow.jobs.layout import ProjectLayout
 from caseflow.jobs.stages import MODEL_METRICS
 from caseflow.models import forecasts, metrics
-from caseflow.models.clustering import journey_types, with_journey_type
+from caseflow.models.clustering import JourneyTypes
 from caseflow.models.duration import NoTrainingData, fit_duration_model
 from caseflow.models.monitoring import procedure_effects
 from caseflow.models.registry import save_model
@@ -54,7 +54,7 @@ def _project_with_features(spark: SparkSession, folder: str) -> ProjectLayout:
 def save_serving_model(spark: SparkSession, folder: str) -> str:
     """Fit the duration model to all cases of the log and save it; return the model folder."""
     models = work_folder(spark, "models")
-    save_model(spark, fit_duration_model(case_features(inputs.procedures(spark, folder))), {}, models)
+    save_model(spark, fit_duration_model(case_features(inputs.procedures(spark, folder))), models)
     return models
 
 
@@ -76,8 +76,8 @@ def train_duration_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def evaluate_duration_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save a model of the older encounters, reload it, test it on the newest and store a metric report."""
     layout = _project_with_features(spark, sf_dir)
-    training.train(spark, layout.features, layout.models, split_by_time)
-    assessment = training.evaluate(spark, layout.features, layout.models, layout.report(MODEL_METRICS), split_by_time)
+    training.train(spark, layout.features, layout.models, holdout="newest")
+    assessment = training.evaluate(spark, layout.features, layout.models, layout.report(MODEL_METRICS))
     error_min = (F.col("prediction_min") - F.col("duration_min")).alias("error_min")
     return assessment.with_metrics(assessment.held_out.select("case_id", "duration_min", "prediction_min", error_min))
 
@@ -176,13 +176,17 @@ def long_stay_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     return forecasts.forecast_long_stays(inputs.events(spark, sf_dir))
 
 
+def _journey_types(spark: SparkSession, folder: str) -> JourneyTypes:
+    events = inputs.procedures(spark, folder)
+    return JourneyTypes(events, Vocabulary.of_events(events))
+
+
 def cluster_cases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encounters grouped into eight journey types, so that each can get its own process map."""
-    events = inputs.procedures(spark, sf_dir)
-    return journey_types(events, Vocabulary.of_events(events))
+    return _journey_types(spark, sf_dir).cases()
 
 
 def journey_type_process_maps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One process map for each journey type, which is far easier to read than the map of all encounters."""
-    typed_events = with_journey_type(inputs.events(spark, sf_dir), cluster_cases(spark, sf_dir))
+    typed_events = _journey_types(spark, sf_dir).label(inputs.events(spark, sf_dir))
     return dfg_performance(with_next_event(typed_events), "cluster_id")

@@ -70,9 +70,8 @@ def reading(spark: SparkSession, what: str, path: str) -> Iterator[None]:
 
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier Spark output at ``path``, and refuses to replace anything else."""
-    spark = rows.sparkSession
-    is_output = is_finished(spark, path) or exists(spark, f"{path}/{_UNFINISHED_MARKER}")
-    if not is_output and list_names(spark, path):
+    spark_made = ("part-", _FINISHED_MARKER, _UNFINISHED_MARKER)
+    if not all(name.startswith(spark_made) for name in list_names(rows.sparkSession, path)):
         raise FileExistsError(f"{path} holds files that no Spark job wrote; choose another output path")
     return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 

@@ -4,7 +4,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from caseflow.models.clustering import journey_types
+from caseflow.models.clustering import JourneyTypes
 from caseflow.operators.features import Vocabulary
 from caseflow.queries import models
 from caseflow.queries import shared_sql as sql
@@ -31,7 +31,7 @@ def test_journey_types_are_compact_and_measured_from_their_means(spark, medium_t
 def test_fewer_distinct_cases_than_clusters_and_a_wide_vocabulary(spark):
     names = [f"step {number:02d}" for number in range(70)]
     log = log_of(spark, {"one": names, "two": names, "last only": names[-1:], "none": ["other"]})
-    typed = {case_id: rest for case_id, *rest in rows(journey_types(log, Vocabulary(tuple(names))))}
+    typed = {case_id: rest for case_id, *rest in rows(JourneyTypes(log, Vocabulary(tuple(names))).cases())}
     assert [typed[case_id][0] for case_id in ("one", "last only", "none")] == [70, 1, 0]
     assert typed["one"] == typed["two"] and {distance for *_, distance in typed.values()} == {0.0}
 
@@ -41,3 +41,10 @@ def test_each_journey_type_has_the_map_of_its_own_cases(spark, awkward, awkward_
     traces = traces_of(awkward["journey_log"])
     expected = Counter((types[case_id], *edge) for case_id, trace in traces.items() for edge in pairwise(trace))
     assert {row[:3]: row[3] for row in rows(models.journey_type_process_maps(spark, awkward_folder))} == expected
+
+
+def test_one_very_common_journey_leaves_room_for_the_rare_ones(spark):
+    rare = {name: "abc" + name for name in "defghijk"}
+    log = log_of(spark, {**rare, "distant": "stuvwxyz", **{f"common {number}": "abc" for number in range(2000)}})
+    clusters = JourneyTypes(log, Vocabulary.of_events(log)).cases().select("cluster_id").distinct()
+    assert clusters.count() == 8

@@ -12,7 +12,7 @@ from caseflow.models.metrics import regression_metrics
 from caseflow.models.registry import load_latest_model, save_model
 from caseflow.operators.cases import DURATION_COLUMN
 from caseflow.operators.features import case_features
-from caseflow.queries import models
+from caseflow.queries import models, streams
 from caseflow.sources import folders
 from caseflow.sources.tables import read_table
 from tests.support import assert_same_rows, at, frame, log_of, rank_correlation, rows, write_tables
@@ -71,15 +71,17 @@ def test_the_newest_complete_model_is_loaded_and_predicts_as_before(spark, tmp_p
     older, newer = (fit_duration_model(table.limit(n_rows), SMALL_FOREST) for n_rows in (1, 3))
     with pytest.raises(FileNotFoundError, match="no saved model"):
         load_latest_model(spark, str(tmp_path))
-    save_model(spark, older, {}, str(tmp_path))
-    assert Path(save_model(spark, newer, {"mae": 1.0}, str(tmp_path))).parent == tmp_path
+    save_model(spark, older, str(tmp_path))
+    assert Path(save_model(spark, newer, str(tmp_path), mae=1.0)).parent == tmp_path
     monkeypatch.setattr(folders, "create_marker", lambda *_: None)
-    save_model(spark, older, {}, str(tmp_path))
+    save_model(spark, older, str(tmp_path))
 
     loaded = load_latest_model(spark, str(tmp_path))
     assert loaded.vocabulary.activities == ("a",)
     assert rows(loaded.predict(table)) == rows(newer.predict(table)) != rows(older.predict(table))
     assert all(10 <= prediction <= 30 for *_, prediction in rows(loaded.predict(table)))
+    with pytest.raises(ValueError, match="none is left to evaluate"):
+        training.evaluate(spark, "unused", str(tmp_path), "unused")
     with pytest.raises(NoTrainingData):
         fit_duration_model(table.limit(0))
 
@@ -119,7 +121,16 @@ def test_tuning_records_every_trial_and_saves_the_best(spark, learnable, tmp_pat
     assert dict(rows(trials.select("max_depth", "is_best"))) == {1: False, 12: True, 13: False}
     errors = predictions.groupBy("max_depth").agg(F.avg(F.abs(F.col("prediction_min") - F.col("duration_min"))))
     assert_same_rows(errors, trials.select("max_depth", "mae"))
-    assert load_latest_model(spark, layout.models).forest.getMaxDepth() == 12
+    evaluation = training.evaluate(spark, layout.features, layout.models, layout.report("metrics"))
+    assert evaluation.model.forest.getMaxDepth() == 12
+    assert_same_rows([(evaluation.metrics["mae"],)], trials.where("is_best").select("mae"))
+
+
+def test_the_tuning_report_covers_six_settings_and_marks_the_lowest_error(spark, learnable):
+    trials = models.tune_duration_model(spark, learnable).toPandas()
+    sizes = trials.groupby(["n_trees", "max_depth"])["case_id"].nunique()
+    assert sizes.to_dict() == {(n_trees, depth): 40 for n_trees in (20, 100) for depth in (5, 10, 15)}
+    assert list(trials["mae"][trials["is_best"]]) == [trials["mae"].min()] * 40
 
 
 def test_requests_are_scored_once_whatever_their_order_and_padding(spark, learnable):
@@ -128,6 +139,8 @@ def test_requests_are_scored_once_whatever_their_order_and_padding(spark, learna
     minutes = [answer[3] for answer in answers]
     assert minutes[0] == minutes[1] and minutes[2] == minutes[3] == pytest.approx(242, abs=30)
     assert 2 <= minutes[4] < 60
+    streamed = streams.stream_score_requests(spark, learnable).drop("requested_ts")
+    assert_same_rows(streamed, [(request_id, n, predicted) for request_id, n, _, predicted in answers])
 
 
 def test_importance_finds_the_procedures_that_take_the_time(spark, learnable):

@@ -124,7 +124,8 @@ def test_any_table_can_be_read_as_a_log(spark):
     assert rows(to_event_log(table, "visit", "what", "began", "ended", "id")) == [(7, "12", "x", moment, moment)]
 
 
-def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    write_output(spark.range(1), str(tmp_path))
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
         write_output(spark.range(1), str(tmp_path))

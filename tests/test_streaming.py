@@ -117,7 +117,7 @@ def test_an_alert_is_raised_by_the_clock_then_resolved_then_withdrawn(spark, tmp
 
 def test_each_request_is_answered_once_however_late_its_retry(spark, awkward, awkward_folder, tmp_path, monkeypatch):
     model = fit_duration_model(case_features(inputs.procedures(spark, awkward_folder)), ForestSettings(5, 4))
-    save_model(spark, model, {}, str(tmp_path / "models"))
+    save_model(spark, model, str(tmp_path / "models"))
     inbox, requests = Inbox(spark, tmp_path, "procedure_requests"), awkward["procedure_requests"]
     job = RequestScorer(spark, str(tmp_path / "job"), str(tmp_path / "models"))
     run_and_stop(job, inbox.deliver(requests[:30]), monkeypatch, after_publishing=True)
