@@ -25,10 +25,11 @@ from caseflow.operators.traces import combining_levels, is_whole_trace, parent_p
 from caseflow.plans.joins import collect_at_most
 from caseflow.plans.lineage import materialize, spread
 
-# Every task holds a square matrix over the standard's names: 4 MB at this size.
+# Every task holds a square matrix over the standard's names: 8 MB at this size.
 MAX_STANDARD_NAMES = 1000
 
-_SUMMARY_SCHEMA = "case_id string, n_events bigint, piece_no bigint, matrix binary, balance double"
+_CASE_SCHEMA = "case_id string, n_events bigint"
+_MATRIX_SCHEMA = f"{_CASE_SCHEMA}, piece_no bigint, matrix binary"
 
 
 def _insertions(standard: DataFrame) -> tuple[list[str], np.ndarray]:
@@ -48,55 +49,64 @@ def _insertions(standard: DataFrame) -> tuple[list[str], np.ndarray]:
     return names, hops - 1
 
 
-def _summarize_pieces(pieces: DataFrame, names: list[str], insertions: np.ndarray) -> DataFrame:
-    """Give a whole trace its final ``balance``, and a piece of a longer one its ``matrix``.
-
-    The helpers are nested so that they travel with the task, and workers need not have this package.
-    """
+def _keeping(insertions: np.ndarray) -> np.ndarray:
+    """Row i: what keeping an event of state i adds to the balance of each state before it."""
     keeping = insertions.T.copy() - 1
-    # A name that the standard lacks is given state 0, which no event can be kept for.
+    # A name that the standard lacks is given state 0, for which no event can be kept.
     keeping[0] = np.inf
-    unmoved = np.where(np.eye(len(keeping)), 0, np.inf).astype(np.float32)
-
-    def final_balances(states: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        best = np.tile(unmoved[0], (len(starts), 1))
-        for step in range(lengths.max(initial=0)):
-            traces = np.flatnonzero(lengths > step)
-            state = states[starts[traces] + step]
-            best[traces, state] = np.minimum(best[traces, state], (best[traces] + keeping[state]).min(axis=1))
-        return (best + insertions[:, 0]).min(axis=1)
-
-    def matrix_of(states: np.ndarray) -> bytes:
-        visited, visits = np.unique(states[states > 0], return_inverse=True)
-        between, ending_in = keeping[np.ix_(visited, visited)][..., None], unmoved[visited]
+    return keeping
+
+
+def _walk_whole_traces(traces: DataFrame, names: list[str], insertions: np.ndarray) -> DataFrame:
+    """The final ``balance`` of each trace that is a single piece."""
+    keeping = _keeping(insertions)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            states = pc.index_in(batch["names"].flatten(), pa.array(names, pa.string())).fill_null(-1).to_numpy() + 1
+            lengths = batch["n_events"].to_numpy()
+            starts = lengths.cumsum() - lengths
+            best = np.full((len(batch), len(keeping)), np.inf, np.float32)
+            best[:, 0] = 0
+            for step in range(lengths.max(initial=0)):
+                going = np.flatnonzero(lengths > step)
+                state = states[starts[going] + step]
+                best[going, state] = np.minimum(best[going, state], (best[going] + keeping[state]).min(axis=1))
+            balances = pa.array((best + insertions[:, 0]).min(axis=1), pa.float64())
+            yield batch.drop_columns("names").append_column("balance", balances)
+
+    return traces.select("case_id", "n_events", "names").mapInArrow(walk, f"{_CASE_SCHEMA}, balance double")
+
+
+def _piece_matrices(pieces: DataFrame, names: list[str], insertions: np.ndarray) -> DataFrame:
+    """For each piece of a long trace, the ``matrix`` of best balances from any state to any state."""
+    keeping, state_of = _keeping(insertions), {name: state for state, name in enumerate(names, start=1)}
+    unmoved = np.where(np.eye(len(keeping)), 0, np.inf)
+
+    def matrix_of(piece: list[str]) -> bytes:
+        states = np.array([state_of[name] for name in piece if name in state_of], int)
+        visited, first_steps, visits = np.unique(states, return_index=True, return_inverse=True)
+        between, ending_in = keeping[np.ix_(visited, visited)], unmoved[visited].astype(np.float32)
         # Staying in a state is free, and a first visit may come straight from any state at all.
-        between[np.diag_indices(len(visited))] = np.minimum(between.diagonal().T, 0)
-        is_new = [True] * len(visited)
-        for visit in visits.tolist():
-            ending_in[visit] = (ending_in + between[visit]).min(axis=0)
-            if is_new[visit]:
-                ending_in[visit], is_new[visit] = np.minimum(ending_in[visit], keeping[visited[visit]]), False
-        matrix = unmoved.astype(np.float64)
+        np.fill_diagonal(between, np.minimum(between.diagonal(), 0))
+        for step, visit in enumerate(visits.tolist()):
+            ending_in[visit] = (ending_in + between[visit, :, None]).min(axis=0)
+            if step == first_steps[visit]:
+                ending_in[visit] = np.minimum(ending_in[visit], keeping[visited[visit]])
+        matrix = unmoved.copy()
         matrix[:, visited] = ending_in.T
         return matrix.tobytes()
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            states = pc.index_in(batch["names"].flatten(), pa.array(names, pa.string())).fill_null(-1).to_numpy() + 1
-            borders = batch["names"].offsets.to_numpy()
-            starts, lengths = borders[:-1] - borders[0], np.diff(borders)
-            is_whole = lengths == batch["n_events"].to_numpy()
-            spans = zip(starts, starts + lengths, is_whole)
-            matrices = [None if whole else matrix_of(states[start:stop]) for start, stop, whole in spans]
-            balances = final_balances(states, starts, np.where(is_whole, lengths, 0))
-            summary = batch.drop_columns("names").append_column("matrix", pa.array(matrices, pa.binary()))
-            yield summary.append_column("balance", pa.array(balances, pa.float64()))
+        # A matrix is far larger than its piece, so each leaves in a batch of its own.
+        for piece in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            yield piece.drop_columns("names").append_column("matrix", pa.array([matrix_of(piece["names"][0].as_py())]))
 
-    return pieces.select("case_id", "n_events", "piece_no", "names").mapInArrow(summarize, _SUMMARY_SCHEMA)
+    return pieces.select("case_id", "n_events", "piece_no", "names").mapInArrow(summarize, _MATRIX_SCHEMA)
 
 
 def _combine_neighbours(summaries: DataFrame, to_exit: np.ndarray) -> DataFrame:
-    """Multiply the matrices of each run of neighbouring pieces into one."""
+    """Multiply the matrices of each run of neighbouring pieces into one; ``balance`` holds once it is the whole."""
 
     def followed_by(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
         return np.stack([(row[:, None] + later).min(axis=0) for row in earlier])
@@ -107,16 +117,17 @@ def _combine_neighbours(summaries: DataFrame, to_exit: np.ndarray) -> DataFrame:
         return pd.DataFrame([(*key, product.tobytes(), (product[0] + to_exit).min())])
 
     runs = summaries.select("case_id", "n_events", parent_piece(), F.col("piece_no").alias("child_no"), "matrix")
-    return runs.groupBy("case_id", "n_events", "piece_no").applyInPandas(combine, _SUMMARY_SCHEMA)
+    return runs.groupBy("case_id", "n_events", "piece_no").applyInPandas(combine, f"{_MATRIX_SCHEMA}, balance double")
 
 
 def alignment_costs(events: DataFrame, standard: DataFrame) -> DataFrame:
     """Per case: ``n_events`` and the least ``cost``; null if the standard allows no journey at all."""
     names, insertions = _insertions(standard)
     pieces = materialize(trace_pieces(events))
-    short = _summarize_pieces(pieces.where(is_whole_trace()), names, insertions)
-    long = _summarize_pieces(spread(pieces.where(~is_whole_trace())), names, insertions)
-    for _ in range(combining_levels(pieces)):
-        long = _combine_neighbours(long, insertions[:, 0])
-    cost = F.col("n_events") + F.col("balance").try_cast("long")
-    return short.unionByName(long).select("case_id", "n_events", cost.alias("cost"))
+    balances = _walk_whole_traces(pieces.where(is_whole_trace()), names, insertions)
+    if levels := combining_levels(pieces):
+        matrices = _piece_matrices(spread(pieces.where(~is_whole_trace())), names, insertions)
+        for _ in range(levels):
+            matrices = _combine_neighbours(matrices, insertions[:, 0])
+        balances = balances.union(matrices.select(balances.columns))
+    return balances.select("case_id", "n_events", (F.col("n_events") + F.col("balance").try_cast("long")).alias("cost"))

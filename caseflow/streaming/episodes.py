@@ -34,15 +34,19 @@ def single_event_episodes(log: DataFrame) -> DataFrame:
         F.col("start_ts").alias("episode_start"),
         F.greatest("start_ts", "end_ts").alias("episode_end"),
         F.lit(1).cast("long").alias("n_events"),
+        "seq",
     )
 
 
 def merge_episodes(episodes: DataFrame, max_pause_min: int = TARGET_MINUTES) -> DataFrame:
-    """Join the episodes of a case that overlap or lie at most ``max_pause_min`` apart."""
+    """Join the episodes of a case that overlap or lie at most ``max_pause_min`` apart.
+
+    ``seq`` must tell apart the episodes of a case that start together.
+    """
     start = F.col("episode_start")
     continues = start <= F.col("end_so_far") + minutes_interval(max_pause_min)
     merged = (
-        OrderedGroups.of(materialize(_pool(episodes)), ["case_id"], ["episode_start"])
+        OrderedGroups.of(episodes, ["case_id"], ["episode_start", "seq"])
         .with_columns(end_so_far=preceding(F.max, "episode_end"))
         .with_columns(opened=running(F.max, F.when(continues, None).otherwise(start)))
     )
@@ -63,10 +67,13 @@ class EpisodeTable(LiveTable):
 
     def update(self, batch: DataFrame, write: TableWriter) -> None:
         batch = self._as_table(batch)
-        nearby = batch.limit(0) if self.store.is_empty() else materialize(self._stored_near(batch))
-        merged = merge_episodes(batch.unionByName(nearby), self.max_pause_min)
-        # A stored episode whose start is not among the merged ones was absorbed, and is left without events.
-        changes = _pool(merged.unionByName(nearby.withColumn("n_events", F.lit(0))))
+        if self.store.is_empty():
+            changes = merge_episodes(batch, self.max_pause_min)
+        else:
+            nearby = materialize(self._stored_near(batch))
+            merged = merge_episodes(batch.unionByName(nearby, allowMissingColumns=True), self.max_pause_min)
+            # A stored episode whose start is not among the merged ones was absorbed, and is left without events.
+            changes = _pool(merged.unionByName(nearby.withColumn("n_events", F.lit(0))))
         write("episodes", changes.withColumn(DELETED, F.col("n_events") == 0))
 
     def read(self) -> DataFrame:

@@ -4,7 +4,7 @@ import heapq
 import math
 import random
 from collections import Counter
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 import pytest
 
@@ -110,6 +110,14 @@ def test_alignment_costs(spark, awkward, awkward_folder, traces, either_way):
     assert_same_rows(conformance.conformance_alignment_cost(spark, awkward_folder), expected)
 
 
+def test_alignment_of_long_traces_with_a_standard_full_of_loops(spark, tiny_slices):
+    rng = random.Random(8)
+    allowed = {(None, "a"), ("e", None), ("b", "b"), *rng.sample(list(product("abcde", repeat=2)), 9), *pairwise("abe")}
+    traces = {f"c{i}": rng.choices("abcdex", k=rng.choice((4, 9, 250))) for i in range(15)} | {"foreign": "x" * 7}
+    costs = alignment_costs(log_of(spark, traces), frame(spark, allowed, "from_name string, to_name string"))
+    assert_same_rows(costs, [(case, len(trace), cheapest_alignment(trace, allowed)) for case, trace in traces.items()])
+
+
 @pytest.mark.parametrize(
     "allowed, costs",
     [

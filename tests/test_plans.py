@@ -164,6 +164,15 @@ def test_only_the_tables_written_within_a_scratch_block_are_removed(spark):
     assert earlier.count() == 3
 
 
+def test_work_that_is_redone_after_an_executor_is_lost_gives_the_same_rows(spark, awkward_folder, tiny_slices):
+    result = features.event_features(spark, awkward_folder)
+    before = rows(result)
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    spark.catalog.clearCache()
+    assert_same_rows(result, before)
+
+
 def test_scans_are_pruned_and_filtered(spark, small_tables, capsys):
     plan = plan_of(features.encounter_summaries(spark, small_tables), capsys)
     assert "IsNotNull(case_id)" in plan
