@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -29,3 +30,16 @@ def share_of(total: ColumnOrName, share: float) -> Column:
     """The least whole number that is at least ``share`` of ``total``, free of floating-point error."""
     numerator, denominator = Fraction(share).limit_denominator().as_integer_ratio()
     return quotient(as_column(total).cast("long") * numerator + (denominator - 1), denominator)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once per row; in a lambda Spark would compute it once per element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """``name``, with as many underscores before it as it takes to differ from every column of the tables."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import or_zero
+from caseflow.functions.columns import or_zero, unused_name
 from caseflow.plans.lineage import materialize, reads_at_most
 from caseflow.plans.skew import full_slices, slice_sample
 
@@ -36,7 +36,7 @@ def measured(table: DataFrame) -> DataFrame:
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which null keys match each other; the keys come out once."""
-    renamed = {key: f"_right_{key}" for key in on}
+    renamed = {key: unused_name(f"_right_{key}", left, right) for key in on}
     matches = [F.col(key).eqNullSafe(F.col(right_key)) for key, right_key in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
@@ -58,18 +58,20 @@ class Lookup:
         """An inner, left, left semi or left anti join of ``rows`` with the table."""
         if self._is_small:
             return join_null_safe(rows, F.broadcast(self.table), self.on, how)
+        salt, n_slices = (unused_name(name, rows, self.table) for name in ("_salt", "_slices"))
         with slice_sample(rows.select(self.on), self.on) as sample:
             if sample is None:
                 return join_null_safe(rows, self.table, self.on, how)
-            hot_keys = measured(full_slices(sample, self.on))
+            hot_keys = measured(full_slices(sample, self.on).withColumnRenamed("_slices", n_slices))
 
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            return join_null_safe(side, hot_keys, self.on, "left").withColumn("_salt", salt).drop("_slices")
+        def salted(side: DataFrame, value: Column) -> DataFrame:
+            return join_null_safe(side, hot_keys, self.on, "left").withColumn(salt, value).drop(n_slices)
 
-        last_salt = or_zero("_slices")
-        dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), last_salt + 1))
+        # Salting by input partition parts even equal rows, and a task that is run again salts as it did before.
+        last_salt = or_zero(n_slices)
+        dealt = salted(rows, F.pmod(F.spark_partition_id(), last_salt + 1))
         repeated = salted(self.table, F.explode(F.sequence(F.lit(0), last_salt)))
-        return join_null_safe(dealt, repeated, [*self.on, "_salt"], how).drop("_salt")
+        return join_null_safe(dealt, repeated, [*self.on, salt], how).drop(salt)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the table."""

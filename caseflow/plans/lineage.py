@@ -6,11 +6,13 @@ executors that wrote them. Each application has its own subfolder there, to be e
 
 from __future__ import annotations
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +21,23 @@ from caseflow.sources.folders import file_size, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _FEW_FILES = 64
 
+_Arguments = ParamSpec("_Arguments")
+
 _scratch: ContextVar[list[tuple]] = ContextVar("scratch")
+_own_tables: WeakKeyDictionary[DataFrame, tuple] = WeakKeyDictionary()
+_local_folder: str | None = None
+
+
+def use_local_folder(folder: str) -> None:
+    """Name the folder for sessions with a local master and no ``spark.checkpoint.dir``.
+
+    It is for programs that are handed a session; without it such a session uses its warehouse folder.
+    """
+    global _local_folder
+    _local_folder = folder
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -31,8 +47,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="caseflow-"))
-    return context.getCheckpointDir()
+    return _local_folder or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -41,17 +56,42 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, unless the session has its own policy."""
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and continue from that copy, in ``spark`` if given.
 
     The copy is Parquet rather than an RDD checkpoint, so later passes read only the columns they need
-    and the planner knows its true size.
+    and the planner knows its true size. A table that is such a copy already is returned as it is.
     """
+    if spark is None and rows in _own_tables:
+        return rows
     spark = spark or rows.sparkSession
     path = work_folder(spark, "table")
-    rows.write.mode("errorifexists").parquet(path)
-    _scratch.get([]).append(locate(spark, path))
-    return spark.read.schema(rows.schema).parquet(path)
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.mode("errorifexists").parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _own_tables[stored] = locate(spark, path)
+    _scratch.get([]).append(_own_tables[stored])
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove a table that ``materialize`` returned, such as an iteration's previous state. Others are left alone."""
+    if stored in _own_tables:
+        file_system, own_table = _own_tables.pop(stored)
+        file_system.delete(own_table, True)
 
 
 @contextmanager
@@ -70,6 +110,22 @@ def scratch_tables() -> Iterator[None]:
             file_system.delete(own_table, True)
 
 
+def storing_only_result(function: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Decorate a function so that its result is materialized and the tables it wrote on the way are removed."""
+
+    @wraps(function)
+    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        outer = _scratch.get([])
+        with scratch_tables():
+            result = materialize(function(*args, **kwargs))
+            inner, kept = _scratch.get(), _own_tables[result]
+            outer.extend(table for table in inner if table is kept)
+            inner[:] = [table for table in inner if table is not kept]
+        return result
+
+    return run
+
+
 def as_literals(one_row: DataFrame) -> list[Column]:
     """Compute a one-row aggregate now. Unlike a subquery, a literal lets a filter skip Parquet row groups."""
     # Values travel as text because Spark would read a Python datetime in the machine's time zone.
