@@ -5,4 +5,11 @@ An event log has one row per timed procedure of an encounter: ``seq``, ``case_id
 the session's time zone.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the functions that they run, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
