@@ -9,10 +9,3 @@ The operators share these rules, and each states its own further cases:
 - Ids are integers, and may be null or repeated. A *document* is a distinct pair of id and text, so repeated rows
   are one document and get the same result. Documents without an id come after all others.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the functions that they run, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
