@@ -21,6 +21,8 @@ from caseflow.plans.lineage import materialize, spread
 
 PAIR = ("activity", "later_activity")
 
+_PAIRS_AT_ONCE = 2**24
+
 
 def _grids(pieces: DataFrame) -> DataFrame:
     """One row per grid: the ``slots``, ``names`` and ``counts`` of its cells, and whose grid it is.
@@ -49,9 +51,17 @@ def _grids(pieces: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, grids)
 
 
+def _in_bounded_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches of grids so that the pairs of one part, which are held together, stay few."""
+    for batch in batches:
+        most_pairs = batch["names"].value_lengths().to_numpy().astype(np.int64) ** 2
+        cuts = np.flatnonzero(np.diff(most_pairs.cumsum() // _PAIRS_AT_ONCE)) + 1
+        yield from (batch[start:stop] for start, stop in pairwise([0, *cuts.tolist(), len(batch)]))
+
+
 def _pairs_in_grids(grids: DataFrame) -> DataFrame:
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_bounded_parts(batches):
             names = batch["names"].flatten().dictionary_encode()
             codes = names.indices.to_numpy()
             slots, counts = (batch[column].flatten().to_numpy() for column in ("slots", "counts"))

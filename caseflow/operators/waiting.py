@@ -15,7 +15,7 @@ from caseflow.functions.columns import or_zero
 from caseflow.functions.times import log_minutes, ticks_to_minutes, waiting_gap
 from caseflow.operators.calendars import flag_holidays
 from caseflow.operators.event_log import EDGE, drop_terminal_events
-from caseflow.plans.joins import lookup
+from caseflow.plans.joins import lookup, lookup_few
 from caseflow.plans.lineage import materialize
 from caseflow.plans.ordered_groups import overall, running
 from caseflow.plans.quantiles import accumulate, distribution, fences, histogram, quantile, weighted_mean
@@ -85,7 +85,7 @@ def wait_box_stats(waits: DataFrame) -> DataFrame:
     value = F.col("value")
     low, high = fences(F.col("q1"), F.col("q3"))
     return (
-        lookup(scaled, boxes, SEGMENT)
+        lookup_few(scaled, boxes, SEGMENT)
         .groupBy(*SEGMENT, *quartiles)
         .agg(
             F.sum("n").alias("n"),

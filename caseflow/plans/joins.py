@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, TimestampNTZType
 
 from caseflow.functions.columns import or_zero, unused_name
 from caseflow.plans.lineage import materialize, reads_at_most
@@ -41,22 +42,34 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of a row's numbers and times, and of its input partition, which parts even equal rows.
+
+    Unlike a random number, it comes out the same if a task is run again and meets its rows in another order.
+    """
+    cheap = (field.name for field in rows.schema if isinstance(field.dataType, NumericType | TimestampNTZType))
+    return F.xxhash64(F.spark_partition_id(), *filter(str.isidentifier, cheap))
+
+
 class Lookup:
     """A derived table, computed and measured once, for rows with skewed or null keys to be joined to.
 
     Within ``spark.caseflow.broadcastBytes`` it is broadcast and the rows stay where they are. Beyond that both
     sides are shuffled, and hot keys are salted: their rows are dealt out to as many tasks as they need, and
     only their entries in the table are repeated.
+
+    Give ``is_small`` for a table whose size is known already, by construction or as part of a measured one; it is
+    then neither stored nor measured.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str]):
-        self.table = materialize(table)
+    def __init__(self, table: DataFrame, on: Sequence[str], is_small: bool | None = None):
+        self.table = materialize(table) if is_small is None else table
         self.on = list(on)
-        self._is_small = _fits_broadcast(self.table)
+        self.is_small = _fits_broadcast(self.table) if is_small is None else is_small
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, left semi or left anti join of ``rows`` with the table."""
-        if self._is_small:
+        if self.is_small:
             return join_null_safe(rows, F.broadcast(self.table), self.on, how)
         salt, n_slices = (unused_name(name, rows, self.table) for name in ("_salt", "_slices"))
         with slice_sample(rows.select(self.on), self.on) as sample:
@@ -67,9 +80,8 @@ class Lookup:
         def salted(side: DataFrame, value: Column) -> DataFrame:
             return join_null_safe(side, hot_keys, self.on, "left").withColumn(salt, value).drop(n_slices)
 
-        # Salting by input partition parts even equal rows, and a task that is run again salts as it did before.
         last_salt = or_zero(n_slices)
-        dealt = salted(rows, F.pmod(F.spark_partition_id(), last_salt + 1))
+        dealt = salted(rows, F.pmod(_row_hash(rows), last_salt + 1))
         repeated = salted(self.table, F.explode(F.sequence(F.lit(0), last_salt)))
         return join_null_safe(dealt, repeated, [*self.on, salt], how).drop(salt)
 
@@ -83,6 +95,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return Lookup(table, on).join(rows, how)
 
 
+def lookup_few(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join ``rows`` to a table that has a handful of rows by construction, such as one per weekday."""
+    return Lookup(table, on, is_small=True).join(rows)
+
+
 def collect_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that is small by nature; fails, rather than cuts, if there are over ``limit``."""
     rows = table.limit(limit + 1).collect()

@@ -9,7 +9,8 @@ sort a large share of the data. ``OrderedGroups`` gives the same answers as a pl
    one instant is divided.
 2. Every row finds its slice by binary search, and windows run per slice after a single shuffle.
 3. Slices learn what they need from each other through small side tables: copies of the few rows at
-   their borders for ``lead`` and ``lag``, and one subtotal per slice for running aggregates.
+   their borders for ``lead`` and ``lag``, and one subtotal per slice for running aggregates. One pass over
+   the divided groups gathers both.
 
 If no group is large, the plan is the plain window.
 """
@@ -32,6 +33,7 @@ SLICE = "_slice"
 
 _OPENS_SLICE = "_opens_slice"
 _SHIFT = "_slices_moved"
+_LAST_ROW = "_last_row"
 
 
 @dataclass(frozen=True)
@@ -147,15 +149,16 @@ class OrderedGroups:
 
     def with_columns(self, **functions: Neighbour | FirstRow | Fold) -> OrderedGroups:
         """Add columns made by the window functions of this module, all in one pass over the sorted rows."""
-        rows = self._rows
         offsets = [function.offset for function in functions.values() if isinstance(function, Neighbour)]
-        is_copy = F.lit(False)
+        folds = {name: function for name, function in functions.items() if isinstance(function, Fold)}
+        ahead, behind = max([0, *offsets]), -min([0, *offsets])
+        subtotals = self._subtotals(folds, with_last_row=behind == 1) if self.is_sliced and folds else None
+        rows, is_copy = self._rows, F.lit(False)
         if self.is_sliced and offsets:
-            rows, is_copy = self._with_border_copies(max(0, *offsets), -min(0, *offsets)), F.col(_SHIFT) != 0
+            rows, is_copy = self._with_border_copies(ahead, behind, subtotals), F.col(_SHIFT) != 0
         columns = {name: self._within_slice(function, is_copy) for name, function in functions.items()}
         rows = rows.withColumns(columns).where(~is_copy).drop(_SHIFT)
-        folds = {name: function for name, function in functions.items() if isinstance(function, Fold)}
-        return replace(self, _rows=self._add_carries(rows, folds) if self.is_sliced and folds else rows)
+        return replace(self, _rows=rows if subtotals is None else self._add_carries(rows, folds, subtotals))
 
     def _window(self, *per: str, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
         return Window.partitionBy(*self.keys, SLICE, *per).orderBy(*map(direction, self.order))
@@ -172,14 +175,18 @@ class OrderedGroups:
     def _divided_rows(self) -> DataFrame:
         return self._rows.where(F.col(SLICE).isNotNull())
 
-    def _with_border_copies(self, ahead: int, behind: int) -> DataFrame:
+    def _with_border_copies(self, ahead: int, behind: int, subtotals: DataFrame | None) -> DataFrame:
         """Lend each slice the first ``ahead`` rows of the next one and the last ``behind`` of the previous."""
         # A cut is itself the first row of its slice, so the commonest case needs no second pass.
         own_and_cut = F.explode(F.when(F.col(_OPENS_SLICE), F.lit([0, -1])).otherwise(F.lit([0])))
         rows = self._rows.withColumn(_SHIFT, own_and_cut if ahead == 1 else F.lit(0))
         if ahead > 1:
             rows = rows.unionByName(self._outermost_rows(ahead, F.asc).withColumn(_SHIFT, F.lit(-1)))
-        if behind:
+        if behind == 1 and subtotals is not None:
+            last = F.max_by(_LAST_ROW, F.struct(*(F.col(_LAST_ROW)[name] for name in self.order))).alias(_LAST_ROW)
+            last_rows = subtotals.groupBy(*self.keys, SLICE).agg(last).select(f"{_LAST_ROW}.*")
+            rows = rows.unionByName(last_rows.withColumn(_SHIFT, F.lit(1)))
+        elif behind:
             rows = rows.unionByName(self._outermost_rows(behind, F.desc).withColumn(_SHIFT, F.lit(1)))
         return rows.withColumn(SLICE, F.col(SLICE) + F.col(_SHIFT))
 
@@ -188,14 +195,18 @@ class OrderedGroups:
         rank = F.row_number().over(self._window(direction=direction))
         return self._divided_rows().withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 
-    def _add_carries(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
+    def _subtotals(self, folds: dict[str, Fold], with_last_row: bool) -> DataFrame:
+        """Each slice's value of every fold, at the finest grain that any needs; stored if it is read twice."""
+        grains = {fold.per for fold in folds.values()}
+        totals = [fold.aggregate(fold.value).alias(name) for name, fold in folds.items()]
+        if with_last_row:
+            totals.append(F.max_by(F.struct("*"), F.struct(*self.order)).alias(_LAST_ROW))
+        subtotals = self._divided_rows().groupBy(*self.keys, SLICE, *sorted(set().union(*grains))).agg(*totals)
+        return materialize(subtotals) if with_last_row or len(grains) > 1 else subtotals
+
+    def _add_carries(self, rows: DataFrame, folds: dict[str, Fold], subtotals: DataFrame) -> DataFrame:
         """Correct the within-slice values in ``rows`` by the subtotals of the group's other slices."""
-        grains = sorted({fold.per for fold in folds.values()})
-        finest = self._divided_rows().groupBy(*self.keys, SLICE, *sorted(set().union(*grains)))
-        subtotals = finest.agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
-        if len(grains) > 1:
-            subtotals = materialize(subtotals)
-        for per in grains:
+        for per in sorted({fold.per for fold in folds.values()}):
             on, slices = [*self.keys, SLICE, *per], Window.partitionBy(*self.keys, *per).orderBy(SLICE)
             carries = (
                 fold.carried(F.col(name), slices).alias(f"_carried_{name}")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.plans.joins import measured
-from caseflow.plans.lineage import materialize
+from caseflow.plans.lineage import discard, materialize
 
 # Steps between two stored states: more save jobs, fewer keep plans short and stop closer to the fixpoint.
 STEPS_PER_CHECK = 4
@@ -32,10 +32,14 @@ def propagate_minima(edges: DataFrame, state: DataFrame, **along_edge: Column) -
     differs = (~F.min(offer).eqNullSafe(F.min(F.when(F.col("stays"), F.col(name)))) for name, offer in offers.items())
     changed = reduce(or_, differs).alias("changed")
 
+    stored = None
     while True:
         for _ in range(STEPS_PER_CHECK):
             arriving = state.join(links, F.col("node") == F.col("source"))
             state = arriving.groupBy(F.col("target").alias("node")).agg(*lowered, changed)
         state = materialize(state)
+        if stored is not None:
+            discard(stored)
+        stored = state
         if state.where("changed").isEmpty():
             return state.drop("changed")

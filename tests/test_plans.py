@@ -7,8 +7,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from caseflow.plans import skew
+from caseflow.plans.components import connected_components
 from caseflow.plans.joins import BROADCAST_BYTES_SETTING, collect_at_most, join_null_safe, lookup
-from caseflow.plans.lineage import CHECKPOINT_SETTING, materialize, scratch_tables, work_folder
+from caseflow.plans.lineage import (
+    CHECKPOINT_SETTING,
+    discard,
+    materialize,
+    scratch_tables,
+    storing_only_result,
+    work_folder,
+)
 from caseflow.plans.ordered_groups import (
     SLICE,
     FirstRow,
@@ -129,6 +137,36 @@ def test_a_hot_key_is_joined_by_several_tasks(spark, skewed, tiny_slices, no_bro
     assert sum(key == "hot" for key, _ in tasks) >= 4
 
 
+def test_even_equal_rows_of_a_hot_key_are_joined_by_several_tasks(spark, tiny_slices, no_broadcast):
+    equal = spark.range(400, numPartitions=16).select((F.col("id") * 0).alias("key"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = set(rows(lookup(equal, equal.distinct(), ["key"]).select(F.spark_partition_id())))
+    assert len(tasks) >= 4
+
+
+def test_connected_components_of_a_long_chain_a_star_and_a_loop(spark):
+    chain = random.Random(1).sample(range(60), 60)
+    edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 400)), (7000, 7000)]
+    expected = [*((node, 0) for node in chain), *((node, 100) for node in [999, *range(100, 400)])]
+    assert_same_rows(connected_components(frame(spark, edges, "source long, target long")), expected)
+
+
+def test_a_function_may_keep_only_its_result_and_given_tables_are_never_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, on_the_way = spark.read.parquet(str(tmp_path / "given")), []
+
+    @storing_only_result
+    def doubled(table):
+        on_the_way.append(materialize(table))
+        return on_the_way[0].select(F.col("id") * 2).toDF("id")
+
+    result = doubled(given)
+    assert sorted(rows(result)) == [(0,), (2,), (4,)]
+    for table in (given, result):
+        discard(table)
+    assert [exists(spark, table.inputFiles()[0]) for table in (given, *on_the_way, result)] == [True, False, False]
+
+
 def test_collecting_fails_rather_than_cuts(spark):
     assert len(collect_at_most(spark.range(5), 5, "things")) == 5
     with pytest.raises(ValueError, match="more than 5 things"):
@@ -184,5 +222,5 @@ def test_all_windows_over_a_case_share_one_shuffle(spark, small_tables, capsys,
     assert plan_of(report(spark, small_tables), capsys).count("hashpartitioning(") == 1
 
 
-def test_linking_divided_cases_scans_the_log_once(spark, small_tables, tiny_slices, capsys):
+def test_once_the_cuts_are_sampled_linking_divided_cases_scans_the_log_once(spark, small_tables, tiny_slices, capsys):
     assert plan_of(waiting.approx_wait_percentiles(spark, small_tables), capsys).count("journey_log.parquet") == 1
