@@ -66,44 +66,31 @@ def feature_columns(features: DataFrame, with_total_hours: bool = False) -> list
 
 
 class TrainingSet:
-    """Training cases reduced to one weighted row per distinct set of predictor values.
-
-    A tree cannot tell such cases apart, and the gain of a split depends only on their number and mean
-    duration. Most encounters share their procedures with many others, so the forest's repeated passes run
-    over a small fraction of the cases. Each tree's bootstrap draws from these rows.
-    """
+    """Training cases, stored once for any number of fits. Each tree's bootstrap draws from single cases."""
 
     def __init__(self, cases: DataFrame, predictors: Sequence[str] | None = None, target: str = DURATION_COLUMN):
         self.predictors = tuple(predictors or feature_columns(cases))
         self.vocabulary = Vocabulary.of_features(cases)
-        # A decimal sum is the same in whichever order the cases arrive.
-        total = F.sum(F.col(target).cast("decimal(18, 8)")).cast("double")
-        self._pooled = materialize(
-            cases.groupBy(F.array(*self.predictors).alias("inputs")).agg(
-                (total / F.count("*")).alias("label"),
-                F.count("*").alias("weight"),
-                F.min(target).cast("double").alias("shortest"),
-                F.max(target).cast("double").alias("longest"),
-            )
-        )
-        self._n_rows, *self._range = self._pooled.agg(F.count("*"), F.min("shortest"), F.max("longest")).first()
-        if not self._n_rows:
+        label = F.col(target).cast("double").alias("label")
+        self._cases = materialize(cases.select("case_id", F.array(*self.predictors).alias("inputs"), label))
+        self.n_cases, *self._range = self._cases.agg(F.count("*"), F.min("label"), F.max("label")).first()
+        if not self.n_cases:
             raise NoTrainingData("There are no training cases to fit a duration model to")
 
     def fit(self, settings: ForestSettings = ForestSettings()) -> DurationModel:
         """Grow a forest whose every split may choose among all predictors."""
-        partitions = max(_MIN_PARTITIONS, self._n_rows // _ROWS_PER_PARTITION)
-        rows = self._pooled.repartition(partitions, "inputs").sortWithinPartitions("inputs")
+        partitions = max(_MIN_PARTITIONS, self.n_cases // _ROWS_PER_PARTITION)
+        rows = self._cases.repartition(partitions, "case_id").sortWithinPartitions("case_id")
         forest = RandomForestRegressor(
             featuresCol="_inputs",
             predictionCol="_prediction",
-            weightCol="weight",
             numTrees=settings.n_trees,
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
             featureSubsetStrategy="all",
+            cacheNodeIds=True,
             seed=settings.seed,
-        ).fit(rows.select(array_to_vector("inputs").alias("_inputs"), "label", "weight"))
+        ).fit(rows.select(array_to_vector("inputs").alias("_inputs"), "label"))
         return DurationModel(forest, self.predictors, self.vocabulary, *self._range)
 
 

@@ -40,6 +40,14 @@ def learnable(spark, learnable_log, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("learnable"), journey_log=learnable_log, procedure_requests=requests)
 
 
+def test_separable_groups_of_equal_cases_are_each_predicted_closely(spark):
+    stays = [("swab", 10), ("surgery", 1000)] * 1000
+    log = [(seq, f"case {seq}", name, at(0), at(minutes)) for seq, (name, minutes) in enumerate(stays)]
+    cases = case_features(frame(spark, log, "journey_log"))
+    predicted = dict(rows(fit_duration_model(cases).predict(cases).select(DURATION_COLUMN, "prediction_min")))
+    assert predicted == pytest.approx({10: 10, 1000: 1000}, rel=0.01)
+
+
 def assert_metrics_describe(table) -> None:
     errors = table["prediction_min"] - table["duration_min"]
     assert table["mae"].unique() == pytest.approx([errors.abs().mean()])
