@@ -4,14 +4,15 @@ The standard is an automaton whose state is the last name kept. Start from delet
 event instead saves one deletion and costs the names that must be inserted to get to it. Each event thus
 changes one entry of a vector of best balances, which is done for a whole batch of traces at once.
 
-A long case is not walked from end to end. Each piece gets a matrix of balances from every state to every
-state, and those multiply, with min for plus and plus for times, in a tree of Spark aggregations.
+A long case is not walked from end to end. Each piece gets a matrix of balances over the names in it, by the first
+and the last one kept, and those multiply, with min for plus and plus for times, in a tree of Spark aggregations.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,109 +26,176 @@ from caseflow.operators.traces import combining_levels, is_whole_trace, parent_p
 from caseflow.plans.joins import collect_at_most
 from caseflow.plans.lineage import materialize, spread
 
-# Every task holds a square matrix over the standard's names: 8 MB at this size.
-MAX_STANDARD_NAMES = 1000
+# Every task gets the standard's list of moves, so its length is checked. It may have any number of names.
+MAX_STANDARD_MOVES = 2**21
+
+# The state before a case's first event and after its last. It also stands for names that the standard lacks.
+OUTSIDE = 0
+
+_NAMES_AT_ONCE = 512
+_REMEMBERED_DISTANCES = 2**24
 
 _CASE_SCHEMA = "case_id string, n_events bigint"
-_MATRIX_SCHEMA = f"{_CASE_SCHEMA}, piece_no bigint, matrix binary"
+_SUMMARY_SCHEMA = f"{_CASE_SCHEMA}, piece_no bigint, firsts binary, lasts binary, balances binary"
 
 
-def _insertions(standard: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The standard's names, and how many names must be inserted between any two states.
+class _Summary(NamedTuple):
+    """The best balance of a stretch of a case for each first and last state kept in it, both sorted.
 
-    State 0 is outside the case and state i is the i-th name; infinity marks a move that cannot be bridged.
+    A stretch that opens its case has ``OUTSIDE`` as its only first state.
     """
-    pairs = standard.select(*MOVE).dropna(how="all").distinct()
-    named = pairs.select(F.explode(F.array(*MOVE))).dropna().distinct()
-    names = sorted(name for (name,) in collect_at_most(named, MAX_STANDARD_NAMES, "names in a care standard"))
-    state = {name: number for number, name in enumerate([None, *names])}
-    hops = np.full((len(state), len(state)), np.inf, np.float32)
-    for from_name, to_name in collect_at_most(pairs, hops.size, "moves in this care standard"):
-        hops[state[from_name], state[to_name]] = 1
-    for via in range(1, len(state)):
-        hops = np.minimum(hops, hops[:, [via]] + hops[via])
-    return names, hops - 1
-
-
-def _keeping(insertions: np.ndarray) -> np.ndarray:
-    """Row i: what keeping an event of state i adds to the balance of each state before it."""
-    keeping = insertions.T.copy() - 1
-    # A name that the standard lacks is given state 0, for which no event can be kept.
-    keeping[0] = np.inf
-    return keeping
-
-
-def _walk_whole_traces(traces: DataFrame, names: list[str], insertions: np.ndarray) -> DataFrame:
+
+    firsts: np.ndarray
+    lasts: np.ndarray
+    balances: np.ndarray
+
+    def packed(self) -> list[bytes]:
+        return [part.tobytes() for part in self]
+
+    @classmethod
+    def unpack(cls, firsts: bytes, lasts: bytes, balances: bytes) -> _Summary:
+        states = [np.frombuffer(part, np.int64) for part in (firsts, lasts)]
+        return cls(*states, np.frombuffer(balances).reshape(*map(len, states)))
+
+
+def _min_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    product = np.empty((len(left), right.shape[1]))
+    for index, row in enumerate(left):
+        is_possible = np.isfinite(row)
+        product[index] = (row[is_possible, None] + right[is_possible]).min(axis=0, initial=np.inf)
+    return product
+
+
+class _Automaton:
+    """The standard as lists of onward states. Distances are searched for when a trace needs them."""
+
+    def __init__(self, moves: list[tuple[str | None, str | None]]):
+        names = sorted({name for move in moves for name in move if name is not None})
+        state_of = {name: state for state, name in enumerate([None, *names])}
+        self._names = pa.array(names, pa.string())
+        self._onward: list[list[int]] = [[] for _ in state_of]
+        self._searched: dict[int, np.ndarray] = {}
+        for from_name, to_name in moves:
+            self._onward[state_of[from_name]].append(state_of[to_name])
+
+    def states(self, names: pa.Array) -> np.ndarray:
+        return pc.index_in(names, self._names).fill_null(-1).to_numpy().astype(np.int64) + 1
+
+    def insertions(self, sources: np.ndarray, targets: Iterable[int]) -> np.ndarray:
+        """How many names must be inserted between each source and each target; infinity if none will do."""
+        targets = np.asarray(targets, np.int64)
+        found = [self._insertions_after(source)[targets] for source in sources.tolist()]
+        return np.array(found, np.float32).reshape(len(sources), len(targets))
+
+    def _insertions_after(self, source: int) -> np.ndarray:
+        if source not in self._searched:
+            if len(self._searched) * len(self._onward) > _REMEMBERED_DISTANCES:
+                self._searched.clear()
+            distance = dict.fromkeys(self._onward[source], 0)
+            queue = list(distance)
+            for state in queue:
+                for onward in self._onward[state] if state != OUTSIDE else ():
+                    if onward not in distance:
+                        distance[onward] = distance[state] + 1
+                        queue.append(onward)
+            self._searched[source] = np.full(len(self._onward), np.inf, np.float32)
+            self._searched[source][queue] = list(distance.values())
+        return self._searched[source]
+
+    def walk(self, traces: pa.ListArray) -> np.ndarray:
+        """The final balance of each whole trace. Traces are walked together as far as they have few names."""
+        present, places = np.unique(np.append(self.states(traces.flatten()), OUTSIDE), return_inverse=True)
+        if len(present) > _NAMES_AT_ONCE and (half := len(traces) // 2):
+            return np.append(self.walk(traces[:half]), self.walk(traces[half:]))
+        insertions = self.insertions(present, present)
+        keeping = np.ascontiguousarray(insertions.T) - 1
+        keeping[OUTSIDE] = np.inf
+        lengths = traces.value_lengths().to_numpy()
+        starts = lengths.cumsum() - lengths
+        best = np.full((len(traces), len(present)), np.inf, np.float32)
+        best[:, OUTSIDE] = 0
+        for step in range(lengths.max(initial=0)):
+            going = np.flatnonzero(lengths > step)
+            place = places[starts[going] + step]
+            best[going, place] = np.minimum(best[going, place], (best[going] + keeping[place]).min(axis=1))
+        return (best + insertions[:, OUTSIDE]).min(axis=1)
+
+    def summarize(self, piece: pa.Array, opens_case: bool) -> _Summary:
+        states = self.states(piece)
+        states = states[states != OUTSIDE]
+        firsts = np.array([OUTSIDE]) if opens_case else np.unique(states)
+        lasts = np.union1d(firsts, states)
+        keeping = self.insertions(lasts, lasts).T - 1
+        ending_in = np.full((len(lasts), len(firsts)), np.inf, np.float32)
+        if opens_case:
+            ending_in[OUTSIDE] = 0
+        for place in np.searchsorted(lasts, states).tolist():
+            ending_in[place] = np.minimum(ending_in[place], (ending_in + keeping[place, :, None]).min(axis=0))
+            if not opens_case:
+                ending_in[place, place] = min(ending_in[place, place], -1)
+        return _Summary(firsts, lasts, ending_in.T.astype(np.float64))
+
+    def followed_by(self, earlier: _Summary, later: _Summary) -> _Summary:
+        """Events are kept in the earlier stretch only, in both, or in the later one only."""
+        arriving = _min_plus(earlier.balances, self.insertions(earlier.lasts, later.firsts))
+        ways = [earlier, _Summary(earlier.firsts, later.lasts, _min_plus(arriving, later.balances))]
+        if OUTSIDE not in earlier.firsts:
+            ways.append(later)
+        firsts, lasts = np.union1d(earlier.firsts, ways[-1].firsts), np.union1d(earlier.lasts, later.lasts)
+        balances = np.full((len(firsts), len(lasts)), np.inf)
+        for way in ways:
+            cells = np.ix_(np.searchsorted(firsts, way.firsts), np.searchsorted(lasts, way.lasts))
+            balances[cells] = np.minimum(balances[cells], way.balances)
+        return _Summary(firsts, lasts, balances)
+
+    def final_balance(self, whole: _Summary) -> float:
+        return (whole.balances + self.insertions(whole.lasts, [OUTSIDE]).T).min(initial=np.inf)
+
+
+def _walk_whole_traces(traces: DataFrame, automaton: _Automaton) -> DataFrame:
     """The final ``balance`` of each trace that is a single piece."""
-    keeping = _keeping(insertions)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            states = pc.index_in(batch["names"].flatten(), pa.array(names, pa.string())).fill_null(-1).to_numpy() + 1
-            lengths = batch["n_events"].to_numpy()
-            starts = lengths.cumsum() - lengths
-            best = np.full((len(batch), len(keeping)), np.inf, np.float32)
-            best[:, 0] = 0
-            for step in range(lengths.max(initial=0)):
-                going = np.flatnonzero(lengths > step)
-                state = states[starts[going] + step]
-                best[going, state] = np.minimum(best[going, state], (best[going] + keeping[state]).min(axis=1))
-            balances = pa.array((best + insertions[:, 0]).min(axis=1), pa.float64())
+            balances = pa.array(automaton.walk(batch["names"]), pa.float64())
             yield batch.drop_columns("names").append_column("balance", balances)
 
     return traces.select("case_id", "n_events", "names").mapInArrow(walk, f"{_CASE_SCHEMA}, balance double")
 
 
-def _piece_matrices(pieces: DataFrame, names: list[str], insertions: np.ndarray) -> DataFrame:
-    """For each piece of a long trace, the ``matrix`` of best balances from any state to any state."""
-    keeping, state_of = _keeping(insertions), {name: state for state, name in enumerate(names, start=1)}
-    unmoved = np.where(np.eye(len(keeping)), 0, np.inf)
-
-    def matrix_of(piece: list[str]) -> bytes:
-        states = np.array([state_of[name] for name in piece if name in state_of], int)
-        visited, first_steps, visits = np.unique(states, return_index=True, return_inverse=True)
-        between, ending_in = keeping[np.ix_(visited, visited)], unmoved[visited].astype(np.float32)
-        # Staying in a state is free, and a first visit may come straight from any state at all.
-        np.fill_diagonal(between, np.minimum(between.diagonal(), 0))
-        for step, visit in enumerate(visits.tolist()):
-            ending_in[visit] = (ending_in + between[visit, :, None]).min(axis=0)
-            if step == first_steps[visit]:
-                ending_in[visit] = np.minimum(ending_in[visit], keeping[visited[visit]])
-        matrix = unmoved.copy()
-        matrix[:, visited] = ending_in.T
-        return matrix.tobytes()
-
+def _summarize_pieces(pieces: DataFrame, automaton: _Automaton) -> DataFrame:
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A matrix is far larger than its piece, so each leaves in a batch of its own.
         for piece in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            yield piece.drop_columns("names").append_column("matrix", pa.array([matrix_of(piece["names"][0].as_py())]))
-
-    return pieces.select("case_id", "n_events", "piece_no", "names").mapInArrow(summarize, _MATRIX_SCHEMA)
+            summary = automaton.summarize(piece["names"].flatten(), opens_case=piece["piece_no"][0].as_py() == 0)
+            key = piece.drop_columns("names")
+            columns = [*key.columns, *(pa.array([part]) for part in summary.packed())]
+            yield pa.record_batch(columns, [*key.column_names, *summary._fields])
 
+    return pieces.select("case_id", "n_events", "piece_no", "names").mapInArrow(summarize, _SUMMARY_SCHEMA)
 
-def _combine_neighbours(summaries: DataFrame, to_exit: np.ndarray) -> DataFrame:
-    """Multiply the matrices of each run of neighbouring pieces into one; ``balance`` holds once it is the whole."""
 
-    def followed_by(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
-        return np.stack([(row[:, None] + later).min(axis=0) for row in earlier])
+def _combine_neighbours(summaries: DataFrame, automaton: _Automaton) -> DataFrame:
+    """Join the summaries of each run of neighbouring pieces into one; ``balance`` holds once it is the whole."""
 
     def combine(key: tuple, run: pd.DataFrame) -> pd.DataFrame:
-        in_order = run.sort_values("child_no")["matrix"]
-        product = reduce(followed_by, (np.frombuffer(matrix).reshape(len(to_exit), -1) for matrix in in_order))
-        return pd.DataFrame([(*key, product.tobytes(), (product[0] + to_exit).min())])
+        in_order = run.sort_values("child_no")
+        joined = reduce(automaton.followed_by, map(_Summary.unpack, *(in_order[name] for name in _Summary._fields)))
+        return pd.DataFrame([(*key, *joined.packed(), automaton.final_balance(joined))])
 
-    runs = summaries.select("case_id", "n_events", parent_piece(), F.col("piece_no").alias("child_no"), "matrix")
-    return runs.groupBy("case_id", "n_events", "piece_no").applyInPandas(combine, f"{_MATRIX_SCHEMA}, balance double")
+    runs = summaries.select("case_id", "n_events", parent_piece(), F.col("piece_no").alias("child_no"), *_Summary._fields)
+    return runs.groupBy("case_id", "n_events", "piece_no").applyInPandas(combine, f"{_SUMMARY_SCHEMA}, balance double")
 
 
 def alignment_costs(events: DataFrame, standard: DataFrame) -> DataFrame:
     """Per case: ``n_events`` and the least ``cost``; null if the standard allows no journey at all."""
-    names, insertions = _insertions(standard)
+    allowed = standard.select(*MOVE).dropna(how="all").distinct()
+    automaton = _Automaton(collect_at_most(allowed, MAX_STANDARD_MOVES, "moves in a care standard"))
     pieces = materialize(trace_pieces(events))
-    balances = _walk_whole_traces(pieces.where(is_whole_trace()), names, insertions)
+    balances = _walk_whole_traces(pieces.where(is_whole_trace()), automaton)
     if levels := combining_levels(pieces):
-        matrices = _piece_matrices(spread(pieces.where(~is_whole_trace())), names, insertions)
+        summaries = _summarize_pieces(spread(pieces.where(~is_whole_trace())), automaton)
         for _ in range(levels):
-            matrices = _combine_neighbours(matrices, insertions[:, 0])
-        balances = balances.union(matrices.select(balances.columns))
+            summaries = _combine_neighbours(summaries, automaton)
+        balances = balances.union(summaries.select(balances.columns))
     return balances.select("case_id", "n_events", (F.col("n_events") + F.col("balance").try_cast("long")).alias("cost"))

@@ -3,7 +3,7 @@
 import heapq
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise, product
 
 import pytest
@@ -45,6 +45,9 @@ def brute_force_sequences(traces: dict, min_cases: int) -> list[tuple]:
 def cheapest_alignment(trace, allowed: set) -> int | None:
     """Dijkstra over (events consumed, last name of the journey)."""
     queue, seen = [(0, 0, ())], set()
+    onward = defaultdict(set)
+    for source, target in allowed:
+        onward[(source,)].add(target)
     while queue:
         cost, done, last = heapq.heappop(queue)
         if (done, last) in seen:
@@ -54,11 +57,10 @@ def cheapest_alignment(trace, allowed: set) -> int | None:
             return cost
         if done < len(trace):
             heapq.heappush(queue, (cost + 1, done + 1, last))
-        for source, target in allowed:
-            if (source,) == (last or (None,)) and target is not None:
-                heapq.heappush(queue, (cost + 1, done, (target,)))
-                if done < len(trace) and trace[done] == target:
-                    heapq.heappush(queue, (cost, done + 1, (target,)))
+        for target in onward[last or (None,)] - {None}:
+            heapq.heappush(queue, (cost + 1, done, (target,)))
+            if done < len(trace) and trace[done] == target:
+                heapq.heappush(queue, (cost, done + 1, (target,)))
     return None
 
 
@@ -118,6 +120,18 @@ def test_alignment_of_long_traces_with_a_standard_full_of_loops(spark, tiny_slic
     assert_same_rows(costs, [(case, len(trace), cheapest_alignment(trace, allowed)) for case, trace in traces.items()])
 
 
+def test_alignment_with_a_standard_of_two_thousand_names(spark, either_way):
+    rng = random.Random(9)
+    routes = [[f"n{route}.{step}" for step in range(10)] for route in range(200)]
+    allowed = {move for route in routes for move in pairwise([None, *route, None])}
+    allowed |= {(route[-1], rng.choice(routes)[3]) for route in routes}
+    traces = {f"c{i}": [name for route in rng.sample(routes, 2) for name in route if rng.random() < 0.8] for i in range(4)}
+    expected = [(case_id, len(trace), cheapest_alignment(trace, allowed)) for case_id, trace in traces.items()]
+    traces |= {f"cut {i}": route[1:] for i, route in enumerate(routes)}
+    costs = alignment_costs(log_of(spark, traces), frame(spark, allowed, "from_name string, to_name string"))
+    assert_same_rows(costs, expected + [(f"cut {i}", 9, 1) for i in range(200)])
+
+
 @pytest.mark.parametrize(
     "allowed, costs",
     [
