@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from caseflow.functions.text import normalize_activity
 from caseflow.operators.activities import DEFAULT_TOP_K, activity_counts, top_activities
 from caseflow.operators.cases import case_summary
-from caseflow.plans.lineage import with_computed_once
+from caseflow.plans.lineage import materialize, with_computed_once
 
 COUNT_PREFIX = "proc_count__"
 
@@ -41,6 +41,15 @@ class Vocabulary:
         """The ``top_k`` commonest activities, in code point order."""
         return cls(tuple(sorted(row.activity for row in top_activities(activity_counts(events), top_k).collect())))
 
+    @classmethod
+    def of_share(cls, events: DataFrame, min_share: float) -> Vocabulary:
+        """The activities with ``min_share`` of the events, of which there can be at most one over that share."""
+        if min_share <= 0:
+            raise ValueError(f"The least share of an activity must be positive, not {min_share}")
+        counts = materialize(events.groupBy("activity").count())
+        common = counts.where(F.col("count") >= counts.agg(F.sum("count")).scalar() * min_share)
+        return cls(tuple(sorted(row.activity for row in common.collect())))
+
     @classmethod
     def of_features(cls, features: DataFrame) -> Vocabulary:
         """The vocabulary that a feature table was built with."""
@@ -103,9 +112,9 @@ def join_features(summary: DataFrame, matrix: DataFrame) -> DataFrame:
     return zero_fill(summary.join(matrix, "case_id", "left"))
 
 
-def case_features(events: DataFrame, top_k: int = DEFAULT_TOP_K) -> DataFrame:
+def case_features(events: DataFrame, top_k: int = DEFAULT_TOP_K, vocabulary: Vocabulary | None = None) -> DataFrame:
     """The ``case_summary`` together with its ``activity_matrix``, from a single aggregation."""
-    vocabulary = Vocabulary.of_events(events, top_k)
+    vocabulary = vocabulary or Vocabulary.of_events(events, top_k)
     return case_summary(_placed(events, vocabulary), *_count_aggregates(vocabulary))
 
 

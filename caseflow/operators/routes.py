@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.columns import or_zero, share_of
 from caseflow.functions.times import event_micros, sum_micros, to_minutes
 from caseflow.operators.discovery import step_micros
-from caseflow.operators.relations import closure
-from caseflow.plans.lineage import materialize
-from caseflow.plans.propagation import STEPS_PER_CHECK, propagate_minima
+from caseflow.plans.lineage import discard, materialize, storing_only_result
+from caseflow.plans.matrices import squared, to_entries, to_tiles
+from caseflow.plans.ordered_groups import OrderedGroups, position
+from caseflow.plans.propagation import propagate_minima
+from caseflow.plans.reachability import lowest_member, reachable_sets
 
 # Rarer edges are taken for noise.
 MIN_EDGE_COUNT = 5
 
-# A map of up to this many activities is solved as a dense matrix of at most 128 MB, a larger one by joins.
-MAX_DENSE_ACTIVITIES = 4000
+# Journeys are followed until the chance of being at any one activity is below this.
+NEGLIGIBLE_CHANCE = 1e-16
 
-# The joins follow journeys until the chance that one is still going is below this.
-NEGLIGIBLE_CHANCE = 1e-10
+# Two states before those of the activities, in which a journey's steps and minutes collect.
+_STEPS, _MINUTES = 0, 1
 
 
 def _counted_edges(steps: DataFrame) -> DataFrame:
@@ -39,15 +38,14 @@ def _counted_edges(steps: DataFrame) -> DataFrame:
     return materialize(edges.withColumn("n_source", F.sum("n").over(Window.partitionBy("source"))))
 
 
-def _is_small(edges: DataFrame, max_dense: int) -> bool:
-    return edges.select(F.explode(F.array("source", "target"))).distinct().count() <= max_dense
-
-
-def _numbered(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The sources of a small graph in order, and each edge's ends as their positions, or −1 if not a source."""
-    names = edges["source"].unique().sort()
-    source, target = (pc.index_in(edges[end], names).fill_null(-1).to_numpy() for end in ("source", "target"))
-    return names, source, target
+def _numbered(edges: DataFrame, first: int = 0) -> tuple[DataFrame, DataFrame]:
+    """The ``node`` of each ``name``, counted from ``first`` in their order, and the edges with nodes as their ends."""
+    names = edges.select(F.explode(F.array("source", "target")).alias("name")).dropna().distinct()
+    names = OrderedGroups.of(names, [], ["name"]).with_columns(node=position()).result
+    names = materialize(names.withColumn("node", F.col("node") + (first - 1)))
+    for end in ("source", "target"):
+        edges = edges.join(names.toDF(end, "node"), end, "left").drop(end).withColumnRenamed("node", end)
+    return names, edges
 
 
 def routes_from_usual_start(steps: DataFrame, min_count: int = MIN_EDGE_COUNT) -> DataFrame:
@@ -68,52 +66,16 @@ def routes_from_usual_start(steps: DataFrame, min_count: int = MIN_EDGE_COUNT) -
     )
 
 
-def _lowest_relatives(edges: DataFrame) -> DataFrame:
-    """For each ``name`` on an edge: the lowest name that leads to it, and the lowest that it leads to.
-
-    Both searches run together, on the graph and on its mirror image.
-    """
-
-    def link(is_mirror: bool, source: str, target: str) -> Column:
-        ends = (F.struct(F.lit(is_mirror).alias("is_mirror"), F.col(end).alias("name")) for end in (source, target))
-        return F.struct(*(end.alias(role) for end, role in zip(ends, ("source", "target"))))
-
-    links = edges.select(F.inline(F.array(link(False, "source", "target"), link(True, "target", "source"))))
-    nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    lowest = propagate_minima(links, nodes.withColumn("lowest", F.col("node.name")), lowest=F.col("lowest"))
-    ancestor, descendant = (F.min(F.when(F.col("node.is_mirror") == side, F.col("lowest"))) for side in (False, True))
-    return lowest.groupBy("node.name").agg(F.array(ancestor, descendant).alias("relatives"))
-
-
-def _components_by_propagation(edges: DataFrame) -> DataFrame:
-    """Peel finished components off the graph until no edge is left.
-
-    Names of one component have the same lowest ancestor and descendant, so edges between names that differ
-    in them are dropped. Where the two are one name, it is that of a finished component.
-    """
-    found = edges.select(F.col("source").alias("name"), F.col("source").alias("group_id")).limit(0)
-    while not edges.isEmpty():
-        names = _lowest_relatives(edges)
-        is_finished = F.col("relatives")[0] == F.col("relatives")[1]
-        found = found.union(names.where(is_finished).select("name", F.col("relatives")[0]))
-        sources, targets = (names.where(~is_finished).withColumnRenamed("name", end) for end in ("source", "target"))
-        edges = edges.join(sources, "source").join(targets, ["target", "relatives"])
-        edges = materialize(edges.select("source", "target"))
-    return found
-
-
-def _components_by_closure(edges: DataFrame) -> DataFrame:
-    names, source, target = _numbered(edges.toArrow())
-    follows = np.zeros((len(names), len(names)), bool)
-    follows[source[target >= 0], target[target >= 0]] = True
-    reach = closure(follows)
-    lowest = pa.array([mutual.argmax() for mutual in reach & reach.T], pa.int64())
-    return edges.sparkSession.createDataFrame(pa.table({"name": names, "group_id": names.take(lowest)}))
-
-
-def strong_components(edges: DataFrame, max_dense: int = MAX_DENSE_ACTIVITIES) -> DataFrame:
-    """The ``group_id``, the lowest name of its component, for at least every ``name`` that is on a cycle."""
-    return _components_by_closure(edges) if _is_small(edges, max_dense) else _components_by_propagation(edges)
+@storing_only_result
+def strong_components(edges: DataFrame) -> DataFrame:
+    """For each ``name`` on an edge, the ``group_id``: the lowest name that it leads to and that leads to it."""
+    names, links = _numbered(edges)
+    forward = links.select(F.lit(True).alias("is_forward"), "source", "target")
+    reach = reachable_sets(forward.union(links.select(F.lit(False), "target", "source")), ["is_forward"])
+    mutual = reach.groupBy("source", "word").agg(F.bit_and("bits").alias("bits"), F.count("*").alias("n_ways"))
+    mutual = mutual.where((F.col("n_ways") == 2) & (F.col("bits") != 0))
+    lowest = mutual.groupBy(F.col("source").alias("node")).agg(F.min(lowest_member()).alias("lowest"))
+    return lowest.join(names, "node").join(names.toDF("group_id", "lowest"), "lowest").select("name", "group_id")
 
 
 def loop_groups(steps: DataFrame, min_count: int = MIN_EDGE_COUNT, min_share: float = 0.1) -> DataFrame:
@@ -134,45 +96,42 @@ def loop_groups(steps: DataFrame, min_count: int = MIN_EDGE_COUNT, min_share: fl
     )
 
 
-def _solve_directly(chain: DataFrame) -> DataFrame:
-    moves = chain.toArrow()
-    names, source, target = _numbered(moves)
-    onward = target >= 0
-    system = np.eye(len(names))
-    system[source[onward], target[onward]] -= moves["chance"].to_numpy()[onward]
-    gains = [np.bincount(source, moves[gain].to_numpy(), len(names)) for gain in ("step_gain", "minute_gain")]
-    steps, minutes = np.linalg.solve(system, np.column_stack(gains)).T
-    solution = pa.table({"activity": names, "expected_steps": steps.clip(0), "expected_min": minutes.clip(0)})
-    return chain.sparkSession.createDataFrame(solution)
-
-
-def _solve_by_iteration(chain: DataFrame) -> DataFrame:
-    chance = F.col("chance")
-    state = chain.select(F.col("source").alias("activity")).distinct()
-    state = state.withColumns({"expected_steps": F.lit(0.0), "expected_min": F.lit(0.0), "going": F.lit(1.0)})
-    while not state.where(F.col("going") > NEGLIGIBLE_CHANCE).isEmpty():
-        for _ in range(STEPS_PER_CHECK):
-            state = (
-                chain.join(state, F.col("target") == F.col("activity"), "left")
-                .groupBy(F.col("source").alias("activity"))
-                .agg(
-                    F.sum(F.col("step_gain") + chance * or_zero("expected_steps")).alias("expected_steps"),
-                    F.sum(F.col("minute_gain") + chance * or_zero("expected_min")).alias("expected_min"),
-                    F.sum(chance * or_zero("going")).alias("going"),
-                )
-            )
-        state = materialize(state)
-    return state.drop("going")
-
-
-def expected_to_end(steps: DataFrame, max_dense: int = MAX_DENSE_ACTIVITIES) -> DataFrame:
-    """The steps and minutes expected from each activity to the end, taking the map as a Markov chain."""
-    chance = F.col("n") / F.col("n_source")
-    chain = _counted_edges(steps).select(
-        "source",
-        "target",
-        chance.alias("chance"),
-        F.when(F.col("target").isNotNull(), chance).otherwise(0.0).alias("step_gain"),
-        (F.col("minutes") / F.col("n_source")).alias("minute_gain"),
+def _chain_entries(edges: DataFrame) -> DataFrame:
+    """The chain's matrix: each activity's chances of leading to the others, and what a stay at it adds to the totals.
+
+    Repeats of an activity are summed in closed form, by dividing by the number of times that it was left.
+    """
+    n, source, target = F.col("n"), F.col("source"), F.col("target")
+    n_repeats = or_zero(F.sum(F.when(source == target, n)).over(Window.partitionBy("source")))
+
+    def entry(column: Column, amount: Column) -> Column:
+        return F.struct(column.cast("long").alias("column"), (amount / F.col("n_left")).alias("value"))
+
+    entries = F.array(
+        entry(target, F.when(source != target, n)),
+        entry(F.lit(_STEPS), F.when(target.isNotNull(), n)),
+        entry(F.lit(_MINUTES), F.col("minutes")),
+    )
+    terms = edges.withColumn("n_left", F.col("n_source") - n_repeats).select(source.alias("row"), F.inline(entries))
+    totals_stay = edges.sparkSession.range(_STEPS, _MINUTES + 1, numPartitions=1).select("id", "id", F.lit(1.0))
+    return terms.where(F.col("value") > 0).groupBy("row", "column").agg(F.sum("value").alias("value")).union(totals_stay)
+
+
+@storing_only_result
+def expected_to_end(steps: DataFrame) -> DataFrame:
+    """The steps and minutes expected from each activity to the end, taking the map as a Markov chain.
+
+    Squaring the chain's matrix doubles the number of steps followed, until only the two totals are left in it.
+    """
+    names, edges = _numbered(_counted_edges(steps), first=_MINUTES + 1)
+    column = F.col("column")
+    power = materialize(to_tiles(_chain_entries(edges)))
+    while not to_entries(power).where(column > _MINUTES).isEmpty():
+        previous, power = power, materialize(squared(power, NEGLIGIBLE_CHANCE))
+        discard(previous)
+    totals = (
+        or_zero(F.sum(F.when(column == state, F.col("value")))).alias(name)
+        for name, state in (("expected_steps", _STEPS), ("expected_min", _MINUTES))
     )
-    return _solve_directly(chain) if _is_small(chain, max_dense) else _solve_by_iteration(chain)
+    solved = names.join(to_entries(power), F.col("node") == F.col("row"), "left")
+    return solved.groupBy(F.col("name").alias("activity")).agg(*totals)

@@ -38,14 +38,14 @@ def test_routes_may_be_longer_than_one_pass_of_steps(spark):
     assert_same_rows(found, [(name, "a", 10.0 * hops, hops) for hops, name in enumerate("abcdefghijk")])
 
 
-@pytest.mark.parametrize("max_dense", [0, 100])
-def test_strong_components_are_the_cycles_with_either_solver(spark, max_dense):
+def test_strong_components_are_the_cycles_of_a_large_graph(spark):
     rng = random.Random(5)
-    names = [f"n{number:02d}" for number in range(24)]
+    names = [f"n{number:04d}" for number in range(4200)]
     rng.shuffle(names)
-    cycles = [names[:9], names[9:11], names[11:15], names[18:21]]
-    edges = {*pairwise(names), *((cycle[-1], cycle[0]) for cycle in cycles)}
-    found = dict(rows(routes.strong_components(frame(spark, edges, "source string, target string"), max_dense)))
+    chains = [names[first : first + 100] for first in range(0, len(names), 100)]
+    cycles = [cycle for own in chains for cycle in (own[:9], own[9:11], own[11:15], own[18:21], own[25:99])]
+    edges = {*(edge for own in chains for edge in pairwise(own)), *((cycle[-1], cycle[0]) for cycle in cycles)}
+    found = dict(rows(routes.strong_components(frame(spark, edges, "source string, target string"))))
     expected = {name: min(cycle) for cycle in cycles for name in cycle}
     assert [found.get(name, name) for name in names] == [expected.get(name, name) for name in names]
 
@@ -61,11 +61,18 @@ def test_expectations_solve_their_equations(spark, awkward, awkward_folder):
     assert solved == {name: pytest.approx([mean(part) for part in zip(*pairs)]) for name, pairs in terms.items()}
 
 
-@pytest.mark.parametrize("max_dense", [0, 100])
-def test_loops_count_in_full_with_either_solver(spark, max_dense):
-    steps = with_next_event(log_of(spark, {"twice": "aab", **{f"once {i}": "ab" for i in range(8)}}))
-    expected = [("a", 10 / 9, 100 / 9 + 5), ("b", 0.0, 5.0)]
-    assert_same_rows(routes.expected_to_end(steps, max_dense), expected)
+def test_loops_count_in_full_however_likely_they_are(spark):
+    traces = {"twice": "aab", **{f"once {i}": "ab" for i in range(8)}, "endless": "c" * 10_000}
+    expected = [("a", 10 / 9, 100 / 9 + 5), ("b", 0.0, 5.0), ("c", 9999.0, 99_995.0)]
+    assert_same_rows(routes.expected_to_end(with_next_event(log_of(spark, traces))), expected)
+
+
+def test_expectations_in_a_map_of_thousands_of_activities(spark):
+    names = [f"n{number:04d}" for number in range(4200)]
+    random.Random(5).shuffle(names)
+    traces = {f"c{first}": names[first : first + 14] for first in range(0, len(names), 14)}
+    expected = [(name, 13.0 - i % 14, 135.0 - i % 14 * 10) for i, name in enumerate(names)]
+    assert_same_rows(routes.expected_to_end(with_next_event(log_of(spark, traces))), expected)
 
 
 @pytest.mark.parametrize("report", [discovery.fastest_routes, discovery.expected_remaining_time])
