@@ -6,9 +6,10 @@ all at once.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.operators.cases import lasting_cases
@@ -19,10 +20,12 @@ from caseflow.operators.updates import (
     revise_edge_totals,
     steps_before_and_after,
     surrounding_events,
+    with_updates,
 )
 from caseflow.plans.joins import Lookup
 from caseflow.plans.lineage import materialize, scratch_tables
-from caseflow.sources.batch_store import DELETED, BatchStore
+from caseflow.sources.batch_store import BatchStore, TableWriter
+from caseflow.sources.tables import SCHEMAS
 
 FIRST_BATCH = 0
 
@@ -75,90 +78,110 @@ class LogTable:
         return self.store.upserted("log", ["seq"]).where(~F.col("is_void")).select(*LOG_COLUMNS, "origin")
 
 
-class CaseSummaryTable:
-    """Each lasting case's start, end, event count and duration."""
-
-    _SUMMARY = ("encounter_start", "encounter_end", "event_count", "duration_min")
+class _RefreshedTable(ABC):
+    """A result of the log that also stores which update it has applied to each event."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.store = BatchStore(spark, root)
 
+    @scratch_tables()
     def create(self, log: DataFrame) -> None:
-        """Store the summaries of the original log, unless the table exists."""
+        """Store the result for the original log, unless the table exists."""
         if self.store.is_empty():
-            new = {"old_duration_min": F.lit(None).cast("double"), DELETED: F.lit(False)}
             with self.store.batch(FIRST_BATCH) as write:
-                write("summaries", lasting_cases(drop_incomplete(log)).withColumns(new))
+                self._build(log, write)
+                write("applied", self.store.spark.createDataFrame([], SCHEMAS["journey_updates"]).limit(0))
 
     @scratch_tables()
-    def refresh(self, log: DataFrame, updates: DataFrame, batch_id: int) -> DataFrame:
-        """Summarise anew the cases that ``updates`` to ``log`` touch, and return what changed.
+    def refresh(self, log: DataFrame, updates: DataFrame) -> DataFrame:
+        """Apply the ``updates`` to the original ``log`` that are newer than those applied, and return ``changes``.
 
-        Repeating a ``batch_id`` changes nothing and returns the same report.
+        They may be the latest delivery or all so far; repeated and outdated ones change nothing.
         """
-        if not self.store.has(batch_id):
-            with self.store.batch(batch_id) as write:
-                write("summaries", self._changes(log, updates))
-        kind = F.when(F.col(DELETED), "removed").when(F.col("old_duration_min").isNull(), "added").otherwise("changed")
-        changes = self.store.snapshot("summaries", as_of=batch_id)
-        return changes.select("case_id", kind.alias("change_kind"), *self._SUMMARY, "old_duration_min")
+        applied = self.store.upserted("applied", ["seq"]) if self.store.has(FIRST_BATCH + 1) else None
+        batch = UpdateBatch(updates, applied)
+        if not batch.winners.isEmpty():
+            with self.store.batch(self.store.next_batch_id()) as write:
+                self._revise(log if applied is None else with_updates(log, applied), batch, write)
+                write("applied", batch.winners)
+        return self.changes()
+
+    @abstractmethod
+    def changes(self) -> DataFrame:
+        """How the table differs from that of the original log."""
+
+    @abstractmethod
+    def _build(self, log: DataFrame, write: TableWriter) -> None:
+        """Write the result for the original log."""
+
+    @abstractmethod
+    def _revise(self, log: DataFrame, batch: UpdateBatch, write: TableWriter) -> None:
+        """Write what ``batch`` changes, given the log as it stood before."""
+
+
+class CaseSummaryTable(_RefreshedTable):
+    """Each lasting case's start, end, event count and duration.
+
+    A revised row carries the case's ``original`` summary, and a removed case stays behind as a row of nulls.
+    """
+
+    _SUMMARY = ("encounter_start", "encounter_end", "event_count", "duration_min")
 
     def read(self) -> DataFrame:
         """The summaries as they stand."""
-        return self.store.upserted("summaries", ["case_id"]).select("case_id", *self._SUMMARY)
+        rows = self.store.upserted("summaries", ["case_id"])
+        return rows.where(F.col("event_count").isNotNull()).select("case_id", *self._SUMMARY)
+
+    def changes(self) -> DataFrame:
+        revised = self.store.upserted("summaries", ["case_id"], lambda rows: rows.where("is_revised"))
+        now, original = self._summary(), F.col("original")
+        kind = F.when(now.isNull(), "removed").when(original.isNull(), "added").otherwise("changed")
+        return revised.where(~now.eqNullSafe(original)).select(
+            "case_id", kind.alias("change_kind"), *self._SUMMARY, original["duration_min"].alias("old_duration_min")
+        )
 
-    def _changes(self, log: DataFrame, updates: DataFrame) -> DataFrame:
-        batch = UpdateBatch(updates)
+    def _summary(self) -> Column:
+        return F.when(F.col("event_count").isNotNull(), F.struct(*self._SUMMARY))
+
+    def _build(self, log: DataFrame, write: TableWriter) -> None:
+        unrevised = {"original": F.when(F.lit(False), self._summary()), "is_revised": F.lit(False)}
+        write("summaries", lasting_cases(drop_incomplete(log)).withColumns(unrevised))
+
+    def _revise(self, log: DataFrame, batch: UpdateBatch, write: TableWriter) -> None:
+        """Summarise anew only the cases that the batch touches."""
         touched = Lookup(batch.changed_events(log).select("case_id").distinct(), ["case_id"])
         after = lasting_cases(drop_incomplete(batch.applied_to(touched.matching(log))))
         before = self.store.upserted("summaries", ["case_id"], touched.matching)
-        summary = F.struct(*self._SUMMARY)
-        return (
-            before.select("case_id", summary.alias("old"))
-            .join(after.select("case_id", summary.alias("new")), "case_id", "full")
+        original = F.when(F.col("is_revised"), F.col("original")).otherwise(self._summary())
+        changed = (
+            before.select("case_id", self._summary().alias("old"), original.alias("original"))
+            .join(after.select("case_id", self._summary().alias("new")), "case_id", "full")
             .where(~F.col("old").eqNullSafe(F.col("new")))
-            .select(
-                "case_id",
-                "new.*",
-                F.col("old.duration_min").alias("old_duration_min"),
-                F.col("new").isNull().alias(DELETED),
-            )
         )
+        write("summaries", changed.select("case_id", "new.*", "original", F.lit(True).alias("is_revised")))
 
 
-class ProcessMapTable:
+class ProcessMapTable(_RefreshedTable):
     """How often each activity directly follows each other."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.store = BatchStore(spark, root)
-
-    @scratch_tables()
-    def create(self, log: DataFrame) -> None:
-        """Store the edge counts of the original log, unless the table exists."""
-        if self.store.is_empty():
-            events = named_events(log)
-            with self.store.batch(FIRST_BATCH) as write:
-                write("edges", revise_edge_totals(None, steps_before_and_after(events.limit(0), events)))
-
-    @scratch_tables()
-    def refresh(self, log: DataFrame, updates: DataFrame, batch_id: int) -> DataFrame:
-        """Recount only the stretches of cases that ``updates`` to ``log`` touch; return both counts per edge.
+    def read(self) -> DataFrame:
+        """The edges that occur, with their count ``n``."""
+        return self.store.snapshot("edges").select(*EDGE, "n")
 
-        Repeating a ``batch_id`` changes nothing and returns the same report.
-        """
-        if not self.store.has(batch_id):
-            batch = UpdateBatch(updates)
-            events = drop_incomplete(log.select(*LOG_COLUMNS))
-            before = materialize(surrounding_events(events, batch.changed_events(log)))
-            steps = steps_before_and_after(named_events(before), named_events(batch.applied_to(before)))
-            with self.store.batch(batch_id) as write:
-                write("edges", revise_edge_totals(self.store.snapshot("edges"), steps))
+    def changes(self) -> DataFrame:
         before, after = (
             self.store.snapshot("edges", as_of).select(*EDGE, F.col("n").alias(name))
-            for name, as_of in (("n_before", batch_id - 1), ("n_after", batch_id))
+            for name, as_of in (("n_before", FIRST_BATCH), ("n_after", None))
         )
         return before.join(after, list(EDGE), "full").fillna(0, ["n_before", "n_after"])
 
-    def read(self) -> DataFrame:
-        """The edges that occur, with their count ``n``."""
-        return self.store.snapshot("edges").select(*EDGE, "n")
+    def _build(self, log: DataFrame, write: TableWriter) -> None:
+        events = named_events(log)
+        write("edges", revise_edge_totals(None, steps_before_and_after(events.limit(0), events)))
+
+    def _revise(self, log: DataFrame, batch: UpdateBatch, write: TableWriter) -> None:
+        """Recount only the stretches of cases that the batch touches."""
+        events = drop_incomplete(log.select(*LOG_COLUMNS))
+        before = materialize(surrounding_events(events, batch.changed_events(log)))
+        steps = steps_before_and_after(named_events(before), named_events(batch.applied_to(before)))
+        write("edges", revise_edge_totals(self.store.snapshot("edges"), steps))

@@ -31,11 +31,22 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     return updates.withColumn("_recency", recency).where(F.col("_recency") == 1).drop("_recency")
 
 
-class UpdateBatch:
-    """The ``winning_updates`` of one delivery, worked out once."""
+def with_updates(log: DataFrame, winners: DataFrame) -> DataFrame:
+    """``log`` once ``winning_updates`` have replaced, added and cancelled their events."""
+    new_rows = winners.where(~F.col("is_void")).select(*LOG_COLUMNS)
+    return log.join(winners.select("seq"), "seq", "left_anti").select(*LOG_COLUMNS).unionByName(new_rows)
+
 
-    def __init__(self, updates: DataFrame):
-        self.winners = materialize(winning_updates(updates))
+class UpdateBatch:
+    """The ``winning_updates`` of one delivery, worked out once; only those that beat the ``applied`` ones count."""
+
+    def __init__(self, updates: DataFrame, applied: DataFrame | None = None):
+        winners = winning_updates(updates)
+        if applied is not None:
+            held = applied.select("seq", F.struct(*UPDATE_ORDER).alias("_held"))
+            is_newer = F.col("_held").isNull() | (F.struct(*UPDATE_ORDER) > F.col("_held"))
+            winners = winners.join(held, "seq", "left").where(is_newer).select(updates.columns)
+        self.winners = materialize(winners)
         self._new_rows = self.winners.where(~F.col("is_void")).select(*LOG_COLUMNS)
         self._updated = measured(self.winners.select("seq"))
         # Corrections mostly concern recent events, so this range lets a scan skip the older files of a log.
@@ -54,17 +65,16 @@ class UpdateBatch:
         return log.join(self._updated, "seq", "left_anti").select(*LOG_COLUMNS).unionByName(self._new_rows)
 
 
-def surrounding_events(events: DataFrame, changes: DataFrame, landmarks: DataFrame | None = None) -> DataFrame:
+def surrounding_events(events: DataFrame, changes: DataFrame) -> DataFrame:
     """For each case in ``changes``, the unbroken stretch of ``events`` whose neighbours may have changed.
 
     It reaches from the last start before the case's earliest change to the first start after its latest, so
-    a case that has run for years contributes only the part that was touched. Those two are looked up in
-    ``landmarks`` if given: any of the events' starts that include each case's first and last.
+    a case that has run for years contributes only the part that was touched.
     """
     start, since, until = F.col("start_ts"), F.col("_since"), F.col("_until")
     touched = changes.groupBy("case_id").agg(F.min(start).alias("_since"), F.max(start).alias("_until"))
     widened = (
-        lookup(events if landmarks is None else landmarks, touched, ["case_id"])
+        lookup(events, touched, ["case_id"])
         .groupBy("case_id")
         .agg(
             F.coalesce(F.max(F.when(start < since, start)), F.min(since)).alias("_since"),

@@ -1,6 +1,7 @@
 """Applying late events, corrections and cancellations to stored tables.
 
-``root`` is where a table is kept. Running again with the same one, also after a stop, leaves the same table.
+``root`` is where a table is kept. Running again with the same one, also after a stop, applies only the updates that
+have arrived since, and gives the same table and report as starting afresh.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def refresh_case_summaries(spark: SparkSession, sf_dir: str, root: str | None =
     log = read_table(spark, sf_dir, "journey_log")
     table = CaseSummaryTable(spark, root or work_folder(spark, "case-summaries"))
     table.create(log)
-    return table.refresh(log, read_table(spark, sf_dir, "journey_updates"), batch_id=1)
+    return table.refresh(log, read_table(spark, sf_dir, "journey_updates"))
 
 
 SUMMARY_CHANGES_SQL = f"""
@@ -62,7 +63,7 @@ def refresh_process_map(spark: SparkSession, sf_dir: str, root: str | None = Non
     log = read_table(spark, sf_dir, "journey_log")
     table = ProcessMapTable(spark, root or work_folder(spark, "process-map"))
     table.create(log)
-    return table.refresh(log, read_table(spark, sf_dir, "journey_updates"), batch_id=1)
+    return table.refresh(log, read_table(spark, sf_dir, "journey_updates"))
 
 
 EDGE_CHANGES_SQL = f"""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,17 @@ from caseflow.sources.folders import Versions
 # In a table of upserts, a row with this flag removes its key.
 DELETED = "is_deleted"
 
-TableWriter = Callable[[str, DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class TableWriter:
+    """Writes the tables of one batch into its ``folder``."""
+
+    spark: SparkSession
+    folder: str
+
+    def __call__(self, table: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{self.folder}/{table}")
+        return self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{table}")
 
 
 class BatchStore:
@@ -46,12 +57,7 @@ class BatchStore:
         if batch_id < self.next_batch_id():
             raise ValueError(f"Batch {batch_id} is not newer than those already in {self.root}")
         with self._batches.writing(batch_id) as folder:
-
-            def write(table: str, rows: DataFrame) -> DataFrame:
-                rows.write.parquet(f"{folder}/{table}")
-                return self.spark.read.schema(rows.schema).parquet(f"{folder}/{table}")
-
-            yield write
+            yield TableWriter(self.spark, folder)
 
     def snapshot(self, table: str, as_of: int | None = None) -> DataFrame:
         """What the newest batch wrote to a table, or the newest one up to number ``as_of``."""

@@ -57,15 +57,17 @@ def test_a_refresh_equals_a_rebuild_even_if_stopped_or_repeated(spark, awkward_f
     table.create(log)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr(folders, "create_marker", stop)
-        table.refresh(log, updates, batch_id=1)
+        table.refresh(log, updates)
     assert_same_rows(table.read(), REBUILDS[kind](log))
 
-    report = rows(table.refresh(log, updates, batch_id=1))
+    report = rows(table.refresh(log, updates))
     table.create(log)
-    assert_same_rows(table.refresh(log, updates, batch_id=1), report)
+    assert_same_rows(table.refresh(log, updates), report)
     merged = frame(spark, rows(run_sql(MERGED_LOG_SQL, awkward_folder).drop_columns("origin")), "journey_log")
     assert_same_rows(table.read(), REBUILDS[kind](merged))
 
-    cancelled = [(seq, seq, at(0), True, None, None, None, None) for seq in range(300)]
-    table.refresh(merged, frame(spark, cancelled, "journey_updates"), batch_id=2)
+    cancelled = [(seq, seq, at(10**7), True, None, None, None, None) for seq in range(300)]
+    table.refresh(log, frame(spark, cancelled, "journey_updates"))
+    outdated = [(seq, seq, at(0), False, "late", "a", at(seq), at(seq + 1)) for seq in range(300)]
+    table.refresh(log, frame(spark, outdated, "journey_updates"))
     assert_same_rows(table.read(), REBUILDS[kind](merged.where("seq >= 300")))
