@@ -11,6 +11,7 @@ from caseflow.operators.updates import AFTER, BEFORE
 from caseflow.plans.joins import lookup
 from caseflow.plans.lineage import materialize
 from caseflow.sources.batch_store import DELETED, TableWriter
+from caseflow.sources.period_table import DEFAULT_PERIOD_DAYS
 from caseflow.streaming.history import OrderedLiveTable
 
 _EVENT = ("seq", "case_id", "activity", "due_ts")
@@ -25,10 +26,17 @@ class StallAlerts(OrderedLiveTable):
     table of their own, so the clock raises them without a look at the history.
     """
 
-    growing_tables = {**OrderedLiveTable.growing_tables, "alerts": ["seq"]}
+    growing_tables = {"alerts": ["seq"]}
 
-    def __init__(self, spark: SparkSession, root: str, standard: DataFrame, limit_min: int = TARGET_MINUTES):
-        super().__init__(spark, root)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        standard: DataFrame,
+        limit_min: int = TARGET_MINUTES,
+        period_days: int = DEFAULT_PERIOD_DAYS,
+    ):
+        super().__init__(spark, root, period_days)
         self.standard = standard
         self.limit_min = limit_min
 

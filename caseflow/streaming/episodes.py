@@ -7,15 +7,16 @@ merges its events with the stored episodes near them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.functions.times import TARGET_MINUTES, minutes_interval
 from caseflow.operators.event_log import drop_incomplete
 from caseflow.plans.joins import Lookup
-from caseflow.plans.lineage import as_literals, materialize
+from caseflow.plans.lineage import materialize
 from caseflow.plans.ordered_groups import OrderedGroups, preceding, running
 from caseflow.sources.batch_store import DELETED, TableWriter
+from caseflow.sources.period_table import DEFAULT_PERIOD_DAYS, PeriodTable
 from caseflow.streaming.live_table import LiveTable
 
 EPISODE_KEY = ("case_id", "episode_start")
@@ -54,13 +55,20 @@ def merge_episodes(episodes: DataFrame, max_pause_min: int = TARGET_MINUTES) ->
 
 
 class EpisodeTable(LiveTable):
-    """From log rows: one row per episode. A late event may join several, which are then removed."""
+    """From log rows: one row per episode. A late event may join several, which are then removed.
 
-    growing_tables = {"episodes": EPISODE_KEY}
+    Episodes are kept in periods of ``period_days`` by their start, so an event looks back one period at most. The few
+    that last longer than a period are in a small table of their own, which every micro-batch rewrites.
+    """
+
+    growing_tables = {}
 
-    def __init__(self, spark: SparkSession, root: str, max_pause_min: int = TARGET_MINUTES):
+    def __init__(
+        self, spark: SparkSession, root: str, max_pause_min: int = TARGET_MINUTES, period_days: int = DEFAULT_PERIOD_DAYS
+    ):
         super().__init__(spark, root)
         self.max_pause_min = max_pause_min
+        self._short = PeriodTable(self.store, "episodes", "episode_start", period_days, EPISODE_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return single_event_episodes(stream)
@@ -68,29 +76,38 @@ class EpisodeTable(LiveTable):
     def update(self, batch: DataFrame, write: TableWriter) -> None:
         batch = self._as_table(batch)
         if self.store.is_empty():
-            changes = merge_episodes(batch, self.max_pause_min)
+            changes = materialize(merge_episodes(batch, self.max_pause_min))
+            untouched = changes.limit(0)
         else:
             nearby = materialize(self._stored_near(batch))
             merged = merge_episodes(batch.unionByName(nearby, allowMissingColumns=True), self.max_pause_min)
             # A stored episode whose start is not among the merged ones was absorbed, and is left without events.
-            changes = _pool(merged.unionByName(nearby.withColumn("n_events", F.lit(0))))
-        write("episodes", changes.withColumn(DELETED, F.col("n_events") == 0))
+            changes = materialize(_pool(merged.unionByName(nearby.withColumn("n_events", F.lit(0)))))
+            untouched = self.store.snapshot("long_episodes").join(changes, list(EPISODE_KEY), "left_anti")
+        is_absorbed, is_long = F.col("n_events") == 0, F.col("episode_end") > F.col("episode_start") + self._period()
+        self._short.add(changes.withColumn(DELETED, is_absorbed | is_long), write)
+        write("long_episodes", untouched.unionByName(changes.where(is_long & ~is_absorbed)))
 
     def read(self) -> DataFrame:
-        return self.store.upserted("episodes", EPISODE_KEY)
+        return self._short.read().unionByName(self.store.snapshot("long_episodes"))
+
+    def _period(self) -> Column:
+        return minutes_interval(self._short.days * 24 * 60)
 
     def _stored_near(self, batch: DataFrame) -> DataFrame:
-        """The stored episodes within one pause of the time that the batch covers in their case.
+        """The stored episodes within one pause of the batch's events, and perhaps some between those.
 
-        An episode's end never moves back, so this filter may run on all its versions, down in the scan.
+        An episode's end never moves back, so this filter may run on all its versions, before they are shuffled.
         """
-        pause = minutes_interval(self.max_pause_min)
-        since, until = (F.min("episode_start") - pause).alias("since"), (F.max("episode_end") + pause).alias("until")
-        reach = Lookup(batch.groupBy("case_id").agg(since, until), ["case_id"])
-        (earliest,) = as_literals(reach.table.agg(F.min("since")))
+        pause, period_of = minutes_interval(self.max_pause_min), self._short.period_of
+        since, until = F.col("episode_start") - pause, F.col("episode_end") + pause
+        spans = batch.select(period_of(since - self._period()).alias("first"), period_of(until).alias("last")).distinct()
+        periods = spans.select(F.explode(F.sequence("first", "last"))).distinct().collect()
+        reach = Lookup(batch.groupBy("case_id").agg(F.min(since).alias("since"), F.max(until).alias("until")), ["case_id"])
         is_near = (F.col("episode_end") >= F.col("since")) & (F.col("episode_start") <= F.col("until"))
 
         def near(episodes: DataFrame) -> DataFrame:
-            return reach.join(episodes.where(F.col("episode_end") >= earliest)).where(is_near).drop("since", "until")
+            return reach.join(episodes).where(is_near).drop("since", "until")
 
-        return self.store.upserted("episodes", EPISODE_KEY, near)
+        short = self._short.read((period for (period,) in periods), near)
+        return short.unionByName(near(self.store.snapshot("long_episodes")))

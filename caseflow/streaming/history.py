@@ -4,40 +4,61 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.operators.event_log import LOG_COLUMNS, named_events
 from caseflow.operators.updates import steps_before_and_after, surrounding_events
 from caseflow.plans.lineage import materialize
 from caseflow.sources.batch_store import TableWriter
+from caseflow.sources.period_table import DEFAULT_PERIOD_DAYS, PeriodTable
 from caseflow.streaming.live_table import LiveTable
 
 
 class OrderedLiveTable(LiveTable):
     """Follows log rows and hands each micro-batch's change in neighbours to ``revise``.
 
-    A late event can fall between any two earlier ones, so all events are kept. So are landmarks: the first
-    and last start of each case in each micro-batch. They tell how far back the touched cases must be read,
-    which spares a micro-batch the older files of events, and only the touched stretches are put in order.
+    A late event can fall between any two earlier ones, so all events are kept, in periods of ``period_days``.
+    Spark's state store knows in which periods each case has events. A micro-batch reads those that its own events
+    fall in and their case's nearest on either side, however long the history is, and puts only the touched
+    stretches in order.
     """
 
-    growing_tables = {"events": None, "landmarks": None}
+    output_mode = "update"
+    growing_tables = {}
+
+    def __init__(self, spark: SparkSession, root: str, period_days: int = DEFAULT_PERIOD_DAYS):
+        super().__init__(spark, root)
+        self.events = PeriodTable(self.store, "events", "start_ts", period_days)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return named_events(stream).select(*LOG_COLUMNS)
+        """The events, and for each case among them one more row with all its ``periods`` so far."""
+        events = named_events(stream).select(*LOG_COLUMNS)
+        periods = F.sort_array(F.collect_set(self.events.period_of("start_ts"))).alias("periods")
+        return events.unionByName(events.groupBy("case_id").agg(periods), allowMissingColumns=True)
 
     def update(self, batch: DataFrame, write: TableWriter) -> None:
-        arrived = write("events", batch)
-        extents = arrived.groupBy("case_id").agg(F.array(F.min("start_ts"), F.max("start_ts")).alias("starts"))
-        touched = write("landmarks", extents.select("case_id", F.explode(F.array_distinct("starts")).alias("start_ts")))
+        batch = self._as_table(batch)
+        arrived = batch.where(F.col("start_ts").isNotNull()).select(*LOG_COLUMNS)
         if self.store.is_empty():
             before = arrived.limit(0)
         else:
-            history, landmarks = self.store.appended("events"), self.store.appended("landmarks")
-            before = materialize(surrounding_events(history, touched, landmarks))
+            before = materialize(surrounding_events(self.events.read(self._periods_around(batch)), arrived))
+        self.events.add(arrived, write)
         self.revise(steps_before_and_after(before, before.unionByName(arrived)), arrived, write)
 
     @abstractmethod
     def revise(self, versioned_steps: DataFrame, arrived: DataFrame, write: TableWriter) -> None:
         """Write what changes between the steps before and after the ``arrived`` events took their place."""
+
+    def _periods_around(self, batch: DataFrame) -> list[int]:
+        """Events on both sides of a period left out seem to be neighbours before and after, which cancels out."""
+        touched = F.collect_set(self.events.period_of("start_ts")).alias("touched")
+        cases = batch.groupBy("case_id").agg(F.any_value("periods", True).alias("periods"), touched)
+
+        def with_neighbours(period: Column) -> Column:
+            index = F.array_position("periods", period) - 1
+            return F.array_compact(F.array(F.get("periods", index - 1), period, F.get("periods", index + 1)))
+
+        needed = cases.select(F.explode(F.flatten(F.transform("touched", with_neighbours)))).distinct()
+        return [period for (period,) in needed.collect()]

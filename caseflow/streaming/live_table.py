@@ -22,7 +22,7 @@ class LiveTable(ABC):
 
     output_mode = "append"
 
-    # The tables that every micro-batch adds to, each with the key of its upserts or None if it is appended to.
+    # The tables that micro-batches add to but never read, each with the key of its upserts or None if appended to.
     growing_tables: ClassVar[Mapping[str, Sequence[str] | None]]
 
     def __init__(self, spark: SparkSession, root: str):
@@ -52,7 +52,7 @@ class LiveTable(ABC):
         return self.read()
 
     def compact(self) -> None:
-        """Fold the micro-batches so far into one folder per table. Call it while the job is not running."""
+        """Fold the ``growing_tables`` into one folder each, to speed up ``read``. Call it between runs."""
         for table, key in self.growing_tables.items():
             self.store.compact(table, key)
 

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caseflow.models.duration import score_procedures
 from caseflow.models.registry import load_latest_model
 from caseflow.sources.batch_store import TableWriter
+from caseflow.sources.period_table import DEFAULT_PERIOD_DAYS, PeriodTable
 from caseflow.streaming.live_table import LiveTable
 
 
@@ -15,24 +15,23 @@ class RequestScorer(LiveTable):
     """From requests: one prediction per ``request_id``, by the newest model in ``models`` at start-up.
 
     Retries are recognised by the stored answers rather than by stream state, which would either grow without
-    end or forget a request.
+    end or forget a request. A retry has the time of its request, so only the answers of that period are read.
     """
 
-    growing_tables = {"predictions": None}
+    growing_tables = {}
 
-    def __init__(self, spark: SparkSession, root: str, models: str):
+    def __init__(self, spark: SparkSession, root: str, models: str, period_days: int = DEFAULT_PERIOD_DAYS):
         super().__init__(spark, root)
         self.model = load_latest_model(spark, models)
+        self._answers = PeriodTable(self.store, "predictions", "requested_ts", period_days)
 
     def update(self, batch: DataFrame, write: TableWriter) -> None:
         batch = self._as_table(batch)
         requests = batch.dropDuplicates(["request_id"])
         if not self.store.is_empty():
-            # Ids rise over time, so this range lets the scan skip most of the stored answers.
-            lowest, highest = batch.agg(F.min("request_id"), F.max("request_id")).first()
-            answered = self.read().where(F.col("request_id").between(lowest, highest))
-            requests = requests.join(answered, "request_id", "left_anti")
-        write("predictions", score_procedures(self.model, requests))
+            periods = batch.select(self._answers.period_of("requested_ts")).distinct().collect()
+            requests = requests.join(self._answers.read(period for (period,) in periods), "request_id", "left_anti")
+        self._answers.add(score_procedures(self.model, requests), write)
 
     def read(self) -> DataFrame:
-        return self.store.appended("predictions")
+        return self._answers.read()

@@ -11,7 +11,9 @@ from caseflow.models.duration import ForestSettings, fit_duration_model, score_p
 from caseflow.models.registry import save_model
 from caseflow.operators.features import case_features
 from caseflow.queries import inputs, streams
-from caseflow.sources import folders
+from caseflow.sources import folders, period_table
+from caseflow.sources.batch_store import DELETED, BatchStore
+from caseflow.sources.period_table import PeriodTable
 from caseflow.sources.tables import SCHEMAS, read_table, stream_table
 from caseflow.streaming.alerts import StallAlerts
 from caseflow.streaming.boards import CaseBoard, HourlyBoard
@@ -124,3 +126,49 @@ def test_each_request_is_answered_once_however_late_its_retry(spark, awkward, aw
     inbox.deliver([])
     answers = job.catch_up(inbox.deliver(requests[20:]))
     assert_same_rows(answers, score_procedures(model, frame(spark, requests, "procedure_requests").distinct()))
+
+
+@pytest.mark.parametrize("kind", [LiveProcessMap, EpisodeTable])
+def test_what_a_micro_batch_reads_does_not_grow_with_the_history(spark, tmp_path, monkeypatch, kind):
+    inbox, job = Inbox(spark, tmp_path, "journey_log"), kind(spark, str(tmp_path / "job"), period_days=1)
+    read, n_read = PeriodTable.read, []
+
+    def counting_read(table, periods=None, *narrow):
+        if periods is not None:
+            periods = list(periods)
+            opened = read(table, periods)
+            n_read.append((len(opened.inputFiles()), opened.count()))
+        return read(table, periods, *narrow)
+
+    def events_of(day: int, minute: int = 600) -> list[tuple]:
+        start = day * 24 * 60 + minute
+        cases = enumerate(["endless", f"day {day}"])
+        return [(start + number, case, f"step {day % 3}", at(start), at(start + 5)) for number, case in cases]
+
+    monkeypatch.setattr(PeriodTable, "read", counting_read)
+    for days in (range(3), [3], range(4, 20), [20], range(21, 30), [30]):
+        job.catch_up(inbox.deliver([event for day in days for event in events_of(day)]))
+    result = job.catch_up(inbox.deliver(events_of(5, minute=620) + events_of(31)))
+    assert_matches_sql(result, JOBS[kind][1], inbox.folder)
+    assert n_read[:-1] == [(1, 2)] * 5 and n_read[-1] <= (4, 8)
+
+
+def test_a_crowded_period_is_folded_by_the_next_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(period_table, "MAX_FOLDERS", 2)
+    store = BatchStore(spark, str(tmp_path))
+    table, expected = PeriodTable(store, "rows", "time", key=["key"]), {}
+    for batch, changes in enumerate([{"a": 1, "b": 1, "c": 1}, {"a": 2, "b": None}, {"c": None, "d": 3}, {"b": 4}, {}]):
+        records = [(key, at(0), value, value is None) for key, value in changes.items()]
+        with store.batch(batch) as write:
+            table.add(frame(spark, records, f"key string, time timestamp_ntz, value int, {DELETED} boolean"), write)
+        expected = {key: value for key, value in (expected | changes).items() if value}
+        assert_same_rows(table.read().select("key", "value"), expected.items())
+        assert len(table.read().inputFiles()) <= 2
+
+
+def test_an_episode_may_outgrow_its_period(spark, tmp_path):
+    day = 24 * 60
+    inbox, job = Inbox(spark, tmp_path, "journey_log"), EpisodeTable(spark, str(tmp_path / "job"), period_days=1)
+    for seq, (start, end) in enumerate([(0, 10), (20, 5 * day), (5 * day + 60, 5 * day + 70), (-30, -20)]):
+        episodes = job.catch_up(inbox.deliver([(seq, "c", "a", at(start), at(end))]))
+    assert rows(episodes) == [("c", at(-30), at(5 * day + 70), 4)]
