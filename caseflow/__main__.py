@@ -8,6 +8,7 @@ import inspect
 import logging
 import pkgutil
 import sys
+import tempfile
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,21 +17,37 @@ from caseflow import queries
 from caseflow.jobs import stages, training
 from caseflow.jobs.dashboard import Dashboard
 from caseflow.jobs.layout import ProjectLayout
+from caseflow.models.duration import ForestSettings
+from caseflow.operators.splits import DEFAULT_VALIDATION_FRACTION, HOLDOUTS
+from caseflow.plans.lineage import scratch_tables, use_local_folder
 from caseflow.session import build_session
 from caseflow.sources.tables import read_output, write_output
 
 
+def _export_options(args: argparse.Namespace) -> dict:
+    return {"multiline": args.multiline, "time_format": args.time_format}
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
-    stages.run_model_stages(spark, args.root, args.mode, args.first_cases)
+    stages.run_model_stages(
+        spark,
+        args.root,
+        args.mode,
+        args.first_cases,
+        holdout=args.holdout,
+        val_fraction=args.val_fraction,
+        settings=ForestSettings(args.trees, args.max_depth),
+        **_export_options(args),
+    )
 
 
 def _discover(spark: SparkSession, args: argparse.Namespace) -> None:
-    stages.reproduce_discovery(spark, args.root, args.force, args.first_cases)
+    stages.reproduce_discovery(spark, args.root, args.force, args.first_cases, **_export_options(args))
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     layout = ProjectLayout(args.root)
-    dashboard = Dashboard.from_export(spark, layout.raw_export)
+    dashboard = Dashboard.from_export(spark, layout.raw_export, **_export_options(args))
     if dashboard.is_empty:
         raise ValueError(f"No row in {layout.raw_export} has a valid START and STOP")
     write_output(dashboard.all_figures(), layout.report("dashboard"))
@@ -60,6 +77,12 @@ def _find_report(name: str) -> Callable[[SparkSession, str], DataFrame]:
     raise argparse.ArgumentTypeError(f"{queries.__name__} has no report {name!r}")
 
 
+def _fraction(text: str) -> float:
+    if not 0 < float(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text} is not between 0 and 1")
+    return float(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("caseflow", description="Process mining on hospital event logs.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -67,16 +90,28 @@ def _parser() -> argparse.ArgumentParser:
     project.add_argument("root", help="the project folder; the raw export is in its data/raw")
     cohort = argparse.ArgumentParser(add_help=False)
     cohort.add_argument("--first-cases", type=int, metavar="N", help="ingest only the export's first N encounters")
-
-    train = commands.add_parser("model", parents=[project, cohort], help="ingest, build features, train, evaluate")
+    export = argparse.ArgumentParser(add_help=False, parents=[project])
+    export.add_argument("--time-format", metavar="PATTERN", help="how times are written, like 'MM/dd/yyyy HH:mm'")
+    export.add_argument(
+        "--multiline",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="whether values may hold line breaks; large files are read faster if not",
+    )
+
+    train = commands.add_parser("model", parents=[export, cohort], help="ingest, build features, train, evaluate")
     train.add_argument("--mode", choices=[*stages.MODEL_STAGES, stages.ALL_STAGES], default=stages.ALL_STAGES)
+    train.add_argument("--holdout", choices=list(HOLDOUTS), default="random", help="which encounters validate")
+    train.add_argument("--val-fraction", type=_fraction, default=DEFAULT_VALIDATION_FRACTION, help="their share")
+    train.add_argument("--trees", type=int, default=ForestSettings.n_trees, help="the size of the forest")
+    train.add_argument("--max-depth", type=int, default=ForestSettings.max_depth, choices=range(1, 31), metavar="1..30")
     train.set_defaults(run=_train)
 
-    discover = commands.add_parser("discover", parents=[project, cohort], help="update the process map and waits")
+    discover = commands.add_parser("discover", parents=[export, cohort], help="update the process map and waits")
     discover.add_argument("--force", action="store_true", help="also redo stages that are up to date")
     discover.set_defaults(run=_discover)
 
-    dashboard = commands.add_parser("dashboard", parents=[project], help="store every dashboard figure")
+    dashboard = commands.add_parser("dashboard", parents=[export], help="store every dashboard figure")
     dashboard.set_defaults(run=_dashboard)
 
     score = commands.add_parser("score", parents=[project], help="predict durations with the newest model")
@@ -99,7 +134,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("caseflow").setLevel(logging.INFO)
     try:
-        args.run(spark or build_session(), args)
+        with tempfile.TemporaryDirectory(prefix="caseflow-") as local_folder, scratch_tables():
+            if spark is None:
+                use_local_folder(local_folder)
+            args.run(spark or build_session(), args)
     except (FileNotFoundError, FileExistsError, ValueError) as error:
         print(f"caseflow: {error}", file=sys.stderr)
         return 1

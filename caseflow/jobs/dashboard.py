@@ -17,16 +17,18 @@ logger = logging.getLogger(__name__)
 class Dashboard:
     """Answers selections of a time of day (``all``, ``day`` or ``night``) and a week label."""
 
-    def __init__(self, raw: DataFrame):
-        self._hours = materialize(arrivals.hourly_totals(arrivals.timed_rows(raw)))
+    def __init__(self, raw: DataFrame, time_format: str | None = None):
+        self._hours = materialize(arrivals.hourly_totals(arrivals.timed_rows(raw, time_format)))
         self.is_empty = self._hours.isEmpty()
         if self.is_empty:
             logger.warning("No row of the export has a valid start and stop time, so every figure is empty")
 
     @classmethod
-    def from_export(cls, spark: SparkSession, export_path: str, multiline: bool = True) -> Dashboard:
-        """Read the semicolon-separated export at ``export_path``."""
-        return cls(read_arrivals(spark, export_path, multiline=multiline))
+    def from_export(
+        cls, spark: SparkSession, export_path: str, multiline: bool = True, time_format: str | None = None
+    ) -> Dashboard:
+        """Read the semicolon-separated export at ``export_path``; the options are those of ``ingest_export``."""
+        return cls(read_arrivals(spark, export_path, multiline=multiline), time_format)
 
     def _selected(self, day_part: str, week: str = ALL_WEEKS) -> DataFrame:
         return arrivals.filter_week(arrivals.filter_time_of_day(self._hours, day_part), week)

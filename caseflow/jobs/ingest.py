@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +15,30 @@ from caseflow.sources.batch_store import BatchStore
 from caseflow.sources.csv_files import list_export_files, read_export_lines, read_raw_events, write_event_log
 from caseflow.sources.tables import write_output
 
+logger = logging.getLogger(__name__)
+
+FILES_PER_LOAD = 10_000
+
 
 @scratch_tables()
 def ingest_export(
-    spark: SparkSession, export_path: str, log_path: str, first_cases: int | None = None, multiline: bool = True
+    spark: SparkSession,
+    export_path: str,
+    log_path: str,
+    first_cases: int | None = None,
+    multiline: bool = True,
+    time_format: str | None = None,
 ) -> None:
-    """Clean a raw CSV export and replace the ordered CSV log, optionally cut to its ``first_cases``."""
+    """Clean a raw CSV export and replace the ordered CSV log, optionally cut to its ``first_cases``.
+
+    ``multiline`` says whether values may hold line breaks. ``time_format`` is a Spark datetime pattern for an export
+    whose times are not in ISO form.
+    """
+    raw = read_raw_events(spark, export_path, multiline=multiline)
     # Sorting samples its input before it shuffles; the stored copy spares a second parse of the text.
-    events = materialize(clean_events(read_raw_events(spark, export_path, multiline=multiline)))
+    events = materialize(clean_events(raw, time_format))
+    if events.isEmpty() and not raw.isEmpty():
+        logger.warning("No row of %s has an encounter and two readable times; is the time format right?", export_path)
     write_event_log(events if first_cases is None else first_n_cases(events, first_cases), log_path)
 
 
@@ -40,13 +58,15 @@ class ExportLoader:
     def __init__(self, spark: SparkSession, root: str):
         self.store = BatchStore(spark, root)
 
-    @scratch_tables()
-    def load_folder(self, folder: str) -> None:
-        """Load the files in ``folder`` that no earlier load has seen; the others are not opened."""
+    def load_folder(self, folder: str, files_per_load: int = FILES_PER_LOAD) -> None:
+        """Load the files in ``folder`` that no earlier load has seen, so many at a time; the others are not opened."""
         spark = self.store.spark
-        paths = [file.path for file in self._unseen(list_export_files(spark, folder)).collect()]
-        if paths:
-            self.load(read_export_lines(spark, paths))
+        files = list_export_files(spark, folder)
+        last_path = ""
+        while group := self._unseen(files.where(F.col("path") > last_path)).orderBy("path").head(files_per_load):
+            with scratch_tables():
+                self.load(read_export_lines(spark, [file.path for file in group]))
+            last_path = group[-1].path
 
     @scratch_tables()
     def load(self, lines: DataFrame) -> None:

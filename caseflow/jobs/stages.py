@@ -18,6 +18,8 @@ from caseflow.functions.grouping import CLINICAL_RULES, ActivityRule
 from caseflow.jobs import discovery, training
 from caseflow.jobs.ingest import ingest_export
 from caseflow.jobs.layout import ProjectLayout
+from caseflow.models.duration import ForestSettings
+from caseflow.operators.splits import DEFAULT_VALIDATION_FRACTION
 from caseflow.sources.folders import create_marker, exists, is_finished, reading
 
 logger = logging.getLogger(__name__)
@@ -28,18 +30,29 @@ MODEL_METRICS = "model_metrics"
 
 
 def run_model_stages(
-    spark: SparkSession, root: str, mode: str = ALL_STAGES, first_cases: int | None = None
+    spark: SparkSession,
+    root: str,
+    mode: str = ALL_STAGES,
+    first_cases: int | None = None,
+    multiline: bool = True,
+    time_format: str | None = None,
+    holdout: str = "random",
+    val_fraction: float = DEFAULT_VALIDATION_FRACTION,
+    settings: ForestSettings = ForestSettings(),
 ) -> training.Assessment | None:
-    """Run one of the ``MODEL_STAGES``, or all in order. Returns the evaluation if that stage ran."""
+    """Run one of the ``MODEL_STAGES``, or all in order. Returns the evaluation if that stage ran.
+
+    The options are those of ``ingest_export`` and ``training.train``.
+    """
     if mode not in (*MODEL_STAGES, ALL_STAGES):
         raise ValueError(f"The mode must be one of {', '.join(MODEL_STAGES)} or {ALL_STAGES}, not {mode!r}")
     layout = ProjectLayout(root)
     if mode in ("ingest", ALL_STAGES):
-        ingest_export(spark, layout.raw_export, layout.event_log, first_cases)
+        ingest_export(spark, layout.raw_export, layout.event_log, first_cases, multiline, time_format)
     if mode in ("features", ALL_STAGES):
         training.build_features_from_csv(spark, layout.event_log, layout.features)
     if mode in ("train", ALL_STAGES):
-        training.train(spark, layout.features, layout.models)
+        training.train(spark, layout.features, layout.models, holdout, settings, val_fraction)
     if mode in ("evaluate", ALL_STAGES):
         return training.evaluate(spark, layout.features, layout.models, layout.report(MODEL_METRICS))
     return None
@@ -87,6 +100,8 @@ def reproduce_discovery(
     force: bool = False,
     first_cases: int | None = None,
     rules: Sequence[ActivityRule] = CLINICAL_RULES,
+    multiline: bool = True,
+    time_format: str | None = None,
 ) -> list[str]:
     """Bring the log and the discovery reports up to date with the raw export; return the stages that ran."""
     layout = ProjectLayout(root)
@@ -94,8 +109,8 @@ def reproduce_discovery(
         "ingest",
         source=layout.raw_export,
         outputs=[layout.event_log],
-        settings=first_cases,
-        work=lambda: ingest_export(spark, layout.raw_export, layout.event_log, first_cases),
+        settings=(first_cases, multiline, time_format),
+        work=lambda: ingest_export(spark, layout.raw_export, layout.event_log, first_cases, multiline, time_format),
     )
     reports = _Stage(
         "discovery",

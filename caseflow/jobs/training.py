@@ -20,7 +20,7 @@ from caseflow.operators.activities import DEFAULT_TOP_K
 from caseflow.operators.cases import DURATION_COLUMN
 from caseflow.operators.event_log import EVENT_COLUMNS, named_events
 from caseflow.operators.features import Vocabulary, case_features
-from caseflow.operators.splits import HOLDOUTS, in_training, in_validation
+from caseflow.operators.splits import DEFAULT_VALIDATION_FRACTION, HOLDOUTS, in_training, in_validation
 from caseflow.plans.lineage import materialize, scratch_tables
 from caseflow.sources.csv_files import read_event_log
 from caseflow.sources.tables import read_features, write_features, write_output
@@ -78,11 +78,12 @@ def train(
     models: str,
     holdout: str = "random",
     settings: ForestSettings = ForestSettings(),
+    val_fraction: float = DEFAULT_VALIDATION_FRACTION,
 ) -> tuple[str, Assessment]:
     """Fit a model to the stored features less one of the ``HOLDOUTS``, validate and save it; also give its path."""
-    cases = HOLDOUTS[holdout](read_features(spark, features_path))
+    cases = HOLDOUTS[holdout](read_features(spark, features_path), val_fraction=val_fraction)
     assessment = Assessment.of(TrainingSet(cases.where(in_training())).fit(settings), cases)
-    path = save_model(spark, assessment.model, models, holdout=holdout, **assessment.metrics)
+    path = save_model(spark, assessment.model, models, holdout=holdout, val_fraction=val_fraction, **assessment.metrics)
     logger.info("Saved the model at %s; validation metrics: %s", path, assessment.metrics)
     return path, assessment
 
@@ -90,13 +91,14 @@ def train(
 def evaluate(spark: SparkSession, features_path: str, models: str, report_path: str) -> Assessment:
     """Measure the newest saved model on cases held out as in its training, and store the metrics."""
     path = latest_model_path(spark, models)
-    holdout = read_card(spark, path).holdout
+    card = read_card(spark, path).asDict()
+    holdout, val_fraction = card["holdout"], card.get("val_fraction") or DEFAULT_VALIDATION_FRACTION
     if holdout is None:
         raise ValueError(f"The model at {path} learned from all cases, so none is left to evaluate it on")
     model, features = load_model(spark, path), read_features(spark, features_path)
     if Vocabulary.of_features(features) != model.vocabulary:
         raise ValueError(f"The feature table at {features_path} counts other procedures than the model at {path}")
-    assessment = Assessment.of(model, HOLDOUTS[holdout](features))
+    assessment = Assessment.of(model, HOLDOUTS[holdout](features, val_fraction=val_fraction))
     report = assessment.held_out.agg(F.lit(path).alias("model_path"), F.count("*").alias("n_cases"))
     write_output(assessment.with_metrics(report), report_path)
     logger.info("Evaluated the model at %s: %s", path, assessment.metrics)

@@ -16,7 +16,11 @@ _CARD_SCHEMA = pa.schema(
         "vocabulary": pa.list_(pa.string()),
         "shortest_min": pa.float64(),
         "longest_min": pa.float64(),
+        "n_trees": pa.int32(),
+        "max_depth": pa.int32(),
         "holdout": pa.string(),
+        "val_fraction": pa.float64(),
+        "n_train": pa.int64(),
         "mae": pa.float64(),
         "r2": pa.float64(),
     }
@@ -26,13 +30,16 @@ _CARD_SCHEMA = pa.schema(
 def save_model(spark: SparkSession, model: DurationModel, folder: str, **validation: str | float | None) -> str:
     """Store a model and its vocabulary as the newest in ``folder``, and return its path.
 
-    ``validation`` is the ``holdout`` that it was kept from, if any, and its ``mae`` and ``r2`` there.
+    ``validation`` is the ``holdout`` that it was kept from, if any, with its ``val_fraction``, the ``n_train`` cases
+    left, and its ``mae`` and ``r2`` there.
     """
     card = {
         "predictors": model.predictors,
         "vocabulary": model.vocabulary.activities,
         "shortest_min": model.shortest_min,
         "longest_min": model.longest_min,
+        "n_trees": model.forest.getNumTrees,
+        "max_depth": model.forest.getMaxDepth(),
         **validation,
     }
     versions = Versions(spark, folder)
@@ -42,6 +49,11 @@ def save_model(spark: SparkSession, model: DurationModel, folder: str, **validat
     return path
 
 
+def has_model(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds a complete model."""
+    return bool(Versions(spark, folder).published())
+
+
 def latest_model_path(spark: SparkSession, folder: str) -> str:
     """Where the newest complete model in ``folder`` is."""
     versions = Versions(spark, folder)

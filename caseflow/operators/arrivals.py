@@ -18,9 +18,9 @@ from caseflow.plans.lineage import with_computed_once
 DAY_PARTS = (ALL_DAY, "day", "night")
 
 
-def timed_rows(raw: DataFrame) -> DataFrame:
+def timed_rows(raw: DataFrame, fmt: str | None = None) -> DataFrame:
     """Arrivals: raw rows with a valid ``start_ts`` and ``end_ts``, whether or not they name an encounter."""
-    parsed = with_computed_once(raw, start_ts=parse_utc("start_text"), end_ts=parse_utc("stop_text"))
+    parsed = with_computed_once(raw, start_ts=parse_utc("start_text", fmt=fmt), end_ts=parse_utc("stop_text", fmt=fmt))
     return drop_incomplete(parsed, ["start_ts", "end_ts"])
 
 

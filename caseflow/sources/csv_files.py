@@ -18,6 +18,7 @@ from caseflow.functions.times import format_utc, parse_utc
 from caseflow.operators.event_log import LOG_COLUMNS, drop_incomplete, order_events
 from caseflow.plans.joins import lookup
 from caseflow.plans.lineage import materialize, with_computed_once
+from caseflow.sources.csv_records import POSITION, join_records, with_file_position
 from caseflow.sources.folders import reading, replacing
 
 # Our column names and the headers that stand for them in a raw export.
@@ -38,8 +39,9 @@ CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 # With Spark's default, the empty string, a quoted empty value would be read as null.
 _NULL_MARK = "\0null\0"
 
-# A file whose values may hold line breaks is read by one task, so the files that we write are kept small.
-_MAX_ROWS_PER_FILE = 2_000_000
+# Splitting a file whose values may hold line breaks takes a second pass, so the files that we write are kept small.
+_MAX_ROWS_PER_FILE = 1_000_000
+_MIN_SPLIT_BYTES = 2**23
 
 
 def trim_column_names(rows: DataFrame) -> DataFrame:
@@ -52,31 +54,55 @@ def _in_counting_order(path: str) -> list[str | int]:
     return [int(piece) if i % 2 else piece for i, piece in enumerate(re.split(r"([0-9]+)", path))]
 
 
-def _with_position(scan: DataFrame, name: str) -> DataFrame:
-    """Add a struct that sorts the rows of a file scan by path and then as they stand in their file.
+def _with_position(rows: DataFrame, files: Sequence[str], name: str) -> DataFrame:
+    """Replace the ``POSITION`` columns by a struct that sorts rows by path and then as they stand in their file.
 
     The file's number stands in for its path, which would double the size of a row in every shuffle. The
     planner knows the exact size of the numbered list and broadcasts it only if it is small enough.
     """
-    paths = sorted((path.replace(":///", ":/", 1) for path in scan.inputFiles()), key=_in_counting_order)
+    paths = sorted((path.replace(":///", ":/", 1) for path in files), key=_in_counting_order)
     numbers = pa.table({"_path": pa.array(paths, pa.string()), "_file_no": pa.array(range(len(paths)), pa.int32())})
-    placed = scan.select(
-        "*",
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-    ).join(scan.sparkSession.createDataFrame(numbers), "_path", "left")
+    placed = rows.join(rows.sparkSession.createDataFrame(numbers), "_path", "left")
     file_no = F.coalesce("_file_no", F.raise_error(F.concat(F.lit("Unlisted input file: "), "_path")))
     position = F.struct(file_no.alias("file_no"), F.col("_block").alias("block"), F.col("_row").alias("row"))
-    return placed.withColumn(name, position).drop("_path", "_file_no", "_block", "_row")
-
-
-def _scan(spark: SparkSession, path: str, what: str, sep: str, multiline: bool) -> DataFrame:
-    """Every column as text. A file whose header differs from the others fails the read."""
+    return placed.withColumn(name, position).drop("_file_no", *POSITION)
+
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    """Whether some file holds more than twice what Spark would give to one task."""
+    largest, total = spark.read.format("binaryFile").load(path).agg(F.max("length"), F.sum("length")).first()
+    settings = spark._jsparkSession.sessionState().conf()
+    per_core = (total or 0) / spark.sparkContext.defaultParallelism
+    return (largest or 0) > 2 * min(settings.filesMaxPartitionBytes(), max(_MIN_SPLIT_BYTES, per_core))
+
+
+def _parse_in_splits(spark: SparkSession, path: str, names: Sequence[str], options: dict[str, str]) -> DataFrame:
+    """The rows that Spark's own reader would give, with their ``POSITION``."""
+    records = join_records(spark.read.text(path, lineSep="\n"), options["sep"])
+    fields = F.from_csv("record", F.lit(", ".join(f"c{number} string" for number in range(len(names)))), options)
+    place = F.struct("_block", "_row")
+    first = F.min(place).alias("_header"), F.min_by("record", place).alias("record")
+    headers = materialize(records.where(F.col("_block") == 0).groupBy("_path").agg(*first))
+    if headers.select(F.lower(F.to_json(fields))).distinct().count() > 1:
+        raise ValueError(f"The files at {path} have different headers")
+    if not headers.where(F.col("record").contains("\r")).isEmpty():
+        raise ValueError(f"The lines of the files at {path} must end in a line feed")
+    data = records.join(headers.drop("record"), "_path").where(place != F.col("_header"))
+    return data.select(F.inline(F.array(fields)), *POSITION).toDF(*names, *POSITION)
+
+
+def _scan(
+    spark: SparkSession, path: str, what: str, sep: str, multiline: bool, position: str | None = None
+) -> DataFrame:
+    """Every column as text, and each row's ``position`` if named. A file with another header fails the read."""
+    options = {name: str(value) for name, value in {**CSV_OPTIONS, "sep": sep, "nullValue": _NULL_MARK}.items()}
     with reading(spark, what, path):
-        return spark.read.csv(
-            path, sep=sep, multiLine=multiline, nullValue=_NULL_MARK, enforceSchema=False, **CSV_OPTIONS
-        )
+        scan = spark.read.options(**options).csv(path, multiLine=multiline, enforceSchema=False)
+    if multiline and len(sep.encode()) == 1 and _has_large_file(spark, path):
+        rows = _parse_in_splits(spark, path, scan.columns, options)
+    else:
+        rows = with_file_position(scan)
+    return _with_position(rows, scan.inputFiles(), position) if position else rows.drop(*POSITION)
 
 
 def _by_header(rows: DataFrame, headers: Mapping[str, str], what: str, path: str) -> DataFrame:
@@ -91,10 +117,10 @@ def _by_header(rows: DataFrame, headers: Mapping[str, str], what: str, path: str
 def read_raw_events(spark: SparkSession, path: str, sep: str = ";", multiline: bool = True) -> DataFrame:
     """A raw export as text: ``row_id``, ``encounter``, ``start_text``, ``stop_text`` and ``description``.
 
-    A file whose values may hold line breaks must be read by one task. Pass ``multiline=False`` for an export
-    that has none, and large files are split as well.
+    Large files are read by many tasks. Pass ``multiline=False`` if no value holds a line break, which spares them
+    the pass that finds where records begin.
     """
-    rows = _with_position(_scan(spark, path, "raw export", sep, multiline), "row_id")
+    rows = _scan(spark, path, "raw export", sep, multiline, position="row_id")
     return _by_header(rows, EXPORT_HEADERS, "raw export", path).select("row_id", *EXPORT_HEADERS)
 
 
@@ -123,7 +149,7 @@ def read_export_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def read_event_log(
-    spark: SparkSession, path: str, strict: bool = False, columns: Sequence[str] = LOG_COLUMNS
+    spark: SparkSession, path: str, strict: bool = False, columns: Sequence[str] = LOG_COLUMNS, multiline: bool = True
 ) -> DataFrame:
     """The complete events of a CSV log. One with an unreadable time is dropped, or fails the job if ``strict``.
 
@@ -131,8 +157,8 @@ def read_event_log(
     Materialize the result before reading it twice: that parses the text once and pins the positions.
     """
     headers = {**LOG_HEADERS, "time_ts": LOG_TIME_HEADER} if "time_ts" in columns else LOG_HEADERS
-    rows = _scan(spark, path, "event log", ",", multiline=True)
-    rows = _by_header(_with_position(rows, "seq") if "seq" in columns else rows, headers, "event log", path)
+    rows = _scan(spark, path, "event log", ",", multiline, position="seq" if "seq" in columns else None)
+    rows = _by_header(rows, headers, "event log", path)
     texts = {name: f"_{name}_text" for name in headers if name.endswith("_ts")}
     times = {name: parse_utc(text, strict) for name, text in texts.items()}
     return drop_incomplete(with_computed_once(rows.withColumnsRenamed(texts), **times)).select(*columns)

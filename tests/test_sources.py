@@ -1,4 +1,5 @@
 import csv
+import random
 from datetime import datetime, timezone
 
 import pytest
@@ -6,7 +7,10 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from caseflow.__main__ import main
+from caseflow.jobs.ingest import ExportLoader
 from caseflow.operators.event_log import to_event_log
+from caseflow.sources import csv_files
 from caseflow.sources.batch_store import DELETED, BatchStore
 from caseflow.sources.csv_files import (
     list_export_files,
@@ -167,3 +171,53 @@ def test_compaction_keeps_the_content_and_later_batches_still_apply(store):
     with store.batch(11) as write:
         write("items", store.snapshot("items", as_of=9))
     assert_same_rows(store.upserted("items", ["key"]), [(1, "b"), (3, "a")])
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_one_export_with_quoted_line_breaks_is_read_by_many_tasks_in_order(spark, tmp_path, ending):
+    rng = random.Random(7)
+    pieces = ["a", "é", ";", '"', '";', ';"', "\n", "\n\n", " ", "\\", "line\n" * 3]
+    records = [[f"e{i}", "s", "t", "".join(rng.choices(pieces, k=rng.randint(1, 6)))] for i in range(1500)]
+    records[700][3] = "a value that is longer than several blocks;\n" * 300
+    export = tmp_path / "export.csv"
+    with export.open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, delimiter=";", lineterminator=ending).writerows([csv_files.EXPORT_HEADERS.values(), *records])
+        file.write(f'{ending}e;s;t;a 5" needle{ending}e;;"";last')
+    expected = [*map(tuple, records), ("e", "s", "t", 'a 5" needle'), ("e", None, "", "last")]
+
+    whole = read_raw_events(spark, str(export))
+    assert rows(whole.orderBy("row_id").drop("row_id")) == expected
+    small_blocks = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.execution.arrow.maxRecordsPerBatch": "97"}
+    with support.settings(spark, small_blocks):
+        split, arrivals = read_raw_events(spark, str(export)), read_arrivals(spark, str(export))
+    assert rows(split.orderBy("row_id").drop("row_id")) == expected
+    assert split.select("row_id.block").distinct().count() > 8
+    assert_same_rows(arrivals, expected)
+
+
+def test_large_files_with_different_headers_are_refused(spark, tmp_path):
+    for name, header in {"a.csv": "START;STOP", "b.csv": "STOP;START"}.items():
+        (tmp_path / name).write_text(f"{header}\n" + "x;y\n" * 200)
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}), pytest.raises(ValueError, match="headers"):
+        read_arrivals(spark, str(tmp_path))
+
+
+def test_the_command_line_takes_another_time_format_and_warns_without_it(spark, tmp_path, caplog):
+    (tmp_path / "data/raw").mkdir(parents=True)
+    (tmp_path / "data/raw/a.csv").write_text("ENCOUNTER;START;STOP;DESCRIPTION\nc;03/01/2021 00:05;03/01/2021 00:09;a\n")
+    command = ["model", str(tmp_path), "--mode", "ingest", "--no-multiline"]
+    assert main(command, spark) == 0 and "is the time format right" in caplog.text
+    assert main([*command, "--time-format", "MM/dd/yyyy HH:mm"], spark) == 0
+    assert rows(read_event_log(spark, str(tmp_path / "data/event_log")).drop("seq")) == [("c", "a", at(5), at(9))]
+    assert main(["dashboard", str(tmp_path), "--time-format", "MM/dd/yyyy HH:mm"], spark) == 0
+
+
+def test_a_folder_of_exports_is_loaded_in_groups_until_no_file_is_left(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name in "abc":
+        line = f"{name};2021-03-01T00:00:00Z;2021-03-01T00:05:00Z;x"
+        (tmp_path / f"in/{name}.csv").write_text(f"ENCOUNTER;START;STOP;DESCRIPTION\n{line}\n")
+    loader = ExportLoader(spark, str(tmp_path / "state"))
+    loader.load_folder(str(tmp_path / "in"), files_per_load=2)
+    assert sorted(rows(loader.events().select("case_id"))) == [("a",), ("b",), ("c",)]
+    assert loader.store.next_batch_id() == 2
