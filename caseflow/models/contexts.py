@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.columns import or_zero
-from caseflow.plans.joins import join_null_safe, measured
+from caseflow.plans.joins import Lookup
 
 
 def _depth(context: Sequence[str]) -> Column:
@@ -23,40 +23,40 @@ def _depth(context: Sequence[str]) -> Column:
 
 def _with_learned(rows: DataFrame, table: DataFrame, context: Sequence[str]) -> tuple[DataFrame, list[Column]]:
     """Attach the struct ``learned`` of each prefix, shortest first; null where training never saw it."""
-    table = measured(table)
-    rows = rows.withColumn("_learned_0", table.where(F.col("depth") == 0).select("learned").scalar())
+    whole = Lookup(table, context)
+    rows = rows.withColumn("_learned_0", whole.table.where(F.col("depth") == 0).select("learned").scalar())
     for depth in range(1, len(context) + 1):
-        level = table.where(F.col("depth") == depth)
+        level = whole.table.where(F.col("depth") == depth)
         level = level.select(*context[:depth], F.col("learned").alias(f"_learned_{depth}"))
-        rows = join_null_safe(rows, level, context[:depth], "left")
+        rows = Lookup(level, context[:depth], whole.is_small).join(rows, "left")
     return rows, [F.col(f"_learned_{depth}") for depth in range(len(context) + 1)]
 
 
-def predict_mean(
-    training: DataFrame, rows: DataFrame, context: Sequence[str], target: Column, prior_weight: float = 20
-) -> DataFrame:
-    """Add to ``rows`` an ``estimate`` of the mean ``target`` in their context.
+def learn_means(training: DataFrame, context: Sequence[str], target: Column) -> DataFrame:
+    """The model for ``predict_mean``: the count and the total ``target`` of every prefix of the context."""
+    totals = F.sum("n").alias("n"), F.sum("total").alias("total")
+    finest = training.groupBy(*context).agg(F.count(target).alias("n"), F.sum(target.cast("double")).alias("total"))
+    return finest.rollup(*context).agg(_depth(context), F.struct(*totals).alias("learned"))
+
+
+def predict_mean(means: DataFrame, rows: DataFrame, context: Sequence[str], prior_weight: float = 20) -> DataFrame:
+    """Add to ``rows`` an ``estimate`` of the mean target in their context.
 
     Each context's mean is pulled towards the estimate for the next shorter one, which counts as
     ``prior_weight`` observations.
     """
-    totals = F.sum("n").alias("n"), F.sum("total").alias("total")
-    finest = training.groupBy(*context).agg(F.count("*").alias("n"), F.sum(target.cast("double")).alias("total"))
-    table = finest.rollup(*context).agg(_depth(context), F.struct(*totals).alias("learned"))
-    joined, (overall, *narrower) = _with_learned(rows, table, context)
-    estimate = overall["total"] / overall["n"]
+    joined, (overall, *narrower) = _with_learned(rows, means, context)
+    estimate = F.try_divide(overall["total"], overall["n"])
     for level in narrower:
         estimate = (or_zero(level["total"]) + estimate * prior_weight) / (or_zero(level["n"]) + prior_weight)
     return joined.select(*rows.columns, estimate.alias("estimate"))
 
 
-def predict_label(
-    training: DataFrame, rows: DataFrame, context: Sequence[str], label: Column, min_support: int = 10
-) -> DataFrame:
-    """Add to ``rows`` the commonest ``label`` as ``estimate``, and its share as ``confidence``.
+def learn_labels(training: DataFrame, context: Sequence[str], label: Column, min_support: int = 10) -> DataFrame:
+    """The model for ``predict_label``: the commonest ``label`` of the contexts that can be trusted.
 
-    The longest context that training saw at least ``min_support`` times decides; failing that, the first
-    column alone, however rare; failing that, all of training.
+    Those are the ones that training saw at least ``min_support`` times, the first column alone, however rare, and
+    all of training.
     """
     finest = training.groupBy(*context, label.alias("label")).agg(F.count("*").alias("n"))
     prefixes = [[*context[:depth], "label"] for depth in range(len(context) + 1)]
@@ -64,6 +64,10 @@ def predict_label(
     commonest, support = F.min_by("label", F.struct(-F.col("n"), "label")), F.sum("n")
     learned = F.struct(commonest.alias("estimate"), (F.max("n") / support).alias("confidence"))
     table = counts.groupBy(*context, "depth").agg(learned.alias("learned"), support.alias("support"))
-    trusted = table.where((F.col("support") >= min_support) | (F.col("depth") <= 1))
-    joined, levels = _with_learned(rows, trusted, context)
+    return table.where((F.col("support") >= min_support) | (F.col("depth") <= 1))
+
+
+def predict_label(labels: DataFrame, rows: DataFrame, context: Sequence[str]) -> DataFrame:
+    """Add to ``rows`` the label of their longest trusted context as ``estimate``, and its share as ``confidence``."""
+    joined, levels = _with_learned(rows, labels, context)
     return joined.withColumn("_best", F.coalesce(*reversed(levels))).select(*rows.columns, "_best.*")

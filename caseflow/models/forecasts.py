@@ -1,24 +1,32 @@
 """Predictions made while an encounter runs: its next step, its next wait, its time left, its risk of a long stay.
 
-Each function learns from the older cases and predicts for the newest ones, using only what was known when
-the event in question had happened.
+They use only what was known when the event in question had happened. A ``Forecaster`` can be saved and applied to
+any log; the ``forecast_`` functions test the same models, by learning from the older cases and predicting the newest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.calendar import DAY_HOURS, SATURDAY, time_of_day
 from caseflow.functions.columns import ColumnOrName, as_column, or_zero
 from caseflow.functions.times import log_minutes, minutes_between
-from caseflow.models.contexts import predict_label, predict_mean
+from caseflow.models.contexts import learn_labels, learn_means, predict_label, predict_mean
+from caseflow.models.registry import latest_model_path
 from caseflow.operators.cases import lasting_cases
 from caseflow.operators.event_log import EVENT_ORDER
 from caseflow.operators.histories import event_histories
 from caseflow.operators.splits import in_training, in_validation, split_by_time, time_cutoff, with_split
 from caseflow.plans.lineage import materialize
 from caseflow.plans.quantiles import distribution, quantile
+from caseflow.sources.folders import Versions
+
+_STEP_CONTEXT = ["activity", "case_age", "prev_activity", "is_repeat"]
+_WAIT_CONTEXT = ["activity", "case_age", "is_day", "is_weekend", "pace"]
+_REMAINING_CONTEXT = ["activity", "case_age", "stage", "prev_activity", "is_day"]
 
 
 def _magnitude(value: ColumnOrName, base: float) -> Column:
@@ -26,8 +34,8 @@ def _magnitude(value: ColumnOrName, base: float) -> Column:
     return F.floor(F.log(float(base), as_column(value) + 1))
 
 
-def _split_histories(events: DataFrame, context: list[str], target: str) -> DataFrame:
-    """The ``context`` and ``target`` of every event, split by the start of its case."""
+def histories_in_context(events: DataFrame) -> DataFrame:
+    """``event_histories`` with the coarse classes that contexts are made of."""
     classes = {
         "case_age": _magnitude("step_no", 16),
         "stage": _magnitude("step_no", 2),
@@ -36,20 +44,65 @@ def _split_histories(events: DataFrame, context: list[str], target: str) -> Data
         "is_weekend": F.col("weekday_no") >= SATURDAY,
         "is_repeat": F.col("n_same_before") > 0,
     }
-    histories = event_histories(events).withColumns(classes)
+    return event_histories(events).withColumns(classes)
+
+
+class Forecaster(NamedTuple):
+    """The tables that predict an event's successor, the wait for it, and the time left in its case."""
+
+    next_step: DataFrame
+    wait: DataFrame
+    remaining_time: DataFrame
+
+    @classmethod
+    def learn(cls, histories: DataFrame) -> Forecaster:
+        """Learn from the ``histories_in_context`` of finished cases."""
+        successor = F.col("next_activity")
+        return cls(
+            learn_labels(histories.where(successor.isNotNull()), _STEP_CONTEXT, successor),
+            learn_means(histories, _WAIT_CONTEXT, log_minutes("waiting_min")),
+            learn_means(histories, _REMAINING_CONTEXT, log_minutes("remaining_min")),
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Forecaster:
+        """The newest complete forecaster in ``folder``."""
+        path = latest_model_path(spark, folder)
+        return cls(*(spark.read.parquet(f"{path}/{name}") for name in cls._fields))
+
+    def save(self, folder: str) -> Forecaster:
+        """Store it as the newest in ``folder``, and return it as stored."""
+        versions = Versions(self.wait.sparkSession, folder)
+        with versions.writing(versions.next_number()) as path:
+            for name, table in self._asdict().items():
+                table.write.parquet(f"{path}/{name}")
+        return self.load(versions.spark, folder)
+
+    def predict(self, histories: DataFrame) -> DataFrame:
+        """Add ``predicted_activity``, ``predicted_wait_min`` and ``predicted_remaining_min``."""
+        minutes = F.expm1("estimate")
+        rows = predict_label(self.next_step, histories, _STEP_CONTEXT).withColumnRenamed("estimate", "predicted_activity")
+        rows = predict_mean(self.wait, rows, _WAIT_CONTEXT).withColumn("predicted_wait_min", minutes).drop("estimate")
+        rows = predict_mean(self.remaining_time, rows, _REMAINING_CONTEXT)
+        return rows.withColumn("predicted_remaining_min", minutes).drop("estimate")
+
+
+def _split_histories(events: DataFrame, context: list[str], target: str) -> DataFrame:
+    """The ``context`` and ``target`` of every event, split by the start of its case."""
+    histories = histories_in_context(events)
     histories = materialize(histories.select("seq", "case_id", "encounter_start", "step_no", *context, target))
     return with_split(histories, F.col("encounter_start") >= time_cutoff(histories.where(F.col("step_no") == 1)))
 
 
 def forecast_next_activity(events: DataFrame) -> DataFrame:
     """For each validation event that has a successor: the ``predicted_activity`` and its ``confidence``."""
-    context = ["activity", "case_age", "prev_activity", "is_repeat"]
-    rows, goes_on = _split_histories(events, context, "next_activity"), F.col("next_activity").isNotNull()
+    rows, goes_on = _split_histories(events, _STEP_CONTEXT, "next_activity"), F.col("next_activity").isNotNull()
     training, label = rows.where(in_training() & goes_on), F.col("next_activity")
     if training.isEmpty():
         # No training case goes on after its first event, so fall back on the names that training saw at all.
         training, label = rows.where(in_training()), F.col("activity")
-    predicted = predict_label(training, rows.where(in_validation() & goes_on), context, label)
+    labels = learn_labels(training, _STEP_CONTEXT, label)
+    predicted = predict_label(labels, rows.where(in_validation() & goes_on), _STEP_CONTEXT)
     return predicted.where(F.col("estimate").isNotNull()).select(
         "seq", "case_id", "activity", "next_activity", F.col("estimate").alias("predicted_activity"), "confidence"
     )
@@ -59,18 +112,19 @@ def _forecast_minutes(events: DataFrame, context: list[str], target: str) -> Dat
     """Minutes are averaged on the log scale, or a few stays of months would decide every estimate."""
     rows = _split_histories(events, context, target)
     known = rows.where(F.col(target).isNotNull())
-    predicted = predict_mean(known.where(in_training()), known.where(in_validation()), context, log_minutes(target))
+    means = learn_means(known.where(in_training()), context, log_minutes(target))
+    predicted = predict_mean(means, known.where(in_validation()), context)
     return predicted.select("seq", "case_id", target, or_zero(F.expm1("estimate")).alias("predicted_min"))
 
 
 def forecast_waits(events: DataFrame) -> DataFrame:
     """For each validation event that has a successor: the true ``waiting_min`` and its ``predicted_min``."""
-    return _forecast_minutes(events, ["activity", "case_age", "is_day", "is_weekend", "pace"], "waiting_min")
+    return _forecast_minutes(events, _WAIT_CONTEXT, "waiting_min")
 
 
 def forecast_remaining_time(events: DataFrame) -> DataFrame:
     """For each validation event: the true ``remaining_min`` of its case and the ``predicted_min``."""
-    return _forecast_minutes(events, ["activity", "case_age", "stage", "prev_activity", "is_day"], "remaining_min")
+    return _forecast_minutes(events, _REMAINING_CONTEXT, "remaining_min")
 
 
 def _openings(events: DataFrame) -> DataFrame:
@@ -91,5 +145,6 @@ def forecast_long_stays(events: DataFrame, percentile: float = 0.9) -> DataFrame
     limit = distribution(cases.where(in_training()), [], "duration_min").agg(quantile(percentile)).first()[0]
     cases = cases.withColumn("is_long", F.col("duration_min") > F.lit(limit).cast("double"))
     context = ["first_activity", "second_activity", "pace", "time_of_day"]
-    predicted = predict_mean(cases.where(in_training()), cases.where(in_validation()), context, F.col("is_long"))
+    risks = learn_means(cases.where(in_training()), context, F.col("is_long"))
+    predicted = predict_mean(risks, cases.where(in_validation()), context)
     return predicted.select("case_id", "duration_min", "is_long", F.col("estimate").alias("risk")).dropna()

@@ -8,20 +8,26 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.jobs import training
+from caseflow.jobs import forecasting, retraining, training
 from caseflow.jobs.layout import ProjectLayout
 from caseflow.jobs.stages import MODEL_METRICS
 from caseflow.models import forecasts, metrics
 from caseflow.models.clustering import JourneyTypes
-from caseflow.models.duration import NoTrainingData, fit_duration_model
+from caseflow.models.duration import ForestSettings, NoTrainingData, fit_duration_model
 from caseflow.models.monitoring import procedure_effects
-from caseflow.models.registry import save_model
+from caseflow.models.registry import has_model, save_model
 from caseflow.operators.cases import lasting_cases
 from caseflow.operators.discovery import dfg_performance
 from caseflow.operators.event_log import with_next_event
 from caseflow.operators.features import Vocabulary, case_features
-from caseflow.operators.splits import in_training, in_validation, split_by_time, split_random
-from caseflow.plans.lineage import materialize, work_folder
+from caseflow.operators.splits import (
+    DEFAULT_VALIDATION_FRACTION,
+    in_training,
+    in_validation,
+    split_by_time,
+    split_random,
+)
+from caseflow.plans.lineage import materialize, scratch_tables, work_folder
 from caseflow.queries import inputs
 from caseflow.queries import shared_sql as sql
 from caseflow.sources.tables import read_table
@@ -51,10 +57,11 @@ def _project_with_features(spark: SparkSession, folder: str) -> ProjectLayout:
     return layout
 
 
-def save_serving_model(spark: SparkSession, folder: str) -> str:
-    """Fit the duration model to all cases of the log and save it; return the model folder."""
-    models = work_folder(spark, "models")
-    save_model(spark, fit_duration_model(case_features(inputs.procedures(spark, folder))), models)
+def serving_models(spark: SparkSession, folder: str, models: str) -> str:
+    """The model folder ``models``. If it holds no model, one is fitted to all cases of the log and saved there."""
+    if not has_model(spark, models):
+        with scratch_tables():
+            save_model(spark, fit_duration_model(case_features(inputs.procedures(spark, folder))), models)
     return models
 
 
@@ -93,10 +100,17 @@ def tune_duration_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trials.select("n_trees", "max_depth", "case_id", "duration_min", "prediction_min", "mae", "is_best")
 
 
-def score_procedure_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The duration that the newest saved model predicts for every submitted procedure list."""
-    requests, models = read_table(spark, sf_dir, "procedure_requests"), save_serving_model(spark, sf_dir)
-    predictions = training.score_requests(requests, models, work_folder(spark, "predictions"))
+def score_procedure_requests(
+    spark: SparkSession, sf_dir: str, root: str | None = None, models: str | None = None
+) -> DataFrame:
+    """The duration that the newest saved model predicts for every submitted procedure list, as stored in ``root``.
+
+    The model is the newest in ``models``, by default a folder in ``root``; one is trained only if there is none.
+    """
+    root = root or work_folder(spark, "scoring")
+    requests = read_table(spark, sf_dir, "procedure_requests")
+    models = serving_models(spark, sf_dir, models or f"{root}/models")
+    predictions = training.score_requests(requests, models, f"{root}/predictions")
     return predictions.select("request_id", "event_count", "known_count", "prediction_minutes")
 
 
@@ -156,6 +170,31 @@ GROUP BY 1, 2
 """
 
 
+def retrain_on_schedule(
+    spark: SparkSession,
+    sf_dir: str,
+    root: str | None = None,
+    holdout: str = "newest",
+    val_fraction: float = DEFAULT_VALIDATION_FRACTION,
+    max_depth: int = ForestSettings.max_depth,
+) -> DataFrame:
+    """Keep one duration model per half-year in ``root``, and score each encounter with the one in force."""
+    events, root = inputs.procedures(spark, sf_dir), root or work_folder(spark, "retraining")
+    return retraining.retrain_half_yearly(events, root, holdout, val_fraction, ForestSettings(max_depth=max_depth))
+
+
+def forecast_running_cases(
+    spark: SparkSession, sf_dir: str, root: str | None = None, models: str | None = None
+) -> DataFrame:
+    """The next procedure, the wait and the time left of every running encounter, as stored in ``root``.
+
+    The models are the newest in ``models``, by default a folder in ``root``; they are learned only if there are none.
+    """
+    root = root or work_folder(spark, "forecasts")
+    events, standard = inputs.events(spark, sf_dir), read_table(spark, sf_dir, "pathway_edges")
+    return forecasting.forecast_running_cases(events, standard, models or f"{root}/models", f"{root}/forecasts")
+
+
 def next_activity_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict each next procedure of the newest encounters from the encounter so far."""
     return forecasts.forecast_next_activity(inputs.events(spark, sf_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.plans.lineage import work_folder
 from caseflow.queries import shared_sql as sql
-from caseflow.queries.models import save_serving_model
+from caseflow.queries.models import serving_models
 from caseflow.sources.tables import read_table, stream_table
 from caseflow.streaming.alerts import StallAlerts
 from caseflow.streaming.boards import CaseBoard, HourlyBoard
@@ -107,8 +107,14 @@ WHERE next_start > due_ts
 """
 
 
-def stream_score_requests(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
-    """Answer a stream of procedure lists with predictions from the saved model, once per request."""
-    job = RequestScorer(spark, root or work_folder(spark, "live-predictions"), save_serving_model(spark, sf_dir))
+def stream_score_requests(
+    spark: SparkSession, sf_dir: str, root: str | None = None, models: str | None = None
+) -> DataFrame:
+    """Answer a stream of procedure lists with predictions from the saved model, once per request.
+
+    The model is the newest in ``models``, by default a folder in ``root``; one is trained only if there is none.
+    """
+    root = root or work_folder(spark, "live-predictions")
+    job = RequestScorer(spark, root, serving_models(spark, sf_dir, models or f"{root}/models"))
     answers = job.catch_up(stream_table(spark, sf_dir, "procedure_requests"))
     return answers.select("request_id", "requested_ts", "event_count", "prediction_minutes")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from caseflow.models.contexts import predict_label, predict_mean
+from caseflow.models.contexts import learn_labels, learn_means, predict_label, predict_mean
 from caseflow.queries import models
 from caseflow.queries import shared_sql as sql
 from tests.support import assert_same_rows, at, frame, ordered_cases, rank_correlation, rows, run_sql, write_tables
@@ -22,9 +22,10 @@ PREDICTIONS = {
 def test_rare_and_unseen_contexts_lean_on_wider_ones(spark):
     training = frame(spark, [("a", "x", 9), ("a", None, 3), ("b", "x", 0)], "wide string, narrow string, y int")
     asked = frame(spark, [("a", None), ("a", "new"), ("new", "x")], "wide string, narrow string")
-    means = predict_mean(training, asked, ["wide", "narrow"], F.col("y"), prior_weight=1)
+    context = ["wide", "narrow"]
+    means = predict_mean(learn_means(training, context, F.col("y")), asked, context, prior_weight=1)
     assert_same_rows(means, [("new", "x", 4.0), ("a", "new", (12 + 4) / 3), ("a", None, (3 + 16 / 3) / 2)])
-    labels = predict_label(training, asked, ["wide", "narrow"], F.col("y"), min_support=1)
+    labels = predict_label(learn_labels(training, context, F.col("y"), min_support=1), asked, context)
     assert_same_rows(labels, [("a", None, 3, 1.0), ("a", "new", 3, 0.5), ("new", "x", 0, 1 / 3)])
 
 
