@@ -6,6 +6,8 @@ a daylight-saving change in that zone cannot stretch or shift a span.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -70,6 +72,12 @@ def parse_utc(text: ColumnOrName, strict: bool = False, fmt: str | None = None)
     return F.coalesce(parsed, F.when(text != "", F.raise_error(F.concat(F.lit("Unreadable time: "), text))))
 
 
+def parse_exact_layout(text: ColumnOrName, layout: str) -> Column:
+    """Read text as a UTC time in a numeric Spark pattern, with every digit written and nothing around it."""
+    shape = re.sub("[yMdHmsS]", "[0-9]", re.escape(layout.replace("'", "")))
+    return F.when(as_column(text).rlike(rf"\A{shape}\z"), _parse_pattern(as_column(text), layout))
+
+
 def format_utc(time: ColumnOrName) -> Column:
     """Text like ``2021-03-04 09:15:00+00:00``, with decimals only where the time has them."""
     return F.concat(as_column(time).cast("string"), F.lit("+00:00"))

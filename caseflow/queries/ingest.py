@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.jobs.ingest import ExportLoader, audit_export
+from caseflow.jobs.recovery import MONTH_FIRST_LAYOUTS, RecoverableLog
 from caseflow.operators.cleaning import DEFAULT_COHORT_SIZE, clean_first_cases
 from caseflow.plans.lineage import work_folder
 from caseflow.queries import shared_sql as sql
@@ -91,3 +94,13 @@ SELECT issue, count(row_id) AS n_rows, n_rows / (SELECT greatest(count(*), 1) FR
 FROM issues LEFT JOIN flawed USING (issue)
 GROUP BY issue
 """
+
+
+def recover_quarantined_rows(
+    spark: SparkSession, sf_dir: str, root: str | None = None, layouts: Sequence[str] = MONTH_FIRST_LAYOUTS
+) -> DataFrame:
+    """Read the rows that ingest set aside again with further time ``layouts``, and tell what became of each."""
+    log = RecoverableLog(spark, root or work_folder(spark, "recovered-log"))
+    log.ingest(read_table(spark, sf_dir, "raw_procedures"))
+    log.recover(layouts)
+    return log.outcomes()

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseflow.jobs.release import DEFAULT_MIN_CASES, release_log
 from caseflow.operators import patterns, variants
 from caseflow.operators.eventual_order import eventual_pairs
+from caseflow.plans.lineage import work_folder
 from caseflow.queries import inputs
 from caseflow.queries import shared_sql as sql
 
@@ -79,3 +81,17 @@ def frequent_activity_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def frequent_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Orders of two to four procedures that many encounters follow, with any others in between."""
     return patterns.common_sequences(inputs.events(spark, sf_dir))
+
+
+def release_pseudonymous_log(
+    spark: SparkSession,
+    sf_dir: str,
+    root: str | None = None,
+    secret: str = "release-42:",
+    min_cases: int = DEFAULT_MIN_CASES,
+) -> DataFrame:
+    """Publish at ``root`` a log without ids, exact dates, or paths that fewer than ``min_cases`` encounters share.
+
+    The default ``secret`` is only for trials: anyone who knows it can test guesses at encounter ids.
+    """
+    return release_log(inputs.events(spark, sf_dir), root or work_folder(spark, "release"), secret, min_cases).log

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.operators import bottlenecks, cases, occupancy
+from caseflow.operators import bottlenecks, cases, occupancy, stay_factors, visits
 from caseflow.queries import inputs
 from caseflow.queries import shared_sql as sql
+from caseflow.sources.tables import read_table
 
 
 def bottleneck_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -257,3 +258,14 @@ SELECT crowd, count(*) AS n, avg(waiting_min) AS mean_wait_min,
 FROM crowded
 GROUP BY crowd
 """
+
+
+def patient_return_visits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each patient's encounters in order, and whether they came back within 72 hours of one."""
+    linked = visits.return_visits(visits.patient_visits(read_table(spark, sf_dir, "raw_procedures")), within_hours=72)
+    return linked.withColumnRenamed("returned", "returned_72h")
+
+
+def long_stay_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How stays with each procedure, repeated procedure and kind of arrival time compare with those without."""
+    return stay_factors.long_stay_factors(inputs.events(spark, sf_dir))
