@@ -48,14 +48,16 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 def attach(docs: DataFrame, table: DataFrame, key: Mapping[str, Column], hot_keys: bool = False) -> DataFrame:
     """Add the other columns of ``table`` to the rows whose ``key`` expressions equal its columns of those names.
 
-    ``table`` is stored, so Spark knows whether it is small enough to broadcast, and it has each key once. Rows
-    without a match get nulls. With ``hot_keys``, the key may be null, and it is salted if the rows must move.
+    ``table`` has each key once, and rows without a match get nulls. A table about single documents grows with the
+    corpus, so it is never broadcast; hashing it spares the texts a sort. With ``hot_keys``, such as sources, the key
+    may be null, and the table is broadcast if it measures small enough and salted otherwise.
     """
     names = {name: unused_name(name, docs, table) for name in key}
     rows = docs.withColumns({names[name]: value for name, value in key.items()})
     rows = rows.drop(*(name for name in table.columns if name not in key))
     table, on = table.withColumnsRenamed(names), list(names.values())
-    return (lookup(rows, table, on, "left") if hot_keys else rows.join(table, on, "left")).drop(*on)
+    joined = lookup(rows, table, on, "left") if hot_keys else rows.join(table.hint("shuffle_hash"), on, "left")
+    return joined.drop(*on)
 
 
 def with_fields(docs: DataFrame, struct: Column) -> DataFrame:

@@ -123,7 +123,7 @@ def drop_near_duplicates(
     others = F.to_json(F.struct(F.lit(0), *(docs[i] for i, name in enumerate(docs.columns) if name != text_col)))
     keyed = docs.withColumns(dict(zip(on, key.values())))
     ranked = keyed.withColumn(rank, F.row_number().over(Window.partitionBy(*on).orderBy(others)))
-    dropped = duplicates.where(~F.col("is_representative")).select(*key).toDF(*on)
+    dropped = duplicates.where(~F.col("is_representative")).select(*key).toDF(*on).hint("shuffle_hash")
     return ranked.where(F.col(rank) == 1).join(dropped, on, "left_anti").drop(*on, rank)
 
 
@@ -251,7 +251,7 @@ def _link(wanted: DataFrame, members: DataFrame, texts: DataFrame, shingler: Shi
     known = _memberships(members).select("node", "leaf", "copies", "first.*", "earlier")
     visits = F.collect_list(F.struct("leaf", "block", "partner_block", "earlier")).alias("visits")
     travellers = materialize(wanted.join(known, ["node", "leaf"]).groupBy("node", "copies", *_DOCUMENT).agg(visits))
-    with_texts = texts.join(travellers, _DOCUMENT).dropDuplicates(["node"])
+    with_texts = texts.join(travellers.hint("shuffle_hash"), _DOCUMENT).dropDuplicates(["node"])
     rows = with_texts.select("node", "copies", "text", F.inline("visits"))
     tiles = _tiles(rows, "node", "copies", "earlier", "text")
     return tiles.mapInArrow(partial(link_tiles, shingler=shingler, threshold=threshold), LINK_SCHEMA)
