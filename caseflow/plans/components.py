@@ -9,7 +9,6 @@ from caseflow.plans.joins import lookup
 from caseflow.plans.lineage import discard, materialize, storing_only_result
 
 
-@storing_only_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node that it is connected to, for each node with an edge to another.
 
@@ -17,31 +16,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (Kiveris et al., 2014) alternate until every component is a star, which takes a few iterations even for a
     long chain. Neighbours are only ever reduced to their minimum, so a hub is no burden to any one task.
     """
-    ends = F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
-    links = materialize(edges.where(F.col("source") != F.col("target")).select(*ends).distinct())
-    while not _are_stars(links):
-        previous, links = links, _flatten(links)
+    ends = F.greatest("source", "target").alias("high"), F.least("source", "target").alias("node")
+    links = edges.where(F.col("source") != F.col("target")).select(*ends)
+    node, least = F.col("node"), F.col("least")
+    while True:
+        both_ways = links.union(links.select("node", "high")).toDF("neighbour", "node").groupBy("node")
+        nodes = materialize(both_ways.agg(F.min("neighbour").alias("least"), F.max("neighbour").alias("greatest")))
+        if nodes.where((least < node) & (least != F.col("greatest"))).isEmpty():
+            discard(links)
+            return nodes.select("node", F.least(node, least).alias("component"))
+        previous, links = links, _flatten(links, nodes)
         discard(previous)
-    centres = links.select("low").distinct().select("low", "low")
-    return links.select("high", "low").union(centres).toDF("node", "component")
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether no node that links to a lower one has any further link."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return nodes.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
+        discard(nodes)
 
 
 @storing_only_result
-def _flatten(links: DataFrame) -> DataFrame:
+def _flatten(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours, and then its lower ones, to its least neighbour."""
-
-    def least_neighbours(table: DataFrame, name: str) -> DataFrame:
-        return table.groupBy("high").agg(F.min("low")).toDF(name, "least")
-
-    lifted = lookup(links, least_neighbours(links, "low"), ["low"], "left")
-    lifted = lifted.select("high", F.coalesce("least", "low").alias("low"))
-    paired = lookup(lifted, least_neighbours(lifted, "high"), ["high"])
-    other = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return paired.select(other.alias("high"), F.col("least").alias("low")).distinct()
+    lifted = lookup(links, nodes, ["node"]).select("high", F.least("node", "least").alias("node"))
+    paired = lookup(lifted, lifted.groupBy("high").agg(F.min("node").alias("least")), ["high"])
+    other = F.when(F.col("node") == F.col("least"), F.col("high")).otherwise(F.col("node"))
+    return paired.select(other.alias("high"), F.col("least").alias("node")).distinct()
