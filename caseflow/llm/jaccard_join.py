@@ -39,7 +39,8 @@ _DOCUMENT = ["doc", "variant"]
 # How alike a large bucket is, is estimated from about this many of its members.
 _PROBES = 24
 
-# The texts of one block hold about this many shingles at most.
+# Texts are compared in blocks this many times smaller than those of sketches, of about this many shingles at most.
+_TEXT_BLOCKS = 8
 _BLOCK_SHINGLES = 2**19
 
 
@@ -50,13 +51,13 @@ class JaccardJoin:
     Two documents are linked if their sets of runs of ``shingle_words`` words have a Jaccard similarity of at least
     ``threshold``. Runs are repeated until a link at the threshold is found with a chance of about ``recall``; closer
     ones are surer still, and no link is ever false. Buckets of up to ``small_bucket`` nodes are not split, and a
-    task compares blocks of about that many texts.
+    task compares two blocks of about that many.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     recall: float = 0.99999
-    small_bucket: int = 256
+    small_bucket: int = 2048
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -120,9 +121,8 @@ def drop_near_duplicates(
     key = document_key(id_col, text_col)
     duplicates = _duplicates(docs.select(*named(key), text_of(text_col).alias("text")), join)
     on, rank = [unused_name(name, docs) for name in key], unused_name("rank", docs)
-    others = F.to_json(F.struct(F.lit(0), *(docs[i] for i, name in enumerate(docs.columns) if name != text_col)))
-    keyed = docs.withColumns(dict(zip(on, key.values())))
-    ranked = keyed.withColumn(rank, F.row_number().over(Window.partitionBy(*on).orderBy(others)))
+    keyed = docs.withColumns({**dict(zip(on, key.values())), rank: F.to_json(F.struct("*").dropFields(text_col))})
+    ranked = keyed.withColumn(rank, F.row_number().over(Window.partitionBy(*on).orderBy(rank)))
     dropped = duplicates.where(~F.col("is_representative")).select(*key).toDF(*on).hint("shuffle_hash")
     return ranked.where(F.col(rank) == 1).join(dropped, on, "left_anti").drop(*on, rank)
 
@@ -140,53 +140,49 @@ def _duplicates(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     )
     nodes = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    members = materialize(_leaves(nodes, join).join(nodes.select("node", "copies", "first", "sketch"), "node"))
-    links = materialize(_link(materialize(_screen(members, join)), members, texts, shingler, join.threshold))
+    members = _members(nodes, join)
+    links = materialize(_link(_screen(members, join), members, texts, shingler, join.threshold))
     components = connected_components(links.select(F.col("node").alias("source"), F.col("hub").alias("target")))
     linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node")
 
-    grouped = nodes.select(*_SET, "node", "copies", "first").join(linked, "node", "left")
+    grouped = nodes.select(*_SET, "node", "copies", "first").join(linked.hint("shuffle_hash"), "node", "left")
     n_links = or_zero("n_links") + F.col("copies") - 1
     grouped = grouped.withColumns({"component": F.coalesce("component", "node"), "n_links": n_links})
     grouped = materialize(grouped.where(F.col("n_links") > 0))
     heads = grouped.groupBy("component").agg(F.min("first").alias("head"))
     classes = lookup(grouped, heads, ["component"]).select(*_SET, "head", "n_links")
-    return lookup(summaries.select(*_DOCUMENT, *_SET), classes, _SET).select(
-        *_DOCUMENT,
-        F.col("head.doc").alias("class_id"),
-        "n_links",
-        (F.col("head") == F.struct(*_DOCUMENT)).alias("is_representative"),
-    ).distinct()
+    is_representative = (F.col("head") == F.struct(*_DOCUMENT)).alias("is_representative")
+    classed = lookup(summaries.select(*_DOCUMENT, *_SET), classes, _SET)
+    return classed.select(*_DOCUMENT, F.col("head.doc").alias("class_id"), "n_links", is_representative).distinct()
 
 
 @storing_only_result
-def _leaves(nodes: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Each node's ``leaves``, largest first, for the nodes that share one. All runs advance together, level by level.
+def _members(nodes: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The nodes that share a leaf, with their ``leaves``, largest first. All runs advance together, level by level.
 
     A leaf is named by a hash of its members, so leaves on which several runs or paths agree are compared once.
     """
-    rooted = nodes.select("node", F.posexplode("roots")).select("node", F.xxhash64("pos", "col").alias("path"))
-    shared = rooted.groupBy("path").count().where(F.col("count") > 1).select("path")
-    paths = lookup(rooted, shared, ["path"], "left_semi").groupBy("node").agg(F.collect_list("path").alias("paths"))
-    level = paths.join(nodes.select("node", "n_shingles", "sketch"), "node")
-
-    leaves = []
+    carried = "node", "n_shingles", "sketch"
+    level, leaves = nodes.select(*carried, F.col("roots").alias("paths")), []
     while True:
-        members = materialize(level).select("node", "n_shingles", "sketch", F.explode("paths").alias("path"))
-        buckets = members.groupBy("path").agg(
+        placed = level.select(*carried, F.explode("paths").alias("path"))
+        totals = placed.groupBy("path").agg(
             F.count("*").alias("size"),
             F.bit_xor(F.xxhash64("node")).alias("leaf"),
             F.sum("n_shingles").alias("all_shingles"),
         )
-        placed = lookup(members, buckets.where(F.col("size") > 1), ["path"])
-        to_split = Lookup(_worth_splitting(placed, join), ["path"])
-        leaf = F.struct("size", "leaf", "all_shingles").alias("own")
-        leaves.append(to_split.join(placed, "left_anti").select("node", leaf))
-        if to_split.table.isEmpty():
-            in_order = F.sort_array(F.collect_set("own"), asc=False).alias("leaves")
-            return reduce(DataFrame.union, leaves).groupBy("node").agg(in_order)
+        buckets = Lookup(totals.where(F.col("size") > 1), ["path"])
+        ending = buckets.join(placed.select("node", "path"))
+        to_split = _worth_splitting(placed, buckets.table, join)
+        if to_split is None:
+            break
+        leaves.append(to_split.join(ending, "left_anti"))
         children = F.array(*(_extended_path(branch) for branch in range(join.branches)))
-        level = to_split.matching(members).select("node", "n_shingles", "sketch", children.alias("paths"))
+        level = materialize(to_split.matching(placed).select(*carried, children.alias("paths")))
+
+    in_order = F.sort_array(F.collect_set(F.struct("size", "leaf", "all_shingles")), asc=False).alias("leaves")
+    placed = reduce(DataFrame.union, leaves, ending).groupBy("node").agg(in_order)
+    return nodes.select("node", "copies", "first", "sketch").join(placed.hint("shuffle_hash"), "node")
 
 
 def _token(sketch: Column, place: Column) -> Column:
@@ -199,8 +195,8 @@ def _extended_path(branch: int) -> Column:
     return F.xxhash64(choice, _token(F.col("sketch"), F.pmod(choice, F.lit(SKETCH_TOKENS))))
 
 
-def _worth_splitting(placed: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The large buckets whose children would together hold clearly fewer pairs than they do themselves."""
+def _worth_splitting(placed: DataFrame, buckets: DataFrame, join: JaccardJoin) -> Lookup | None:
+    """The large buckets whose children would together hold clearly fewer pairs than they do themselves, if any."""
 
     def agreement(left: Column, right: Column) -> Column:
         places = F.sequence(F.lit(0), F.lit(SKETCH_TOKENS - 1))
@@ -210,48 +206,52 @@ def _worth_splitting(placed: DataFrame, join: JaccardJoin) -> DataFrame:
         agreements = F.transform(probes, lambda probe, i: agreement(probe, probes[(i + 1) % F.size(probes)]))
         return F.aggregate(agreements, F.lit(0), lambda total, n: total + n) / (SKETCH_TOKENS * F.size(probes))
 
-    size, draw = F.col("size"), F.xxhash64("node", "path")
-    drawn = placed.where((size > join.small_bucket) & (F.pmod(draw, size) < _PROBES))
-    probes = F.sort_array(F.collect_list(F.struct(draw, "sketch")))["sketch"]
-    buckets = drawn.groupBy("path").agg(probes.alias("probes"))
-    return buckets.where(let(F.col("probes"), mean_similarity) * join.branches < 0.9).select("path")
+    large = buckets.where(F.col("size") > join.small_bucket).select("path", "size")
+    if large.isEmpty():
+        return None
+    draw = F.xxhash64("node", "path")
+    drawn = lookup(placed, large, ["path"]).where(F.pmod(draw, "size") < _PROBES)
+    probed = drawn.groupBy("path").agg(F.sort_array(F.collect_list(F.struct(draw, "sketch")))["sketch"].alias("probes"))
+    diverse = Lookup(probed.where(let(F.col("probes"), mean_similarity) * join.branches < 0.9).select("path"), ["path"])
+    return None if diverse.table.isEmpty() else diverse
 
 
-def _memberships(members: DataFrame) -> DataFrame:
-    """One row per node and leaf, with the node's ``earlier`` leaves."""
-    rows = members.select("*", F.posexplode("leaves").alias("rank", "own"))
-    return rows.select("*", "own.*", F.slice("leaves.leaf", 1, F.col("rank")).alias("earlier"))
+def _earlier_leaves() -> Column:
+    """On a member's row for one ``leaf``: its leaves before that one."""
+    own = F.col("leaves.leaf")
+    return F.slice(own, 1, (F.array_position(own, F.col("leaf")) - 1).cast("int"))
 
 
 def _tiles(rows: DataFrame, *fields: str) -> DataFrame:
     """Gather rows that name their ``block`` and a ``partner_block`` into the ``members`` of their tile."""
-    block, partner = F.col("block"), F.col("partner_block")
-    side = F.signum(partner - block).cast("int")
-    placed = rows.withColumns({"low": F.least(block, partner), "high": F.greatest(block, partner), "side": side})
-    # Tiles take long for their size, so a fixed number of partitions keeps Spark from merging them into few tasks.
-    n_partitions, tile = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["leaf", "low", "high"]
-    dealt = placed.select(*tile, "side", *fields).repartition(n_partitions, *tile)
-    return dealt.groupBy(*tile).agg(F.collect_list(F.struct("side", *fields)).alias("members"))
+    block, partner = F.col("block").cast("long"), F.col("partner_block").cast("long")
+    low, high = F.least(block, partner), F.greatest(block, partner)
+    tile = F.shiftright(high * (high + 1), 1) + low
+    # Tiles take long for their size. A leaf's are dealt out in turn, to partitions that Spark does not merge.
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = ((F.pmod("leaf", F.lit(n_tasks)) + tile) % n_tasks).cast("int")
+    member = F.struct(F.signum(partner - block).cast("int").alias("side"), _earlier_leaves().alias("earlier"), *fields)
+    placed = rows.select(task.alias("task"), "leaf", tile.alias("tile"), member.alias("member"))
+    tiles = placed.repartitionById(n_tasks, "task").groupBy("task", "leaf", "tile")
+    return tiles.agg(F.collect_list("member").alias("members"))
 
 
 def _screen(members: DataFrame, join: JaccardJoin) -> DataFrame:
     """Compare the sketches within each leaf, to learn which blocks of texts each node has to meet."""
-    size, draw = F.col("size"), F.xxhash64("node")
-    n_blocks = F.ceil(size / (4 * join.small_bucket))
-    n_text_blocks = F.ceil(F.greatest(size / join.small_bucket, F.col("all_shingles") / _BLOCK_SHINGLES))
+    fill, draw = F.col("size") / join.small_bucket, F.xxhash64("node")
+    n_blocks = F.ceil(fill)
+    n_text_blocks = F.ceil(F.greatest(fill * _TEXT_BLOCKS, F.col("all_shingles") / _BLOCK_SHINGLES))
     blocks = {"block": F.pmod(draw, n_blocks), "text_block": F.pmod(draw, n_text_blocks).cast("int")}
-    rows = _memberships(members).withColumns(blocks)
+    rows = members.select("*", F.inline("leaves")).withColumns(blocks)
     rows = rows.withColumn("partner_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-    tiles = _tiles(rows, "node", "text_block", "earlier", "sketch")
-    return tiles.mapInArrow(partial(screen_tiles, min_agreement=join.min_agreement), CANDIDATE_SCHEMA).distinct()
+    tiles = _tiles(rows, "node", "text_block", "sketch")
+    return tiles.mapInArrow(partial(screen_tiles, min_agreement=join.min_agreement), CANDIDATE_SCHEMA)
 
 
 def _link(wanted: DataFrame, members: DataFrame, texts: DataFrame, shingler: Shingler, threshold: float) -> DataFrame:
     """Send each node's text to the tiles in which it has a likely partner, and compare the sets there exactly."""
-    known = _memberships(members).select("node", "leaf", "copies", "first.*", "earlier")
-    visits = F.collect_list(F.struct("leaf", "block", "partner_block", "earlier")).alias("visits")
-    travellers = materialize(wanted.join(known, ["node", "leaf"]).groupBy("node", "copies", *_DOCUMENT).agg(visits))
+    visits = wanted.groupBy("node").agg(F.collect_set(F.struct("leaf", "block", "partner_block")).alias("visits"))
+    travellers = members.select("node", "copies", "first.*", "leaves").join(visits.hint("shuffle_hash"), "node")
     with_texts = texts.join(travellers.hint("shuffle_hash"), _DOCUMENT).dropDuplicates(["node"])
-    rows = with_texts.select("node", "copies", "text", F.inline("visits"))
-    tiles = _tiles(rows, "node", "copies", "earlier", "text")
+    tiles = _tiles(with_texts.select("*", F.inline("visits")), "node", "copies", "text")
     return tiles.mapInArrow(partial(link_tiles, shingler=shingler, threshold=threshold), LINK_SCHEMA)

@@ -32,8 +32,8 @@ SUMMARY_TYPE = "struct<fingerprint:long,check:long,n_shingles:long,roots:array<l
 CANDIDATE_SCHEMA = "leaf long, node long, block int, partner_block int"
 LINK_SCHEMA = "node long, hub long, n_links long"
 
-_PAIRS_AT_ONCE = 2**13
-_SHINGLES_AT_ONCE = 2**12
+_PAIRS_AT_ONCE = 2**12
+_SHINGLES_AT_ONCE = 2**11
 
 
 @dataclass(frozen=True)
@@ -81,16 +81,16 @@ def screen_tiles(batches: Iterator[pa.RecordBatch], min_agreement: int) -> Itera
         sketches = np.frombuffer(b"".join(members.field("sketch").to_pylist()), np.uint16).reshape(-1, SKETCH_TOKENS)
         earlier, sizes = members.field("earlier"), batch["members"].value_lengths().to_numpy()
 
-        found = [np.empty(0, np.int64)]
+        found = [np.empty((2, 0), np.int64)]
         for tile in _slices(sizes):
-            left, right = (side + tile.start for side in _own_pairs(sides[tile], earlier[tile]))
-            is_close = np.zeros(len(left), bool)
-            for first in range(0, len(left), _PAIRS_AT_ONCE):
-                some = slice(first, first + _PAIRS_AT_ONCE)
-                is_close[some] = (sketches[left[some]] == sketches[right[some]]).sum(1, np.uint8) >= min_agreement
-            left, right = left[is_close], right[is_close]
-            found.append(np.union1d(left << 32 | text_blocks[right], right << 32 | text_blocks[left]))
-        chosen, partner_blocks = np.divmod(np.concatenate(found), 2**32)
+            left, right, is_pair = _pairs(sides[tile])
+            is_pair &= _agreements(sketches[tile][left], sketches[tile][right]) >= min_agreement
+            if is_pair.any():
+                is_pair &= overlaps(from_arrow(earlier[tile]), left, right) == 0
+                for own, others, is_partner in ((left, right, is_pair), (right, left, is_pair.T)):
+                    rows, blocks = _blocks_with_partners(is_partner, text_blocks[tile][others])
+                    found.append(np.stack([tile.start + own[rows], blocks]))
+        chosen, partner_blocks = np.hstack(found)
         leaves = np.repeat(batch["leaf"].to_numpy(), sizes)
         columns = leaves[chosen], nodes[chosen], text_blocks[chosen], partner_blocks.astype(np.int32)
         yield pa.record_batch(list(columns), ["leaf", "node", "block", "partner_block"])
@@ -107,32 +107,33 @@ def link_tiles(batches: Iterator[pa.RecordBatch], shingler: Shingler, threshold:
         earlier, texts = members.field("earlier"), members.field("text")
         hubs, n_links = nodes.copy(), np.zeros(len(nodes), np.int64)
         for tile in _slices(batch["members"].value_lengths().to_numpy()):
-            left, right = _own_pairs(sides[tile], earlier[tile])
+            left, right, is_link = _pairs(sides[tile])
+            is_link &= overlaps(from_arrow(earlier[tile]), left, right) == 0
             sets = shingler.sets(texts[tile])
-            shared, sizes = overlaps(sets)[left, right], sets.sizes()
-            is_link = shared / (sizes[left] + sizes[right] - shared) >= threshold
-            left, right = left[is_link], right[is_link]
-            np.add.at(n_links[tile], left, copies[tile][right])
-            np.add.at(n_links[tile], right, copies[tile][left])
-            hubs[tile] = _least_connected(nodes[tile], left, right)
+            shared, sizes = overlaps(sets, left, right), sets.sizes()
+            is_link &= shared / (sizes[left, None] + sizes[right] - shared) >= threshold
+            n_links[tile][left] += is_link @ copies[tile][right]
+            n_links[tile][right] += copies[tile][left] @ is_link
+            rows, columns = np.nonzero(is_link)
+            hubs[tile] = _least_connected(nodes[tile], left[rows], right[columns])
         is_linked = n_links > 0
         yield pa.record_batch({"node": nodes[is_linked], "hub": hubs[is_linked], "n_links": n_links[is_linked]})
 
 
-def overlaps(sets: Ragged) -> np.ndarray:
-    """The size of the intersection of every two different sets, as a product of incidence matrices."""
+def overlaps(sets: Ragged, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The size of the intersection of each ``left`` set with each other ``right`` one, as a matrix product."""
     n_sets, order = len(sets.offsets) - 1, np.argsort(sets.values)
     is_first = starts_of_runs(sets.values[order])
     is_shared = ~(is_first & np.roll(is_first, -1))
     owners, columns = sets.owners()[order[is_shared]], np.cumsum(is_first[is_shared]) - 1
     n_columns = columns[-1] + 1 if len(columns) else 0
 
-    counts = np.zeros((n_sets, n_sets))
+    counts = np.zeros((len(left), len(right)), np.int32)
     for first in range(0, n_columns, _SHINGLES_AT_ONCE):
         some = slice(*np.searchsorted(columns, [first, first + _SHINGLES_AT_ONCE]))
         holds = np.zeros((n_sets, min(_SHINGLES_AT_ONCE, n_columns - first)), np.float32)
         holds[owners[some], columns[some] - first] = 1
-        counts += holds @ holds.T
+        counts += (holds[left] @ holds[right].T).astype(np.int32)
     return counts
 
 
@@ -141,10 +142,27 @@ def _slices(sizes: np.ndarray) -> Iterator[slice]:
     return map(slice, borders, borders[1:])
 
 
-def _own_pairs(sides: np.ndarray, earlier: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that a tile answers for. Its members are on the sides -1 and 1, or all on side 0."""
-    is_pair = np.triu(sides[:, None] == -sides, 1)
-    return np.nonzero(is_pair & (overlaps(from_arrow(earlier)) == 0))
+def _pairs(sides: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A tile's left and right members, and a mask with each pair once. The sides are -1 and 1, or all 0."""
+    left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
+    return left, right, (left[:, None] < right) | (sides[0] != 0)
+
+
+def _agreements(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    counts, places = np.empty((len(left), len(right)), np.uint8), np.ascontiguousarray(right.T)
+    step = _PAIRS_AT_ONCE // (len(right) + 1) + 1
+    for first in range(0, len(left), step):
+        is_equal = left[first : first + step, :, None] == places
+        counts[first : first + step] = is_equal.view(np.uint8).sum(axis=1, dtype=np.uint8)
+    return counts
+
+
+def _blocks_with_partners(is_partner: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a row and the block of one of its partners."""
+    order = np.argsort(blocks)
+    firsts = np.flatnonzero(starts_of_runs(blocks[order]))
+    rows, runs = np.nonzero(np.logical_or.reduceat(is_partner[:, order], firsts, axis=1))
+    return rows, blocks[order[firsts[runs]]]
 
 
 def _least_connected(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
