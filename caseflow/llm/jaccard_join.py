@@ -39,8 +39,7 @@ _DOCUMENT = ["doc", "variant"]
 # How alike a large bucket is, is estimated from about this many of its members.
 _PROBES = 24
 
-# Texts are compared in blocks this many times smaller than those of sketches, of about this many shingles at most.
-_TEXT_BLOCKS = 8
+# The texts of one block hold about this many shingles at most.
 _BLOCK_SHINGLES = 2**19
 
 
@@ -240,7 +239,8 @@ def _screen(members: DataFrame, join: JaccardJoin) -> DataFrame:
     """Compare the sketches within each leaf, to learn which blocks of texts each node has to meet."""
     fill, draw = F.col("size") / join.small_bucket, F.xxhash64("node")
     n_blocks = F.ceil(fill)
-    n_text_blocks = F.ceil(F.greatest(fill * _TEXT_BLOCKS, F.col("all_shingles") / _BLOCK_SHINGLES))
+    # Small blocks of texts share a leaf out among tasks; once there are enough, large ones save copying.
+    n_text_blocks = F.ceil(F.greatest(F.least(8 * fill, F.lit(16)), 2 * fill, F.col("all_shingles") / _BLOCK_SHINGLES))
     blocks = {"block": F.pmod(draw, n_blocks), "text_block": F.pmod(draw, n_text_blocks).cast("int")}
     rows = members.select("*", F.inline("leaves")).withColumns(blocks)
     rows = rows.withColumn("partner_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
