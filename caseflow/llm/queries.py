@@ -80,7 +80,8 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each web page, as plain text."""
     extracted = extract_main_text(read_corpus_table(spark, folder, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_blocks")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_template_blocks")
 
 
 _WORDS_SQL = r"""
@@ -151,8 +152,8 @@ KEPT_WORDS_SQL = f"""
 WITH {_WORDS_SQL},
 placed AS (SELECT doc_id, len(w) AS n, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM words),
 windows AS (
-    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS run
-    FROM placed
+    SELECT *, string_agg(word, ' ') OVER ahead AS run FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
 ),
 judged AS (SELECT *, i + 19 <= n AND row_number() OVER (PARTITION BY run ORDER BY doc_id, i) > 1 AS again FROM windows),
 covered AS (SELECT *, bool_or(again) OVER (PARTITION BY doc_id ORDER BY i ROWS 19 PRECEDING) AS is_removed FROM judged)

@@ -190,7 +190,8 @@ def _count_windows(sample: DataFrame, width: int) -> DataFrame:
     find_uses = text_function(in_context, "array<struct<window:binary,context:long>>")
     uses = sample.select("id", "label", F.inline(find_uses("text")))
     own_uses = uses.groupBy("window", "context", "label").agg(F.min("id").alias("id")).drop("context").distinct()
-    return own_uses.groupBy("window").agg(F.sum("label").alias("n_toxic"), F.sum(1 - F.col("label")).alias("n_ordinary"))
+    counts = F.sum("label").alias("n_toxic"), F.sum(1 - F.col("label")).alias("n_ordinary")
+    return own_uses.groupBy("window").agg(*counts)
 
 
 def _is_distinctive(counts: DataFrame, min_ratio: float = 20.0, min_log_likelihood: float = 6.0) -> Column:
