@@ -21,13 +21,13 @@ from caseflow.plans.lineage import discard, storing_only_result
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the toxicity model rejects. Without labels to learn from, all stay."""
     scored = score_toxicity(_wrapped(docs), read_corpus_table(spark, sf_dir, "labels"))
-    return scored.where(F.col("predicted") == 0).select("row.*")
+    return _unwrapped(scored.where(F.col("predicted") == 0))
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that ten or more documents share and recount ``n_chars``. A document may end up empty."""
     cleaned = remove_common_lines(_wrapped(docs))
-    return _unwrapped(cleaned, text=F.col("text"), n_chars=F.length("text").cast("long"))
+    return _unwrapped(cleaned, n_chars=F.length("text").cast("long"))
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote a test item. With an empty benchmark, all stay."""
     searched = find_benchmark_items(_wrapped(docs), read_corpus_table(spark, sf_dir, "benchmark"))
-    return searched.where(~F.col("contaminated")).select("row.*")
+    return _unwrapped(searched.where(~F.col("contaminated")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,12 +68,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """What the operators read, and the whole ``row`` where none of their outputs can replace a column of it."""
-    return docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
+    """What the operators read, and the ``row`` but for its text, where none of their outputs can replace a column."""
+    return docs.select("doc_id", "text", "source", F.struct("*").withField("text", F.lit("")).alias("row"))
 
 
 def _unwrapped(wrapped: DataFrame, **changes: Column) -> DataFrame:
-    row = F.col("row")
+    row = F.col("row").withField("text", F.col("text"))
     for name, value in changes.items():
         row = row.withField(name, value)
     return wrapped.select(row.alias("row")).select("row.*")
