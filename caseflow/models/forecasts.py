@@ -81,7 +81,8 @@ class Forecaster(NamedTuple):
     def predict(self, histories: DataFrame) -> DataFrame:
         """Add ``predicted_activity``, ``predicted_wait_min`` and ``predicted_remaining_min``."""
         minutes = F.expm1("estimate")
-        rows = predict_label(self.next_step, histories, _STEP_CONTEXT).withColumnRenamed("estimate", "predicted_activity")
+        rows = predict_label(self.next_step, histories, _STEP_CONTEXT)
+        rows = rows.withColumnRenamed("estimate", "predicted_activity")
         rows = predict_mean(self.wait, rows, _WAIT_CONTEXT).withColumn("predicted_wait_min", minutes).drop("estimate")
         rows = predict_mean(self.remaining_time, rows, _REMAINING_CONTEXT)
         return rows.withColumn("predicted_remaining_min", minutes).drop("estimate")

@@ -183,7 +183,7 @@ def _combine_neighbours(summaries: DataFrame, automaton: _Automaton) -> DataFram
         joined = reduce(automaton.followed_by, map(_Summary.unpack, *(in_order[name] for name in _Summary._fields)))
         return pd.DataFrame([(*key, *joined.packed(), automaton.final_balance(joined))])
 
-    runs = summaries.select("case_id", "n_events", parent_piece(), F.col("piece_no").alias("child_no"), *_Summary._fields)
+    runs = summaries.withColumns({"child_no": F.col("piece_no"), "piece_no": parent_piece()})
     return runs.groupBy("case_id", "n_events", "piece_no").applyInPandas(combine, f"{_SUMMARY_SCHEMA}, balance double")
 
 

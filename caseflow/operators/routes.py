@@ -114,7 +114,8 @@ def _chain_entries(edges: DataFrame) -> DataFrame:
     )
     terms = edges.withColumn("n_left", F.col("n_source") - n_repeats).select(source.alias("row"), F.inline(entries))
     totals_stay = edges.sparkSession.range(_STEPS, _MINUTES + 1, numPartitions=1).select("id", "id", F.lit(1.0))
-    return terms.where(F.col("value") > 0).groupBy("row", "column").agg(F.sum("value").alias("value")).union(totals_stay)
+    summed = terms.where(F.col("value") > 0).groupBy("row", "column").agg(F.sum("value").alias("value"))
+    return summed.union(totals_stay)
 
 
 @storing_only_result

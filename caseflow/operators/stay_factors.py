@@ -19,7 +19,11 @@ FACTOR = ["kind", "factor"]
 def _factors(names: DataFrame, cases: DataFrame) -> DataFrame:
     """One row per case and factor, with the case's ``rank`` and ``duration_min``."""
     start = "encounter_start"
-    fits = {"night": time_of_day(start) == "night", "weekend": is_weekend(start), "holiday": is_holiday(event_date(start))}
+    fits = {
+        "night": time_of_day(start) == "night",
+        "weekend": is_weekend(start),
+        "holiday": is_holiday(event_date(start)),
+    }
     arrivals = F.explode(F.array_compact(F.array(*(F.when(holds, name) for name, holds in fits.items()))))
     kinds = F.explode(F.when(F.col("n") > 1, F.lit(["has", "repeats"])).otherwise(F.lit(["has"])))
     by_name = names.join(cases, "case_id").select(kinds, "activity", "rank", "duration_min")

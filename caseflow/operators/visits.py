@@ -37,7 +37,8 @@ def return_visits(visits: DataFrame, within_hours: int = 72) -> DataFrame:
     )
     swept = materialize(visits).select("*", F.inline(F.array(*moments)))
     arrival = F.when(~F.col("is_end"), F.struct("encounter_start", "case_id"))
-    ends = OrderedGroups.of(swept, ["patient"], ["age", "is_end", "visit_no"]).with_columns(next=running(F.min, arrival))
+    latest_first = OrderedGroups.of(swept, ["patient"], ["age", "is_end", "visit_no"])
+    ends = latest_first.with_columns(next=running(F.min, arrival))
     end, next_start = F.col("encounter_end"), F.col("next.encounter_start")
     return ends.result.where("is_end").select(
         *_VISIT,

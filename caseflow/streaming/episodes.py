@@ -64,7 +64,11 @@ class EpisodeTable(LiveTable):
     growing_tables = {}
 
     def __init__(
-        self, spark: SparkSession, root: str, max_pause_min: int = TARGET_MINUTES, period_days: int = DEFAULT_PERIOD_DAYS
+        self,
+        spark: SparkSession,
+        root: str,
+        max_pause_min: int = TARGET_MINUTES,
+        period_days: int = DEFAULT_PERIOD_DAYS,
     ):
         super().__init__(spark, root)
         self.max_pause_min = max_pause_min
@@ -101,9 +105,10 @@ class EpisodeTable(LiveTable):
         """
         pause, period_of = minutes_interval(self.max_pause_min), self._short.period_of
         since, until = F.col("episode_start") - pause, F.col("episode_end") + pause
-        spans = batch.select(period_of(since - self._period()).alias("first"), period_of(until).alias("last")).distinct()
-        periods = spans.select(F.explode(F.sequence("first", "last"))).distinct().collect()
-        reach = Lookup(batch.groupBy("case_id").agg(F.min(since).alias("since"), F.max(until).alias("until")), ["case_id"])
+        spans = batch.select(period_of(since - self._period()).alias("first"), period_of(until).alias("last"))
+        periods = spans.distinct().select(F.explode(F.sequence("first", "last"))).distinct().collect()
+        covered = batch.groupBy("case_id").agg(F.min(since).alias("since"), F.max(until).alias("until"))
+        reach = Lookup(covered, ["case_id"])
         is_near = (F.col("episode_end") >= F.col("since")) & (F.col("episode_start") <= F.col("until"))
 
         def near(episodes: DataFrame) -> DataFrame:

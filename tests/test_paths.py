@@ -125,7 +125,7 @@ def test_alignment_with_a_standard_of_two_thousand_names(spark, either_way):
     routes = [[f"n{route}.{step}" for step in range(10)] for route in range(200)]
     allowed = {move for route in routes for move in pairwise([None, *route, None])}
     allowed |= {(route[-1], rng.choice(routes)[3]) for route in routes}
-    traces = {f"c{i}": [name for route in rng.sample(routes, 2) for name in route if rng.random() < 0.8] for i in range(4)}
+    traces = {f"c{i}": [name for name in sum(rng.sample(routes, 2), []) if rng.random() < 0.8] for i in range(4)}
     expected = [(case_id, len(trace), cheapest_alignment(trace, allowed)) for case_id, trace in traces.items()]
     traces |= {f"cut {i}": route[1:] for i, route in enumerate(routes)}
     costs = alignment_costs(log_of(spark, traces), frame(spark, allowed, "from_name string, to_name string"))

@@ -17,7 +17,8 @@ MINUTE = timedelta(minutes=1)
 
 def test_return_visits(spark, tmp_path, tiny_slices):
     rng, hour = random.Random(3), 60
-    visits = {f"v{i}": (rng.choice("aaab"), 12 * hour * rng.randrange(400), 12 * hour * rng.randint(1, 3)) for i in range(150)}
+    drawn = ((rng.choice("aaab"), 12 * hour * rng.randrange(400), 12 * hour * rng.randint(1, 3)) for _ in range(150))
+    visits = {f"v{number}": visit for number, visit in enumerate(drawn)}
     visits |= {"x": ("c", 0, hour), "y": ("c", 73 * hour, hour), "z": ("c", 146 * hour + 1, hour)}
     spans = [(case, *visit) for case, visit in visits.items()] + [("x", "NA", 0, 1), ("instant", "a", 5, 0)]
     spans += [("nobody", None, 0, 9), ("two", "a", 0, 9), ("two", "b", 0, 9)]
@@ -43,7 +44,8 @@ def test_long_stay_factors(spark, awkward, awkward_folder):
         if end > start:
             durations[case] = (end - start) / MINUTE
             counts = Counter(event[-1] for event in events)
-            fits = {"night": not 6 <= start.hour < 18, "weekend": start.weekday() > 4, "holiday": start.date() in holidays}
+            day = start.date()
+            fits = {"night": not 6 <= start.hour < 18, "weekend": day.weekday() > 4, "holiday": day in holidays}
             factors = [("has", name) for name in counts] + [("repeats", name) for name in counts if counts[name] > 1]
             for factor in factors + [("arrival", name) for name in fits if fits[name]]:
                 holders[factor].add(case)

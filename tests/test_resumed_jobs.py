@@ -59,7 +59,8 @@ def test_running_cases_are_forecast_by_the_saved_models_until_they_finish(spark,
 
 def test_each_half_year_has_its_own_model_which_is_trained_once(spark, tmp_path):
     spring = [(f"spring {i}", "old" if i < 8 else "held out", i * DAY, 30) for i in range(10)]
-    stays = [*spring, ("into july", "old", 122 * DAY - 5, 5), ("july", "old", 122 * DAY, 60), ("may", "x", 430 * DAY, 7)]
+    stays = [*spring, ("into july", "old", 122 * DAY - 5, 5), ("july", "old", 122 * DAY, 60)]
+    stays.append(("may", "x", 430 * DAY, 7))
     log = [(seq, case, name, at(start), at(start + length)) for seq, (case, name, start, length) in enumerate(stays)]
     root, july = str(tmp_path / "state"), ("july", date(2021, 7, 1), 8, 1, 60.0, 30.0)
 

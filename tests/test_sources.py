@@ -198,13 +198,15 @@ def test_one_export_with_quoted_line_breaks_is_read_by_many_tasks_in_order(spark
 def test_large_files_with_different_headers_are_refused(spark, tmp_path):
     for name, header in {"a.csv": "START;STOP", "b.csv": "STOP;START"}.items():
         (tmp_path / name).write_text(f"{header}\n" + "x;y\n" * 200)
-    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}), pytest.raises(ValueError, match="headers"):
+    small_blocks = {"spark.sql.files.maxPartitionBytes": "300"}
+    with support.settings(spark, small_blocks), pytest.raises(ValueError, match="headers"):
         read_arrivals(spark, str(tmp_path))
 
 
 def test_the_command_line_takes_another_time_format_and_warns_without_it(spark, tmp_path, caplog):
     (tmp_path / "data/raw").mkdir(parents=True)
-    (tmp_path / "data/raw/a.csv").write_text("ENCOUNTER;START;STOP;DESCRIPTION\nc;03/01/2021 00:05;03/01/2021 00:09;a\n")
+    line = "c;03/01/2021 00:05;03/01/2021 00:09;a"
+    (tmp_path / "data/raw/a.csv").write_text(f"ENCOUNTER;START;STOP;DESCRIPTION\n{line}\n")
     command = ["model", str(tmp_path), "--mode", "ingest", "--no-multiline"]
     assert main(command, spark) == 0 and "is the time format right" in caplog.text
     assert main([*command, "--time-format", "MM/dd/yyyy HH:mm"], spark) == 0
