@@ -72,7 +72,8 @@ class TrainingSet:
         self.predictors = tuple(predictors or feature_columns(cases))
         self.vocabulary = Vocabulary.of_features(cases)
         label = F.col(target).cast("double").alias("label")
-        self._cases = materialize(cases.select("case_id", F.array(*self.predictors).alias("inputs"), label))
+        key = F.xxhash64("case_id" if "case_id" in cases.columns else target).alias("key")
+        self._cases = materialize(cases.select(key, F.array(*self.predictors).alias("inputs"), label))
         self.n_cases, *self._range = self._cases.agg(F.count("*"), F.min("label"), F.max("label")).first()
         if not self.n_cases:
             raise NoTrainingData("There are no training cases to fit a duration model to")
@@ -80,7 +81,7 @@ class TrainingSet:
     def fit(self, settings: ForestSettings = ForestSettings()) -> DurationModel:
         """Grow a forest whose every split may choose among all predictors."""
         partitions = max(_MIN_PARTITIONS, self.n_cases // _ROWS_PER_PARTITION)
-        rows = self._cases.repartition(partitions, "case_id").sortWithinPartitions("case_id")
+        rows = self._cases.repartition(partitions, "key").sortWithinPartitions("key", "inputs", "label")
         forest = RandomForestRegressor(
             featuresCol="_inputs",
             predictionCol="_prediction",
