@@ -44,10 +44,10 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(table) if is_small and not is_tiny else table
 
 
-def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's chance of being of good quality, and whether its label was held out from learning."""
-    docs, held_out = read_corpus_table(spark, folder, "documents"), in_fold(F.col("doc_id"), *QUALITY_HOLDOUT)
-    model = fit_quality_model(docs, read_corpus_table(spark, folder, "labels").where(~held_out))
+    docs, held_out = read_corpus_table(spark, sf_dir, "documents"), in_fold(F.col("doc_id"), *QUALITY_HOLDOUT)
+    model = fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels").where(~held_out))
     return model.score(docs, QUALITY_THRESHOLD).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
@@ -57,29 +57,29 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return model.score(docs, TOXICITY_THRESHOLD)
 
 
-def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's chance of being toxic, and whether its label was held out from learning."""
-    scored = score_toxicity(read_corpus_table(spark, folder, "documents"), read_corpus_table(spark, folder, "labels"))
+    scored = score_toxicity(read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "labels"))
     return scored.select("doc_id", in_fold(F.col("doc_id"), *TOXICITY_HOLDOUT).alias("held_out"), "score", "predicted")
 
 
-def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document quotes test items, how many, and which as ``item:distance`` joined by commas."""
-    docs, items = read_corpus_table(spark, folder, "documents"), read_corpus_table(spark, folder, "benchmark")
+    docs, items = read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "benchmark")
     listed = F.transform("matches", lambda match: F.concat_ws(":", match["item_id"], match["distance"]))
     return find_benchmark_items(docs, items).select(
         "doc_id", "contaminated", F.size("matches").alias("n_items"), F.array_join(listed, ",").alias("items")
     )
 
 
-def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and the number of documents that it is similar to."""
-    return find_near_duplicates(read_corpus_table(spark, folder, "documents")).select("doc_id", "class_id", "n_links")
+    return find_near_duplicates(read_corpus_table(spark, sf_dir, "documents")).select("doc_id", "class_id", "n_links")
 
 
-def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of each web page, as plain text."""
-    extracted = extract_main_text(read_corpus_table(spark, folder, "pages"))
+    extracted = extract_main_text(read_corpus_table(spark, sf_dir, "pages"))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "n_template_blocks")
 
@@ -91,10 +91,10 @@ words AS (
 )"""
 
 
-def host_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def host_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's rule counts, and whether it is kept once its source has been judged as a whole."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    judged = judge_by_host(read_corpus_table(spark, folder, "documents").select("doc_id", "source", "text"))
+    judged = judge_by_host(read_corpus_table(spark, sf_dir, "documents").select("doc_id", "source", "text"))
     return judged.select("doc_id", *counts, "base_failed", "kept", "host_failure_rate")
 
 
@@ -119,9 +119,9 @@ FROM counted
 """
 
 
-def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many lines each document loses to line de-duplication, and a digest of what it keeps."""
-    cleaned = remove_common_lines(read_corpus_table(spark, folder, "documents"))
+    cleaned = remove_common_lines(read_corpus_table(spark, sf_dir, "documents"))
     n_dropped = F.size("dropped_lines").cast("long").alias("n_dropped")
     return cleaned.select("doc_id", "n_lines", n_dropped, F.sha2("text", 256).alias("kept_sha256"))
 
@@ -141,9 +141,9 @@ FROM judged GROUP BY doc_id
 """
 
 
-def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of the rest joined by single spaces."""
-    cleaned = remove_repeated_passages(read_corpus_table(spark, folder, "documents"))
+    cleaned = remove_repeated_passages(read_corpus_table(spark, sf_dir, "documents"))
     kept = F.regexp_replace(F.btrim("text", F.lit(SPACES)), rf"{SPACE}{{2,}}|[\x09-\x0D]", " ")
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
@@ -163,9 +163,9 @@ FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
 
 
-def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, beside its source's size and target."""
-    planned = plan_mix(read_corpus_table(spark, folder, "documents"), RECIPE)
+    planned = plan_mix(read_corpus_table(spark, sf_dir, "documents"), RECIPE)
     return planned.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
@@ -175,9 +175,9 @@ SELECT doc_id, len(w) AS size, CAST(sum(len(w)) OVER (PARTITION BY source) AS BI
 """
 
 
-def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the number and a digest of the secrets of known shape, and all spans, by entropy too."""
-    scanned = find_secrets(read_corpus_table(spark, folder, "documents"))
+    scanned = find_secrets(read_corpus_table(spark, sf_dir, "documents"))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
