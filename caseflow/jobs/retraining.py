@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from datetime import date
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +39,7 @@ def retrain_half_yearly(
     holdout: str = "newest",
     val_fraction: float = DEFAULT_VALIDATION_FRACTION,
     settings: ForestSettings = ForestSettings(),
+    parallelism: int = 2,
 ) -> DataFrame:
     """Train the versions that ``root`` lacks, replace the predictions there, and return them as stored.
 
@@ -44,15 +48,24 @@ def retrain_half_yearly(
     """
     spark = events.sparkSession
     cases = materialize(lasting_cases(events).withColumn("version_date", half_year_start("encounter_start")))
-    scored = [spark.createDataFrame([], _SCHEMA).limit(0)]
-    for (day,) in sorted(cases.select("version_date").distinct().collect()):
+
+    def predictions_of(day: date) -> list[DataFrame]:
         models = f"{root}/models/{day}"
         if not has_model(spark, models):
             ended = cases.where(F.col("encounter_end") < F.lit(day).cast("timestamp_ntz"))
             _train_version(events, ended, models, holdout, val_fraction, settings)
-        if has_model(spark, models):
-            scored.append(_score(_events_of(events, cases.where(F.col("version_date") == day)), models, day))
-    return write_output(reduce(DataFrame.union, scored), f"{root}/predictions")
+        if not has_model(spark, models):
+            return []
+        return [materialize(_score(_events_of(events, cases.where(F.col("version_date") == day)), models, day))]
+
+    # Versions overlap because a fit leaves the executors idle between the levels of its trees.
+    with ThreadPoolExecutor(parallelism) as pool:
+        days = sorted(cases.select("version_date").distinct().collect(), reverse=True)
+        inheriting = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inheriting(predictions_of), day) for (day,) in days]
+        scored = [rows for version in running for rows in version.result()]
+    nothing = spark.createDataFrame([], _SCHEMA).limit(0)
+    return write_output(reduce(DataFrame.union, scored, nothing), f"{root}/predictions")
 
 
 def _events_of(events: DataFrame, cases: DataFrame) -> DataFrame:
