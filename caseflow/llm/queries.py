@@ -81,7 +81,7 @@ def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of each web page, as plain text."""
     extracted = extract_main_text(read_corpus_table(spark, sf_dir, "pages"))
     n_chars = F.length("text").cast("long").alias("n_chars")
-    return extracted.select("page_id", "url", "text", n_chars, "n_template_blocks")
+    return extracted.select("page_id", "url", "text", n_chars, F.size("template_blocks").alias("n_template_blocks"))
 
 
 _WORDS_SQL = r"""

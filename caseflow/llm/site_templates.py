@@ -26,7 +26,7 @@ def host_of(url: Column) -> Column:
 def extract_main_text(
     pages: DataFrame, min_pages: int = 3, core_share: float = 0.5, url_col: str = "url", html_col: str = "html"
 ) -> DataFrame:
-    """Add each page's main ``text``, its blocks joined by blank lines, and ``n_template_blocks``, those deleted.
+    """Add each page's main ``text``, its blocks joined by blank lines, and the ``template_blocks`` deleted, from 0.
 
     Every element subtree is hashed by its tags and text and counted per host. It belongs to the site's template,
     and is deleted, if ``min_pages`` pages of the host have it. Articles quote each other too, so within a page's
@@ -43,16 +43,12 @@ def extract_main_text(
     key = {"host": F.xxhash64(host), "page": F.xxhash64(html)}
     structure = text_function(_structures, _STRUCTURE_TYPE)(html).alias("structure")
     structures = pages.where(host != "").select(*named(key), structure).select(*key, "structure.*")
-    deleted = _template_blocks(structures, min_pages, core_share).withColumnRenamed("blocks", "n_template_blocks")
+    deleted = _template_blocks(structures, min_pages, core_share)
 
     parsed = pages.withColumn("text", text_function(_blocks, "array<string>")(html))
-    positions = F.coalesce("n_template_blocks", F.array().cast("array<int>"))
-    return attach(parsed, deleted, key).withColumns(
-        {
-            "text": F.array_join(without_positions(F.col("text"), positions), "\n\n"),
-            "n_template_blocks": F.size(positions),
-        }
-    )
+    positions = F.coalesce("template_blocks", F.array().cast("array<int>"))
+    text = F.array_join(without_positions(F.col("text"), positions), "\n\n")
+    return attach(parsed, deleted, key).withColumns({"text": text, "template_blocks": positions})
 
 
 def _structures(pages: pa.Array) -> pa.Array:
@@ -65,7 +61,7 @@ def _blocks(pages: pa.Array) -> pa.Array:
 
 @storing_only_result
 def _template_blocks(structures: DataFrame, min_pages: int, core_share: float) -> DataFrame:
-    """The positions of the ``blocks`` that each page loses to its host's template, if any."""
+    """``template_blocks`` for each page that has any."""
     structures = materialize(structures)
     subtrees = structures.select("host", "page", "story", F.inline("subtrees"))
     hosts = structures.groupBy("host").agg(F.count_distinct("story").alias("host_pages"))
@@ -75,4 +71,4 @@ def _template_blocks(structures: DataFrame, min_pages: int, core_share: float) -
     is_site_wide = F.col("n_pages") >= min_pages + core_share * F.col("host_pages")
     templates = lookup(recurring, hosts, ["host"]).where(~F.col("in_core") | is_site_wide)
     blocks = templates.select("host", "page", F.explode(F.sequence("first", F.col("end") - 1)).alias("block"))
-    return blocks.groupBy("host", "page").agg(F.collect_set("block").alias("blocks"))
+    return blocks.groupBy("host", "page").agg(F.sort_array(F.collect_set("block")).alias("template_blocks"))

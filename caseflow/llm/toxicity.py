@@ -76,15 +76,15 @@ class Dictionaries:
         """An array of bit lengths: of the text's number of distinct windows, and of the suspect ones per level."""
 
         def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            judge = _WindowJudge(self)
+            comparer = _WindowComparer(self)
             for texts in batches:
-                rows = [judge.evidence(set(windows)) for windows in windows_of(texts, self.window_words)]
+                rows = [comparer.evidence(set(windows)) for windows in windows_of(texts, self.window_words)]
                 yield pa.array(rows, pa.list_(pa.int8()))
 
         return F.arrow_udf(measure, "array<tinyint>")(text)
 
 
-class _WindowJudge:
+class _WindowComparer:
     """Compares windows' compressed lengths in one task, and remembers a bounded number of outcomes."""
 
     def __init__(self, dictionaries: Dictionaries):

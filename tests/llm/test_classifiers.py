@@ -83,7 +83,7 @@ def test_no_labels_one_label_and_no_documents(spark, fit):
     assert rows(one_sided.score(docs).select("predicted").distinct()) == [(0,)]
 
 
-def test_unusable_labels_are_ignored_and_samples_are_bounded(spark):
+def test_unusable_labels_are_ignored_and_samples_are_bounded(spark, no_broadcast):
     docs = documents(spark, document_rows("abcdefg") + [(None, "h", None, None, None)])
     given = [(0, 1), (0, 1), (1, 0), (1, 1), (2, None), (3, 7), (None, 1), (4, 0), (5, 0), (6, 0)]
     examples = Examples.of(docs, frame(spark, given, "doc_id long, toxic int"), "toxic", "doc_id", "text")

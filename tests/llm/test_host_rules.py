@@ -32,7 +32,7 @@ def test_counts_agree_with_counting_by_hand(spark):
     assert_extras_survive(result, "n_words", "kept")
 
 
-def test_a_bad_host_loses_its_good_pages_and_a_small_one_gets_the_benefit_of_the_doubt(spark):
+def test_a_bad_host_loses_its_good_pages_but_a_small_one_is_spared(spark, no_broadcast, tiny_slices):
     hosts = {f"good {i}": (2, 38) for i in range(30)} | {"spam": (36, 4), "small": (2, 1), None: (0, 5)}
     texts = {True: "short", False: prose(0, 30)}
     records = [(0, texts[i < bad], "xx", host, 1) for host, (bad, good) in hosts.items() for i in range(bad + good)]

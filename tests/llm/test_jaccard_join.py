@@ -40,7 +40,7 @@ def test_agrees_with_comparing_all_pairs(spark, small_bucket):
     assert_extras_survive(result, "class_id")
 
 
-def test_one_row_of_each_class_stays(spark):
+def test_one_row_of_each_class_stays(spark, no_broadcast):
     text = prose("text", 100)
     docs = documents(spark, document_rows([edited(text, 1, 0), text, prose("other", 100), text]) + odd_rows())
     kept = drop_near_duplicates(docs)

@@ -40,7 +40,7 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark):
     assert "Python" not in plan_of(planned)
 
 
-def test_the_mix_repeats_documents_and_leaves_out_sources_without_weight(spark):
+def test_the_mix_repeats_documents_and_leaves_out_sources_without_weight(spark, no_broadcast, tiny_slices):
     docs = documents(spark, document_rows(["a b", "c d", "e f"]))
     mixed = mix(docs, Recipe({"s0": 2, "s1": 1}, budget=1, max_epochs=3))
     assert_same_rows(mixed.select("text", "repetition"), [("a b", 1), ("a b", 2), ("c d", 1)])

@@ -48,7 +48,7 @@ def test_hosts_are_told_from_urls(spark):
     assert_same_rows(found, urls.items())
 
 
-def test_what_a_host_repeats_is_deleted_even_without_telling_markup(spark):
+def test_what_a_host_repeats_is_deleted_even_without_telling_markup(spark, no_broadcast, tiny_slices):
     motto, legal, quote = "Fresh news daily", prose("legal", 90), prose("quote", 12)
 
     def page(blocks: list[str], section: int) -> str:

@@ -30,6 +30,14 @@ def test_agrees_with_comparing_windows_by_hand(spark, fan_out_bits):
     assert_extras_survive(result, "n_words", "removed")
 
 
+def test_a_result_can_be_read_again_after_an_executor_is_lost(spark):
+    result = remove_repeated_passages(documents(spark, document_rows([prose(i % 5, 30) for i in range(20)])))
+    before = rows(result)
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_same_rows(result, before)
+
+
 def test_touching_windows_merge_and_the_rest_keeps_its_spacing(spark):
     texts = ["a b c - d e f", "x\ny a b c d e f z\tw a b c", "a b"]
     result = remove_repeated_passages(documents(spark, document_rows(texts)), window=3)
