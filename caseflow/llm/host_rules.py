@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.columns import let
 from caseflow.llm.documents import WORD, attach, text_of, with_fields, words_of
-from caseflow.plans.lineage import materialize
+from caseflow.plans.joins import lookup
+from caseflow.plans.lineage import materialize, storing_only_result
 
 SYMBOL = "[#*$%&|<>]"
 
@@ -85,6 +86,28 @@ def judge_by_host(
     return joined.withColumn("kept", F.col("host_kept") & ~F.col("base_failed"))
 
 
+def drop_rejected(
+    docs: DataFrame,
+    rules: Rules = Rules(),
+    max_failure_rate: float = 0.5,
+    host_col: str = "source",
+    text_col: str = "text",
+) -> DataFrame:
+    """The rows that ``judge_by_host`` keeps, unchanged and with their texts.
+
+    The texts of kept hosts are counted a second time, which spares them a shuffle.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col(host_col).alias("source"), text_of(text_col).alias("text"))
+    of_kept_hosts = lookup(rows, _rejected_hosts(rows.drop("row"), rules, max_failure_rate), ["source"], "left_anti")
+    counted = with_fields(of_kept_hosts, text_statistics(F.col("text"), rules.repeat_window))
+    return counted.where(~rules.base_failed()).select("row.*")
+
+
+@storing_only_result
+def _rejected_hosts(docs: DataFrame, rules: Rules, max_failure_rate: float) -> DataFrame:
+    return judge_by_host(docs, rules, max_failure_rate).where(~F.col("host_kept")).select("source").distinct()
+
+
 def fit_beta_prior(hosts: DataFrame) -> BetaPrior:
     """Fit a beta-binomial model to ``k`` failures in ``n`` documents per host, by the method of moments.
 

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from caseflow.llm.host_rules import fit_beta_prior, judge_by_host
+from caseflow.llm.host_rules import drop_rejected, fit_beta_prior, judge_by_host
 from tests.llm.corpus import assert_extras_survive, document_rows, documents, odd_rows, prose, words
 from tests.support import assert_same_rows, frame, rows
 
@@ -41,6 +41,17 @@ def test_a_bad_host_loses_its_good_pages_but_a_small_one_is_spared(spark, no_bro
     assert not any(failed and kept for _, failed, kept in verdicts)
 
 
+def test_rows_that_are_kept_come_back_unchanged(spark):
+    spam = [(i, "short" if i % 10 else prose(i, 30), "xx", "spam", 1) for i in range(40)]
+    unnamed = [(i, prose(i, 30), "xx", None, 1) for i in range(10)]
+    records = spam + unnamed + document_rows(prose(i, 30) for i in range(60)) + odd_rows()
+    kept = drop_rejected(documents(spark, records))
+    expected = [record for record in records if record[3] != "spam" and not by_hand(record[1])[-1]]
+    assert_same_rows(kept.select(kept.columns[:5]), expected)
+    assert_extras_survive(kept)
+    assert rows(drop_rejected(documents(spark, []))) == []
+
+
 def test_the_prior_is_recovered_from_hosts_drawn_from_it(spark):
     rng = random.Random(2)
     drawn = [(rng.randint(5, 80), rng.betavariate(2, 8)) for _ in range(3000)]
