@@ -140,7 +140,8 @@ def _duplicates(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     nodes = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
     members = _members(nodes, join)
-    links = materialize(_link(_screen(members, join), members, texts, shingler, join.threshold))
+    wanted = _screen(_placements(members, join), F.sequence(F.lit(0), F.col("n_blocks") - 1), join)
+    links = materialize(_link(wanted, members, texts, shingler, join.threshold))
     components = connected_components(links.select(F.col("node").alias("source"), F.col("hub").alias("target")))
     linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node")
 
@@ -235,16 +236,24 @@ def _tiles(rows: DataFrame, *fields: str) -> DataFrame:
     return tiles.agg(F.collect_list("member").alias("members"))
 
 
-def _screen(members: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Compare the sketches within each leaf, to learn which blocks of texts each node has to meet."""
-    fill, draw = F.col("size") / join.small_bucket, F.xxhash64("node")
-    n_blocks = F.ceil(fill)
+def _placements(members: DataFrame, join: JaccardJoin) -> DataFrame:
+    """A row for each leaf of each member, with the leaf's ``n_blocks`` and the member's ``block``."""
+    rows = members.select("*", F.inline("leaves")).withColumn("n_blocks", F.ceil(F.col("size") / join.small_bucket))
+    return rows.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
+
+
+def _screen(placements: DataFrame, partner_blocks: Column, join: JaccardJoin) -> DataFrame:
+    """Compare each member's sketch with those in its ``partner_blocks``, to learn which blocks of texts it must meet.
+
+    Blocks of texts divide the blocks of sketches, so a tile names only a few for a member, however large the leaf.
+    """
+    fill = F.col("size") / join.small_bucket
     # Small blocks of texts share a leaf out among tasks; once there are enough, large ones save copying.
-    n_text_blocks = F.ceil(F.greatest(F.least(8 * fill, F.lit(16)), 2 * fill, F.col("all_shingles") / _BLOCK_SHINGLES))
-    blocks = {"block": F.pmod(draw, n_blocks), "text_block": F.pmod(draw, n_text_blocks).cast("int")}
-    rows = members.select("*", F.inline("leaves")).withColumns(blocks)
-    rows = rows.withColumn("partner_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-    tiles = _tiles(rows, "node", "text_block", "sketch")
+    n_text_blocks = F.greatest(F.least(8 * fill, F.lit(16)), 2 * fill, F.col("all_shingles") / _BLOCK_SHINGLES)
+    per_block = F.ceil(n_text_blocks / F.col("n_blocks"))
+    text_block = F.col("block") * per_block + F.pmod(F.xxhash64("node", "block"), per_block)
+    rows = placements.select("*", text_block.cast("int").alias("text_block"))
+    tiles = _tiles(rows.withColumn("partner_block", F.explode(partner_blocks)), "node", "text_block", "sketch")
     return tiles.mapInArrow(partial(screen_tiles, min_agreement=join.min_agreement), CANDIDATE_SCHEMA)
 
 
