@@ -5,26 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.plans.joins import lookup
+from caseflow.plans.joins import Lookup, lookup
 from caseflow.plans.lineage import discard, materialize, storing_only_result
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node that it is connected to, for each node with an edge to another.
 
-    ``edges`` has ``source`` and ``target``; their direction does not matter. Large-star and small-star steps
-    (Kiveris et al., 2014) alternate until every component is a star, which takes a few iterations even for a
-    long chain. Neighbours are only ever reduced to their minimum, so a hub is no burden to any one task.
+    ``edges`` has ``source`` and ``target``; their direction does not matter. Each node is first merged into its least
+    neighbour, which leaves few edges of small or dense components. Neighbours are only ever reduced to their minimum,
+    so a hub is no burden to any one task.
     """
+    links, merged = _links(edges), F.least("node", "least")
+    nodes = Lookup(_neighbourhoods(links), ["node"])
+    half_merged = nodes.join(links).select(merged.alias("source"), F.col("high").alias("node"))
+    remaining = _links(nodes.join(half_merged).select("source", merged.alias("target")))
+    labelled = nodes.table.select(F.col("node").alias("member"), merged.alias("node"))
+    joined = lookup(labelled, _stars(materialize(remaining)), ["node"], "left")
+    return joined.select(F.col("member").alias("node"), merged.alias("component"))
+
+
+def _links(edges: DataFrame) -> DataFrame:
     ends = F.greatest("source", "target").alias("high"), F.least("source", "target").alias("node")
-    links = edges.where(F.col("source") != F.col("target")).select(*ends)
-    node, least = F.col("node"), F.col("least")
+    return edges.where(F.col("source") != F.col("target")).select(*ends)
+
+
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    both_ways = links.union(links.select("node", "high")).toDF("neighbour", "node").groupBy("node")
+    return materialize(both_ways.agg(F.min("neighbour").alias("least"), F.max("neighbour").alias("greatest")))
+
+
+def _stars(links: DataFrame) -> DataFrame:
+    """The ``_neighbourhoods`` once every component is a star around its least node.
+
+    Large-star and small-star steps (Kiveris et al., 2014) alternate, which takes few iterations even for a long chain.
+    """
+    least = F.col("least")
     while True:
-        both_ways = links.union(links.select("node", "high")).toDF("neighbour", "node").groupBy("node")
-        nodes = materialize(both_ways.agg(F.min("neighbour").alias("least"), F.max("neighbour").alias("greatest")))
-        if nodes.where((least < node) & (least != F.col("greatest"))).isEmpty():
+        nodes = _neighbourhoods(links)
+        if nodes.where((least < F.col("node")) & (least != F.col("greatest"))).isEmpty():
             discard(links)
-            return nodes.select("node", F.least(node, least).alias("component"))
+            return nodes
         previous, links = links, _flatten(links, nodes)
         discard(previous)
         discard(nodes)
