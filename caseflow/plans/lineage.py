@@ -134,7 +134,10 @@ def as_literals(one_row: DataFrame) -> list[Column]:
 
 
 def reads_at_most(rows: DataFrame, n_bytes: int) -> bool:
-    """Whether ``rows`` come from a few files of at most this total size. It runs no job; in doubt it is false."""
+    """Whether ``rows`` come from files of at most this total size. It runs no job; in doubt it is false."""
+    if rows in _own_tables:
+        file_system, own_table = _own_tables[rows]
+        return file_system.getContentSummary(own_table).getLength() <= n_bytes
     files = rows.inputFiles()
     return 0 < len(files) <= _FEW_FILES and sum(file_size(rows.sparkSession, file) for file in files) <= n_bytes
 
