@@ -6,11 +6,14 @@
 3. A bucket is a *leaf* once it is small, or so alike that splitting would not save comparisons. Leaves are compared
    by brute force, in tiles of bounded size: first by sketches, then exactly on the texts of what passed.
 4. Tiles report link counts and spanning stars, from which the classes follow. No list of pairs is ever made.
+
+Where only the classes are wanted, most tiles of a large leaf are spared: their members are known to be connected.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import accumulate
@@ -42,6 +45,9 @@ _PROBES = 24
 # The texts of one block hold about this many shingles at most.
 _BLOCK_SHINGLES = 2**19
 
+# Takes members placed in blocks and the array of blocks that each is to meet, and gives the stored links.
+_Compare = Callable[[DataFrame, Column], DataFrame]
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -100,7 +106,7 @@ def find_near_duplicates(
     of bounded size, however large the group.
     """
     key = document_key(id_col, text_col)
-    duplicates = _duplicates(docs.select(*named(key), text_of(text_col).alias("text")), join)
+    duplicates = _duplicates(docs.select(*named(key), text_of(text_col).alias("text")), join, _all_links)
     return attach(docs, duplicates, key).withColumns(
         {
             "class_id": F.nullif(F.coalesce("class_id", key["doc"]), F.lit(NO_ID)),
@@ -116,9 +122,11 @@ def drop_near_duplicates(
     """One row of each class of ``find_near_duplicates``, with the input's columns.
 
     If several rows have the representative's id and text, the first by its other columns, as JSON, stays.
+
+    Links are not counted, so a large group of near copies takes linear time if nearly all of it is one class.
     """
-    key = document_key(id_col, text_col)
-    duplicates = _duplicates(docs.select(*named(key), text_of(text_col).alias("text")), join)
+    key, find_links = document_key(id_col, text_col), partial(_spanning_links, block_size=join.small_bucket)
+    duplicates = _duplicates(docs.select(*named(key), text_of(text_col).alias("text")), join, find_links)
     on, rank = [unused_name(name, docs) for name in key], unused_name("rank", docs)
     keyed = docs.withColumns({**dict(zip(on, key.values())), rank: F.to_json(F.struct("*").dropFields(text_col))})
     ranked = keyed.withColumn(rank, F.row_number().over(Window.partitionBy(*on).orderBy(rank)))
@@ -127,8 +135,10 @@ def drop_near_duplicates(
 
 
 @storing_only_result
-def _duplicates(texts: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The result's columns for each document that has a link."""
+def _duplicates(
+    texts: DataFrame, join: JaccardJoin, find_links: Callable[[DataFrame, _Compare], DataFrame]
+) -> DataFrame:
+    """The result's columns for each document that has a copy or one of the links that ``find_links`` gives."""
     shingler = Shingler(join.shingle_words, join.runs * join.branches, join.seed)
     summary = text_function(shingler.summarize, SUMMARY_TYPE)("text").alias("summary")
     summaries = materialize(texts.select(*_DOCUMENT, summary).select(*_DOCUMENT, "summary.*"))
@@ -140,10 +150,12 @@ def _duplicates(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     nodes = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
     members = _members(nodes, join)
-    wanted = _screen(_placements(members, join), F.sequence(F.lit(0), F.col("n_blocks") - 1), join)
-    links = materialize(_link(wanted, members, texts, shingler, join.threshold))
-    components = connected_components(links.select(F.col("node").alias("source"), F.col("hub").alias("target")))
-    linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node")
+
+    def compare(placements: DataFrame, partner_blocks: Column) -> DataFrame:
+        return materialize(_link(_screen(placements, partner_blocks, join), members, texts, shingler, join.threshold))
+
+    links = find_links(_placements(members, join), compare)
+    linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(_components(links), "node")
 
     grouped = nodes.select(*_SET, "node", "copies", "first").join(linked.hint("shuffle_hash"), "node", "left")
     n_links = or_zero("n_links") + F.col("copies") - 1
@@ -156,6 +168,40 @@ def _duplicates(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     return classed.select(*_DOCUMENT, F.col("head.doc").alias("class_id"), "n_links", is_representative).distinct()
 
 
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.select(F.col("node").alias("source"), F.col("hub").alias("target")))
+
+
+def _all_links(placements: DataFrame, compare: _Compare) -> DataFrame:
+    """Every link, once: each block meets all blocks of its leaf."""
+    return compare(placements, F.sequence(F.lit(0), F.col("n_blocks") - 1))
+
+
+def _spanning_links(placements: DataFrame, compare: _Compare, block_size: int) -> DataFrame:
+    """Enough links to connect whatever ``_all_links`` connects.
+
+    Each block first meets itself and its two neighbours. That settles the largest class of a leaf, within which more
+    links would change nothing. The leaf's other members then form open blocks, which meet all.
+    """
+    block, n_blocks = F.col("block"), F.col("n_blocks")
+    links = compare(placements, F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block + 1, n_blocks - 1)))
+    unfinished = placements.where(n_blocks > 2)
+    if unfinished.isEmpty():
+        return links
+
+    classed = unfinished.join(_components(links).hint("shuffle_hash"), "node", "left")
+    classed = classed.withColumn("component", F.coalesce("component", "node"))
+    sizes = classed.groupBy("leaf", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("leaf").agg(F.max(F.struct("n", "component")).alias("settled"))
+
+    is_settled, draw = F.col("component") == F.col("settled.component"), F.xxhash64("node")
+    n_open, n_settled = (F.ceil(n / block_size) for n in (F.col("size") - F.col("settled.n"), F.col("settled.n")))
+    new_block = F.when(is_settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
+    regrouped = lookup(classed, largest, ["leaf"]).where(n_open > 0).withColumn("block", new_block)
+    n_partners = F.when(is_settled, n_open).otherwise(n_open + n_settled)
+    return links.union(compare(regrouped, F.sequence(F.lit(0), n_partners - 1)))
+
+
 @storing_only_result
 def _members(nodes: DataFrame, join: JaccardJoin) -> DataFrame:
     """The nodes that share a leaf, with their ``leaves``, largest first. All runs advance together, level by level.

@@ -1,7 +1,9 @@
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from caseflow.llm import jaccard_join
 from caseflow.llm.jaccard_join import JaccardJoin, drop_near_duplicates, find_near_duplicates
 from tests.llm.corpus import assert_extras_survive, document_rows, documents, edited, odd_rows, prose, words
 from tests.support import assert_same_rows, rows
@@ -49,6 +51,36 @@ def test_one_row_of_each_class_stays(spark, no_broadcast):
     assert kept.dtypes == docs.dtypes
 
 
+def test_dropping_finds_the_only_link_of_a_text_in_a_large_group(spark):
+    own = prose("original", 200).split()
+
+    def changed(name: str, places) -> str:
+        return " ".join(f"{name}x{at}" if at in places else word for at, word in enumerate(own))
+
+    # A far text is linked only to the bridge of its name, and a stray one to nothing.
+    texts = [changed(f"near{i}", {10 + i}) for i in range(80)]
+    texts += [changed(f"bridge{i}", range(10 + i, end, 20)) for i in range(10) for end in (70, 130)]
+    texts += [changed(f"stray{i}", range(10 + i, 130, 20)) for i in range(10)]
+    records = document_rows(texts)
+    classes = {(class_id,) for _, class_id, _ in by_hand(records)}
+    assert len(classes) == 11
+    kept = drop_near_duplicates(documents(spark, records), JaccardJoin(small_bucket=8))
+    assert_same_rows(kept.select("doc_id"), list(classes))
+
+
+def test_dropping_near_copies_sends_each_to_a_few_tiles_only(spark, monkeypatch):
+    screen, most_tiles = jaccard_join._screen, []
+
+    def counting(placements, partner_blocks, join):
+        most_tiles.append(placements.agg(F.max(F.size(partner_blocks))).first()[0] or 0)
+        return screen(placements, partner_blocks, join)
+
+    monkeypatch.setattr(jaccard_join, "_screen", counting)
+    docs = documents(spark, document_rows(f"{prose('form letter', 60)} {number}" for number in range(2000)))
+    assert rows(drop_near_duplicates(docs, JaccardJoin(small_bucket=50)).select("doc_id")) == [(0,)]
+    assert sum(most_tiles) == 3
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows(find_near_duplicates(documents(spark, []))) == []
 
