@@ -107,7 +107,7 @@ def find_near_duplicates(
     """
     key = document_key(id_col, text_col)
     duplicates = _duplicates(docs.select(*named(key), text_of(text_col).alias("text")), join, _all_links)
-    return attach(docs, duplicates, key).withColumns(
+    return attach(docs, duplicates.dropDuplicates(_DOCUMENT), key).withColumns(
         {
             "class_id": F.nullif(F.coalesce("class_id", key["doc"]), F.lit(NO_ID)),
             "n_links": or_zero("n_links"),
@@ -138,7 +138,7 @@ def drop_near_duplicates(
 def _duplicates(
     texts: DataFrame, join: JaccardJoin, find_links: Callable[[DataFrame, _Compare], DataFrame]
 ) -> DataFrame:
-    """The result's columns for each document that has a copy or one of the links that ``find_links`` gives."""
+    """The result's columns for each row that has a copy or one of the links that ``find_links`` gives."""
     shingler = Shingler(join.shingle_words, join.runs * join.branches, join.seed)
     summary = text_function(shingler.summarize, SUMMARY_TYPE)("text").alias("summary")
     summaries = materialize(texts.select(*_DOCUMENT, summary).select(*_DOCUMENT, "summary.*"))
@@ -165,7 +165,7 @@ def _duplicates(
     classes = lookup(grouped, heads, ["component"]).select(*_SET, "head", "n_links")
     is_representative = (F.col("head") == F.struct(*_DOCUMENT)).alias("is_representative")
     classed = lookup(summaries.select(*_DOCUMENT, *_SET), classes, _SET)
-    return classed.select(*_DOCUMENT, F.col("head.doc").alias("class_id"), "n_links", is_representative).distinct()
+    return classed.select(*_DOCUMENT, F.col("head.doc").alias("class_id"), "n_links", is_representative)
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -219,7 +219,7 @@ def _members(nodes: DataFrame, join: JaccardJoin) -> DataFrame:
         )
         buckets = Lookup(totals.where(F.col("size") > 1), ["path"])
         ending = buckets.join(placed.select("node", "path"))
-        to_split = _worth_splitting(placed, buckets.table, join)
+        to_split = _worth_splitting(placed, buckets, join)
         if to_split is None:
             break
         leaves.append(to_split.join(ending, "left_anti"))
@@ -241,7 +241,7 @@ def _extended_path(branch: int) -> Column:
     return F.xxhash64(choice, _token(F.col("sketch"), F.pmod(choice, F.lit(SKETCH_TOKENS))))
 
 
-def _worth_splitting(placed: DataFrame, buckets: DataFrame, join: JaccardJoin) -> Lookup | None:
+def _worth_splitting(placed: DataFrame, buckets: Lookup, join: JaccardJoin) -> Lookup | None:
     """The large buckets whose children would together hold clearly fewer pairs than they do themselves, if any."""
 
     def agreement(left: Column, right: Column) -> Column:
@@ -252,11 +252,11 @@ def _worth_splitting(placed: DataFrame, buckets: DataFrame, join: JaccardJoin) -
         agreements = F.transform(probes, lambda probe, i: agreement(probe, probes[(i + 1) % F.size(probes)]))
         return F.aggregate(agreements, F.lit(0), lambda total, n: total + n) / (SKETCH_TOKENS * F.size(probes))
 
-    large = buckets.where(F.col("size") > join.small_bucket).select("path", "size")
+    large = buckets.table.where(F.col("size") > join.small_bucket).select("path", "size")
     if large.isEmpty():
         return None
     draw = F.xxhash64("node", "path")
-    drawn = lookup(placed, large, ["path"]).where(F.pmod(draw, "size") < _PROBES)
+    drawn = Lookup(large, ["path"], buckets.is_small or None).join(placed).where(F.pmod(draw, "size") < _PROBES)
     probed = drawn.groupBy("path").agg(F.sort_array(F.collect_list(F.struct(draw, "sketch")))["sketch"].alias("probes"))
     diverse = Lookup(probed.where(let(F.col("probes"), mean_similarity) * join.branches < 0.9).select("path"), ["path"])
     return None if diverse.table.isEmpty() else diverse
@@ -307,6 +307,6 @@ def _link(wanted: DataFrame, members: DataFrame, texts: DataFrame, shingler: Shi
     """Send each node's text to the tiles in which it has a likely partner, and compare the sets there exactly."""
     visits = wanted.groupBy("node").agg(F.collect_set(F.struct("leaf", "block", "partner_block")).alias("visits"))
     travellers = members.select("node", "copies", "first.*", "leaves").join(visits.hint("shuffle_hash"), "node")
-    with_texts = texts.join(travellers.hint("shuffle_hash"), _DOCUMENT).dropDuplicates(["node"])
+    with_texts = texts.join(travellers.hint("shuffle_hash"), _DOCUMENT).dropDuplicates(_DOCUMENT)
     tiles = _tiles(with_texts.select("*", F.inline("visits")), "node", "copies", "text")
     return tiles.mapInArrow(partial(link_tiles, shingler=shingler, threshold=threshold), LINK_SCHEMA)
