@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caseflow.sources.folders import Versions
+from caseflow.sources.folders import Version, Versions
 
 # In a table of upserts, a row with this flag removes its key.
 DELETED = "is_deleted"
@@ -41,11 +42,12 @@ class BatchStore:
 
     def is_empty(self) -> bool:
         """Whether no batch has been published yet."""
-        return not self._batches.published()
+        return self._newest() is None
 
     def has(self, batch_id: int) -> bool:
         """Whether this batch has been published."""
-        return any(version.number == batch_id for version in self._batches.published())
+        newest = self._newest(as_of=batch_id)
+        return newest is not None and newest.number == batch_id
 
     def next_batch_id(self) -> int:
         """The number after the newest published batch."""
@@ -61,10 +63,10 @@ class BatchStore:
 
     def snapshot(self, table: str, as_of: int | None = None) -> DataFrame:
         """What the newest batch wrote to a table, or the newest one up to number ``as_of``."""
-        versions = [v for v in self._batches.published() if as_of is None or v.number <= as_of]
-        if not versions:
+        version = self._newest(as_of)
+        if version is None:
             raise FileNotFoundError(f"There is no {table} table in {self.root}")
-        return self.spark.read.parquet(f"{self._batches.folder(versions[-1])}/{table}")
+        return self.spark.read.parquet(f"{self._batches.folder(version)}/{table}")
 
     def appended(self, table: str) -> DataFrame:
         """All rows that any batch wrote to a table."""
@@ -101,6 +103,9 @@ class BatchStore:
         with self._compacted(table).writing(self.next_batch_id() - 1) as folder:
             rows.write.parquet(folder)
 
+    def _newest(self, as_of: int | None = None) -> Version | None:
+        return next((v for v in self._batches.newest_first() if as_of is None or v.number <= as_of), None)
+
     def _compacted(self, table: str) -> Versions:
         return Versions(self.spark, f"{self.root}/compacted/{table}")
 
@@ -109,7 +114,7 @@ class BatchStore:
         compacted = self._compacted(table)
         bases = compacted.published()[-1:]
         covered = bases[0].number if bases else -1
-        later = [version for version in self._batches.published() if version.number > covered]
+        later = sorted(takewhile(lambda version: version.number > covered, self._batches.newest_first()))
         folders = [*map(compacted.folder, bases), *(f"{self._batches.folder(version)}/{table}" for version in later)]
         if not folders:
             raise FileNotFoundError(f"There is no {table} table in {self.root}")

@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 _FINISHED_MARKER = "_SUCCESS"
 _UNFINISHED_MARKER = "_temporary"
 
+# The markers of this many consecutive versions share a folder.
+MARKERS_PER_PAGE = 100
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` for ``path``."""
@@ -94,19 +97,32 @@ class Versions:
 
     Each attempt writes to a folder of its own and then leaves a marker. Nothing is overwritten, so a stop
     at any point leaves the published versions intact. One job at a time may write.
+
+    After the first page of markers each further page has a subfolder, so finding the newest lists only a few.
     """
 
     spark: SparkSession
     root: str
 
+    def newest_first(self) -> Iterator[Version]:
+        """The complete versions. A page of markers is listed only when it is reached."""
+
+        def versions(names: list[str]) -> list[Version]:
+            markers = (name.split("-") for name in names if not name.isdigit())
+            return sorted((Version(int(number), attempt) for number, attempt in markers), reverse=True)
+
+        first_page = list_names(self.spark, self._page(0))
+        for page in sorted(map(int, filter(str.isdigit, first_page)), reverse=True):
+            yield from versions(list_names(self.spark, self._page(page)))
+        yield from versions(first_page)
+
     def published(self) -> list[Version]:
-        """The complete versions, oldest first."""
-        markers = (name.split("-") for name in list_names(self.spark, f"{self.root}/_published"))
-        return sorted(Version(int(number), attempt) for number, attempt in markers)
+        """All complete versions, oldest first."""
+        return sorted(self.newest_first())
 
     def next_number(self) -> int:
         """The number after the newest published one, or 0."""
-        return max((version.number for version in self.published()), default=-1) + 1
+        return next((version.number + 1 for version in self.newest_first()), 0)
 
     def folder(self, version: Version) -> str:
         """Where a version's files are."""
@@ -117,4 +133,7 @@ class Versions:
         """Yield a fresh folder, and publish it as version ``number`` if the block ends without error."""
         version = Version(number, uuid.uuid4().hex)
         yield self.folder(version)
-        create_marker(self.spark, f"{self.root}/_published/{version.name}")
+        create_marker(self.spark, f"{self._page(number // MARKERS_PER_PAGE)}/{version.name}")
+
+    def _page(self, page: int) -> str:
+        return f"{self.root}/_published/{page}" if page > 0 else f"{self.root}/_published"

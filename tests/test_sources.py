@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caseflow.__main__ import main
 from caseflow.jobs.ingest import ExportLoader
 from caseflow.operators.event_log import to_event_log
-from caseflow.sources import csv_files
+from caseflow.sources import csv_files, folders
 from caseflow.sources.batch_store import DELETED, BatchStore
 from caseflow.sources.csv_files import (
     list_export_files,
@@ -223,3 +223,23 @@ def test_a_folder_of_exports_is_loaded_in_groups_until_no_file_is_left(spark, tm
     loader.load_folder(str(tmp_path / "in"), files_per_load=2)
     assert sorted(rows(loader.events().select("case_id"))) == [("a",), ("b",), ("c",)]
     assert loader.store.next_batch_id() == 2
+
+
+def test_the_newest_batch_is_found_without_listing_all_markers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "MARKERS_PER_PAGE", 10)
+    store = BatchStore(spark, str(tmp_path))
+    for number in range(125):
+        with store.batch(number):
+            pass
+    assert [store.has(number) for number in (0, 9, 10, 99, 100, 124, 125)] == [True] * 6 + [False]
+    assert [version.number for version in folders.Versions(spark, f"{tmp_path}/batches").published()] == [*range(125)]
+
+    list_names, listed = folders.list_names, []
+
+    def recording(*arguments):
+        listed.append(list_names(*arguments))
+        return listed[-1]
+
+    monkeypatch.setattr(folders, "list_names", recording)
+    assert store.next_batch_id() == 125
+    assert sum(map(len, listed)) < 30
