@@ -2,12 +2,14 @@
 
 A toxic document is mostly ordinary text with a few toxic spots. Compressing it whole would drown those, so it is
 compressed in short windows, and the toxic dictionary learns only from windows that set toxic documents apart.
+Labels show only some forms of a toxic word, so the beginnings of a window, its stems, are compressed as well.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,10 @@ from caseflow.plans.lineage import materialize, scratch_tables
 # least the second number fewer than the ordinary one. Calibration decides how much each level counts.
 SUSPICION_LEVELS = ((2, 2), (4, 2), (6, 2), (6, 5), (8, 5))
 
+# A stem is suspect only if the toxic dictionary has all of it. It gets there if this many toxic windows start with it.
+STEM_LEVEL = (3, 2)
+_MIN_STEM_FORMS = 3
+
 # A document's suspect windows are counted as 0, 1, 2-3, 4-7 or more.
 _COUNT_CLASSES = 5
 
@@ -35,7 +41,11 @@ _SPACE_BETWEEN_WORDS = bytes(byte if is_letter else 32 for byte, is_letter in en
 # would store so short an input as it is.
 _OPEN, _CLOSE, _PADDING = b"\x01\x02\x03", b"\x04\x05\x06", bytes(32)
 
+# No window holds these bytes, so a stem is never taken for a whole word.
+_STEM_END = b"\x0e\x0f"
+
 _MAX_REMEMBERED_WINDOWS = 2**19
+_MAX_REMEMBERED_STEMS = 2**16
 
 
 def windows_of(texts: pa.Array, width: int) -> Iterator[list[bytes]]:
@@ -66,14 +76,15 @@ class WindowCompressor:
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The two dictionaries, for windows of ``window_words`` words."""
+    """The two dictionaries, for windows of ``window_words`` words and their stems of ``stem_bytes`` bytes."""
 
     toxic: bytes
     ordinary: bytes
     window_words: int
+    stem_bytes: tuple[int, ...]
 
     def evidence(self, text: Column) -> Column:
-        """An array of bit lengths: of the text's number of distinct windows, and of the suspect ones per level."""
+        """The bit lengths of a text's numbers of distinct windows: all, suspect per level, and with a suspect stem."""
 
         def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             comparer = _WindowComparer(self)
@@ -90,6 +101,8 @@ class _WindowComparer:
     def __init__(self, dictionaries: Dictionaries):
         self._toxic, self._ordinary = WindowCompressor(dictionaries.toxic), WindowCompressor(dictionaries.ordinary)
         self._longest = max(most for most, _ in SUSPICION_LEVELS)
+        self._stem_bytes = dictionaries.stem_bytes
+        self._is_suspect_stem = lru_cache(_MAX_REMEMBERED_STEMS)(self._compare_stem)
         self._harmless: set[bytes] = set()
         self._suspect: dict[bytes, list[bool]] = {}
 
@@ -97,21 +110,25 @@ class _WindowComparer:
         if len(self._harmless) + len(self._suspect) > _MAX_REMEMBERED_WINDOWS:
             self._harmless, self._suspect = set(), {}
         suspect = filter(None, map(self._levels, windows - self._harmless))
-        counts = map(sum, zip([0] * len(SUSPICION_LEVELS), *suspect))
+        counts = map(sum, zip([0] * (len(SUSPICION_LEVELS) + 1), *suspect))
         return [len(windows).bit_length(), *(min(count.bit_length(), _COUNT_CLASSES - 1) for count in counts)]
 
     def _levels(self, window: bytes) -> list[bool] | None:
         if window in self._suspect:
             return self._suspect[window]
         length = self._toxic.length(window)
-        if length <= self._longest:
-            saved = self._ordinary.length(window) - length
-            levels = [length <= most and saved >= least for most, least in SUSPICION_LEVELS]
-            if any(levels):
-                return self._suspect.setdefault(window, levels)
+        saved = self._ordinary.length(window) - length if length <= self._longest else 0
+        levels = [length <= most and saved >= least for most, least in SUSPICION_LEVELS]
+        levels.append(any(self._is_suspect_stem(window[:n]) for n in self._stem_bytes if n <= len(window)))
+        if any(levels):
+            return self._suspect.setdefault(window, levels)
         self._harmless.add(window)
         return None
 
+    def _compare_stem(self, stem: bytes) -> bool:
+        (most, least), length = STEM_LEVEL, self._toxic.length(stem + _STEM_END)
+        return length <= most and self._ordinary.length(stem + _STEM_END) - length >= least
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -145,28 +162,32 @@ def fit_toxicity_model(
     seed: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
+    stem_bytes: Sequence[int] = (4, 5, 6, 7, 8),
 ) -> ToxicityModel:
     """Learn ``label_col`` from the texts; see ``Examples`` for which labels count.
 
     The dictionaries are trained on a bounded sample: at most ``sample_per_label`` ids of either label. How much
     suspect windows weigh against a document's length is then calibrated on all labelled rows, from a histogram of
-    their evidence, whose size is bounded. Wider windows see phrases, but need far more labelled text.
+    their evidence, whose size is bounded. Wider windows see phrases, but need far more labelled text. ``stem_bytes``
+    lists the lengths of stems; with none, only whole windows count.
 
     Without labels every text scores one half. With only one label, all texts lean towards it.
     """
     examples = Examples.of(docs, labels, label_col, id_col, text_col)
     counts = materialize(_count_windows(examples.sample(sample_per_label, seed), window_words))
     is_distinctive = _is_distinctive(counts)
+    with_stems = counts.union(_count_stems(counts, stem_bytes))
     dictionaries = Dictionaries(
-        toxic=_train(counts.where(is_distinctive), "n_toxic", dictionary_bytes),
+        toxic=_train(with_stems.where(is_distinctive), "n_toxic", dictionary_bytes),
         ordinary=_train(counts.where(~is_distinctive), "n_ordinary", dictionary_bytes),
         window_words=window_words,
+        stem_bytes=tuple(stem_bytes),
     )
 
     measured = examples.all().select(dictionaries.evidence(F.col("text")).alias("evidence"), "label")
     cells = sorted(measured.groupBy("evidence", "label").count().collect())
     table = np.array([[*evidence, label, n] for evidence, label, n in cells], float)
-    table = table.reshape(-1, len(SUSPICION_LEVELS) + 3)
+    table = table.reshape(-1, len(SUSPICION_LEVELS) + 4)
     intercept, *weights = fit_logistic(table[:, :-2], table[:, -2], table[:, -1], penalty=0.3).tolist()
     return ToxicityModel(dictionaries, intercept, tuple(weights))
 
@@ -194,6 +215,16 @@ def _count_windows(sample: DataFrame, width: int) -> DataFrame:
     return own_uses.groupBy("window").agg(*counts)
 
 
+def _count_stems(counts: DataFrame, stem_bytes: Sequence[int]) -> DataFrame:
+    """The counts of windows, added up for each stem that several different windows of toxic documents have."""
+    n_bytes = F.explode(F.array(*map(F.lit, stem_bytes)).cast("array<int>"))
+    forms = counts.withColumn("n_bytes", n_bytes).where(F.col("n_bytes") <= F.length("window"))
+    stem = F.concat(F.substring("window", 1, F.col("n_bytes")), F.lit(_STEM_END))
+    totals = (F.sum(name).alias(name) for name in ("n_toxic", "n_ordinary"))
+    stems = forms.groupBy(stem.alias("window")).agg(*totals, F.count_if(F.col("n_toxic") > 0).alias("n_forms"))
+    return stems.where(F.col("n_forms") >= _MIN_STEM_FORMS).drop("n_forms")
+
+
 def _is_distinctive(counts: DataFrame, min_ratio: float = 20.0, min_log_likelihood: float = 6.0) -> Column:
     """Whether a window is far more common in toxic text, and too common there for chance to explain it."""
     toxic, ordinary = F.col("n_toxic"), F.col("n_ordinary")

@@ -64,6 +64,18 @@ def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     assert all(insult.encode() in toxic for insult in INSULTS) and b"bystanders" not in toxic
 
 
+@pytest.mark.parametrize(("stem_bytes", "is_caught"), [((5, 6), True), ((), False)])
+def test_stems_give_away_forms_of_an_insult_that_no_label_showed(spark, stem_bytes, is_caught):
+    def inflected(i: int) -> str:
+        return " ".join(f"{word}{i:06d}{i:06d}" if word in INSULTS else word for word in insulting(i).split())
+
+    records, labels = labelled(spark, inflected)
+    docs = documents(spark, records)
+    scored = fit_toxicity_model(docs, labels, stem_bytes=stem_bytes).score(docs).where(F.col("doc_id") >= 200)
+    expected = [(i, int(is_caught and i % 4 == 0)) for i in range(200, 300)]
+    assert_same_rows(scored.select("doc_id", "predicted"), expected)
+
+
 def test_wider_windows_see_phrases(spark):
     def text(i: int) -> str:
         return f"{prose(i, 30)} {'hollow ' + prose(-i, 3) if i % 4 else 'hollow'} turnip {prose(i + 0.5, 30)}"
