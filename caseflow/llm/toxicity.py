@@ -7,9 +7,9 @@ Labels show only some forms of a toxic word, so the beginnings of a window, its
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,9 +43,9 @@ _OPEN, _CLOSE, _PADDING = b"\x01\x02\x03", b"\x04\x05\x06", bytes(32)
 
 # No window holds these bytes, so a stem is never taken for a whole word.
 _STEM_END = b"\x0e\x0f"
+_FRAMED_STEM = re.compile(_OPEN + rb"([^\x00-\x1f]+)" + _STEM_END + _CLOSE)
 
 _MAX_REMEMBERED_WINDOWS = 2**19
-_MAX_REMEMBERED_STEMS = 2**16
 
 
 def windows_of(texts: pa.Array, width: int) -> Iterator[list[bytes]]:
@@ -76,12 +76,11 @@ class WindowCompressor:
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The two dictionaries, for windows of ``window_words`` words and their stems of ``stem_bytes`` bytes."""
+    """The two dictionaries, for windows of ``window_words`` words."""
 
     toxic: bytes
     ordinary: bytes
     window_words: int
-    stem_bytes: tuple[int, ...]
 
     def evidence(self, text: Column) -> Column:
         """The bit lengths of a text's numbers of distinct windows: all, suspect per level, and with a suspect stem."""
@@ -101,8 +100,8 @@ class _WindowComparer:
     def __init__(self, dictionaries: Dictionaries):
         self._toxic, self._ordinary = WindowCompressor(dictionaries.toxic), WindowCompressor(dictionaries.ordinary)
         self._longest = max(most for most, _ in SUSPICION_LEVELS)
-        self._stem_bytes = dictionaries.stem_bytes
-        self._is_suspect_stem = lru_cache(_MAX_REMEMBERED_STEMS)(self._compare_stem)
+        stems = set(filter(self._is_suspect_stem, _FRAMED_STEM.findall(dictionaries.toxic)))
+        self._stems_by_initial = [tuple(stem for stem in stems if stem[0] == initial) for initial in range(256)]
         self._harmless: set[bytes] = set()
         self._suspect: dict[bytes, list[bool]] = {}
 
@@ -116,16 +115,16 @@ class _WindowComparer:
     def _levels(self, window: bytes) -> list[bool] | None:
         if window in self._suspect:
             return self._suspect[window]
-        length = self._toxic.length(window)
-        saved = self._ordinary.length(window) - length if length <= self._longest else 0
-        levels = [length <= most and saved >= least for most, least in SUSPICION_LEVELS]
-        levels.append(any(self._is_suspect_stem(window[:n]) for n in self._stem_bytes if n <= len(window)))
-        if any(levels):
-            return self._suspect.setdefault(window, levels)
+        length, has_stem = self._toxic.length(window), window.startswith(self._stems_by_initial[window[0]])
+        if has_stem or length <= self._longest:
+            saved = self._ordinary.length(window) - length
+            levels = [*(length <= most and saved >= least for most, least in SUSPICION_LEVELS), has_stem]
+            if any(levels):
+                return self._suspect.setdefault(window, levels)
         self._harmless.add(window)
         return None
 
-    def _compare_stem(self, stem: bytes) -> bool:
+    def _is_suspect_stem(self, stem: bytes) -> bool:
         (most, least), length = STEM_LEVEL, self._toxic.length(stem + _STEM_END)
         return length <= most and self._ordinary.length(stem + _STEM_END) - length >= least
 
@@ -181,7 +180,6 @@ def fit_toxicity_model(
         toxic=_train(with_stems.where(is_distinctive), "n_toxic", dictionary_bytes),
         ordinary=_train(counts.where(~is_distinctive), "n_ordinary", dictionary_bytes),
         window_words=window_words,
-        stem_bytes=tuple(stem_bytes),
     )
 
     measured = examples.all().select(dictionaries.evidence(F.col("text")).alias("evidence"), "label")
