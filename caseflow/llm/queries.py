@@ -7,6 +7,8 @@ report above it.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,8 +178,12 @@ SELECT doc_id, len(w) AS size, CAST(sum(len(w)) OVER (PARTITION BY source) AS BI
 
 
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, the number and a digest of the secrets of known shape, and all spans, by entropy too."""
-    scanned = find_secrets(read_corpus_table(spark, sf_dir, "documents"))
+    """Per document, the number and a digest of the secrets of known shape, and all spans, by entropy too.
+
+    The span of an assignment runs from the credential's name to the end of its value.
+    """
+    shapes = [replace(shape, whole_match=True) for shape in SHAPES]
+    scanned = find_secrets(read_corpus_table(spark, sf_dir, "documents"), shapes)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

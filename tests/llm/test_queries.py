@@ -2,6 +2,8 @@ import hashlib
 import html
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from caseflow.llm import queries
@@ -64,3 +66,14 @@ def test_the_digest_and_counts_describe_the_spans_of_known_shape(spark, medium_t
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert row[1:4] == tuple(sum(span.startswith(kind) for span in base) for kind in ("assign", "access", "hex"))
     assert any("entropy" in row.spans for row in findings)
+
+
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = ["\U0001f600 Token = '" + "ab" * 12 + "'", "password=12345 my_passwd: 123456", None]
+    pq.write_table(pa.table({"doc_id": [0, 1, 2], "text": texts}), tmp_path / "documents.parquet")
+    expected = [(0, 1, 0, 1, "assign:2:35,hex:11:35"), (1, 1, 0, 0, "assign:18:32"), (2, 0, 0, 0, "")]
+    assert_same_rows(
+        queries.secret_findings(spark, str(tmp_path)),
+        [(*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for *counts, spans in expected],
+    )
