@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.chance import DEFAULT_SEED
+from caseflow.models.forest import grow_trees, pool_cases
+from caseflow.models.forest_export import as_spark_forest
 from caseflow.operators.cases import DURATION_COLUMN
 from caseflow.operators.features import COUNT_PREFIX, Vocabulary, featurize_procedures
-from caseflow.plans.lineage import materialize
+from caseflow.plans.lineage import discard, materialize
 
-# Partitions follow the amount of data and not the cluster, so the same cases grow the same forest anywhere.
+# Partitions follow the amount of data and not the cluster, so that no task's share grows with the log.
 _MIN_PARTITIONS = 8
 _ROWS_PER_PARTITION = 250_000
 
@@ -33,6 +35,10 @@ class ForestSettings:
     max_bins: int = 32
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self) -> None:
+        if self.n_trees < 1 or not 0 <= self.max_depth <= 30 or self.max_bins < 2:
+            raise ValueError(f"A forest needs a tree, a depth from 0 to 30 and at least 2 bins, unlike {self}")
+
 
 @dataclass(frozen=True)
 class DurationModel:
@@ -73,25 +79,25 @@ class TrainingSet:
         self.vocabulary = Vocabulary.of_features(cases)
         label = F.col(target).cast("double").alias("label")
         key = F.xxhash64("case_id" if "case_id" in cases.columns else target).alias("key")
-        self._cases = materialize(cases.select(key, F.array(*self.predictors).alias("inputs"), label))
-        self.n_cases, *self._range = self._cases.agg(F.count("*"), F.min("label"), F.max("label")).first()
+        stored = materialize(cases.select(key, F.array(*self.predictors).alias("inputs"), label))
+        self.n_cases, *self._range = stored.agg(F.count("*"), F.min("label"), F.max("label")).first()
         if not self.n_cases:
             raise NoTrainingData("There are no training cases to fit a duration model to")
+        self._pools = pool_cases(stored, max(_MIN_PARTITIONS, self.n_cases // _ROWS_PER_PARTITION))
+        discard(stored)
 
     def fit(self, settings: ForestSettings = ForestSettings()) -> DurationModel:
         """Grow a forest whose every split may choose among all predictors."""
-        partitions = max(_MIN_PARTITIONS, self.n_cases // _ROWS_PER_PARTITION)
-        rows = self._cases.repartition(partitions, "key").sortWithinPartitions("key", "inputs", "label")
-        forest = RandomForestRegressor(
+        forest = as_spark_forest(
+            self._pools.sparkSession,
+            grow_trees(self._pools, **asdict(settings)),
+            len(self.predictors),
             featuresCol="_inputs",
             predictionCol="_prediction",
-            numTrees=settings.n_trees,
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
-            featureSubsetStrategy="all",
-            cacheNodeIds=True,
             seed=settings.seed,
-        ).fit(rows.select(array_to_vector("inputs").alias("_inputs"), "label"))
+        )
         return DurationModel(forest, self.predictors, self.vocabulary, *self._range)
 
 
