@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseflow.models import duration
-from caseflow.queries import models
+from caseflow.queries import models, streams
 from tests.support import assert_same_rows, at, rows, write_tables
 
 # Made-up encounters: 400 in March, of which the newest fifth is 80, and two in the next half-year.
@@ -39,3 +39,9 @@ def test_scoring(spark, two_kinds, walked):
     answers = models.score_procedure_requests(spark, two_kinds)
     assert_same_rows(answers.select("request_id", "prediction_minutes"), [(10, 10.0), (1000, 1000.0)])
     assert walked == [(2, 402)]
+
+
+def test_scoring_a_stream(spark, two_kinds, walked):
+    answers = streams.stream_score_requests(spark, two_kinds)
+    assert_same_rows(answers.select("request_id", "prediction_minutes"), [(10, 10.0), (1000, 1000.0)])
+    assert walked == [(2, 402)]
