@@ -124,9 +124,12 @@ def tune(
     def assess(settings: ForestSettings) -> Assessment:
         return Assessment.of(training.fit(settings), cases)
 
-    # Trials overlap because a fit leaves the executors idle between the levels of its trees.
+    # Large forests are grown first, since they contain the smaller ones.
+    largest_first = sorted(grid, reverse=True)
+    for settings in largest_first:
+        training.grow(settings)
+    # Trials overlap because building a model leaves the executors idle.
     with ThreadPoolExecutor(parallelism) as pool:
-        largest_first = sorted(grid, reverse=True)
         running = [pool.submit(inheritable_thread_target(spark)(assess), settings) for settings in largest_first]
         trials = {settings: trial.result() for settings, trial in zip(largest_first, running)}
     best = min(trials, key=lambda settings: (trials[settings].metrics["mae"], settings))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.chance import DEFAULT_SEED
-from caseflow.models.forest import grow_trees, pool_cases
+from caseflow.models.forest import first_trees, grow_trees, pool_cases
 from caseflow.models.forest_export import as_spark_forest
 from caseflow.operators.cases import DURATION_COLUMN
 from caseflow.operators.features import COUNT_PREFIX, Vocabulary, featurize_procedures
@@ -39,6 +40,11 @@ class ForestSettings:
         if self.n_trees < 1 or not 0 <= self.max_depth <= 30 or self.max_bins < 2:
             raise ValueError(f"A forest needs a tree, a depth from 0 to 30 and at least 2 bins, unlike {self}")
 
+    def contains(self, other: ForestSettings) -> bool:
+        """Whether the other forest consists of the upper levels of this one's first trees."""
+        draws_alike = (self.max_bins, self.seed) == (other.max_bins, other.seed)
+        return draws_alike and self.n_trees >= other.n_trees and self.max_depth >= other.max_depth
+
 
 @dataclass(frozen=True)
 class DurationModel:
@@ -85,12 +91,22 @@ class TrainingSet:
             raise NoTrainingData("There are no training cases to fit a duration model to")
         self._pools = pool_cases(stored, max(_MIN_PARTITIONS, self.n_cases // _ROWS_PER_PARTITION))
         discard(stored)
+        self._grown: list[tuple[ForestSettings, pd.DataFrame]] = []
+
+    def grow(self, settings: ForestSettings) -> pd.DataFrame:
+        """The nodes of a forest. If a larger one has been grown, they are taken from it without reading any case."""
+        for larger, nodes in self._grown:
+            if larger.contains(settings):
+                return first_trees(nodes, settings.n_trees, settings.max_depth)
+        nodes = grow_trees(self._pools, **asdict(settings))
+        self._grown.append((settings, nodes))
+        return nodes
 
     def fit(self, settings: ForestSettings = ForestSettings()) -> DurationModel:
         """Grow a forest whose every split may choose among all predictors."""
         forest = as_spark_forest(
             self._pools.sparkSession,
-            grow_trees(self._pools, **asdict(settings)),
+            self.grow(settings),
             len(self.predictors),
             featuresCol="_inputs",
             predictionCol="_prediction",

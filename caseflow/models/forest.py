@@ -148,6 +148,12 @@ def grow_trees(pools: DataFrame, n_trees: int, max_depth: int, max_bins: int, se
     return nodes.assign(predictor=cuts.predictor[cut], threshold=cuts.threshold[cut])
 
 
+def first_trees(nodes: pd.DataFrame, n_trees: int, max_depth: int) -> pd.DataFrame:
+    """From the nodes of a larger forest, those that ``grow_trees`` would give for this size."""
+    kept = nodes[(nodes["tree"] < n_trees) & (nodes["depth"] <= max_depth)]
+    return kept.assign(left=kept["left"].where(kept["depth"] < max_depth, -1))
+
+
 def _leaves(trees: np.ndarray, depth: int, moments: np.ndarray, first_row: int) -> pd.DataFrame:
     columns = {"tree": trees, "depth": depth, "cut": 0, "gain": 0.0, "left": -1, **dict(zip(MOMENTS, moments.T))}
     return pd.DataFrame(columns, pd.RangeIndex(first_row, first_row + len(trees)))

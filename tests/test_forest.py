@@ -59,3 +59,9 @@ def test_bins_that_a_common_value_would_fill_go_to_the_next_values(spark, tiny_s
 def test_a_missing_duration_is_refused(spark):
     with pytest.raises(Exception, match="must be finite numbers"):
         TrainingSet(frame(spark, [("one", 5.0, 1, 1, 0), ("two", None, 1, 0, 1)], SCHEMA)).fit()
+
+
+def test_a_forest_taken_from_a_larger_one_equals_one_grown_alone(cases):
+    small, shared = ForestSettings(n_trees=3, max_depth=2), TrainingSet(cases)
+    shared.grow(ForestSettings(n_trees=6, max_depth=4))
+    assert_same_rows(shared.fit(small).predict(cases), TrainingSet(cases.repartition(3)).fit(small).predict(cases))

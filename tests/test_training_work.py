@@ -45,3 +45,9 @@ def test_scoring_a_stream(spark, two_kinds, walked):
     answers = streams.stream_score_requests(spark, two_kinds)
     assert_same_rows(answers.select("request_id", "prediction_minutes"), [(10, 10.0), (1000, 1000.0)])
     assert walked == [(2, 402)]
+
+
+def test_tuning_grows_one_forest_for_its_six_trials(spark, two_kinds, walked):
+    trials = models.tune_duration_model(spark, two_kinds).groupBy("n_trees", "max_depth").count()
+    assert_same_rows(trials, [(n_trees, depth, 81) for n_trees in (20, 100) for depth in (5, 10, 15)])
+    assert walked == [(2, 321)]
