@@ -51,3 +51,8 @@ def test_tuning_grows_one_forest_for_its_six_trials(spark, two_kinds, walked):
     trials = models.tune_duration_model(spark, two_kinds).groupBy("n_trees", "max_depth").count()
     assert_same_rows(trials, [(n_trees, depth, 81) for n_trees in (20, 100) for depth in (5, 10, 15)])
     assert walked == [(2, 321)]
+
+
+def test_importance(spark, two_kinds, walked):
+    held_out = dict(rows(models.duration_feature_importance(spark, two_kinds).select("activity", "n_cases")))
+    assert walked == [(2, 402 - held_out["swab"] - held_out["surgery"])]
