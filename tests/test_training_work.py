@@ -56,3 +56,8 @@ def test_tuning_grows_one_forest_for_its_six_trials(spark, two_kinds, walked):
 def test_importance(spark, two_kinds, walked):
     held_out = dict(rows(models.duration_feature_importance(spark, two_kinds).select("activity", "n_cases")))
     assert walked == [(2, 402 - held_out["swab"] - held_out["surgery"])]
+
+
+def test_evaluation(spark, two_kinds, walked):
+    assert_same_rows(models.evaluate_duration_model(spark, two_kinds).select("error_min"), [(0.0,)] * 81)
+    assert walked == [(2, 321)]
