@@ -61,3 +61,9 @@ def test_importance(spark, two_kinds, walked):
 def test_evaluation(spark, two_kinds, walked):
     assert_same_rows(models.evaluate_duration_model(spark, two_kinds).select("error_min"), [(0.0,)] * 81)
     assert walked == [(2, 321)]
+
+
+def test_training(spark, two_kinds, walked):
+    cases = models.train_duration_model(spark, two_kinds).toPandas()
+    assert list(cases["prediction_min"]) == pytest.approx(list(cases["duration_min"]))
+    assert walked == [(2, (cases["split"] == "train").sum())]
