@@ -50,13 +50,15 @@ def retrain_half_yearly(
     cases = materialize(lasting_cases(events).withColumn("version_date", half_year_start("encounter_start")))
 
     def predictions_of(day: date) -> list[DataFrame]:
-        models = f"{root}/models/{day}"
+        models, midnight = f"{root}/models/{day}", F.lit(day).cast("timestamp_ntz")
+        # An event lies within its case, so the scan can skip those on the wrong side of the day before any join.
+        earlier, later = events.where(F.col("end_ts") < midnight), events.where(F.col("start_ts") >= midnight)
         if not has_model(spark, models):
-            ended = cases.where(F.col("encounter_end") < F.lit(day).cast("timestamp_ntz"))
-            _train_version(events, ended, models, holdout, val_fraction, settings)
+            ended = cases.where(F.col("encounter_end") < midnight)
+            _train_version(earlier, ended, models, holdout, val_fraction, settings)
         if not has_model(spark, models):
             return []
-        return [materialize(_score(_events_of(events, cases.where(F.col("version_date") == day)), models, day))]
+        return [materialize(_score(_events_of(later, cases.where(F.col("version_date") == day)), models, day))]
 
     # Versions overlap because a fit leaves the executors idle between the levels of its trees.
     with ThreadPoolExecutor(parallelism) as pool:

@@ -67,3 +67,9 @@ def test_training(spark, two_kinds, walked):
     cases = models.train_duration_model(spark, two_kinds).toPandas()
     assert list(cases["prediction_min"]) == pytest.approx(list(cases["duration_min"]))
     assert walked == [(2, (cases["split"] == "train").sum())]
+
+
+def test_retraining(spark, two_kinds, walked):
+    scored = models.retrain_on_schedule(spark, two_kinds)
+    assert_same_rows(scored.select("n_train", "prediction_min"), [(320, 10.0), (320, 1000.0)])
+    assert walked == [(2, 320)]
