@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import share_of
+from caseflow.functions.columns import or_zero, share_of
 from caseflow.functions.times import micros_between, to_minutes
 from caseflow.operators.activities import common_activities
-from caseflow.operators.event_log import in_case_order
+from caseflow.operators.event_log import EVENT_ORDER, in_case_order
 from caseflow.operators.traces import is_whole_trace, trace_pieces
-from caseflow.plans.joins import lookup, measured
+from caseflow.plans.joins import Lookup, lookup, measured
 from caseflow.plans.lineage import materialize, spread
-from caseflow.plans.ordered_groups import SLICE, FirstRow, count_with_groups, lead
+from caseflow.plans.ordered_groups import SLICE, count_with_groups, lead
 
 # What only one case does is no pattern, however small the log.
 MIN_CASES = 2
@@ -22,26 +24,41 @@ MIN_CASES = 2
 # The longest order with gaps that survives the thinning of long traces.
 MAX_SEQUENCE_LENGTH = 4
 
+# A task counts several subpaths per event in memory, so it is given about this many events however long the log.
+EVENTS_PER_TASK = 2**18
+
 
 def common_subpaths(events: DataFrame, lengths: range = range(3, 6), min_share: float = 0.01) -> DataFrame:
-    """Stretches of consecutive names found in ``min_share`` of the cases, with their mean start-to-start time."""
-    ahead = {f"{column}_{i}": lead(column, i) for i in range(1, max(lengths)) for column in ("activity", "start_ts")}
-    rows = in_case_order(events).with_columns(is_first=FirstRow(), **ahead).rows
-    subpaths = [
-        F.struct(
-            F.array("activity", *(f"activity_{i}" for i in range(1, length))).alias("subpath"),
-            micros_between("start_ts", f"start_ts_{length - 1}").alias("micros"),
-        )
-        for length in lengths
-    ]
-    # Every case holds the empty subpath once, so the same pass also counts the cases.
-    empty = F.struct(F.array().alias("subpath"), F.when(F.col("is_first"), 0).alias("micros"))
-    found = rows.select("case_id", SLICE, F.inline(F.array(*subpaths, empty))).where(F.col("micros").isNotNull())
-    counted = count_with_groups(found, "case_id", ["subpath"], micros=F.col("micros").cast("double"))
-    counted = materialize(counted.where(F.col("n_groups") >= MIN_CASES))
-    all_cases = counted.where(F.size("subpath") == 0).select("n_groups").scalar()
-    return counted.where((F.size("subpath") > 0) & (F.col("n_groups") >= share_of(all_cases, min_share))).select(
-        "subpath", "n", F.col("n_groups").alias("n_cases"), to_minutes(F.col("micros") / F.col("n")).alias("mean_min")
+    """Stretches of consecutive names found in ``min_share`` of the cases, with their mean start-to-start time.
+
+    Names are counted as short codes. One with fewer events than a subpath needs cases gets none, as it is in none.
+    """
+    sizes = events.groupBy("case_id").count()
+    all_cases, all_events = sizes.agg(F.count("*"), or_zero(F.sum("count"))).first()
+    min_cases = F.greatest(share_of(F.lit(all_cases).cast("long"), min_share), F.lit(MIN_CASES))
+    candidates = events.groupBy("activity").count().where(F.col("count") >= min_cases)
+    names = Lookup(candidates.select("activity", F.monotonically_increasing_id().alias("code")), ["activity"])
+    coded = materialize(names.join(events.select("case_id", "activity", *EVENT_ORDER), "left").drop("activity"))
+
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, math.ceil(all_events / EVENTS_PER_TASK))
+    ahead = {f"{column}_{i}": lead(column, i) for i in range(1, max(lengths)) for column in ("code", "start_ts")}
+    rows = in_case_order(coded).in_partitions(tasks).with_columns(**ahead).rows
+
+    def subpath(length: int) -> Column:
+        codes = [F.col("code"), *(F.col(f"code_{i}") for i in range(1, length))]
+        is_candidate = reduce(and_, (code.isNotNull() for code in codes))
+        micros = F.when(is_candidate, micros_between("start_ts", f"start_ts_{length - 1}"))
+        return F.struct(F.array(*codes).alias("codes"), micros.alias("micros"))
+
+    found = rows.select("case_id", SLICE, F.inline(F.array(*map(subpath, lengths)))).where(F.col("micros").isNotNull())
+    counted = count_with_groups(found, "case_id", ["codes"], micros=F.col("micros").cast("double"))
+    members = counted.where(F.col("n_groups") >= min_cases).select("*", F.posexplode("codes").alias("place", "code"))
+    mean_min = to_minutes(F.col("micros") / F.col("n"))
+    return (
+        members.join(names.table, "code")
+        .groupBy("codes", "n", F.col("n_groups").alias("n_cases"), mean_min.alias("mean_min"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "activity")))["activity"].alias("subpath"))
+        .select("subpath", "n", "n_cases", "mean_min")
     )
 
 
