@@ -1,8 +1,12 @@
 """The trees of every report walk one row per set of equal cases, and those rows hold every training case."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from caseflow.jobs import stages
+from caseflow.jobs.layout import ProjectLayout
 from caseflow.models import duration
 from caseflow.queries import models, streams
 from tests.support import assert_same_rows, at, rows, write_tables
@@ -73,3 +77,13 @@ def test_retraining(spark, two_kinds, walked):
     scored = models.retrain_on_schedule(spark, two_kinds)
     assert_same_rows(scored.select("n_train", "prediction_min"), [(320, 10.0), (320, 1000.0)])
     assert walked == [(2, 320)]
+
+
+def test_all_stages(spark, tmp_path, walked):
+    export = Path(ProjectLayout(str(tmp_path)).raw_export)
+    export.mkdir(parents=True)
+    lines = [f"{case_id};{name};{start};{end}" for _, case_id, name, start, end in LOG]
+    (export / "export.csv").write_text("\n".join(["ENCOUNTER;DESCRIPTION;START;STOP", *lines]))
+    cases = stages.run_model_stages(spark, str(tmp_path)).predictions().toPandas()
+    assert list(cases["prediction_min"]) == pytest.approx(list(cases["duration_min"]))
+    assert walked == [(2, (cases["split"] == "train").sum())]
