@@ -32,6 +32,12 @@ MOMENTS = ["n", "total", "squares"]
 _CASES_PER_POOL = 2**14
 _BYTES_AT_A_TIME = 2**25
 
+# So many cases are drawn at a time, which keeps the intermediate arrays in the processor's cache.
+_CASES_AT_A_TIME = 2**15
+
+# A task has room to tally at least this many slots of a tree by their number; more have to be hashed.
+_DIRECT_SLOTS = 2**20
+
 # Means or gains that differ by less than this share differ by rounding only.
 _ROUNDING = 1e-9
 
@@ -179,44 +185,111 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
+def descend(
+    root: int, values: np.ndarray, offset: np.ndarray, limit: np.ndarray, onward: np.ndarray, depth: int
+) -> np.ndarray:
+    """The node at ``depth`` for each column of ``values``, a matrix with one row per predictor.
+
+    A node's predictor begins at its ``offset`` in the matrix. Values up to its ``limit`` lead to node ``onward``, and
+    others to the one after that. A leaf leads to itself, by a limit that nothing exceeds.
+    """
+    columns = np.arange(values.shape[1])
+    node = np.array([root])
+    for _ in range(depth):
+        places = offset.take(node, mode="clip") + columns
+        node = onward.take(node, mode="clip") + (values.take(places, mode="clip") > limit.take(node, mode="clip"))
+    return np.broadcast_to(node, columns.shape)
+
+
+def _drawn(lots: np.ndarray, labels: np.ndarray, shuffler: np.uint64) -> list[np.ndarray]:
+    """What each case adds to the ``MOMENTS`` in one tree."""
+    times = _TIMES_DRAWN.take((lots.view(np.uint64) * shuffler >> np.uint64(48)).view(np.int64)).astype(float)
+    total = times * labels
+    return [times, total, total * labels]
+
+
+class _Portion:
+    """Pools, arranged once so that each tree needs only a few passes over contiguous arrays.
+
+    Those with most predictors above the lowest bin come first. The k-th such bins of all pools then form a *layer*
+    that covers the first so many pools, and takes their nodes and moments as they lie.
+    """
+
+    def __init__(self, pools: pa.RecordBatch, cuts: _Cuts):
+        inputs, labels, lots = (column.flatten().to_numpy(zero_copy_only=False) for column in pools.columns)
+        if not (np.isfinite(inputs).all() and np.isfinite(labels).all()):
+            raise ValueError("Predictors and labels must be finite numbers, and not null")
+        passed = cuts.last_passed(inputs.reshape(len(pools), -1))
+        order = np.argsort(-np.count_nonzero(passed, axis=1), kind="stable")
+        passed = passed[order]
+        self.passed = np.ascontiguousarray(passed.T)
+        self._n_cuts = len(cuts)
+        self._layers = [np.zeros(len(pools), np.int64)]
+        self._layers += [bins[bins > 0].astype(np.int64) for bins in np.sort(passed).T if bins[0]]
+        self._sums = np.zeros((len(MOMENTS), max(_DIRECT_SLOTS, sum(map(len, self._layers)))))
+
+        # Many pools hold one case, so only the further cases of a pool have to be added up.
+        sizes = pools["labels"].value_lengths().to_numpy()
+        firsts = (np.cumsum(sizes) - sizes)[order]
+        self._first_cases = lots[firsts], labels[firsts]
+        further = [np.delete(values, firsts) for values in (np.argsort(order).repeat(sizes), lots, labels)]
+        self._further_cases = []
+        for start in range(0, len(further[0]), _CASES_AT_A_TIME):
+            owners, *cases = (values[start : start + _CASES_AT_A_TIME] for values in further)
+            pool_starts = np.flatnonzero(np.diff(owners, prepend=-1))
+            self._further_cases.append((owners[pool_starts], pool_starts, cases))
+
+    def moments(self, shuffler: np.uint64) -> list[np.ndarray]:
+        """The ``MOMENTS`` of the cases that one tree draws from each pool."""
+        moments = _drawn(*self._first_cases, shuffler)
+        for owners, pool_starts, cases in self._further_cases:
+            for sums, values in zip(moments, _drawn(*cases, shuffler)):
+                np.add.at(sums, owners, np.add.reduceat(values, pool_starts))
+        return moments
+
+    def tally(self, node: np.ndarray, wanted: range, moments: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The slots of the ``wanted`` nodes that hold a drawn case, and their sums.
+
+        ``node`` has an entry for each column of ``passed``. Nodes below the wanted ones are tallied as one and dropped.
+        """
+        n_slots = (len(wanted) + 1) * self._n_cuts
+        node_slots = np.maximum(node - (wanted.start - 1), 0) * self._n_cuts
+        layers, hashed = (node_slots[: len(bins)] + bins for bins in self._layers), None
+        if n_slots > self._sums.shape[1]:
+            codes, hashed = pd.factorize(np.concatenate(list(layers)))
+            layers, n_slots = np.split(codes, np.cumsum([len(bins) for bins in self._layers[:-1]])), len(hashed)
+        for places in layers:
+            for sums, values in zip(self._sums, moments):
+                np.add.at(sums, places, values[: len(places)])
+        used = np.flatnonzero(self._sums[0, :n_slots] > 0)
+        slots, sums = used if hashed is None else hashed[used], self._sums[:, used]
+        self._sums[:, used] = 0
+        is_wanted = slots >= self._n_cuts
+        return slots[is_wanted] + (wanted.start - 1) * self._n_cuts, sums[:, is_wanted]
+
+
 def _tallies(pools: DataFrame, levels: list[pd.DataFrame], cuts: _Cuts, shufflers: np.ndarray) -> DataFrame:
     """Per portion of the cases and tree, the moments in each *slot*: a node of the last level and a bin.
 
     A bin has the number of the cut just below it.
     """
     cut, left = (np.concatenate([level[name] for level in levels]) for name in ("cut", "left"))
-    # A leaf leads to itself, by a cut that nothing passes.
-    onward = np.where(cut > 0, left, np.arange(len(cut))).astype(np.int32)
-    hurdle = np.where(cut > 0, cut, len(cuts)).astype(np.int32)
-    predictor_of = np.append(cuts.predictor, 0)
-    depth, first_open = len(levels) - 1, levels[-1].index.start
+    onward = np.where(cut > 0, left, np.arange(len(cut)))
+    limit = np.where(cut > 0, cut - 1, len(cuts)).astype(np.int32)
+    predictor = cuts.predictor[cut].clip(0)
+    depth, last = len(levels) - 1, levels[-1]
+    borders = last.index.start + np.searchsorted(last["tree"], np.arange(len(shufflers) + 1))
+    open_nodes = {tree: range(start, stop) for tree, (start, stop) in enumerate(pairwise(borders)) if start < stop}
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in _portions(batches):
-            inputs, labels, lots = (column.flatten().to_numpy(zero_copy_only=False) for column in portion.columns)
-            if not (np.isfinite(inputs).all() and np.isfinite(labels).all()):
-                raise ValueError("Predictors and labels must be finite numbers, and not null")
-            passed = cuts.last_passed(inputs.reshape(len(portion), -1))
-            sizes = portion["labels"].value_lengths().to_numpy()
-            pool_starts, row_starts = np.cumsum(sizes) - sizes, np.arange(0, passed.size, passed.shape[1])
-            entry_pools = np.append(np.arange(len(portion)), passed.nonzero()[0])
-            entry_bins = np.append(np.zeros(len(portion), np.int64), passed[passed > 0])
-            powers = (1.0, labels, labels * labels)
-
-            for tree, shuffler in enumerate(shufflers):
-                times = _TIMES_DRAWN.take((lots.view(np.uint64) * shuffler >> np.uint64(48)).view(np.int64))
-                moments = [np.add.reduceat(times * power, pool_starts, dtype=float) for power in powers]
-                node = np.full(len(portion), tree)
-                for _ in range(depth):
-                    needed = hurdle.take(node)
-                    node = onward.take(node) + (passed.take(row_starts + predictor_of.take(needed)) >= needed)
-                entries = np.flatnonzero(((moments[0] > 0) & (node >= first_open)).take(entry_pools))
-                if len(entries):
-                    counted = entry_pools.take(entries)
-                    slots = (node.astype(np.int64) * len(cuts)).take(counted) + entry_bins.take(entries)
-                    slots, sums = _summed(slots, (values.take(counted) for values in moments))
+        for batch in _portions(batches):
+            portion, name, offset = _Portion(batch, cuts), batch["lots"].flatten()[:1], predictor * len(batch)
+            for tree, wanted in open_nodes.items():
+                node = descend(tree, portion.passed, offset, limit, onward, depth)
+                slots, sums = portion.tally(node, wanted, portion.moments(shufflers[tree]))
+                if len(slots):
                     yield pa.record_batch(
-                        {"tree": [tree], "portion": lots[:1], "slots": [slots.tobytes()], "sums": [sums.tobytes()]}
+                        {"tree": [tree], "portion": name, "slots": [slots.tobytes()], "sums": [sums.tobytes()]}
                     )
 
     schema = "tree long, portion long, slots binary, sums binary"

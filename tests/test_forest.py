@@ -1,6 +1,8 @@
 import random
+from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -65,3 +67,28 @@ def test_a_forest_taken_from_a_larger_one_equals_one_grown_alone(cases):
     small, shared = ForestSettings(n_trees=3, max_depth=2), TrainingSet(cases)
     shared.grow(ForestSettings(n_trees=6, max_depth=4))
     assert_same_rows(shared.fit(small).predict(cases), TrainingSet(cases.repartition(3)).fit(small).predict(cases))
+
+
+@pytest.mark.parametrize("n_nodes, is_hashed", [(4, False), (200_000, True)])
+def test_tallies_equal_those_of_single_cases_and_are_hashed_only_for_huge_levels(monkeypatch, n_nodes, is_hashed):
+    rng, hashed, factorize = np.random.default_rng(3), [], forest.pd.factorize
+    monkeypatch.setattr(forest.pd, "factorize", lambda slots: hashed.append(len(slots)) or factorize(slots))
+    monkeypatch.setattr(forest, "_CASES_AT_A_TIME", 7)
+    cuts = forest._Cuts(np.array([-1, 0, 0, 1, 1, 2, 2]), np.array([np.nan, *[0.5, 1.5] * 3]))
+    inputs, sizes = rng.choice([0.0, 0.0, 1.0, 2.0], (300, 3)), rng.choice([1, 1, 2, 20], 300)
+    labels, lots = [rng.uniform(1, 99, size) for size in sizes], [rng.integers(2**63, size=size) for size in sizes]
+    portion = forest._Portion(pa.record_batch({"inputs": list(inputs), "labels": labels, "lots": lots}), cuts)
+    wanted = range(10, 10 + n_nodes)
+
+    for shuffler in rng.integers(2**64, size=2, dtype=np.uint64):
+        nodes, expected = rng.permutation([3, 9, 10, 11, wanted[-1]]), defaultdict(float)
+        for passed, own_labels, own_lots in zip(cuts.last_passed(inputs), labels, lots):
+            node = nodes[passed.sum() % 5]
+            for label, lot in zip(own_labels, own_lots):
+                times = forest._TIMES_DRAWN[int(lot) * int(shuffler) % 2**64 >> 48]
+                if times and node >= wanted.start:
+                    for cut in {0, *passed}:
+                        expected[node * len(cuts) + cut] += times * label ** np.arange(3)
+        slots, sums = portion.tally(nodes[portion.passed.sum(axis=0) % 5], wanted, portion.moments(shuffler))
+        assert_same_rows(zip(slots, *sums), [(slot, *moments) for slot, moments in expected.items()])
+    assert bool(hashed) == is_hashed
