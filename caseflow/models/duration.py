@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import pandas as pd
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from caseflow.functions.chance import DEFAULT_SEED
 from caseflow.models.forest import first_trees, grow_trees, pool_cases
 from caseflow.models.forest_export import as_spark_forest
+from caseflow.models.trees import Trees
 from caseflow.operators.cases import DURATION_COLUMN
 from caseflow.operators.features import COUNT_PREFIX, Vocabulary, featurize_procedures
 from caseflow.plans.lineage import discard, materialize
@@ -48,9 +48,13 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class DurationModel:
-    """A fitted forest with all that is needed to feed it, and the range of durations it has seen."""
+    """A fitted forest with all that is needed to feed it, and the range of durations it has seen.
+
+    It is explained and saved as Spark ML's ``forest``, and applied as ``trees``; both predict alike.
+    """
 
     forest: RandomForestRegressionModel
+    trees: Trees
     predictors: tuple[str, ...]
     vocabulary: Vocabulary
     shortest_min: float
@@ -62,10 +66,10 @@ class DurationModel:
 
     def predict(self, rows: DataFrame, output: str = "prediction_min", inputs: Column | None = None) -> DataFrame:
         """Add the predicted minutes to rows that have the predictor columns, or the array ``inputs``."""
-        vectors = rows.withColumn("_inputs", array_to_vector(self.inputs() if inputs is None else inputs))
+        prediction = self.trees.predict(self.inputs() if inputs is None else inputs)
         # A mean of leaf means leaves the training range by floating-point error only.
-        within_range = F.least(F.greatest("_prediction", F.lit(self.shortest_min)), F.lit(self.longest_min))
-        return self.forest.transform(vectors).withColumn(output, within_range).drop("_inputs", "_prediction")
+        within_range = F.least(F.greatest(prediction, F.lit(self.shortest_min)), F.lit(self.longest_min))
+        return rows.withColumn(output, within_range)
 
 
 def feature_columns(features: DataFrame, with_total_hours: bool = False) -> list[str]:
@@ -104,9 +108,11 @@ class TrainingSet:
 
     def fit(self, settings: ForestSettings = ForestSettings()) -> DurationModel:
         """Grow a forest whose every split may choose among all predictors."""
+        nodes = self.grow(settings)
+        trees = Trees(nodes.assign(right=nodes["left"] + 1, mean=nodes["total"] / nodes["n"]), settings.max_depth)
         forest = as_spark_forest(
             self._pools.sparkSession,
-            self.grow(settings),
+            nodes,
             len(self.predictors),
             featuresCol="_inputs",
             predictionCol="_prediction",
@@ -114,7 +120,7 @@ class TrainingSet:
             maxBins=settings.max_bins,
             seed=settings.seed,
         )
-        return DurationModel(forest, self.predictors, self.vocabulary, *self._range)
+        return DurationModel(forest, trees, self.predictors, self.vocabulary, *self._range)
 
 
 def fit_duration_model(cases: DataFrame, settings: ForestSettings = ForestSettings()) -> DurationModel:

@@ -1,4 +1,4 @@
-"""Handing grown trees to Spark ML, which applies, explains, saves and loads them like a forest of its own."""
+"""Handing grown trees to Spark ML, which explains, saves and loads them like a forest of its own."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import uuid
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.models.forest import MOMENTS
@@ -70,3 +70,21 @@ def as_spark_forest(
         spark.createDataFrame(pa.table(about_trees)).coalesce(1).write.parquet(f"{folder}/treesMetadata")
         rows.select("treeID", node.alias("nodeData")).write.parquet(f"{folder}/data")
         return RandomForestRegressionModel.load(folder)
+
+
+def read_nodes(spark: SparkSession, path: str) -> pd.DataFrame:
+    """The nodes of the forest that Spark ML saved at ``path``, in the form that ``Trees`` takes."""
+
+    def label(node_id: str) -> Column:
+        return F.when(F.col(node_id) >= 0, F.col("treeID") * 2**32 + F.col(node_id)).otherwise(-1)
+
+    nodes = spark.read.parquet(f"{path}/data").select(
+        label("nodeData.id").alias("node"),
+        label("nodeData.leftChild").alias("left"),
+        label("nodeData.rightChild").alias("right"),
+        F.col("treeID").alias("tree"),
+        F.col("nodeData.split.featureIndex").alias("predictor"),
+        F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
+        F.col("nodeData.prediction").alias("mean"),
+    )
+    return nodes.toArrow().to_pandas().set_index("node")

@@ -7,6 +7,8 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Row, SparkSession
 
 from caseflow.models.duration import DurationModel
+from caseflow.models.forest_export import read_nodes
+from caseflow.models.trees import Trees
 from caseflow.operators.features import Vocabulary
 from caseflow.sources.folders import Versions
 
@@ -72,8 +74,9 @@ def load_model(spark: SparkSession, path: str) -> DurationModel:
     """The model that ``save_model`` stored at ``path``."""
     card = read_card(spark, path)
     forest = RandomForestRegressionModel.load(f"{path}/forest")
+    trees = Trees(read_nodes(spark, f"{path}/forest"), forest.getMaxDepth())
     vocabulary = Vocabulary(tuple(card.vocabulary))
-    return DurationModel(forest, tuple(card.predictors), vocabulary, card.shortest_min, card.longest_min)
+    return DurationModel(forest, trees, tuple(card.predictors), vocabulary, card.shortest_min, card.longest_min)
 
 
 def load_latest_model(spark: SparkSession, folder: str) -> DurationModel:

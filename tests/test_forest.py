@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from caseflow.models import forest
 from caseflow.models.duration import ForestSettings, TrainingSet
+from caseflow.models.registry import load_model, save_model
 from caseflow.operators.cases import DURATION_COLUMN
 from tests.support import assert_same_rows, frame, rows
 
@@ -92,3 +93,18 @@ def test_tallies_equal_those_of_single_cases_and_are_hashed_only_for_huge_levels
         slots, sums = portion.tally(nodes[portion.passed.sum(axis=0) % 5], wanted, portion.moments(shuffler))
         assert_same_rows(zip(slots, *sums), [(slot, *moments) for slot, moments in expected.items()])
     assert bool(hashed) == is_hashed
+
+
+@pytest.mark.parametrize("max_depth", [0, 7])
+def test_batches_are_predicted_exactly_as_by_spark_ml_also_after_reloading(spark, cases, tmp_path, max_depth):
+    model = TrainingSet(cases).fit(ForestSettings(n_trees=12, max_depth=max_depth))
+    unusual = [("nan", 1.0, 5.0, np.nan, 0.0), ("beyond", 1.0, np.inf, -1.0, 1e9), ("on cuts", 1.0, 4.5, 0.5, 1.5)]
+    asked = cases.union(frame(spark, unusual, SCHEMA.replace("bigint", "double")))
+    vectors = asked.withColumn("_inputs", array_to_vector(model.inputs()))
+    expected = dict(rows(model.forest.transform(vectors).select("case_id", "_prediction")))
+    for version in (model, load_model(spark, save_model(spark, model, str(tmp_path)))):
+        predicted = version.predict(asked).select("case_id", "prediction_min")
+        assert dict(rows(predicted)) == expected
+        assert "ArrowEvalPython" in predicted._jdf.queryExecution().executedPlan().toString()
+    with pytest.raises(ValueError, match="must not be null"):
+        model.trees.predict_batch(pa.array([[1.0, None, 0.0]]))
