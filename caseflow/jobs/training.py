@@ -82,7 +82,7 @@ def train(
 ) -> tuple[str, Assessment]:
     """Fit a model to the stored features less one of the ``HOLDOUTS``, validate and save it; also give its path."""
     cases = HOLDOUTS[holdout](read_features(spark, features_path), val_fraction=val_fraction)
-    assessment = Assessment.of(TrainingSet(cases.where(in_training())).fit(settings), cases)
+    assessment = Assessment.of(TrainingSet(cases.where(in_training()), is_stored=True).fit(settings), cases)
     path = save_model(spark, assessment.model, models, holdout=holdout, val_fraction=val_fraction, **assessment.metrics)
     logger.info("Saved the model at %s; validation metrics: %s", path, assessment.metrics)
     return path, assessment
@@ -119,7 +119,7 @@ def tune(
     Returns each trial's predictions for the validation cases with its ``mae``, ``r2`` and ``is_best``.
     """
     cases = HOLDOUTS[holdout](read_features(spark, features_path))
-    training = TrainingSet(cases.where(in_training()))
+    training = TrainingSet(cases.where(in_training()), is_stored=True)
 
     def assess(settings: ForestSettings) -> Assessment:
         return Assessment.of(training.fit(settings), cases)

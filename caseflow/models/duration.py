@@ -82,14 +82,24 @@ def feature_columns(features: DataFrame, with_total_hours: bool = False) -> list
 
 
 class TrainingSet:
-    """Training cases, stored once for any number of fits. Each tree's bootstrap draws from single cases."""
+    """Training cases, stored once for any number of fits. Each tree's bootstrap draws from single cases.
 
-    def __init__(self, cases: DataFrame, predictors: Sequence[str] | None = None, target: str = DURATION_COLUMN):
+    Preparing them takes several passes. Give ``is_stored`` for rows of a stored table, which need no copy for that.
+    """
+
+    def __init__(
+        self,
+        cases: DataFrame,
+        predictors: Sequence[str] | None = None,
+        target: str = DURATION_COLUMN,
+        is_stored: bool = False,
+    ):
         self.predictors = tuple(predictors or feature_columns(cases))
         self.vocabulary = Vocabulary.of_features(cases)
         label = F.col(target).cast("double").alias("label")
         key = F.xxhash64("case_id" if "case_id" in cases.columns else target).alias("key")
-        stored = materialize(cases.select(key, F.array(*self.predictors).alias("inputs"), label))
+        needed = cases.select(key, F.array(*self.predictors).alias("inputs"), label)
+        stored = needed if is_stored else materialize(needed)
         self.n_cases, *self._range = stored.agg(F.count("*"), F.min("label"), F.max("label")).first()
         if not self.n_cases:
             raise NoTrainingData("There are no training cases to fit a duration model to")
@@ -123,9 +133,11 @@ class TrainingSet:
         return DurationModel(forest, trees, self.predictors, self.vocabulary, *self._range)
 
 
-def fit_duration_model(cases: DataFrame, settings: ForestSettings = ForestSettings()) -> DurationModel:
-    """Fit one forest to all rows of a feature table."""
-    return TrainingSet(cases).fit(settings)
+def fit_duration_model(
+    cases: DataFrame, settings: ForestSettings = ForestSettings(), is_stored: bool = False
+) -> DurationModel:
+    """Fit one forest to all rows of a feature table; ``is_stored`` is as for ``TrainingSet``."""
+    return TrainingSet(cases, is_stored=is_stored).fit(settings)
 
 
 def score_procedures(model: DurationModel, requests: DataFrame) -> DataFrame:

@@ -67,6 +67,13 @@ def test_evaluation(spark, two_kinds, walked):
     assert walked == [(2, 321)]
 
 
+def test_evaluation_trains_on_the_stored_features_without_copying_them(spark, two_kinds, walked, monkeypatch):
+    copied, materialize = [], duration.materialize
+    monkeypatch.setattr(duration, "materialize", lambda cases: copied.append(cases.columns) or materialize(cases))
+    assert_same_rows(models.evaluate_duration_model(spark, two_kinds).select("error_min"), [(0.0,)] * 81)
+    assert (walked, copied) == ([(2, 321)], [])
+
+
 def test_training(spark, two_kinds, walked):
     cases = models.train_duration_model(spark, two_kinds).toPandas()
     assert list(cases["prediction_min"]) == pytest.approx(list(cases["duration_min"]))
