@@ -36,13 +36,15 @@ class Trees:
         self._mean = nodes["mean"].to_numpy()
 
     def predict_batch(self, inputs: pa.Array) -> pa.Array:
-        """For each list of predictors, the mean over all trees of the leaf that it reaches."""
-        flat = inputs.flatten()
+        """For each list of predictors, the mean over all trees of the leaf that it reaches. Equal lists go as one."""
+        flat = inputs.flatten().cast(pa.float64(), safe=False)
         if inputs.null_count or flat.null_count:
             raise ValueError("Predictors must not be null")
         if not len(inputs):
             return pa.array([], pa.float64())
-        values = flat.to_numpy().reshape(len(inputs), -1).T.copy()
+        rows = flat.to_numpy().reshape(len(inputs), -1)
+        _, distinct, places = np.unique(rows.view(f"V{rows[0].nbytes}").ravel(), return_index=True, return_inverse=True)
+        values = rows[distinct].T.copy()
         # As in Spark ML, NaN exceeds every threshold.
         values[np.isnan(values)] = np.inf
         if len(values) <= self._predictor.max():
@@ -51,7 +53,7 @@ class Trees:
         total = np.zeros(values.shape[1])
         for root in range(self._n_trees):
             total += self._mean.take(descend(root, values, offset, self._limit, self._onward, self._depth))
-        return pa.array(total / self._n_trees)
+        return pa.array(total[places] / self._n_trees)
 
     def predict(self, inputs: Column) -> Column:
         """The forest's prediction for an array of predictors. There is no shuffle, so it works on streams too."""
@@ -60,4 +62,4 @@ class Trees:
         def forest_mean(batch: pa.Array) -> pa.Array:
             return self.predict_batch(batch)
 
-        return forest_mean(inputs.cast("array<double>"))
+        return forest_mean(inputs)

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from caseflow.models import forest
+from caseflow.models import forest, trees
 from caseflow.models.duration import ForestSettings, TrainingSet
 from caseflow.models.registry import load_model, save_model
 from caseflow.operators.cases import DURATION_COLUMN
@@ -108,3 +108,17 @@ def test_batches_are_predicted_exactly_as_by_spark_ml_also_after_reloading(spark
         assert "ArrowEvalPython" in predicted._jdf.queryExecution().executedPlan().toString()
     with pytest.raises(ValueError, match="must not be null"):
         model.trees.predict_batch(pa.array([[1.0, None, 0.0]]))
+
+
+def test_equal_rows_of_a_batch_descend_a_tree_as_one(cases, monkeypatch):
+    model, n_descended = TrainingSet(cases).fit(ForestSettings(n_trees=3, max_depth=4)), []
+    kinds = [[9.0, 2.0, 3.0], [1.0, 0.0, 0.0], [9.0, 7.0, 0.0]]
+    alone = [model.trees.predict_batch(pa.array([kind]))[0].as_py() for kind in kinds]
+
+    def recording(root, values, *tree):
+        n_descended.append(values.shape[1])
+        return forest.descend(root, values, *tree)
+
+    monkeypatch.setattr(trees, "descend", recording)
+    assert model.trees.predict_batch(pa.array(kinds * 500)[1:]).to_pylist() == (alone * 500)[1:]
+    assert (len(set(alone)), n_descended) == (3, [3, 3, 3])
